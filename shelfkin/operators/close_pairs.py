@@ -1,0 +1,66 @@
+"""All pairs of sets within a distance limit, found exactly by prefix filtering.
+
+Every set is read from its rarest item to its most popular. Two sets can share no more than what is
+left of each from their first common item on, so only the start of a set has to take part in the
+join, and best sellers, which come last, rarely do (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
+for Near Duplicate Detection", 2008).
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfkin.functions.jaccard import DistanceLimit, distance_columns
+from shelfkin.operators.item_sets import TOKEN, ItemSets
+from shelfkin.operators.pairs import count_meetings, in_order, swap_sides
+from shelfkin.sources.scratch import materialize
+
+
+def close_pairs(sets: ItemSets, limit: DistanceLimit, through_rare_items: bool = False) -> DataFrame:
+    """Each overlapping pair within ``limit``, lesser entity first, with its counts and distance.
+
+    ``through_rare_items`` allows pairs that share nothing but popular items to be left out.
+    """
+    shareable = sets.where(F.col("holders") > 1)
+    is_large = F.col("size") > sets.tuning.large_set
+    pairs = _pairs_of_small_sets(shareable.where(~is_large), limit, through_rare_items)
+    if sets.largest_set > sets.tuning.large_set:
+        pairs = pairs.unionByName(_pairs_with_a_large_set(shareable.where(is_large), shareable, limit))
+    return swap_sides(pairs, ~in_order()).withColumns(distance_columns())
+
+
+def _pairs_of_small_sets(sets: ItemSets, limit: DistanceLimit, through_rare_items: bool) -> DataFrame:
+    """Each posting carries the rest of its set, so a pair is measured where it meets, with no second join."""
+    popular_first = [F.desc(name) for name in ("holders", *TOKEN)]
+    so_far = Window.partitionBy(*sets.owner).orderBy(*popular_first).rowsBetween(Window.unboundedPreceding, 0)
+    left_over, size = F.size("rest"), F.col("size")
+
+    with_rest = sets.with_postings(sets.postings.withColumn("rest", F.collect_list("token").over(so_far)))
+    prefixes = (with_rest.rare() if through_rare_items else with_rest).where(limit.admits(left_over, size))
+    prefixes = prefixes.with_postings(materialize(prefixes.postings, "prefixes"))
+    # The smaller set of a pair needs a still shorter prefix, as the union is larger by its own size.
+    short_prefixes = prefixes.where(limit.admits(left_over, 2 * size - left_over))
+
+    return (
+        short_prefixes.co_holders(prefixes, carry=["rest"])
+        .where(_smaller_first() & _within(limit, F.least(F.size("rest_a"), F.size("rest_b"))))
+        .withColumn("shared_count", F.size(F.array_intersect("rest_a", "rest_b")).cast("bigint"))
+        .where(_within(limit, F.col("shared_count")))
+        # A pair may meet at several items. At the first the count is complete, and so the greatest.
+        .groupBy(*sets.pair, "size_a", "size_b")
+        .agg(F.max("shared_count").alias("shared_count"))
+    )
+
+
+def _pairs_with_a_large_set(large: ItemSets, sets: ItemSets, limit: DistanceLimit) -> DataFrame:
+    """Count shared items posting by posting, against only those sets that are large enough to be close."""
+    large_enough = sets.where(limit.admits(F.col("size"), F.lit(sets.tuning.large_set).cast("bigint")))
+    meetings = large_enough.co_holders(large).where(_smaller_first() & _within(limit, F.col("size_a")))
+    return count_meetings(meetings).where(_within(limit, F.col("shared_count")))
+
+
+def _smaller_first() -> Column:
+    return (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & in_order())
+
+
+def _within(limit: DistanceLimit, shared: Column) -> Column:
+    return limit.admits(shared, F.col("size_a") + F.col("size_b") - shared)

@@ -1,0 +1,87 @@
+"""Communities by weighted label propagation (Raghavan, Albert and Kumara, 2007)."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.operators.components import name_after_least
+from shelfkin.operators.graph import CHAINED_STEPS, Graph
+from shelfkin.operators.joins import lookup, stack
+from shelfkin.sources.scratch import LoopState, materialize
+
+log = logging.getLogger(__name__)
+
+# Weights are summed as whole numbers, so that ties don't depend on the order of the rows.
+_VOTES_PER_WEIGHT = 1000
+
+
+def label_communities(graph: Graph, max_steps: int = 24) -> DataFrame:
+    """Each node with its ``community``, named after its least node, and the ``community_size``.
+
+    Every node keeps moving to the label with the most weight among its links until none wants to, or
+    ``max_steps`` have passed. Labels spread only along links, so a community lies within a component.
+    The members of a cohort move as one.
+    """
+    plain, stand_ins = _collapse_cohorts(graph)
+    labels = plain.linked_nodes().withColumn("label", F.col("node"))
+    loop = LoopState(graph.nodes.sparkSession, "communities")
+    with plain.routes() as routes:
+        for first_step in range(0, max_steps, CHAINED_STEPS):
+            for step in range(first_step, min(first_step + CHAINED_STEPS, max_steps)):
+                labels = _vote(plain, routes, labels, downwards=step % 2 == 0)
+            labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"))
+            log.info("%d nodes unsettled after %d steps", measures["unsettled"], step + 1)
+            if not measures["unsettled"]:
+                break
+
+    labels = labels.select(*graph.key, "label").withColumnRenamed("node", "stand_in")
+    labelled = lookup(stand_ins, labels, [*graph.group, "stand_in"])
+    return name_after_least(labelled.withColumn("name", F.coalesce("label", "stand_in")), graph, "community")
+
+
+def _vote(graph: Graph, routes: DataFrame, labels: DataFrame, downwards: bool) -> DataFrame:
+    """One step. Nodes may move only to a lesser label, or only to a greater, so two can't swap for ever."""
+    tally = (
+        routes.join(labels, graph.key)
+        .groupBy(*graph.group, "dst", "label")
+        .agg(
+            F.sum(F.ceil(F.coalesce("weight", F.lit(0)) * _VOTES_PER_WEIGHT).cast("double")).alias("votes"),
+            F.bool_or(F.col("node") == F.col("dst")).alias("is_current"),
+        )
+    )
+    best, current = F.col("best"), F.col("current")
+    return (
+        tally.groupBy(*graph.group, F.col("dst").alias("node"))
+        .agg(
+            F.max_by("label", F.struct("votes", "is_current", F.xxhash64("label"), "label")).alias("best"),
+            F.max_by("label", "is_current").alias("current"),
+        )
+        .select(
+            *graph.key,
+            (F.least if downwards else F.greatest)(best, current).alias("label"),
+            (best != current).alias("is_unsettled"),
+        )
+    )
+
+
+def _collapse_cohorts(graph: Graph) -> tuple[Graph, DataFrame]:
+    """A graph in which each cohort is one node with all its members' weight, and each node's ``stand_in``."""
+    if not graph.cohorts:
+        return graph, graph.nodes.withColumn("stand_in", F.col("node"))
+    graph = graph.without_repeats()
+    members = graph.cohorts.members
+    cohorts = members.groupBy(*graph.group, "cohort").agg(F.min("node").alias("stand_in"), F.count("*").alias("count"))
+    stand_ins = graph.nodes.join(lookup(members, cohorts, [*graph.group, "cohort"]), graph.key, "left")
+    stand_ins = materialize(stand_ins.select(*graph.key, F.coalesce("stand_in", "node").alias("stand_in")), "stand-ins")
+
+    wholesale = graph.cohorts.links.join(cohorts.toDF(*graph.group, "src", "src_stand_in", "senders"), "src")
+    wholesale = wholesale.join(cohorts.drop(*graph.group).toDF("dst", "dst_stand_in", "receivers"), "dst")
+    others = F.col("receivers") - (F.col("src") == F.col("dst")).cast("int")
+    wholesale = wholesale.withColumn("weight", F.col("weight") * F.col("senders") * others)
+    links = (
+        stack(graph.with_ends(stand_ins, "stand_in").drop("src", "dst"), wholesale.drop("src", "dst"))
+        .groupBy(*graph.group, F.col("src_stand_in").alias("src"), F.col("dst_stand_in").alias("dst"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return Graph(graph.group, graph.nodes, materialize(links, "links")), stand_ins

@@ -1,0 +1,77 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+In each pass every node takes the name of the node with the least hash within a few links, and equal
+names merge. The graph shrinks by a constant factor per pass, so even a long chain needs only a
+logarithmic number of them.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.operators.graph import CHAINED_STEPS, Graph
+from shelfkin.operators.joins import lookup
+from shelfkin.sources.scratch import LoopState, materialize
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """Each node with its ``component``, named after its least node, and the ``component_size``."""
+    remaining = graph.skeleton()
+    contracted = LoopState(graph.nodes.sparkSession, "contracted")
+    renamings: list[DataFrame] = []
+    has_links = True
+    while has_links:
+        renamings.append(_luckiest_nearby(remaining, seed=len(renamings)))
+        links = (
+            remaining.with_ends(renamings[-1], "name")
+            .select(*graph.group, F.col("src_name").alias("src"), F.col("dst_name").alias("dst"))
+            .where(F.col("src") != F.col("dst"))
+            .distinct()
+        )
+        links, measures = contracted.save(links, links=F.count("*"))
+        remaining, has_links = replace(remaining, links=links), measures["links"] > 0
+
+    # Later renamings are smaller, so they are folded in from the back.
+    named = renamings.pop()
+    for earlier in [*reversed(renamings), graph.nodes.withColumn("name", F.col("node"))]:
+        later = named.toDF(*graph.group, "name", "final_name")
+        named = lookup(earlier, later, [*graph.group, "name"])
+        named = named.select(*graph.key, F.coalesce("final_name", "name").alias("name"))
+    return name_after_least(named, graph, "component")
+
+
+def density_clusters(graph: Graph, min_links: int) -> DataFrame:
+    """Each node's ``role``, ``cluster`` and ``link_count``, as in DBSCAN.
+
+    ``core`` nodes have at least ``min_links``, and each component of them is a cluster. Any other node
+    is a ``border`` of the least cluster it is linked to, or else ``noise``.
+    """
+    counts = materialize(graph.without_repeats().link_counts(), "link-counts")
+    is_core = F.col("link_count") >= min_links
+    clusters = connected_components(graph.among(counts.where(is_core))).drop("component_size")
+    clusters = materialize(clusters, "clusters")
+    beside = graph.gather(clusters, F.col("component"), F.min)
+    role = F.when(is_core, "core").when(F.col("received").isNotNull(), "border").otherwise("noise")
+    return (
+        counts.join(clusters, graph.key, "left")
+        .join(beside, graph.key, "left")
+        .select(*graph.key, role.alias("role"), F.coalesce("component", "received").alias("cluster"), "link_count")
+    )
+
+
+def name_after_least(named: DataFrame, graph: Graph, column: str) -> DataFrame:
+    """Replace each node's ``name`` by the least node of that name, and add their number as ``<column>_size``."""
+    namesakes = [*graph.group, "name"]
+    groups = named.groupBy(*namesakes).agg(F.min("node").alias(column), F.count("*").alias(f"{column}_size"))
+    return lookup(named, groups, namesakes).select(*graph.key, column, f"{column}_size")
+
+
+def _luckiest_nearby(graph: Graph, seed: int) -> DataFrame:
+    lot = F.struct(F.xxhash64(F.lit(seed), "node").alias("lot"), F.col("node").alias("name"))
+    with graph.routes() as routes:
+        heard = routes.withColumn("best", lot)
+        for _ in range(CHAINED_STEPS):
+            best = heard.groupBy(*graph.group, F.col("dst").alias("node")).agg(F.min("best").alias("best"))
+            heard = routes.join(best, graph.key)
+        return materialize(best.select(*graph.key, "best.name"), "renaming")

@@ -1,0 +1,220 @@
+"""An undirected graph that stores its dense parts by the group.
+
+When thousands of entities have the same popular items, they are all linked to each other. Such a crowd
+is kept as a *cohort*, and one link between two cohorts stands for all the links between their members.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.functions.jaccard import DistanceLimit, similarity
+from shelfkin.operators.close_pairs import close_pairs
+from shelfkin.operators.item_sets import ItemSets, tokens
+from shelfkin.operators.joins import lookup, stack, tiled_join
+from shelfkin.operators.pairs import in_both_orders
+from shelfkin.operators.profiles import Profiles, fingerprint
+from shelfkin.sources.scratch import materialize, materialize_measured
+
+# Steps that read their input once can be chained without the plan growing faster than the chain.
+CHAINED_STEPS = 4
+
+# How messages are combined: ``F.sum``, on a graph ``without_repeats``, or ``F.min``, under which a node
+# may hear its own message too.
+Combine = Callable[[str], Column]
+
+
+@dataclass(frozen=True)
+class Cohorts:
+    """Groups of nodes that are linked wholesale.
+
+    Attributes:
+        members: The graph's group columns, ``node`` and ``cohort``.
+        links: ``src``, ``dst`` and ``weight`` between cohorts, in both directions. A link from a cohort
+            to itself links its members to each other.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+@dataclass(frozen=True)
+class Graph:
+    """One separate graph for each value of the ``group`` columns.
+
+    Attributes:
+        group: The columns that tell the graphs apart.
+        nodes: The group columns and ``node``, unlinked nodes included.
+        links: The group columns, ``src``, ``dst`` and ``weight`` of the single links, in both directions.
+        cohorts: The wholesale links, if there are any. They may state a link more than once.
+    """
+
+    group: tuple[str, ...]
+    nodes: DataFrame
+    links: DataFrame
+    cohorts: Cohorts | None = None
+
+    @classmethod
+    def of_close_sets(cls, sets: ItemSets, group: Sequence[str], limit: DistanceLimit) -> "Graph":
+        """Link entities whose sets are within ``limit``, weighted by their greatest similarity.
+
+        ``group`` may be coarser than that of the sets; being close in one of its parts is then enough.
+        """
+        close = close_pairs(sets, limit, through_rare_items=True)
+        links = _both_directions(close.groupBy(*group, "entity_a", "entity_b").agg(F.max(similarity()).alias("weight")))
+        nodes = sets.postings.select(*group, F.col("entity").alias("node")).distinct()
+        cohorts = _profile_cohorts(sets, group, limit) if sets.has_popular_items else None
+        return cls(tuple(group), nodes, materialize(links, "links"), cohorts)
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a node."""
+        return [*self.group, "node"]
+
+    def among(self, nodes: DataFrame) -> "Graph":
+        """The subgraph on the given nodes."""
+        nodes, links = nodes.select(*self.key), self.links
+        for end in ("src", "dst"):
+            links = lookup(links, nodes.withColumnRenamed("node", end), [*self.group, end], "left_semi")
+        cohorts = self.cohorts and replace(self.cohorts, members=self.cohorts.members.join(nodes, self.key, "left_semi"))
+        return Graph(self.group, nodes, links, cohorts)
+
+    def skeleton(self) -> "Graph":
+        """A graph without cohorts that has the same components: each cohort hangs on its least member."""
+        if not self.cohorts:
+            return self
+        members = self.cohorts.members
+        leaders = members.groupBy("cohort").agg(F.min("node").alias("leader"))
+        between = self.cohorts.links.join(leaders.toDF("src", "entity_a"), "src").join(leaders.toDF("dst", "entity_b"), "dst")
+        groups = members.select(*self.group, F.col("cohort").alias("src")).distinct()
+        linked_leaders = between.select(F.col("src").alias("cohort"), "entity_a").distinct()
+        within = lookup(members.withColumnRenamed("node", "entity_b"), linked_leaders, ["cohort"], "inner")
+        added = stack(between.join(groups, "src"), within).select(*self.group, "entity_a", "entity_b", F.lit(1.0).alias("weight"))
+        links = self.links.unionByName(_both_directions(added)).where(F.col("src") != F.col("dst"))
+        return Graph(self.group, self.nodes, materialize(links, "skeleton"))
+
+    def without_repeats(self) -> "Graph":
+        """The same graph with every link stated once, as counts and sums over neighbours need it.
+
+        Nodes that belong to exactly the same cohorts become one cohort, so each node is in at most one.
+        """
+        if not self.cohorts:
+            return self
+        old = self.cohorts
+        combined = old.members.select(*self.key, *tokens("cohort")).groupBy(*self.key).agg(fingerprint().alias("cohort"))
+        members = materialize(combined, "cohorts")
+        parts = old.members.withColumnRenamed("cohort", "part").join(members, self.key).select("cohort", "part")
+        parts = materialize(parts.distinct(), "cohort-parts")
+
+        links = old.links
+        for end in ("src", "dst"):
+            widened = tiled_join(links.withColumnRenamed(end, "part"), parts.withColumnRenamed("cohort", end), ["part"])
+            links = materialize(widened.groupBy("src", "dst").agg(F.max("weight").alias("weight")), "cohort-links")
+
+        covered = links.select(F.col("src").alias("src_cohort"), F.col("dst").alias("dst_cohort"))
+        single = self.with_ends(members, "cohort").join(covered, covered.columns, "left_anti").drop(*covered.columns)
+        return Graph(self.group, self.nodes, materialize(single, "links"), Cohorts(members, links))
+
+    def with_ends(self, values: DataFrame, name: str) -> DataFrame:
+        """The single links with the ``name`` column of ``values`` as ``src_<name>`` and ``dst_<name>``, or null."""
+        links = self.links
+        for end in ("src", "dst"):
+            at_end = values.select(*self.key, name).toDF(*self.group, end, f"{end}_{name}")
+            links = links.join(at_end, [*self.group, end], "left")
+        return links
+
+    def gather(self, senders: DataFrame, message: Column, combine: Combine) -> DataFrame:
+        """For each neighbour of the ``senders``, the messages it ``received``, combined."""
+        messages = senders.select(*self.key, message.alias("_message"))
+        sent = self.links.join(messages.withColumnRenamed("node", "src"), [*self.group, "src"])
+        mail = [sent.select(*self.group, F.col("dst").alias("node"), "_message"), *self._through_cohorts(messages, combine)]
+        return stack(*mail).groupBy(*self.key).agg(combine("_message").alias("received"))
+
+    def link_counts(self) -> DataFrame:
+        """Each node's ``link_count``. The graph must be ``without_repeats``."""
+        counts = self.nodes.join(self.gather(self.linked_nodes(), F.lit(1), F.sum), self.key, "left")
+        return counts.select(*self.key, F.coalesce("received", F.lit(0)).alias("link_count"))
+
+    def linked_nodes(self) -> DataFrame:
+        """The nodes that have a single link or belong to a cohort."""
+        ends = self.links.select(*self.group, F.col("src").alias("node"))
+        return (ends.union(self.cohorts.members.select(*self.key)) if self.cohorts else ends).distinct()
+
+    @contextmanager
+    def routes(self) -> Iterator[DataFrame]:
+        """The single links and a weightless loop at each linked node, laid out for joining again and again.
+
+        A node's state travels along its loop, so that a step need not read the state a second time.
+        """
+        loops = self.linked_nodes().select(*self.key, F.col("node").alias("dst"))
+        routes = stack(self.links.withColumnRenamed("src", "node"), loops)
+        routes = routes.repartition(*self.key).sortWithinPartitions(*self.key).persist()
+        try:
+            routes.count()
+            yield routes
+        finally:
+            routes.unpersist()
+
+    def exchange(self, routes: DataFrame, state: DataFrame, message: Column, combine: Combine) -> DataFrame:
+        """Add ``received`` to the ``state`` of the linked nodes: their neighbours' non-null messages, combined."""
+        kept = [name for name in state.columns if name not in self.key]
+        is_loop = F.col("node") == F.col("dst")
+        senders = state.withColumn("_message", message)
+        mail = [
+            routes.join(senders, self.key)
+            .where(is_loop | F.col("_message").isNotNull())
+            .select(
+                *self.group,
+                F.col("dst").alias("node"),
+                *(F.when(is_loop, F.col(name)).alias(name) for name in kept),
+                F.when(~is_loop, F.col("_message")).alias("_message"),
+            )
+        ]
+        mail += self._through_cohorts(senders.select(*self.key, "_message").dropna(), combine)
+        own_state = [F.max(name).alias(name) for name in kept]
+        return stack(*mail).groupBy(*self.key).agg(*own_state, combine("_message").alias("received"))
+
+    @property
+    def steps_per_save(self) -> int:
+        """How many exchanges to chain before storing the state. With cohorts, each reads it several times."""
+        return 1 if self.cohorts else CHAINED_STEPS
+
+    def _through_cohorts(self, messages: DataFrame, combine: Combine) -> list[DataFrame]:
+        if not self.cohorts:
+            return []
+        members, links = self.cohorts.members, self.cohorts.links
+        sent = members.join(messages, self.key)
+        outgoing = sent.groupBy(F.col("cohort").alias("src")).agg(combine("_message").alias("_message"))
+        incoming = lookup(links, outgoing, ["src"], "inner").groupBy(F.col("dst").alias("cohort"))
+        delivered = lookup(members, incoming.agg(combine("_message").alias("_message")), ["cohort"], "inner")
+        if combine is not F.sum:
+            return [delivered.drop("cohort")]
+        # A cohort that is linked to itself has just handed every member its own message back.
+        cliques = links.where(F.col("src") == F.col("dst")).select(F.col("src").alias("cohort"))
+        echoes = sent.join(cliques, "cohort").withColumn("_message", -F.col("_message"))
+        return [delivered.drop("cohort"), echoes.drop("cohort")]
+
+
+def _profile_cohorts(sets: ItemSets, group: Sequence[str], limit: DistanceLimit) -> Cohorts | None:
+    """Cohorts of equally large sets with the same popular items, linked where those items alone suffice."""
+    profiles = Profiles.of(sets.where(sets.is_popular()), also_alike=["size"])
+    among_themselves = (
+        profiles.sets.postings.groupBy(F.col("entity").alias("entity_a"), F.col("entity").alias("entity_b"))
+        .agg(F.count("*").alias("shared_count"), (2 * F.max("size") - F.count("*")).alias("union_count"))
+        .where(limit.admits_pair())
+    )
+    close = stack(close_pairs(profiles.sets, limit), among_themselves)
+    links = _both_directions(close.select("entity_a", "entity_b", similarity().alias("weight")))
+    links, measures = materialize_measured(links, "cohort-links", links=F.count("*"))
+    if not measures["links"]:
+        return None
+    members = profiles.members.select(*group, F.col("entity").alias("node"), F.col("profile").alias("cohort"))
+    linked = lookup(members, links.select(F.col("src").alias("cohort")).distinct(), ["cohort"], "left_semi")
+    return Cohorts(materialize(linked, "cohorts"), links)
+
+
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    return in_both_orders(pairs).withColumnsRenamed({"entity_a": "src", "entity_b": "dst"})

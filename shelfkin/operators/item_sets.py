@@ -1,0 +1,138 @@
+"""Sets of items, one per entity, in the form that all set comparisons start from."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.operators.joins import TILE_ROWS, lookup, tiled_join
+from shelfkin.sources.scratch import materialize_measured
+
+# An item within its group is known by two independent 64-bit hashes. That is far less to shuffle than
+# its text, and among a trillion items the chance of any two being confused is below 1e-14.
+TOKEN = ("token", "token_check")
+
+
+def tokens(*columns: str) -> list[Column]:
+    """The ``TOKEN`` columns of the item that these columns identify."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(name) for seed, name in enumerate(TOKEN)]
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """Where the comparisons change method. No result depends on these.
+
+    Attributes:
+        tile_rows: The holders of an item are paired in tiles with this many on each side.
+        popular_holders: An item with more holders is popular. Where the result isn't itself a list of
+            all pairs, its holders are compared as groups.
+        large_set: A set with more items is never gathered into one array or one task.
+    """
+
+    tile_rows: int = TILE_ROWS
+    popular_holders: int = 300
+    large_set: int = 500
+
+
+DEFAULT_TUNING = Tuning()
+
+
+@dataclass(frozen=True)
+class ItemSets:
+    """A stored table with one row, called a posting, for each entity and item of its set.
+
+    Attributes:
+        postings: The ``group`` columns, ``entity``, the item's ``TOKEN`` columns, the ``size`` of the
+            entity's set and the number of ``holders`` of the item.
+        group: Entities are compared only with those that have the same values in these columns.
+        largest_set: No ``size`` is greater.
+        most_holders: No ``holders`` is greater.
+    """
+
+    postings: DataFrame
+    group: tuple[str, ...]
+    largest_set: int
+    most_holders: int
+    tuning: Tuning
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        entity: str,
+        item: str,
+        *,
+        max_holders: int | None = None,
+        tuning: Tuning = DEFAULT_TUNING,
+        **extras: Column,
+    ) -> "ItemSets":
+        """Collect the sets from ``rows``, which may repeat but have no null group, entity or item.
+
+        Items with more than ``max_holders`` holders are left out of every set. ``extras`` are
+        aggregates over the rows of a posting and become further columns.
+        """
+        owner = [*group, "entity"]
+        key = [*group, F.col(entity).alias("entity"), *tokens(*group, item)]
+        if extras:
+            held = rows.groupBy(*key).agg(*(value.alias(name) for name, value in extras.items()))
+        else:
+            held = rows.select(*key).distinct()
+
+        postings = lookup(held, held.groupBy(*TOKEN).agg(F.count("*").alias("holders")), TOKEN)
+        if max_holders is not None:
+            held = postings = postings.where(F.col("holders") <= max_holders)
+        postings = lookup(postings, held.groupBy(*owner).agg(F.count("*").alias("size")), owner)
+        postings, most = materialize_measured(postings, "postings", size=F.max("size"), holders=F.max("holders"))
+        return cls(postings, tuple(group), most["size"] or 0, most["holders"] or 0, tuning)
+
+    @property
+    def owner(self) -> tuple[str, ...]:
+        """The columns that identify a set."""
+        return (*self.group, "entity")
+
+    @property
+    def pair(self) -> tuple[str, ...]:
+        """The columns that identify a pair of sets."""
+        return (*self.group, "entity_a", "entity_b")
+
+    @property
+    def has_popular_items(self) -> bool:
+        """Whether ``is_popular`` can be true of any posting."""
+        return self.most_holders > self.tuning.popular_holders
+
+    def is_popular(self) -> Column:
+        """True for the postings of popular items."""
+        return F.col("holders") > self.tuning.popular_holders
+
+    def entities(self) -> DataFrame:
+        """One row per set, with its ``size``."""
+        return self.postings.select(*self.owner, "size").distinct()
+
+    def where(self, condition: Column) -> "ItemSets":
+        """Look at some postings only; ``size`` and ``holders`` still describe the whole."""
+        return self.with_postings(self.postings.where(condition))
+
+    def with_postings(self, postings: DataFrame) -> "ItemSets":
+        """Swap in a subset of the postings, possibly with more columns."""
+        return replace(self, postings=postings)
+
+    def rare(self) -> "ItemSets":
+        """The postings of the items that aren't popular."""
+        return replace(
+            self.where(~self.is_popular()), most_holders=min(self.most_holders, self.tuning.popular_holders)
+        )
+
+    def co_holders(self, others: "ItemSets | None" = None, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per item and ordered pair of its holders, the second taken from ``others`` if given.
+
+        Beside the group there are ``entity``, ``size`` and the ``carry`` columns, once with the
+        suffix ``_a`` and once with ``_b``.
+        """
+        others = others or self
+        columns = ("entity", "size", *carry)
+        left = self.postings.select(*TOKEN, *self.group, *(F.col(name).alias(f"{name}_a") for name in columns))
+        right = others.postings.select(*TOKEN, *(F.col(name).alias(f"{name}_b") for name in columns))
+        most_holders = max(self.most_holders, others.most_holders)
+        return tiled_join(left, right, TOKEN, most_holders, self.tuning.tile_rows).drop(*TOKEN)

@@ -1,0 +1,90 @@
+"""Exact distances between all sets that overlap.
+
+The result has a row for every two holders of an item, so it grows with the square of an item's
+popularity whatever the method. ``close_pairs`` and ``Overlaps`` answer narrower questions without
+that growth.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.functions.jaccard import distance_columns
+from shelfkin.operators.item_sets import TOKEN, ItemSets
+from shelfkin.operators.joins import lookup
+
+
+def in_order() -> Column:
+    """True for one of the two orders of a pair of different entities."""
+    return F.col("entity_a") < F.col("entity_b")
+
+
+def overlapping_pairs(sets: ItemSets, with_self: bool = False) -> DataFrame:
+    """Each pair that shares an item, lesser entity first, with its counts and ``jaccard_distance``."""
+    if with_self:
+        meetings = sets.co_holders().where(F.col("entity_a") <= F.col("entity_b"))
+    else:
+        meetings = sets.where(F.col("holders") > 1).co_holders().where(in_order())
+    return count_meetings(meetings).withColumns(distance_columns())
+
+
+def count_meetings(meetings: DataFrame) -> DataFrame:
+    """Turn one row per pair and shared item into one row per pair, with ``shared_count``."""
+    return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared_count"))
+
+
+def weighted_pairs(sets: ItemSets) -> DataFrame:
+    """Each overlapping pair with ``min_sum`` and ``max_sum`` of the postings' positive ``weight``."""
+    totals = sets.postings.groupBy(*sets.owner).agg(F.sum("weight").alias("total"))
+    weighted = sets.with_postings(lookup(sets.postings.where(F.col("holders") > 1), totals, sets.owner))
+    return (
+        weighted.co_holders(carry=("weight", "total"))
+        .where(in_order())
+        .groupBy(*sets.pair, (F.col("total_a") + F.col("total_b")).alias("both_totals"))
+        .agg(F.sum(F.least("weight_a", "weight_b")).alias("min_sum"))
+        .select(*sets.pair, "min_sum", (F.col("both_totals") - F.col("min_sum")).alias("max_sum"))
+    )
+
+
+def measure_pairs(pairs: DataFrame, sets: ItemSets) -> DataFrame:
+    """Measure the given distinct pairs, dropping those that share nothing.
+
+    Group columns that ``pairs`` lacks are left open: the pair is measured in every group that fits.
+    The items of ``entity_a`` are looked up one by one, so it should be the one with the smaller set.
+    """
+    fixed = [name for name in sets.group if name in pairs.columns]
+    side_a, side_b = (
+        sets.postings.select(*sets.owner, *TOKEN, "size").withColumnsRenamed(
+            {"entity": f"entity_{side}", "size": f"size_{side}"}
+        )
+        for side in "ab"
+    )
+    meetings = (
+        pairs.select(*fixed, "entity_a", "entity_b")
+        .join(side_a, [*fixed, "entity_a"])
+        .join(side_b.drop(*sets.group), [*TOKEN, "entity_b"])
+        .select(*sets.pair, "size_a", "size_b")
+    )
+    return count_meetings(meetings).withColumns(distance_columns())
+
+
+def in_both_orders(pairs: DataFrame) -> DataFrame:
+    """Add the mirror image of each pair of different entities, with ``_a`` and ``_b`` columns swapped."""
+    sided, plain, mirrored = _sides(pairs)
+    is_self_pair = F.col("entity_a") == F.col("entity_b")
+    orders = F.when(is_self_pair, F.array(plain)).otherwise(F.array(plain, mirrored))
+    return pairs.select(*pairs.drop(*sided).columns, F.inline(orders)).select(*pairs.columns)
+
+
+def swap_sides(pairs: DataFrame, condition: Column) -> DataFrame:
+    """Swap the ``_a`` and ``_b`` columns of the pairs that meet ``condition``."""
+    sided, plain, mirrored = _sides(pairs)
+    chosen = F.when(condition, mirrored).otherwise(plain)
+    return pairs.withColumns({name: chosen[name] for name in sided})
+
+
+def _sides(pairs: DataFrame) -> tuple[list[str], Column, Column]:
+    """The names of the two-sided columns, and those columns as they are and as mirrored."""
+    opposite = {"_a": "_b", "_b": "_a"}
+    sided = [name for name in pairs.columns if name[-2:] in opposite]
+    mirrored = [F.col(name[:-2] + opposite[name[-2:]]).alias(name) for name in sided]
+    return sided, F.struct(*sided), F.struct(*mirrored)

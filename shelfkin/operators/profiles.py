@@ -1,0 +1,44 @@
+"""Entities whose postings name the same items, so that one of them can stand for all."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.operators.item_sets import TOKEN, ItemSets
+from shelfkin.operators.joins import lookup
+from shelfkin.sources.scratch import materialize
+
+
+def fingerprint() -> Column:
+    """An aggregate that names a set of distinct tokens by 128 bits, in any order and in constant space."""
+    return F.concat_ws(":", *(F.hex(F.bit_xor(half)) for half in TOKEN))
+
+
+@dataclass(frozen=True)
+class Profiles:
+    """Entities grouped by what their postings have in common.
+
+    Attributes:
+        members: One row per entity that has postings, with its ``size`` and ``profile``.
+        sets: The postings of one member of each profile, with the profile as their ``entity``.
+    """
+
+    members: DataFrame
+    sets: ItemSets
+
+    @classmethod
+    def of(cls, sets: ItemSets, also_alike: Sequence[str] = ()) -> "Profiles":
+        """Group entities with the same items, and the same values in the ``also_alike`` columns."""
+        described = sets.postings.groupBy(*dict.fromkeys([*sets.owner, "size", *also_alike]))
+        profile = F.concat_ws(":", fingerprint(), *also_alike)
+        members = materialize(described.agg(profile.alias("profile")), "profiles")
+        examples = members.groupBy(*sets.group, "profile").agg(F.min("entity").alias("entity"))
+        postings = lookup(sets.postings, examples, sets.owner, "inner")
+        postings = postings.withColumn("entity", F.col("profile")).drop("profile")
+        return cls(members, sets.with_postings(materialize(postings, "profile-postings")))
+
+    def side(self, suffix: str) -> DataFrame:
+        """The members as one side of a pair, with the suffix on ``entity``, ``size`` and ``profile``."""
+        return self.members.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("entity", "size", "profile")})

@@ -1,0 +1,70 @@
+"""Scores and distances that spread along the links of a graph."""
+
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.operators.graph import Graph
+from shelfkin.sources.scratch import LoopState, materialize
+
+
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Each node's ``link_count`` and PageRank ``score``, within a relative ``tolerance`` of the true one.
+
+    The score solves score = 1 - damping + damping * sum(neighbour's score / neighbour's links). On an
+    undirected graph Chebyshev extrapolation gets there in about a third of the plain steps. If no
+    equation is off by more than tolerance * (1 - damping), no score is off by more than the tolerance.
+    """
+    graph = graph.without_repeats()
+    counts = materialize(graph.link_counts(), "link-counts")
+    state = counts.where(F.col("link_count") > 0).withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
+    score, earlier = F.col("score"), F.col("earlier")
+    plain_step = 1 - damping + damping * F.col("received")
+    weights = _chebyshev_weights(damping)
+    loop = LoopState(counts.sparkSession, "page-rank")
+
+    with graph.routes() as routes:
+        while True:
+            for weight in itertools.islice(weights, graph.steps_per_save):
+                state = state.select(*graph.key, "link_count", "score", "earlier")
+                state = graph.exchange(routes, state, score / F.col("link_count"), F.sum).withColumns(
+                    {"score": earlier + weight * (plain_step - earlier), "earlier": score, "checked": plain_step}
+                )
+            state, worst = loop.save(state, residual=F.max(F.abs(F.col("checked") - earlier)))
+            if (worst["residual"] or 0) <= tolerance * (1 - damping):
+                break
+
+    unlinked = counts.where(F.col("link_count") == 0).withColumn("score", F.lit(round(1 - damping, 15)))
+    return state.select(*graph.key, "link_count", F.col("checked").alias("score")).unionByName(unlinked)
+
+
+def hops_from(graph: Graph, seeds: DataFrame) -> DataFrame:
+    """Each node's fewest ``hops`` to one of ``seeds``, and the least ``seed`` that near; null if none is reachable."""
+    start = seeds.select(*graph.key).distinct().withColumns({"hops": F.lit(0), "seed": F.col("node")})
+    start = materialize(graph.nodes.join(start, graph.key, "left"), "seeds")
+    state, depth = start, 0
+    loop = LoopState(seeds.sparkSession, "hops")
+
+    with graph.routes() as routes:
+        while True:
+            for _ in range(graph.steps_per_save):
+                state = graph.exchange(routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
+                depth += 1
+                reached = F.when(F.col("received").isNotNull(), depth)
+                state = state.select(
+                    *graph.key, F.coalesce("hops", reached).alias("hops"), F.coalesce("seed", "received").alias("seed")
+                )
+            state, farthest = loop.save(state, hops=F.max("hops"))
+            if farthest["hops"] != depth:
+                return state.unionByName(start.join(state, graph.key, "left_anti"))
+
+
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
+    """The extrapolation weight of each step (Golub and Varga, 1961)."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spectral_radius**2 * weight / 4)
+        yield weight
