@@ -9,10 +9,14 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
+def defined_names() -> set[str]:
+    """The names of all the library's definitions."""
+    return set(_sql_files())
+
+
 def sql_definition(name: str, *more_folders: Path) -> str:
     """Return the named definition as one statement over the source tables."""
-    folders = (Path(__file__).parent, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    files = _sql_files(*more_folders)
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
@@ -27,3 +31,7 @@ def sql_definition(name: str, *more_folders: Path) -> str:
     include(name)
     named = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {named}\nSELECT * FROM {name}"
+
+
+def _sql_files(*more_folders: Path) -> dict[str, Path]:
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}

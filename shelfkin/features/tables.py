@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.keys import joined
+from shelfkin.functions.seasons import season_group
 from shelfkin.functions.sums import sums
 from shelfkin.operators.joins import lookup
 from shelfkin.slices import ALL_SLICES, SLICE, SLICE_SCHEMA, Slices
@@ -37,6 +38,11 @@ def features_at(levels: Sequence[str]) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(level).alias("feature_level"), feature_at(level)) for level in levels)))
 
 
+def with_season_group(enriched_sales: DataFrame) -> DataFrame:
+    """Add ``season1``, which is all that enriched sales lack to serve as purchases here."""
+    return enriched_sales.withColumn("season1", season_group(F.col("season")))
+
+
 def slice_purchases(purchases: DataFrame, business_units: DataFrame, slices: Slices) -> DataFrame:
     """Each purchase's member, feature and units in every slice it counts in; a division can be in two units."""
     divisions = business_units.where(F.col("soar_no").isin(*slices.units)).select("div_no", "soar_no").distinct()

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 _TEST_DIVISOR = 7
 # The clue that every product has. It carries the share of each type, which decides when nothing else does.
 _ANY_PRODUCT = "product"
+_LAST_RESORT = 1e-6
 # Products of unknown type imagined for every clue, so that a clue seen once or twice says little.
 _DOUBT = 2
 
@@ -56,7 +57,9 @@ def learn_votes(clues: DataFrame, train: DataFrame) -> DataFrame:
     """
     counts = clues.join(train, "prd_irl_no").groupBy("clue", F.col("known_type").alias("predicted_type")).count()
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + _DOUBT)
-    return counts.select("clue", "predicted_type", F.pow(share, 3).cast("decimal(18, 15)").alias("vote"))
+    vote = F.when(F.col("clue") == _ANY_PRODUCT, share * _LAST_RESORT).otherwise(F.pow(share, 3))
+    # Decimals add up alike in any order, so ties fall the same way in every run.
+    return counts.select("clue", "predicted_type", vote.cast("decimal(18, 15)").alias("vote"))
 
 
 def predict_types(clues: DataFrame, votes: DataFrame) -> DataFrame:

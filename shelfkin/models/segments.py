@@ -48,10 +48,11 @@ def member_segments(
 
     # The seeded start draws rows by position, so they are stored in a repeatable order.
     profiles = materialize(division_profiles(sales, divisions).sortWithinPartitions("member_id"), "profiles")
-    learner = KMeans(featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.002)
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
+    learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.002)
     assigned = learner.fit(profiles).transform(profiles)
 
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean_profile")
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     means = assigned.groupBy("segment").agg(F.count("*").alias("members"), mean).withColumn("divisions", F.lit(divisions))
     means = write_table(means, out_dir or scratch_path(spark, "segments"))
     gaps = F.zip_with("profile", "mean_profile", lambda own, typical: own - typical)

@@ -89,8 +89,8 @@ class ItemSets:
 
     @property
     def owner(self) -> tuple[str, ...]:
-        """The columns that identify a set."""
-        return (*self.group, "entity")
+        """The columns that identify a set. Spark sorts fastest when the first of them varies most."""
+        return ("entity", *self.group)
 
     @property
     def pair(self) -> tuple[str, ...]:

@@ -149,7 +149,7 @@ class Overlaps:
         pairs = pairs.withColumns(distance_columns())
         if limit:
             pairs = pairs.where(limit.admits_pair())
-        return top_k(pairs, [*self._sets.group, "entity_a"], [similarity().desc(), "entity_b"], k)
+        return top_k(pairs, ["entity_a", *self._sets.group], [similarity().desc(), "entity_b"], k)
 
     def _listed_from_each_side(self) -> DataFrame:
         return in_both_orders(self._listed) if self._is_self_join else self._listed

@@ -3,9 +3,8 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfkin.functions.seasons import season_group
+from shelfkin.features.tables import with_season_group
 from shelfkin.operators.minhash import DEFAULT_MINHASH, MinHash
 from shelfkin.plans.distances import write_slice_edges
 from shelfkin.plans.features import refresh_feature_tables
@@ -35,7 +34,7 @@ def sources_to_edges(
     to start afresh once the sources have changed.
     """
     stages = Stages(spark, out_dir or scratch_path(spark, "run"), (tables, scope, slices, minhash), resume)
-    sales = prepare(stages, tables, scope).withColumn("season1", season_group(F.col("season")))
+    sales = with_season_group(prepare(stages, tables, scope))
     units, every_level = read_table(spark, tables, "business_units"), replace(slices, levels=LEVELS)
 
     features_dir = stages.files("features", lambda path: refresh_feature_tables(sales, units, path, every_level))

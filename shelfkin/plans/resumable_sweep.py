@@ -1,12 +1,11 @@
 """A sweep over many slices that can be stopped at any moment and started again."""
 
 import logging
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkin.operators.minhash import MinHash
 from shelfkin.similarity.pairs import edges
 from shelfkin.similarity.sets import held_features, sets_by_slice
 from shelfkin.slices import SLICE, SLICE_SCHEMA
@@ -23,7 +22,7 @@ SliceKey = tuple[str, int, str]
 
 
 class ResumableSweep:
-    """Exact edge files per slice below ``out_dir/edges``, and a journal of the slices that are complete.
+    """Edge files per slice below ``out_dir/edges``, and a journal of the slices that are complete.
 
     Only the journal says what is finished. Whatever else lies in the folder is ignored by readers and
     replaced by the next run.
@@ -46,13 +45,13 @@ class ResumableSweep:
             raise ValueError(f"the features have more than {MAX_SLICES} slices")
         return sorted(set(map(tuple, slices)) - self.finished.keys())
 
-    def run(self, features: DataFrame, slices_per_commit: int = 30) -> list[SliceKey]:
+    def run(self, features: DataFrame, slices_per_commit: int = 30, minhash: MinHash | None = None) -> list[SliceKey]:
         """Finish the pending slices and return them. A stop loses at most one commit's work."""
         run = max(self.finished.values(), default=0) + 1
         pending = self.pending(features)
         for start in range(0, len(pending), slices_per_commit):
             wave = pending[start : start + slices_per_commit]
-            pairs = edges(sets_by_slice(features.where(_is_one_of(wave))), minhash=None)
+            pairs = edges(sets_by_slice(features.where(_is_one_of(wave))), minhash)
             edge_count = EDGE_FILES.replace(pairs.withColumnsRenamed(TO_HEADERS), self.edges_dir)
             finished = self.finished | dict.fromkeys(wave, run)
             self._journal.record({"finished": [[*key, number] for key, number in finished.items()]})
@@ -64,7 +63,7 @@ class ResumableSweep:
         rows = [(*key, run) for key, run in self.finished.items()]
         finished = literal_rows(self._spark, rows, f"{SLICE_SCHEMA}, finished_in_run int")
         stored = EDGE_FILES.read(self._spark, self.edges_dir) if rows else EDGE_FILES.empty(self._spark)
-        return stored.withColumnsRenamed(FROM_HEADERS).join(finished, list(SLICE))
+        return stored.where(_is_one_of(list(self.finished))).withColumnsRenamed(FROM_HEADERS).join(finished, list(SLICE))
 
     def summary(self) -> DataFrame:
         """Members, edges and summed distance of each finished slice, as stored."""
@@ -83,5 +82,6 @@ class ResumableSweep:
 
 
 def _is_one_of(slices: list[SliceKey]) -> Column:
-    level, unit, season = map(F.col, SLICE)
-    return reduce(operator.or_, ((level == key[0]) & (unit == key[1]) & (season == key[2]) for key in slices))
+    """A filter that keeps the folders of all other slices from being opened."""
+    keys = [F.struct(F.lit(level), F.lit(unit).cast("bigint"), F.lit(season)) for level, unit, season in slices]
+    return F.array_contains(F.array(*keys).cast(f"array<struct<{SLICE_SCHEMA}>>"), F.struct(*SLICE))

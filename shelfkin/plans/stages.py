@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfkin.sources.scratch import observed, write_table
+from shelfkin.sources.scratch import write_table
 from shelfkin.sources.storage import Journal
 
 log = logging.getLogger(__name__)
@@ -37,8 +36,8 @@ class Stages:
         """A stage that is a Parquet table. Returns the stored table."""
 
         def write(path: str) -> dict[str, Any]:
-            frame, observation = observed(build(), rows=F.count("*"))
-            return {"schema": write_table(frame, path, folders).schema.jsonValue()} | observation.get
+            stored = write_table(build(), path, folders)
+            return {"schema": stored.schema.jsonValue(), "rows": stored.count()}
 
         path = self._run(name, write)
         schema = StructType.fromJson(self._finished[name]["schema"])

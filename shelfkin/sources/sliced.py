@@ -11,12 +11,14 @@ from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import observed
 from shelfkin.sources.storage import Folder
 
-# RFC 4180 text that survives a round trip. Files with quoted line breaks can't be split between
-# tasks, so the shards are kept small instead.
+# Quotes are doubled and lines end in a line feed. With Spark's defaults, blanks, carriage returns and NUL
+# would not survive. Files with quoted line breaks can't be split between tasks, so shards are kept small.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
