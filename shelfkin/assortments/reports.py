@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfkin.assortments.offers import offered_products
 from shelfkin.assortments.tagging import enrich_member_sales, sales_measures
 from shelfkin.assortments.weekly import store_assortment_labels
-from shelfkin.operators.item_sets import ItemSets
-from shelfkin.operators.overlaps import Overlaps
+from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.overlaps import Overlaps
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables

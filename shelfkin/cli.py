@@ -8,13 +8,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.catalog import QUERIES, TOPICS
 from shelfkin.features.tables import with_season_group
-from shelfkin.operators.minhash import DEFAULT_MINHASH, MinHash
+from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
+from shelfkin.plans.assortment_register import read_register, register_assortments
 from shelfkin.plans.distances import write_batch_edges, write_slice_edges
+from shelfkin.plans.edge_updates import update_edges
 from shelfkin.plans.end_to_end import sources_to_edges
+from shelfkin.plans.feature_totals import merge_delivery
 from shelfkin.plans.features import refresh_feature_tables
 from shelfkin.plans.load import LOADED_SLICES, load_edges
 from shelfkin.plans.preparation import member_sales_enriched
@@ -56,7 +59,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the assortments and tag the member sales with them."""
-    member_sales_enriched(spark, _tables(options), options.out, _scope(options))
+    ids = read_register(spark, options.register) if options.register else None
+    member_sales_enriched(spark, _tables(options), options.out, _scope(options), ids)
 
 
 def features(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +105,21 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("loaded %d edges", load_edges(spark, options.source, options.out, _slices(options)))
 
 
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the unseen ones of a load of weekly assortments to the register of ids."""
+    _report_merge(register_assortments(spark.read.parquet(options.source), options.out, options.load))
+
+
+def totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a delivery of member purchases into the stored feature totals."""
+    _report_merge(merge_delivery(_purchases(spark, options), options.out, options.name))
+
+
+def changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the stored close pairs of each division in line with all member purchases so far."""
+    update_edges(_purchases(spark, options), options.out, options.name).groupBy("change_type").count().show()
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from a folder of arriving files."""
     start = _STREAMS[options.name]
@@ -135,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     whole = add(run, _table_options, _out_option, _scope_options, _slice_options, _minhash_options)
     whole.add_argument("--afresh", action="store_true", help="recompute the stages that an earlier run finished")
     whole.set_defaults(levels=LOADED_SLICES.levels)
-    add(prepare, _table_options, _out_option, _scope_options)
+    preparation = add(prepare, _table_options, _out_option, _scope_options)
+    preparation.add_argument("--register", help="take the assortment ids from this register")
     feature_job = add(features, _table_options, _out_option, _slice_options)
     feature_job.add_argument("--sales", help="enriched sales written by prepare; default: member_purchases")
     add(export, _source_option, _out_option)
@@ -151,6 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     sweep_job.add_argument("--resumable", action="store_true", help="write to OUT/edges and skip finished slices")
     add(load, _source_option, _out_option, _slice_options).set_defaults(levels=LOADED_SLICES.levels)
 
+    add(register, _source_option, _out_option).add_argument("--load", type=int, required=True, help="the load's number")
+    for merge in (totals, changes):
+        add(merge, _source_option, _out_option).add_argument("--name", required=True, help="tells a replay from news")
+
     streams = add(stream, _source_option, _table_options, _out_option, _scope_options)
     streams.add_argument("name", choices=_STREAMS)
     streams.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
@@ -221,6 +245,14 @@ def _minhash(options: argparse.Namespace) -> MinHash | None:
     return None if options.exact else MinHash(options.hash_tables, options.seed)
 
 
+def _purchases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_table(spark, {"member_purchases": options.source}, "member_purchases")
+
+
+def _report_merge(is_new: bool) -> None:
+    log.info("merged" if is_new else "already merged; nothing changed")
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

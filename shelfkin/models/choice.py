@@ -27,8 +27,8 @@ def menus_of(trips: Shopping) -> DataFrame:
     menus = occasions.groupBy("menu").agg(
         F.count("*").alias("occasions"), F.sum("count").alias("choices"), F.min(F.struct(*SALES_SHELF)).alias("example")
     )
-    with_a_choice = trips.options.groupBy(*SALES_SHELF).count().where(F.col("count") >= 2)
-    examples = menus.select("menu", "occasions", "choices", "example.*").join(with_a_choice, list(SALES_SHELF), "left_semi")
+    real_choices = trips.options.groupBy(*SALES_SHELF).count().where(F.col("count") >= 2)
+    examples = menus.select("*", "example.*").join(real_choices, list(SALES_SHELF), "left_semi")
     wins = picks.groupBy("menu", "prod_id").agg(F.count("*").alias("wins"))
     return (
         lookup(trips.options, examples, SALES_SHELF, "inner")

@@ -64,7 +64,8 @@ def learn_votes(clues: DataFrame, train: DataFrame) -> DataFrame:
 
 def predict_types(clues: DataFrame, votes: DataFrame) -> DataFrame:
     """Each product's ``predicted_type``: the one with the most votes, and the least among equals."""
-    totals = lookup(clues, votes, ["clue"], "inner").groupBy("prd_irl_no", "predicted_type").agg(F.sum("vote").alias("votes"))
+    ballots = lookup(clues, votes, ["clue"], "inner")
+    totals = ballots.groupBy("prd_irl_no", "predicted_type").agg(F.sum("vote").alias("votes"))
     winner = F.min_by("predicted_type", F.struct(-F.col("votes"), "predicted_type"))
     return totals.groupBy("prd_irl_no").agg(winner.alias("predicted_type"))
 

@@ -41,6 +41,20 @@ def split_purchases(till_lines: DataFrame) -> DataFrame:
     )
 
 
+def recommend(model: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    """Each member's ``k`` best-scoring products outside their training purchases, marked if hidden."""
+    vectors = {kind: model.where(F.col("kind") == kind) for kind in ("entity", "product")}
+    members = vectors["entity"].select(F.col("id").alias("entity_id"), "factors")
+    products = vectors["product"].select(F.col("id").cast("bigint").alias("product_id"), "factors")
+    known = purchases.withColumn("product_id", F.col("product_id").cast("bigint"))
+    return (
+        top_dot_products(members, products, known.where(~F.col("is_hidden")).select(*_PAIR), k)
+        .join(known.where("is_hidden"), _PAIR, "left")
+        .select("entity_id", "rank_no", "product_id", "score", F.col("is_hidden").isNotNull())
+        .toDF("member_id", "rank_no", "prodirlnbr", "score", "is_hidden")
+    )
+
+
 def learned_recommendations(
     spark: SparkSession, tables: Tables, out_dir: str | None = None, k: int = 10, settings: Factorisation = RECOMMENDER
 ) -> DataFrame:
@@ -62,20 +76,7 @@ def learned_recommendations(
     vectors = index.join(settings.fit(indexed, counts["training"]), ["kind", "index"])
     model = write_table(vectors, f"{out_dir}/model")
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("product_id", F.col("product_id").cast("bigint"))
-
-    members, products = (
-        model.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), "factors")
-        for kind in ("entity", "product")
-    )
-    best = top_dot_products(members, numbered(products), numbered(training.select(*_PAIR)), k, settings.rank)
-    checked = (
-        best.join(numbered(hidden), _PAIR, "left")
-        .select("entity_id", "rank_no", "product_id", "score", F.col("is_hidden").isNotNull())
-        .toDF("member_id", "rank_no", "prodirlnbr", "score", "is_hidden")
-    )
-    checked, outcome = observed(checked, hits=F.count_if("is_hidden"))
+    checked, outcome = observed(recommend(model, purchases, k), hits=F.count_if("is_hidden"))
     recommendations = write_table(checked, f"{out_dir}/recommendations")
 
     trials = max(counts["hidden"], 1)

@@ -53,8 +53,8 @@ def member_segments(
     assigned = learner.fit(profiles).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
-    means = assigned.groupBy("segment").agg(F.count("*").alias("members"), mean).withColumn("divisions", F.lit(divisions))
-    means = write_table(means, out_dir or scratch_path(spark, "segments"))
+    means = assigned.groupBy("segment").agg(F.count("*").alias("members"), mean)
+    means = write_table(means.withColumn("divisions", F.lit(divisions)), out_dir or scratch_path(spark, "segments"))
     gaps = F.zip_with("profile", "mean_profile", lambda own, typical: own - typical)
     squared_distance = F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap)
     # One row per segment.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.communities import label_communities
-from shelfkin.operators.components import connected_components, density_clusters
-from shelfkin.operators.graph import Graph
-from shelfkin.operators.item_sets import ItemSets
-from shelfkin.operators.traversal import hops_from, page_rank
+from shelfkin.operators.graphs.communities import label_communities
+from shelfkin.operators.graphs.components import connected_components, density_clusters
+from shelfkin.operators.graphs.graph import Graph
+from shelfkin.operators.graphs.traversal import hops_from, page_rank
+from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.similarity.sets import feature_sets
 from shelfkin.sources.tables import Tables
 

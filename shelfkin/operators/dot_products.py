@@ -7,7 +7,10 @@ rarely bought products are short, so that is usually a small part of the range.
 """
 
 import itertools
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,65 +18,80 @@ from shelfkin.operators.joins import lookup
 from shelfkin.operators.ranking import dense_numbers, top_k
 from shelfkin.sources.scratch import materialize, materialize_measured
 
+# A task multiplies one block of products by about this many entities at a time.
+_ENTITIES_PER_PARTY = 2048
 # Lengths are compared on a scale with this many steps per halving, down to a negligible length.
 _STEPS_PER_HALVING = 16
-_LAST_STEP = 40 * _STEPS_PER_HALVING
+_LAST_STEP = 20 * _STEPS_PER_HALVING
 
 
 def top_dot_products(
-    entities: DataFrame, products: DataFrame, excluded: DataFrame, k: int, dimensions: int, block_size: int = 64
+    entities: DataFrame, products: DataFrame, excluded: DataFrame, k: int, block_size: int = 1024
 ) -> DataFrame:
     """The ``k`` best products of each entity with ``score`` and ``rank_no``; ties go to the least product.
 
     Args:
-        entities: ``entity_id`` and ``factors``.
-        products: ``product_id`` and ``factors``.
+        entities: A stored table of text ``entity_id`` and ``factors``.
+        products: Numeric ``product_id`` and ``factors``.
         excluded: Distinct pairs of ``entity_id`` and ``product_id`` that must not be returned.
         k: The number of products per entity.
-        dimensions: The length of every ``factors`` array.
         block_size: The number of products per block.
     """
     by_length = dense_numbers(products.withColumn("length", _length()), [], [F.desc("length"), "product_id"], "place")
-    catalogue, extent = materialize_measured(
-        by_length.withColumn("block", F.ceil(F.col("place") / block_size)).withColumnRenamed("factors", "vector"),
-        "catalogue",
-        longest=F.max("length"),
-    )
+    blocks = by_length.withColumn("block", F.ceil(F.col("place") / block_size).cast("int"))
+    catalogue, extent = materialize_measured(blocks, "catalogue", longest=F.max("length"))
     skipped = (
         lookup(excluded, catalogue.select("product_id", "block"), ["product_id"], "inner")
         .groupBy("entity_id", "block")
         .agg(F.collect_list("product_id").alias("skipped"))
     )
 
-    def score_blocks(visits: DataFrame) -> DataFrame:
-        dot = " + ".join(f"factors[{axis}] * vector[{axis}]" for axis in range(dimensions))
-        visits = visits.join(skipped.hint("shuffle_hash"), ["entity_id", "block"], "left")
-        return (
-            lookup(visits, catalogue.select("block", "product_id", "vector"), ["block"], "inner")
-            .withColumn("score", F.expr(dot))
-            .where(F.col("score") >= F.col("to_beat"))
-            .where(F.col("skipped").isNull() | ~F.array_contains("skipped", F.col("product_id")))
-            .select("entity_id", "product_id", "score")
-        )
-
-    def best_of(scores: DataFrame) -> DataFrame:
-        return top_k(scores, ["entity_id"], [F.desc("score"), "product_id"], k)
-
-    anything = F.lit(float("-inf"))
-    first = materialize(best_of(score_blocks(entities.withColumns({"block": F.lit(1), "to_beat": anything}))), "first")
+    def visit(visits: DataFrame) -> DataFrame:
+        return _best_in_blocks(visits, skipped, catalogue, k)
+
+    parties = max(math.ceil(entities.count() / _ENTITIES_PER_PARTY), 1)
+    entities, anything = entities.withColumn("party", F.pmod(F.hash("entity_id"), parties)), F.lit(-math.inf)
+    first = materialize(visit(entities.withColumns({"block": F.lit(1), "to_beat": anything})), "first-block")
+
     bars = first.where(F.col("rank_no") == k).select("entity_id", F.col("score").alias("to_beat"))
-    barred = entities.join(bars, "entity_id", "left").withColumn("to_beat", F.coalesce("to_beat", anything))
+    needed_step = _step(F.try_divide("to_beat", _length()), extent["longest"]) + 1
+    further = (
+        entities.join(bars, "entity_id", "left")
+        .withColumn("to_beat", F.coalesce("to_beat", anything))
+        .withColumn("last_block", F.lit(_last_blocks(catalogue, extent["longest"]))[needed_step])
+        .where(F.col("last_block") > 1)
+        .withColumn("block", F.explode(F.sequence(F.lit(2), "last_block")))
+    )
+    return top_k(first.union(visit(further)), ["entity_id"], [F.desc("score"), "product_id"], k)
+
+
+def _best_in_blocks(visits: DataFrame, skipped: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """For each visit of an entity to a block, its best ``k`` products there that reach ``to_beat``."""
+
+    def multiply(party: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("product_id")
+        names, everyone = block["product_id"].to_numpy(), np.arange(len(party))
+        scores = np.stack(party["factors"]) @ np.stack(block["factors"]).T
+        barred = party["skipped"].explode().dropna().astype("int64")
+        scores[barred.index, names.searchsorted(barred)] = -np.inf
+        ranks = []
+        for rank in range(1, k + 1):
+            best = scores.argmax(axis=1)
+            found = party[["entity_id"]].assign(product_id=names[best], score=scores[everyone, best], rank_no=rank)
+            ranks.append(found[np.isfinite(found["score"]) & (found["score"] >= party["to_beat"])])
+            scores[everyone, best] = -np.inf
+        return pd.concat(ranks)
 
-    needed_length = F.try_divide("to_beat", _length())
-    last_block = F.lit(_last_blocks(catalogue, extent["longest"]))[_step(needed_length, extent["longest"]) + 1]
-    further = barred.where(last_block > 1).withColumn("block", F.explode(F.sequence(F.lit(2), last_block)))
-    return best_of(first.drop("rank_no").unionByName(score_blocks(further)))
+    meeting = ["block", "party"]
+    parties = visits.join(skipped, ["entity_id", "block"], "left")
+    blocks = visits.select(*meeting).distinct().join(catalogue, "block").select(*meeting, "product_id", "factors")
+    both = parties.groupBy(*meeting).cogroup(blocks.toDF(*blocks.columns).groupBy(*meeting))
+    return both.applyInPandas(multiply, "entity_id string, product_id bigint, score double, rank_no int")
 
 
 def _last_blocks(catalogue: DataFrame, longest: float | None) -> list[int]:
     """For each step of the length scale, and one beyond, the last block with a product at least that long."""
-    steps = catalogue.groupBy(_step(F.col("length"), longest)).agg(F.max("block"))
-    last_at_step = dict(steps.collect())
+    last_at_step = dict(catalogue.groupBy(_step(F.col("length"), longest)).agg(F.max("block")).collect())
     return list(itertools.accumulate((last_at_step.get(step, 1) for step in range(_LAST_STEP + 2)), max))
 
 

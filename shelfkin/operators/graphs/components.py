@@ -10,21 +10,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.operators.graph import CHAINED_STEPS, Graph
+from shelfkin.operators.graphs.cohorts import skeleton, without_repeats
+from shelfkin.operators.graphs.graph import Graph
+from shelfkin.operators.graphs.messages import CHAINED_STEPS, cached_routes, gather, link_counts, send
 from shelfkin.operators.joins import lookup
 from shelfkin.sources.scratch import LoopState, materialize
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each node with its ``component``, named after its least node, and the ``component_size``."""
-    remaining = graph.skeleton()
+    remaining = skeleton(graph)
     contracted = LoopState(graph.nodes.sparkSession, "contracted")
     renamings: list[DataFrame] = []
     has_links = True
     while has_links:
         renamings.append(_luckiest_nearby(remaining, seed=len(renamings)))
         links = (
-            remaining.with_ends(renamings[-1], "name")
+            graph.with_ends(remaining.links, renamings[-1])
             .select(*graph.group, F.col("src_name").alias("src"), F.col("dst_name").alias("dst"))
             .where(F.col("src") != F.col("dst"))
             .distinct()
@@ -47,11 +49,11 @@ def density_clusters(graph: Graph, min_links: int) -> DataFrame:
     ``core`` nodes have at least ``min_links``, and each component of them is a cluster. Any other node
     is a ``border`` of the least cluster it is linked to, or else ``noise``.
     """
-    counts = materialize(graph.without_repeats().link_counts(), "link-counts")
+    counts = materialize(link_counts(without_repeats(graph)), "link-counts")
     is_core = F.col("link_count") >= min_links
     clusters = connected_components(graph.among(counts.where(is_core))).drop("component_size")
     clusters = materialize(clusters, "clusters")
-    beside = graph.gather(clusters, F.col("component"), F.min)
+    beside = gather(graph, clusters, F.col("component"), F.min)
     role = F.when(is_core, "core").when(F.col("received").isNotNull(), "border").otherwise("noise")
     return (
         counts.join(clusters, graph.key, "left")
@@ -68,10 +70,11 @@ def name_after_least(named: DataFrame, graph: Graph, column: str) -> DataFrame:
 
 
 def _luckiest_nearby(graph: Graph, seed: int) -> DataFrame:
+    """Each linked node with the ``name`` of the node that draws the least lot within ``CHAINED_STEPS`` links."""
     lot = F.struct(F.xxhash64(F.lit(seed), "node").alias("lot"), F.col("node").alias("name"))
-    with graph.routes() as routes:
+    with cached_routes(graph) as routes:
         heard = routes.withColumn("best", lot)
         for _ in range(CHAINED_STEPS):
-            best = heard.groupBy(*graph.group, F.col("dst").alias("node")).agg(F.min("best").alias("best"))
-            heard = routes.join(best, graph.key)
+            best = heard.groupBy(F.col("dst").alias("node"), *graph.group).agg(F.min("best").alias("best"))
+            heard = send(graph, routes, best)
         return materialize(best.select(*graph.key, "best.name"), "renaming")

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.operators.graph import Graph
+from shelfkin.operators.graphs.cohorts import without_repeats
+from shelfkin.operators.graphs.graph import Graph
+from shelfkin.operators.graphs.messages import cached_routes, exchange, exchanges_per_save, link_counts
 from shelfkin.sources.scratch import LoopState, materialize
 
 
@@ -17,19 +19,19 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     undirected graph Chebyshev extrapolation gets there in about a third of the plain steps. If no
     equation is off by more than tolerance * (1 - damping), no score is off by more than the tolerance.
     """
-    graph = graph.without_repeats()
-    counts = materialize(graph.link_counts(), "link-counts")
+    graph = without_repeats(graph)
+    counts = materialize(link_counts(graph), "link-counts")
     state = counts.where(F.col("link_count") > 0).withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
     score, earlier = F.col("score"), F.col("earlier")
     plain_step = 1 - damping + damping * F.col("received")
     weights = _chebyshev_weights(damping)
     loop = LoopState(counts.sparkSession, "page-rank")
 
-    with graph.routes() as routes:
+    with cached_routes(graph) as routes:
         while True:
-            for weight in itertools.islice(weights, graph.steps_per_save):
+            for weight in itertools.islice(weights, exchanges_per_save(graph)):
                 state = state.select(*graph.key, "link_count", "score", "earlier")
-                state = graph.exchange(routes, state, score / F.col("link_count"), F.sum).withColumns(
+                state = exchange(graph, routes, state, score / F.col("link_count"), F.sum).withColumns(
                     {"score": earlier + weight * (plain_step - earlier), "earlier": score, "checked": plain_step}
                 )
             state, worst = loop.save(state, residual=F.max(F.abs(F.col("checked") - earlier)))
@@ -47,10 +49,10 @@ def hops_from(graph: Graph, seeds: DataFrame) -> DataFrame:
     state, depth = start, 0
     loop = LoopState(seeds.sparkSession, "hops")
 
-    with graph.routes() as routes:
+    with cached_routes(graph) as routes:
         while True:
-            for _ in range(graph.steps_per_save):
-                state = graph.exchange(routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
+            for _ in range(exchanges_per_save(graph)):
+                state = exchange(graph, routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
                 depth += 1
                 reached = F.when(F.col("received").isNotNull(), depth)
                 state = state.select(

@@ -21,7 +21,9 @@ TASK_ROWS = 500_000
 _MAX_STEPS = 100_000
 
 
-def fit_utilities(menus: DataFrame, market: Sequence[str], tolerance: float = 0.005, task_rows: int = TASK_ROWS) -> DataFrame:
+def fit_utilities(
+    menus: DataFrame, market: Sequence[str], tolerance: float = 0.005, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Each ``option``'s ``utility``, within ``tolerance`` of the optimum.
 
     Args:
@@ -65,7 +67,8 @@ def _fit_in_tasks(menus: DataFrame, market: Sequence[str], tolerance: float) ->
 
 def _fit_by_joins(menus: DataFrame, tolerance: float) -> DataFrame:
     utility, target, gradient = F.col("utility"), F.col("target"), F.col("gradient")
-    state = menus.groupBy("option").agg(F.sum("wins").alias("wins"), F.lit(0.0).alias("utility"), F.lit(0.0).alias("landed"))
+    start = {"utility": F.lit(0.0), "landed": F.lit(0.0)}
+    state = menus.groupBy("option").agg(F.sum("wins").alias("wins")).withColumns(start)
     loop, run = LoopState(menus.sparkSession, "utilities"), 0
     for _ in range(_MAX_STEPS):
         appeals = lookup(menus, state.select("option", "utility"), ["option"])
@@ -82,5 +85,6 @@ def _fit_by_joins(menus: DataFrame, tolerance: float) -> DataFrame:
         if slope["steepest"] <= tolerance:
             return state.select("option", "utility")
         run = run + 1 if slope["along_stride"] > 0 else 0
-        state = state.select("option", "wins", (target + run / (run + 3) * stride).alias("utility"), target.alias("landed"))
+        overshoot = target + run / (run + 3) * stride
+        state = state.select("option", "wins", overshoot.alias("utility"), target.alias("landed"))
     raise RuntimeError("the utilities did not converge")

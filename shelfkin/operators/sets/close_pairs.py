@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit, distance_columns
-from shelfkin.operators.item_sets import TOKEN, ItemSets
-from shelfkin.operators.pairs import count_meetings, in_order, swap_sides
+from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
+from shelfkin.operators.sets.pairs import count_meetings, in_order, swap_sides
 from shelfkin.sources.scratch import materialize
 
 

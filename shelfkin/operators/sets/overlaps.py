@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit, distance_columns, similarity
-from shelfkin.operators.item_sets import ItemSets
 from shelfkin.operators.joins import lookup, tiled_join
-from shelfkin.operators.pairs import count_meetings, in_both_orders, in_order
-from shelfkin.operators.profiles import Profiles
 from shelfkin.operators.ranking import top_k
+from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.pairs import count_meetings, in_both_orders, in_order
+from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.sources.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import distance_columns
-from shelfkin.operators.item_sets import TOKEN, ItemSets
 from shelfkin.operators.joins import lookup
+from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
 
 
 def in_order() -> Column:

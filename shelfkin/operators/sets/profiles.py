@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.operators.item_sets import TOKEN, ItemSets
 from shelfkin.operators.joins import lookup
+from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
 from shelfkin.sources.scratch import materialize
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.close_pairs import close_pairs
-from shelfkin.operators.item_sets import ItemSets
 from shelfkin.operators.merges import replace_keys
+from shelfkin.operators.sets.close_pairs import close_pairs
+from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.versioned import Change, VersionedTable
 
@@ -41,7 +41,8 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
 
 def store_edges(purchases: DataFrame, path: str, update: str, at_most: float = 0.8) -> bool:
     """Fill the table from ``purchases`` under the name ``update``, without comparing with what it held."""
-    return VersionedTable(purchases.sparkSession, path, _SCHEMA).commit(division_edges(purchases, at_most), Change(update))
+    table = VersionedTable(purchases.sparkSession, path, _SCHEMA)
+    return table.commit(division_edges(purchases, at_most), Change(update))
 
 
 def merge_edge_changes(changes: DataFrame, path: str, update: str) -> bool:

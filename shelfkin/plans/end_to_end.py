@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.features.tables import with_season_group
-from shelfkin.operators.minhash import DEFAULT_MINHASH, MinHash
+from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
 from shelfkin.plans.distances import write_slice_edges
 from shelfkin.plans.features import refresh_feature_tables
 from shelfkin.plans.load import LOADED_SLICES, load_edges
@@ -30,8 +30,8 @@ def sources_to_edges(
     """Prepare, build and export features, pair the members of ``slices``, load, and return the edges.
 
     Features are stored and exported at every level. Each stage's row count is logged and recorded in
-    ``out_dir/progress``. A stopped run goes on after its last finished stage; pass ``resume=False``
-    to start afresh once the sources have changed.
+    ``out_dir/progress``. A run that was stopped goes on after its last finished stage, unless
+    ``resume`` is turned off because the sources have changed since.
     """
     stages = Stages(spark, out_dir or scratch_path(spark, "run"), (tables, scope, slices, minhash), resume)
     sales = with_season_group(prepare(stages, tables, scope))
@@ -42,4 +42,5 @@ def sources_to_edges(
     stages.files("feature_files", lambda path: FEATURE_FILES.write(features, path))
     edges_dir = stages.files("edge_files", lambda path: write_slice_edges(features, path, slices, minhash))
     table_dir = stages.files("edges", lambda path: load_edges(spark, edges_dir, path, slices))
+    stages.close()
     return EDGE_TABLE.read(spark, table_dir).where(slices.condition())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.assortments.offers import WIDE_COLUMNS, offered_products, offers_in, with_movements
 from shelfkin.assortments.tagging import enrich_member_sales
-from shelfkin.assortments.weekly import ids_of, labels_of, list_assortments, number_assortments
+from shelfkin.assortments.weekly import ids_of, labels_of, list_assortments, number_assortments, number_from_ids
 from shelfkin.plans.stages import Stages
 from shelfkin.sales.till import sales_by_store_week
 from shelfkin.scope import DEFAULT_SCOPE, Scope
@@ -19,7 +19,7 @@ from shelfkin.supply.receipts import receipts_weekly
 _BY_LEVEL = ("assortment_level",)
 
 
-def prepare(stages: Stages, tables: Tables, scope: Scope) -> DataFrame:
+def prepare(stages: Stages, tables: Tables, scope: Scope, ids: DataFrame | None = None) -> DataFrame:
     """Write every stage of the preparation and return the last, the enriched sales."""
     spark = stages.spark
     receipts = stages.table("receipts", lambda: receipts_weekly(spark, tables, scope))
@@ -31,19 +31,31 @@ def prepare(stages: Stages, tables: Tables, scope: Scope) -> DataFrame:
 
     wide = stages.table("inventory_week_product", widen)
     assortments = stages.table("assortments", lambda: list_assortments(offers_in(wide, tables, scope)), _BY_LEVEL)
-    numbered = functools.cache(lambda: number_assortments(assortments))
+
+    @functools.cache
+    def numbered() -> DataFrame:
+        return number_assortments(assortments) if ids is None else number_from_ids(assortments, ids)
+
     stages.table("assortment_ids", lambda: ids_of(numbered()), _BY_LEVEL)
     return stages.table("member_sales_enriched", lambda: enrich_member_sales(labels_of(numbered()), tables, scope))
 
 
 def member_sales_enriched(
-    spark: SparkSession, tables: Tables, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    tables: Tables,
+    out_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole preparation into ``out_dir``, replacing earlier output, and return the enriched sales.
 
     Each is a member's summed sale with the label, at four levels, of what the store offered that week.
+    Assortments are numbered afresh, unless ``ids`` from a register keep their labels the same across runs.
     """
-    return prepare(Stages(spark, out_dir or scratch_path(spark, "preparation")), tables, scope)
+    stages = Stages(spark, out_dir or scratch_path(spark, "preparation"))
+    enriched = prepare(stages, tables, scope, ids)
+    stages.close()
+    return enriched
 
 
 def store_assortments(

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.operators.minhash import MinHash
+from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.similarity.pairs import edges
 from shelfkin.similarity.sets import held_features, sets_by_slice
 from shelfkin.slices import SLICE, SLICE_SCHEMA
@@ -63,7 +63,8 @@ class ResumableSweep:
         rows = [(*key, run) for key, run in self.finished.items()]
         finished = literal_rows(self._spark, rows, f"{SLICE_SCHEMA}, finished_in_run int")
         stored = EDGE_FILES.read(self._spark, self.edges_dir) if rows else EDGE_FILES.empty(self._spark)
-        return stored.where(_is_one_of(list(self.finished))).withColumnsRenamed(FROM_HEADERS).join(finished, list(SLICE))
+        complete = stored.where(_is_one_of(list(self.finished)))
+        return complete.withColumnsRenamed(FROM_HEADERS).join(finished, list(SLICE))
 
     def summary(self) -> DataFrame:
         """Members, edges and summed distance of each finished slice, as stored."""

@@ -16,16 +16,17 @@ log = logging.getLogger(__name__)
 class Stages:
     """Runs each stage into its own folder below ``out_dir`` and records it once it is complete.
 
-    With ``resume``, the stages that the last run finished are kept, provided it had the same
-    ``settings``. Otherwise everything is computed again and replaces the earlier output.
+    With ``resume``, a run that was never closed and had the same ``settings`` is taken up again, and its
+    finished stages are kept. Otherwise everything is computed anew and replaces the earlier output.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, settings: object = None, resume: bool = False):
         self.spark = spark
         self._out_dir = out_dir
         self._journal = Journal(spark, f"{out_dir}/progress")
-        if not resume or self._journal.state.get("settings") != repr(settings):
-            self._journal.record({"settings": repr(settings), "finished": {}})
+        last_run = self._journal.state
+        if not (resume and last_run.get("is_open") and last_run["settings"] == repr(settings)):
+            self._journal.record({"settings": repr(settings), "is_open": True, "finished": {}})
 
     @property
     def row_counts(self) -> dict[str, int]:
@@ -47,6 +48,10 @@ class Stages:
         """A stage that writes to the path it is given and returns its row count. Returns that path."""
         return self._run(name, lambda path: {"rows": write(path)})
 
+    def close(self) -> None:
+        """Record that the run is over, so that the next one starts from the beginning."""
+        self._journal.record(self._journal.state | {"is_open": False})
+
     def _run(self, name: str, write: Callable[[str], dict[str, Any]]) -> str:
         path = f"{self._out_dir}/{name}"
         is_kept = name in self._finished

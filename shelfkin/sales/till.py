@@ -76,12 +76,13 @@ def sales_by_item(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SC
 
 def sales_by_store_week(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Units sold to anyone by week, store and SKU, under each description and season code of the product."""
+    key = ("wknbr", "store", "trantypeind", "cls_ds", "skuid", "prodirlnbr", "item", "item_dsc", "ssn_cd")
     variants = product_variants(spark, tables, scope, ["cls_ds", "prd_ds"])
     return (
         sales_by_item(spark, tables, scope)
         .join(variants, "prodirlnbr", "left")
         .withColumns({"item_dsc": F.col("prd_ds"), "sold_qty": F.col("sold_qty") * F.coalesce("copies", F.lit(1))})
-        .select("wknbr", "store", "trantypeind", "cls_ds", "skuid", "prodirlnbr", "item", "item_dsc", "ssn_cd", "sold_qty")
+        .select(*key, "sold_qty")
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup
-from shelfkin.operators.overlaps import Overlaps
-from shelfkin.operators.pairs import in_order, measure_pairs, swap_sides
+from shelfkin.operators.sets.overlaps import Overlaps
+from shelfkin.operators.sets.pairs import in_order, measure_pairs, swap_sides
 from shelfkin.similarity.sets import PAIR, feature_sets, sets_by_slice
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables, read_table

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.item_sets import ItemSets
 from shelfkin.operators.joins import lookup
-from shelfkin.operators.overlaps import Overlaps
 from shelfkin.operators.ranking import dense_numbers, top_k
+from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.overlaps import Overlaps
 from shelfkin.similarity.sets import bought_products, feature_sets, product_sets
 from shelfkin.sources.scratch import materialize, materialize_measured
 from shelfkin.sources.tables import Tables

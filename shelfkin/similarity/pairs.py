@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.ratings import store_feature_ratings
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.close_pairs import close_pairs
-from shelfkin.operators.item_sets import ItemSets
 from shelfkin.operators.joins import lookup
-from shelfkin.operators.minhash import DEFAULT_MINHASH, MinHash
-from shelfkin.operators.overlaps import Overlaps
-from shelfkin.operators.pairs import in_both_orders, overlapping_pairs, weighted_pairs
-from shelfkin.operators.profiles import fingerprint
+from shelfkin.operators.sets.close_pairs import close_pairs
+from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
+from shelfkin.operators.sets.overlaps import Overlaps
+from shelfkin.operators.sets.pairs import in_both_orders, overlapping_pairs, weighted_pairs
+from shelfkin.operators.sets.profiles import fingerprint
 from shelfkin.similarity.sets import (
     COUNTED_EDGE,
     EDGE,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
 from shelfkin.functions.keys import is_filled
-from shelfkin.operators.item_sets import ItemSets
+from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.slices import SLICE
 from shelfkin.sources.tables import Tables, read_table
 

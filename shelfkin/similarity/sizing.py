@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfkin.features.tables import FEATURE
 from shelfkin.functions.jaccard import distance_columns, similarity
 from shelfkin.operators.joins import lookup
-from shelfkin.operators.minhash import DEFAULT_MINHASH, MinHash
-from shelfkin.operators.overlaps import Overlaps
-from shelfkin.operators.profiles import Profiles
 from shelfkin.operators.ranking import top_k
+from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
+from shelfkin.operators.sets.overlaps import Overlaps
+from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.similarity.sets import feature_sets, held_features
 from shelfkin.slices import SLICE
 from shelfkin.sources.tables import Tables, read_table

@@ -12,5 +12,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     """A constant frame that, unlike ``createDataFrame``, needs no Python worker and has a known size."""
     row_type = StructType.fromDDL(schema)
     records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
-    frame = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(row_type))))
+    constant = F.from_json(F.lit(json.dumps(records)), ArrayType(row_type))
+    frame = spark.range(1, numPartitions=1).select(F.inline(constant))
     return frame if records else frame.where(F.lit(False))

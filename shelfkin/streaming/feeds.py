@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfkin.sources.tables import SCHEMAS
 from shelfkin.sources.versioned import Change
 
+Merge = Callable[[DataFrame, Change], None]
+
 _WEEKS_PER_PART = 4
 
 # State that is never evicted belongs on disk rather than on the executors' heaps.
@@ -51,7 +53,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
-    def start_merging(self, updates: DataFrame, merge: Callable[[DataFrame, Change], object], out_dir: str) -> StreamingQuery:
+    def start_merging(self, updates: DataFrame, merge: Merge, out_dir: str) -> StreamingQuery:
         """Start a query that hands each batch of new or changed rows to ``merge``.
 
         A batch that is repeated after a failure comes with the same ``Change``.

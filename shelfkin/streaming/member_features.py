@@ -27,7 +27,8 @@ def start(
     spark: SparkSession, feed: Feed, out_dir: str, tables: Tables, slices: Slices = CLASS_SLICES
 ) -> StreamingQuery:
     """Add each batch of purchases to the totals, and insert, update and delete its members' feature rows."""
-    purchases = slice_purchases(feed.read(spark, "member_purchases"), read_table(spark, tables, "business_units"), slices)
+    units = read_table(spark, tables, "business_units")
+    purchases = slice_purchases(feed.read(spark, "member_purchases"), units, slices)
 
     def merge(arrived: DataFrame, change: Change) -> None:
         totals = VersionedTable(arrived.sparkSession, f"{out_dir}/totals", _TOTALS_SCHEMA, F.col("soar_no"))

@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import SparkSession
 
-from shelfkin.operators.item_sets import DEFAULT_TUNING, ItemSets, Tuning
+from shelfkin.operators.sets.item_sets import DEFAULT_TUNING, ItemSets, Tuning
 from shelfkin.sources.literal import literal_rows
 
 # Sets by (group, entity), and the neighbours of each node.

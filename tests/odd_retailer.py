@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from shelfkin.sales.till import AMOUNTS
 
 # Text that trips up CSV, and two characters whose order differs between code points and UTF-16.
-AWKWARD_TEXT = ['a,"b"', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "007", "～", "\U0001f455"]
+AWKWARD_TEXT = ['a,"b"', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "007", "\uff5e", "\U0001f455"]
 
 _FIRST_DAY = date(2016, 12, 25)
 _WEEKS = [*range(201648, 201653), *range(201701, 201754), *range(201801, 201803)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfkin.definitions import sql_definition
 from shelfkin.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "date": pa.date32()}
+_ARROW_TYPES = {"bigint": "int64", "int": "int32", "double": "float64", "string": "string", "date": "date32"}
 
 
 def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:

@@ -6,10 +6,10 @@ from itertools import combinations, pairwise
 import pytest
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.communities import label_communities
-from shelfkin.operators.components import connected_components, density_clusters
-from shelfkin.operators.graph import Graph
-from shelfkin.operators.traversal import hops_from, page_rank
+from shelfkin.operators.graphs.communities import label_communities
+from shelfkin.operators.graphs.components import connected_components, density_clusters
+from shelfkin.operators.graphs.graph import Graph
+from shelfkin.operators.graphs.traversal import hops_from, page_rank
 from shelfkin.sources.literal import literal_rows
 from tests import brute_force
 from tests.support import bag, tuples

@@ -53,7 +53,8 @@ def test_the_whole_run_goes_on_after_a_stop(spark, odd_tables, tmp_path, monkeyp
     assert finished.items() < files_below(out).items()
 
     groups = {"basic": "basic", "spring": "ss", "summer": "ss", "fall": "fw", "winter": "fw"}
-    sales = [row | {"season1": groups.get(row["season"])} for row in defined(odd_tables, "member_sales_enriched").to_pylist()]
+    enriched = defined(odd_tables, "member_sales_enriched").to_pylist()
+    sales = [row | {"season1": groups.get(row["season"])} for row in enriched]
     archive = write_tables(tmp_path / "archive", member_purchases=sales, business_units=odd_rows(1)["business_units"])
     features, sets = tuples(defined(archive, "feature_tables_sweep")), {}
     for *owner, feature, _, _ in features:
@@ -72,7 +73,7 @@ def test_the_whole_run_goes_on_after_a_stop(spark, odd_tables, tmp_path, monkeyp
         assert bag(spark.read.parquet(f"{out}/{stage}").select(expected.column_names)) == bag(expected)
 
 
-def test_stages_are_kept_only_on_request_and_for_the_same_settings(spark, tmp_path):
+def test_stages_are_kept_only_from_an_open_run_with_the_same_settings(spark, tmp_path):
     def run(rows, settings, resume):
         return Stages(spark, str(tmp_path), settings, resume).table("numbers", lambda: spark.range(rows)).count()
 
@@ -80,6 +81,8 @@ def test_stages_are_kept_only_on_request_and_for_the_same_settings(spark, tmp_pa
     assert run(2, "2017", resume=True) == 1
     assert run(3, "2016", resume=True) == 3
     assert run(4, "2016", resume=False) == 4
+    Stages(spark, str(tmp_path), "2016", resume=True).close()
+    assert run(5, "2016", resume=True) == 5
 
 
 def test_a_feature_refresh_replaces_its_slices_only(spark, odd_tables, empty_tables, tmp_path):
@@ -91,9 +94,9 @@ def test_a_feature_refresh_replaces_its_slices_only(spark, odd_tables, empty_tab
 
 
 def test_the_rating_job_takes_other_entities_metrics_and_divisions(spark, tmp_path):
-    rows = [("na", 101, 9, "f", 3, 5), ("na", 101, 9, "g", 0, 5), ("na", 101, 10, "f", 2, 120), ("na", 101, None, "f", 1, 5)]
-    columns = "feature_level string, soar_no bigint, store int, product_assortment_feature string, members int, div_no int"
-    features = literal_rows(spark, rows, columns)
+    rows = [(9, "f", 3, 5), (9, "g", 0, 5), (10, "f", 2, 120), (None, "f", 1, 5)]
+    features = literal_rows(spark, rows, "store int, product_assortment_feature string, members int, div_no int")
+    features = features.withColumns({"feature_level": F.lit("na"), "soar_no": F.lit(101)})
     assert write_rating_files(features, str(tmp_path), "store", "members") == 2
     assert write_rating_files(features, str(tmp_path), "store", "members", "5,12") == 1
     assert tuples(read_indexed(spark, str(tmp_path))) == [("na", 101, "9", "f", 3.0, 0, 0)]

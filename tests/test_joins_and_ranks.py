@@ -26,7 +26,8 @@ def as_if_huge(spark):
 
 
 def with_hot_key(spark, rows):
-    return spark.range(rows, numPartitions=4).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 97))
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 97)
+    return spark.range(rows, numPartitions=4).withColumn("key", key)
 
 
 def test_lookup_lets_spark_split_a_hot_key_of_a_fresh_aggregate(spark):

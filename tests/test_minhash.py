@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shelfkin.operators.minhash import MinHash
+from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.plans.distances import minhash_signatures
 from shelfkin.similarity.pairs import jaccard_lsh_pairs
 from shelfkin.similarity.sizing import lsh_recall_report
@@ -12,7 +12,11 @@ from tests.support import assert_same, bag, defined, member_sets, tuples
 
 @pytest.fixture(scope="module")
 def signatures(spark, odd_tables):
-    return {tuple(owner): signature for *owner, _, signature in tuples(minhash_signatures(spark, odd_tables))}
+    return by_owner(minhash_signatures(spark, odd_tables))
+
+
+def by_owner(signatures):
+    return {tuple(owner): signature for *owner, _, signature in tuples(signatures)}
 
 
 def agreement(first, second):
@@ -46,7 +50,7 @@ def test_signatures_of_large_sets_do_not_depend_on_how_they_are_split(spark):
 
 def test_recall_report_counts_the_pairs_whose_signatures_agree(spark, odd_tables):
     few_tables = MinHash(tables=3)
-    signed = {tuple(owner): signature for *owner, _, signature in tuples(minhash_signatures(spark, odd_tables, None, few_tables))}
+    signed = by_owner(minhash_signatures(spark, odd_tables, minhash=few_tables))
     expected = {}
     for (level, *rest, a, b), (shared, union) in brute_force.overlaps(member_sets(odd_tables)).items():
         if a < b:

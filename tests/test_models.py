@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from shelfkin.models.choice import assortment_choice_model
@@ -43,8 +42,8 @@ def test_choice_model_reaches_the_optimum_of_the_spelt_out_choice_sets(spark, od
     utilities = newton_utilities(menus)
 
     found = tuples(assortment_choice_model(spark, odd_tables, str(tmp_path)))
-    counts = [(name, sum(name in menu for menu in menus), sum(menu.get(name, 0) for menu in menus)) for name in utilities]
-    assert bag(row[:3] for row in found) == bag(counts)
+    picks = {name: [menu[name] for menu in menus if name in menu] for name in utilities}
+    assert bag(row[:3] for row in found) == bag((name, len(chosen), sum(chosen)) for name, chosen in picks.items())
     assert {row[0]: np.log(row[3]) for row in found} == pytest.approx(utilities, abs=0.005)
     assert "utility" in spark.read.parquet(str(tmp_path)).columns
 
@@ -97,7 +96,6 @@ def test_top_dot_products_equal_scoring_everything(spark):
         literal_rows(spark, products.items(), "product_id bigint, factors array<double>"),
         literal_rows(spark, excluded, "entity_id string, product_id bigint"),
         k=4,
-        dimensions=3,
         block_size=6,
     )
     assert bag(found) == bag(expected)
@@ -159,11 +157,13 @@ def test_types_are_learned_from_descriptions(spark, sample_tables, tmp_path):
     accuracy = (test.known_type == test.predicted_type).mean()
     assert accuracy > 0.85
     assert set(found.predicted_type) <= set(found[found.role == "train"].known_type)
-    assert Journal(spark, f"{tmp_path}/report").state == pytest.approx({"test_products": len(test), "accuracy": accuracy})
+    report = Journal(spark, f"{tmp_path}/report").state
+    assert report == pytest.approx({"test_products": len(test), "accuracy": accuracy})
 
 
 def test_types_come_from_train_products_only(spark, tmp_path):
-    descriptions = {1: "red tee", 2: "blue TEE", 3: "red jean", 7: "sock", 8: "x " * 5000 + "jean", 9: None, None: "tee"}
+    descriptions = {1: "red tee", 2: "blue TEE", 3: "red jean", 7: "sock"}
+    descriptions |= {8: "x " * 5000 + "jean", 9: None, None: "tee"}
     types = [("1", " Tees "), ("1", "Tops"), ("2", "TEES"), ("2", ""), ("3", "Jeans"), ("7", "Socks"), ("08", "Hats")]
     tables = write_tables(
         tmp_path,

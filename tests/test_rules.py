@@ -16,7 +16,7 @@ from shelfkin.sales.till import sales_by_store_week
 from shelfkin.scope import DEFAULT_SCOPE, DateRange
 from shelfkin.slices import SLICE_SCHEMA, Slices
 from shelfkin.sources.literal import literal_rows
-from shelfkin.supply.inventory import inventory_buckets, weekly_stock
+from shelfkin.supply.inventory import BUCKETS, inventory_buckets, weekly_stock
 from shelfkin.supply.receipts import receipts_weekly
 from tests.support import assert_same, bag, defined, tuples, write_tables
 
@@ -38,7 +38,8 @@ def test_season_codes(spark):
         (None, "special", 0, None),
     ]
     code, codes = F.col("code"), literal_rows(spark, [case[:1] for case in cases], "code string")
-    assert tuples(codes.select(code, season_family(code), season_year(code), season_group(season_family(code)))) == cases
+    family = season_family(code)
+    assert tuples(codes.select(code, family, season_year(code), season_group(family))) == cases
 
 
 def test_season_correspondence(spark):
@@ -62,13 +63,14 @@ def test_stock_counts_within_the_year_and_movements_in_any_week(spark):
 
 
 def test_stock_without_a_sub_type_is_in_no_bucket(spark, tmp_path):
-    kinds = [("H", "A", 1), ("H", None, 2), ("H", "R", 4), ("H", "D", 8), ("H", "N", 16), ("I", None, 32), ("O", "A", 64)]
+    kinds = [("H", "A", 1), ("H", None, 2), ("H", "R", 4), ("H", "D", 8), ("H", "N", 16)]
+    kinds += [("I", None, 32), ("O", "A", 64)]
     rows = [
         {"sku_id": 1, "wk_end_dt": date(2017, 6, 3), "ins_typ_cd": kind, "ins_sub_typ_cd": sub_type, "ttl_un_qt": units}
         for kind, sub_type, units in kinds
     ]
-    ((*_, on_hand, spoilt, in_transit, on_order),) = tuples(weekly_stock(spark, write_tables(tmp_path, weekly_inventory=rows)))
-    assert (on_hand, spoilt, in_transit, on_order) == (1, 24, 32, 64)
+    stock = weekly_stock(spark, write_tables(tmp_path, weekly_inventory=rows))
+    assert tuples(stock.select(*BUCKETS)) == [(1, 24, 32, 64)]
 
 
 @pytest.mark.parametrize(("count_master_repeats", "units"), [(True, 36), (False, 3)])

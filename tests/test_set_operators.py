@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.close_pairs import close_pairs
-from shelfkin.operators.overlaps import Overlaps
-from shelfkin.operators.pairs import in_both_orders, measure_pairs, overlapping_pairs
+from shelfkin.operators.sets.close_pairs import close_pairs
+from shelfkin.operators.sets.overlaps import Overlaps
+from shelfkin.operators.sets.pairs import in_both_orders, measure_pairs, overlapping_pairs
 from shelfkin.sources.literal import literal_rows
 from tests import brute_force
 from tests.support import bag
@@ -19,6 +19,7 @@ PAIRS = brute_force.overlaps(SETS)
 UNORDERED = {(group, a, b): counts for (group, a, b), counts in PAIRS.items() if a < b}
 SEEDS = ["house", "m1", "m2", "m3", "m4", "near0", "near3"]
 TO_SEEDS = {(group, a, b): counts for (group, a, b), counts in PAIRS.items() if a not in SEEDS and b in SEEDS}
+LIMITS = [DistanceLimit.at_most(0), DistanceLimit.below(0.5), DistanceLimit.at_most(0.6), DistanceLimit.below(100.6)]
 COUNTED = ("grp", "entity_a", "entity_b", "shared_count", "union_count")
 RANKED = ("grp", "entity_a", "entity_b", "rank_no")
 
@@ -42,9 +43,7 @@ def test_all_overlapping_pairs(sets):
     assert bag(pairs.select(*COUNTED)) == flat(PAIRS)
 
 
-@pytest.mark.parametrize(
-    "limit", [DistanceLimit.at_most(0), DistanceLimit.below(0.5), DistanceLimit.at_most(0.6), DistanceLimit.below(100.6)]
-)
+@pytest.mark.parametrize("limit", LIMITS)
 def test_close_pairs(sets, limit):
     distances = {pair: 1 - Fraction(*counts) for pair, counts in UNORDERED.items()}
     within = [pair for pair, d in distances.items() if d < limit.distance or (limit.inclusive and d == limit.distance)]

@@ -27,12 +27,13 @@ def stock_table(spark, path):
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Garbled text, made up for the test.
-    chance, pieces = random.Random(1), [*'",\\ \t\n\r#\0﻿a0é浴', "\r\n", '""', "\U0001f455", "null", "\\N"]
+    chance, pieces = random.Random(1), [*'",\\ \t\n\r#\0\ufeffa0é浴', "\r\n", '""', "\U0001f455", "null", "\\N"]
     texts = [*pieces, "x" * 100_000, *("".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(3000))]
     rows = [(chance.choice(["007", "a/b", ""]), chance.choice([text, None]), text) for text in texts]
     rows += [("007", text, None) for text in [None, *pieces]]
     layout = Layout("csv", {"first": "string", "last": "string"}, {"folder": "string"})
-    assert layout.write(literal_rows(spark, rows, "folder string, first string, last string"), str(tmp_path)) == len(rows)
+    frame = literal_rows(spark, rows, "folder string, first string, last string")
+    assert layout.write(frame, str(tmp_path)) == len(rows)
     assert bag(layout.read(spark, str(tmp_path))) == bag(rows)
 
 
