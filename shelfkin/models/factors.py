@@ -1,15 +1,15 @@
 """Taste vectors from implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008)."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfkin.concurrency import side_by_side
 from shelfkin.features.ratings import frequency_index, rating_extract, with_indexes
 from shelfkin.operators.joins import stack
 from shelfkin.sources.literal import literal_rows
@@ -18,7 +18,6 @@ from shelfkin.sources.tables import Tables
 
 # One model is fitted per business unit, a few at a time.
 MAX_UNITS = 1000
-_CONCURRENT_FITS = 5
 _RATINGS_PER_BLOCK = 250_000
 _MAX_BLOCKS = 2000
 _VECTORS = "kind string, index bigint, factors array<double>"
@@ -78,14 +77,12 @@ def rating_factors(
     if len(units) > MAX_UNITS:
         raise ValueError(f"the ratings have more than {MAX_UNITS} business units")
 
-    @inheritable_thread_target(spark)
     def fit_unit(unit: int) -> DataFrame:
         vectors = settings.fit(indexed.where(F.col("soar_no") == unit), units[unit])
         return vectors.withColumn("soar_no", F.lit(unit).cast("bigint"))
 
     no_vectors = literal_rows(spark, [], f"soar_no bigint, {_VECTORS}")
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        vectors = stack(no_vectors, *pool.map(fit_unit, units))
+    vectors = stack(no_vectors, *side_by_side(spark, *(partial(fit_unit, unit) for unit in units)))
     kind = F.when(F.col("kind") == "entity", "member").otherwise("feature").alias("kind")
     named = index.join(vectors, ["soar_no", "kind", "index"]).select("soar_no", kind, "id", "rating_count", "factors")
     return write_table(named, out_dir or scratch_path(spark, "factors"))

@@ -49,7 +49,7 @@ def member_segments(
     # The seeded start draws rows by position, so they are stored in a repeatable order.
     profiles = materialize(division_profiles(sales, divisions).sortWithinPartitions("member_id"), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.002)
+    learner = KMeans(predictionCol="segment", k=segments, seed=seed, initSteps=4, maxIter=50, tol=0.002)
     assigned = learner.fit(profiles).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")

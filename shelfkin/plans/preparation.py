@@ -1,12 +1,13 @@
 """The preparation job: from the warehouse sources to member sales tagged with assortments."""
 
-import functools
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.assortments.offers import WIDE_COLUMNS, offered_products, offers_in, with_movements
 from shelfkin.assortments.tagging import enrich_member_sales
 from shelfkin.assortments.weekly import ids_of, labels_of, list_assortments, number_assortments, number_from_ids
+from shelfkin.concurrency import side_by_side
 from shelfkin.plans.stages import Stages
 from shelfkin.sales.till import sales_by_store_week
 from shelfkin.scope import DEFAULT_SCOPE, Scope
@@ -22,8 +23,11 @@ _BY_LEVEL = ("assortment_level",)
 def prepare(stages: Stages, tables: Tables, scope: Scope, ids: DataFrame | None = None) -> DataFrame:
     """Write every stage of the preparation and return the last, the enriched sales."""
     spark = stages.spark
-    receipts = stages.table("receipts", lambda: receipts_weekly(spark, tables, scope))
-    inventory = stages.table("inventory", lambda: inventory_buckets(spark, tables, scope))
+    receipts, inventory = side_by_side(
+        spark,
+        partial(stages.table, "receipts", lambda: receipts_weekly(spark, tables, scope)),
+        partial(stages.table, "inventory", lambda: inventory_buckets(spark, tables, scope)),
+    )
 
     def widen() -> DataFrame:
         moved = with_movements(inventory, receipts, sales_by_store_week(spark, tables, scope))
@@ -32,7 +36,7 @@ def prepare(stages: Stages, tables: Tables, scope: Scope, ids: DataFrame | None
     wide = stages.table("inventory_week_product", widen)
     assortments = stages.table("assortments", lambda: list_assortments(offers_in(wide, tables, scope)), _BY_LEVEL)
 
-    @functools.cache
+    @cache
     def numbered() -> DataFrame:
         return number_assortments(assortments) if ids is None else number_from_ids(assortments, ids)
 

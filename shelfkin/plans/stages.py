@@ -1,13 +1,15 @@
 """Bookkeeping for jobs of several stages, so that a stopped run can go on where it was."""
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfkin.sources.scratch import write_table
+from shelfkin.sources.scratch import observed, write_table
 from shelfkin.sources.storage import Journal
 
 log = logging.getLogger(__name__)
@@ -18,12 +20,14 @@ class Stages:
 
     With ``resume``, a run that was never closed and had the same ``settings`` is taken up again, and its
     finished stages are kept. Otherwise everything is computed anew and replaces the earlier output.
+    Stages that don't depend on each other may run side by side.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, settings: object = None, resume: bool = False):
         self.spark = spark
         self._out_dir = out_dir
         self._journal = Journal(spark, f"{out_dir}/progress")
+        self._journal_lock = threading.Lock()
         last_run = self._journal.state
         if not (resume and last_run.get("is_open") and last_run["settings"] == repr(settings)):
             self._journal.record({"settings": repr(settings), "is_open": True, "finished": {}})
@@ -37,8 +41,9 @@ class Stages:
         """A stage that is a Parquet table. Returns the stored table."""
 
         def write(path: str) -> dict[str, Any]:
-            stored = write_table(build(), path, folders)
-            return {"schema": stored.schema.jsonValue(), "rows": stored.count()}
+            frame, observation = observed(build(), rows=F.count("*"))
+            stored = write_table(frame, path, folders)
+            return {"schema": stored.schema.jsonValue(), "rows": observation.get["rows"]}
 
         path = self._run(name, write)
         schema = StructType.fromJson(self._finished[name]["schema"])
@@ -56,7 +61,9 @@ class Stages:
         path = f"{self._out_dir}/{name}"
         is_kept = name in self._finished
         if not is_kept:
-            self._journal.record(self._journal.state | {"finished": self._finished | {name: write(path)}})
+            facts = write(path)
+            with self._journal_lock:
+                self._journal.record(self._journal.state | {"finished": self._finished | {name: facts}})
         log.info("%s: %d rows%s", name, self.row_counts[name], ", kept from the last run" if is_kept else "")
         return path
 

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfkin.sources.storage import Folder
+from shelfkin.sources.storage import Folder, check_replaceable
 
 # This application's own folder within each shared folder that it has used.
 _roots: dict[tuple[str, str], str] = {}
@@ -28,7 +28,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table."""
-    return write_table(frame, scratch_path(frame.sparkSession, label))
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_measured(frame: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,6 +47,7 @@ def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observati
 
 def write_table(frame: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path``, partitioned by ``folders``, and return it as stored."""
+    check_replaceable(frame.sparkSession, path, folders)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 

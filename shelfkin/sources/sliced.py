@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import observed
-from shelfkin.sources.storage import Folder
+from shelfkin.sources.storage import Folder, check_replaceable
 
 # Quotes are doubled and lines end in a line feed. With Spark's defaults, blanks, carriage returns and NUL
 # would not survive. Files with quoted line breaks can't be split between tasks, so shards are kept small.
@@ -53,7 +53,8 @@ class Layout:
         return literal_rows(spark, [], self._schema)
 
     def write(self, rows: DataFrame, path: str) -> int:
-        """Replace everything at ``path`` by ``rows`` and return their number."""
+        """Replace all slices at ``path`` by ``rows`` and return their number."""
+        check_replaceable(rows.sparkSession, path, list(self.folders))
         return self._save(rows, path, overwrite="static")
 
     def replace(self, rows: DataFrame, path: str, keys: Iterable[Sequence[object]] = ()) -> int:

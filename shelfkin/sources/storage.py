@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,13 @@ class Folder:
         return self._jvm.org.apache.hadoop.fs.Path(self._location, name)
 
 
+def check_replaceable(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    """Refuse to let a table, partitioned by ``folders``, replace anything but an earlier version of itself."""
+    own_prefixes = ("_", ".", f"{folders[0]}=" if folders else "part-")
+    if foreign := [name for name in Folder(spark, path).names() if not name.startswith(own_prefixes)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output of this job")
+
+
 class Journal:
     """A job's durable state, kept as numbered JSON files of which the last one counts.
 

@@ -10,6 +10,7 @@ from shelfkin.plans import end_to_end
 from shelfkin.plans.distances import jaccard_lsh_edges, jaccard_sweep, write_batch_edges
 from shelfkin.plans.features import feature_tables_sweep
 from shelfkin.plans.load import load_edges
+from shelfkin.plans.preparation import member_sales_enriched
 from shelfkin.plans.ratings import read_indexed, write_rating_files
 from shelfkin.plans.resumable_sweep import ResumableSweep
 from shelfkin.plans.stages import Stages
@@ -73,6 +74,13 @@ def test_the_whole_run_goes_on_after_a_stop(spark, odd_tables, tmp_path, monkeyp
         assert bag(spark.read.parquet(f"{out}/{stage}").select(expected.column_names)) == bag(expected)
 
 
+def test_the_preparation_can_take_its_ids_from_elsewhere(spark, odd_tables):
+    ids = spark.createDataFrame(defined(odd_tables, "assortment_ids")).withColumn("unique_id", F.col("unique_id") * 10)
+    expected = defined(odd_tables, "member_sales_enriched").select(["member_id", "assortment_id_cls"])
+    enriched = member_sales_enriched(spark, odd_tables, ids=ids).select(expected.column_names)
+    assert bag(enriched) == bag((member, f"{label}0") for member, label in tuples(expected))
+
+
 def test_stages_are_kept_only_from_an_open_run_with_the_same_settings(spark, tmp_path):
     def run(rows, settings, resume):
         return Stages(spark, str(tmp_path), settings, resume).table("numbers", lambda: spark.range(rows)).count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.operators.merges import accumulate, replace_keys, upsert
 from shelfkin.sources.literal import literal_rows
-from shelfkin.sources.scratch import LoopState, materialize, scratch_path
+from shelfkin.sources.scratch import LoopState, materialize, scratch_path, write_table
 from shelfkin.sources.sliced import Layout
 from shelfkin.sources.storage import Journal
 from shelfkin.sources.tables import check_schema, read_table, table_locations
@@ -51,6 +51,16 @@ def test_replacing_slices_empties_those_without_rows_and_spares_the_others(spark
     assert tuples(layout.read(spark, path)) == [(5, "e", 5)]
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    rows = literal_rows(spark, [(1, "a", 1)], STOCK)
+    for write in (write_table, Layout("csv", {"sku": "string"}, {"week": "int"}).write):
+        for path in (tmp_path, tmp_path / "notes.txt"):
+            with pytest.raises(FileExistsError, match="notes.txt"):
+                write(rows, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_merges_rewrite_only_the_parts_they_touch(spark, tmp_path):
     def rows(*values):
         return literal_rows(spark, values, STOCK)
