@@ -38,7 +38,6 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         end_to_end.sources_to_edges,
     ),
     "Supply": (
-        hierarchy.division_select,
         hierarchy.hierarchy_select,
         hierarchy.sku_hierarchy,
         receipts.distinct_receipts,

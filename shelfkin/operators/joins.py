@@ -14,9 +14,21 @@ _PAIRS_PER_TASK = 20_000_000
 _MAX_TASKS = 100_000
 
 
+def forget_partitioning(table: DataFrame) -> DataFrame:
+    """Make the planner forget how a table is partitioned, by passing its rows through a generator.
+
+    Adaptive execution splits a hot partition only where no later step counts on the partitioning.
+    """
+    return table.select(F.inline(F.array(F.struct(*table.columns))))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, such that Spark can split a hot key."""
-    return rows.join(_reshuffled(table), list(on), how)
+    """Join ``rows`` to a table with few rows per key, such that Spark can split a hot key.
+
+    For that both sides must come straight from a shuffle, and a table that was just aggregated by the
+    key wouldn't be shuffled again. A small table is still broadcast, by Spark's own size check.
+    """
+    return rows.join(forget_partitioning(table), list(on), how)
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -30,7 +42,8 @@ def stack(*frames: DataFrame) -> DataFrame:
 def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join on all columns of ``keys``, in which null equals null."""
     renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
-    return rows.join(_reshuffled(renamed), [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return rows.join(forget_partitioning(renamed), same_key, how)
 
 
 def tiled_join(
@@ -63,16 +76,6 @@ def tiled_join(
     return pairs.drop("_row", "_column")
 
 
-def _reshuffled(table: DataFrame) -> DataFrame:
-    """Make the planner forget how a table is partitioned, by passing its rows through a generator.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    table that was just aggregated by the join key wouldn't be shuffled again. A small table is still
-    broadcast, by Spark's own size check.
-    """
-    return table.select(F.inline(F.array(F.struct(*table.columns))))
-
-
 def _hot_key_grid(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
     """The number of blocks on each side, for the keys that need more than one tile."""
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))

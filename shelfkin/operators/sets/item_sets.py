@@ -19,6 +19,14 @@ def tokens(*columns: str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *columns).alias(name) for seed, name in enumerate(TOKEN)]
 
 
+def distinct_postings(rows: DataFrame, group: Sequence[str], entity: str, item: str, **extras: Column) -> DataFrame:
+    """One row, called a posting, per group, ``entity`` and ``TOKEN``, with ``extras`` aggregated over its rows."""
+    key = [*group, F.col(entity).alias("entity"), *tokens(*group, item)]
+    if not extras:
+        return rows.select(*key).distinct()
+    return rows.groupBy(*key).agg(*(value.alias(name) for name, value in extras.items()))
+
+
 @dataclass(frozen=True)
 class Tuning:
     """Where the comparisons change method. No result depends on these.
@@ -40,7 +48,7 @@ DEFAULT_TUNING = Tuning()
 
 @dataclass(frozen=True)
 class ItemSets:
-    """A stored table with one row, called a posting, for each entity and item of its set.
+    """A stored table of ``distinct_postings`` with the counts that comparing the sets needs.
 
     Attributes:
         postings: The ``group`` columns, ``entity``, the item's ``TOKEN`` columns, the ``size`` of the
@@ -73,13 +81,7 @@ class ItemSets:
         Items with more than ``max_holders`` holders are left out of every set. ``extras`` are
         aggregates over the rows of a posting and become further columns.
         """
-        owner = [*group, "entity"]
-        key = [*group, F.col(entity).alias("entity"), *tokens(*group, item)]
-        if extras:
-            held = rows.groupBy(*key).agg(*(value.alias(name) for name, value in extras.items()))
-        else:
-            held = rows.select(*key).distinct()
-
+        owner, held = ["entity", *group], distinct_postings(rows, group, entity, item, **extras)
         postings = lookup(held, held.groupBy(*TOKEN).agg(F.count("*").alias("holders")), TOKEN)
         if max_holders is not None:
             held = postings = postings.where(F.col("holders") <= max_holders)

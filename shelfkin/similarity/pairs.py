@@ -17,11 +17,13 @@ from shelfkin.similarity.sets import (
     EDGE,
     PAIR,
     bought_products,
+    feature_postings,
     feature_sets,
     product_sets,
     sets_by_slice,
 )
 from shelfkin.slices import SLICE
+from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables, read_table
 
 
@@ -82,13 +84,12 @@ def product_jaccard_pairs(spark: SparkSession, tables: Tables, min_shared: int =
 
 def identical_member_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """The members of a slice who have exactly the same features as another, grouped under the least id."""
-    sets = feature_sets(spark, tables)
-    members = sets.postings.groupBy(*sets.owner, "size").agg(fingerprint().alias("set"))
+    sets = feature_postings(spark, tables).groupBy(*SLICE, F.col("entity").alias("member_id"))
+    members = materialize(sets.agg(fingerprint().alias("set"), F.count("*").alias("feature_count")), "members")
     groups = (
         members.groupBy("set")
-        .agg(F.min("entity").alias("group_id"), F.count("*").alias("group_size"))
+        .agg(F.min("member_id").alias("group_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return lookup(members, groups, ["set"], "inner").select(
-        *SLICE, F.col("entity").alias("member_id"), "group_id", "group_size", F.col("size").alias("feature_count")
-    )
+    grouped = lookup(members, groups, ["set"], "inner")
+    return grouped.select(*SLICE, "member_id", "group_id", "group_size", "feature_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
 from shelfkin.functions.keys import is_filled
-from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.item_sets import ItemSets, distinct_postings
 from shelfkin.slices import SLICE
 from shelfkin.sources.tables import Tables, read_table
 
@@ -29,6 +29,11 @@ def feature_sets(spark: SparkSession, tables: Tables) -> ItemSets:
     return sets_by_slice(read_table(spark, tables, "feature_extracts"))
 
 
+def feature_postings(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The bare postings of the feature extracts, for summing up each set without comparing it to others."""
+    return distinct_postings(held_features(read_table(spark, tables, "feature_extracts")), SLICE, "member_id", FEATURE)
+
+
 def bought_products(spark: SparkSession, tables: Tables) -> DataFrame:
     """The archived purchases of a known product by a known member, without returns."""
     purchases = read_table(spark, tables, "member_purchases")

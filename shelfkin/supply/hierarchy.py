@@ -11,14 +11,16 @@ POSITION = ("gro_nbr", "vbs_nbr", "div_nbr", "ln_nbr", "sbl_nbr", "cls_nbr")
 _BRANCH = ("gro_nbr", "gro_desc", "ctg_nbr", "ctg_desc", "vbs_nbr", "vbs_desc", "div_nbr", "div_desc")
 
 
-def division_select(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def selected_divisions(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The divisions of the business units whose name contains one of the scope's keywords."""
-    return _units_in_scope(spark, tables, scope).distinct()
+    keywords = F.array(*map(F.lit, scope.unit_keywords))
+    has_keyword = F.exists(keywords, lambda keyword: F.col("soar_nm").contains(keyword))
+    return read_table(spark, tables, "business_units").where(has_keyword).select(F.col("div_no").alias("div_nbr"))
 
 
 def hierarchy_select(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The branches of the scope's merchandise group that lead to a selected division, in any chain."""
-    divisions = _units_in_scope(spark, tables, scope).select(F.col("div_no").alias("div_nbr"))
+    divisions = selected_divisions(spark, tables, scope)
     group = read_table(spark, tables, "merch_hierarchy").where(F.col("gro_nbr") == scope.group)
     return group.join(divisions, "div_nbr", "left_semi").select(*_BRANCH).distinct()
 
@@ -34,9 +36,3 @@ def sku_hierarchy(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SC
         .select(*POSITION, "sku_id")
         .distinct()
     )
-
-
-def _units_in_scope(spark: SparkSession, tables: Tables, scope: Scope) -> DataFrame:
-    keywords = F.array(*map(F.lit, scope.unit_keywords))
-    has_keyword = F.exists(keywords, lambda keyword: F.col("soar_nm").contains(keyword))
-    return read_table(spark, tables, "business_units").where(has_keyword)

@@ -1,3 +1,3 @@
-SELECT DISTINCT soar_no, soar_nm, div_no, div_nm
+SELECT div_no
 FROM business_units
 WHERE regexp_matches(soar_nm, 'APPAREL|TOOL|HOME')

@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 from shelfkin.operators.joins import lookup, matching, tiled_join
 from shelfkin.operators.ranking import dense_numbers, top_k
 from shelfkin.sources.literal import literal_rows
-from tests.support import bag, configured, final_plan, tuples
-
-# Makes a few kilobytes look to the planner the way terabytes would.
-AS_IF_HUGE = {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import AS_IF_HUGE, bag, configured, final_plan, tuples
 
 
 @pytest.fixture(autouse=True)

@@ -7,7 +7,7 @@ from shelfkin.plans.distances import minhash_signatures
 from shelfkin.similarity.pairs import jaccard_lsh_pairs
 from shelfkin.similarity.sizing import lsh_recall_report
 from tests import brute_force
-from tests.support import assert_same, bag, defined, member_sets, tuples
+from tests.support import AS_IF_HUGE, assert_same, bag, configured, defined, final_plan, member_sets, tuples
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +42,12 @@ def test_signatures_are_stored_with_their_seed(spark, odd_tables, signatures, tm
     assert all(agreement(signature, signatures[tuple(owner)]) == 0 for *owner, _, signature in reseeded)
 
 
-def test_signatures_of_large_sets_do_not_depend_on_how_they_are_split(spark):
-    sets = brute_force.skewed_sets()
-    whole, split = (brute_force.item_sets(spark, sets, tuning) for tuning in brute_force.TUNINGS.values())
-    assert bag(MinHash(8).signatures(whole)) == bag(MinHash(8).signatures(split))
+def test_a_huge_set_is_split_among_tasks_and_gets_the_same_signature(spark):
+    postings = spark.range(30_000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id % 500) AS entity", "id AS token")
+    whole = bag(MinHash(8).signatures(postings, ["entity"]))
+    with configured(spark, AS_IF_HUGE):
+        assert "AQEShuffleRead skewed" in final_plan(MinHash(8).signatures(postings, ["entity"]))
+        assert bag(MinHash(8).signatures(postings, ["entity"])) == whole
 
 
 def test_recall_report_counts_the_pairs_whose_signatures_agree(spark, odd_tables):
@@ -82,7 +84,7 @@ def test_large_sets_keep_every_colliding_pair_and_its_true_distance(spark, tunin
     plain["g", "copy"] = max(plain.values(), key=len)
     sets, minhash = brute_force.item_sets(spark, plain, brute_force.TUNINGS[tuning]), MinHash(tables=10)
 
-    signed = dict(tuples(minhash.signatures(sets).select("entity", "signature")))
+    signed = dict(tuples(minhash.signatures(sets.postings, sets.owner).select("entity", "signature")))
     rows = tuples(minhash.pairs(sets).select(*sets.pair, "shared_count", "union_count"))
     found = {row[:3]: row[3:] for row in rows}
     truth = {pair: counts for pair, counts in brute_force.overlaps(plain).items() if pair[1] <= pair[2]}
