@@ -10,7 +10,7 @@ from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.tables import Tables
 from shelfkin.supply.hierarchy import sku_hierarchy
 from shelfkin.supply.inventory import BUCKETS, weekly_stock
-from shelfkin.supply.products import PRODUCT_TYPES, with_item_facts, with_seasons
+from shelfkin.supply.products import PRODUCT_TYPES, with_item_facts, with_product_types, with_seasons
 from shelfkin.supply.receipts import RECEIPT_TOTALS, SKU_STORE_WEEK, receipts_weekly, sum_over_positions
 
 _MOVEMENTS = (*RECEIPT_TOTALS, "sold_qty")
@@ -55,7 +55,7 @@ def offered_products(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT
     stock, receipts = weekly_stock(spark, tables, scope), receipts_weekly(spark, tables, scope)
     # Only the sign of the units sold matters here, and the product masters can't change that.
     offered = with_movements(stock, receipts, sales_by_item(spark, tables, scope)).where(is_on_offer(scope))
-    skus = with_seasons(with_item_facts(sku_hierarchy(spark, tables, scope), tables), tables)
+    skus = with_seasons(with_product_types(sku_hierarchy(spark, tables, scope), tables), tables)
     return _distinct_offers(offered.join(skus, "sku_id"))
 
 

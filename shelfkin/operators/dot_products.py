@@ -14,12 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.operators.joins import lookup
+from shelfkin.operators.joins import forget_partitioning, lookup, tiled_join
 from shelfkin.operators.ranking import dense_numbers, top_k
 from shelfkin.sources.scratch import materialize, materialize_measured
 
 # A task multiplies one block of products by about this many entities at a time.
 _ENTITIES_PER_PARTY = 2048
+_MEETING = ("block", "party")
 # Lengths are compared on a scale with this many steps per halving, down to a negligible length.
 _STEPS_PER_HALVING = 16
 _LAST_STEP = 20 * _STEPS_PER_HALVING
@@ -46,10 +47,15 @@ def top_dot_products(
         .agg(F.collect_list("product_id").alias("skipped"))
     )
 
+    parties = max(math.ceil(entities.count() / _ENTITIES_PER_PARTY), 1)
+
     def visit(visits: DataFrame) -> DataFrame:
-        return _best_in_blocks(visits, skipped, catalogue, k)
+        """Give each party a copy of the blocks it visits, and score them."""
+        meetings = forget_partitioning(visits.select(*_MEETING).distinct())
+        wares = catalogue.select("block", "product_id", "factors")
+        copies = tiled_join(meetings, wares, ["block"], max(parties, block_size), block_size)
+        return _best_in_blocks(visits.join(skipped, ["entity_id", "block"], "left"), copies, k)
 
-    parties = max(math.ceil(entities.count() / _ENTITIES_PER_PARTY), 1)
     entities, anything = entities.withColumn("party", F.pmod(F.hash("entity_id"), parties)), F.lit(-math.inf)
     first = materialize(visit(entities.withColumns({"block": F.lit(1), "to_beat": anything})), "first-block")
 
@@ -65,8 +71,8 @@ def top_dot_products(
     return top_k(first.union(visit(further)), ["entity_id"], [F.desc("score"), "product_id"], k)
 
 
-def _best_in_blocks(visits: DataFrame, skipped: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
-    """For each visit of an entity to a block, its best ``k`` products there that reach ``to_beat``."""
+def _best_in_blocks(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """For each entity visiting a block, the best ``k`` products there that reach ``to_beat`` and aren't ``skipped``."""
 
     def multiply(party: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("product_id")
@@ -82,10 +88,7 @@ def _best_in_blocks(visits: DataFrame, skipped: DataFrame, catalogue: DataFrame,
             scores[everyone, best] = -np.inf
         return pd.concat(ranks)
 
-    meeting = ["block", "party"]
-    parties = visits.join(skipped, ["entity_id", "block"], "left")
-    blocks = visits.select(*meeting).distinct().join(catalogue, "block").select(*meeting, "product_id", "factors")
-    both = parties.groupBy(*meeting).cogroup(blocks.toDF(*blocks.columns).groupBy(*meeting))
+    both = visits.groupBy(*_MEETING).cogroup(blocks.groupBy(*_MEETING))
     return both.applyInPandas(multiply, "entity_id string, product_id bigint, score double, rank_no int")
 
 

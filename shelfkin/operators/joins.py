@@ -53,7 +53,7 @@ def tiled_join(
     rows_per_key: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """An inner many-to-many join in which no task gets more than a tile of any key.
+    """An inner many-to-many join that spreads the pairs of a hot key over many tasks.
 
     Adaptive execution judges skew by input size and so misses a key whose few megabytes multiply into
     billions of rows. Here the rows of such a key are dealt into blocks on both sides, and each pair of

@@ -1,9 +1,9 @@
 """Sets of items, one per entity, in the form that all set comparisons start from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import TILE_ROWS, lookup, tiled_join
@@ -42,8 +42,10 @@ class Tuning:
     popular_holders: int = 300
     large_set: int = 500
 
-
-DEFAULT_TUNING = Tuning()
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Tuning":
+        """The defaults, unless the session has settings such as ``spark.shelfkin.popular_holders``."""
+        return cls(*(int(spark.conf.get(f"spark.shelfkin.{each.name}", str(each.default))) for each in fields(cls)))
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class ItemSets:
         item: str,
         *,
         max_holders: int | None = None,
-        tuning: Tuning = DEFAULT_TUNING,
+        tuning: Tuning | None = None,
         **extras: Column,
     ) -> "ItemSets":
         """Collect the sets from ``rows``, which may repeat but have no null group, entity or item.
@@ -87,6 +89,7 @@ class ItemSets:
             held = postings = postings.where(F.col("holders") <= max_holders)
         postings = lookup(postings, held.groupBy(*owner).agg(F.count("*").alias("size")), owner)
         postings, most = materialize_measured(postings, "postings", size=F.max("size"), holders=F.max("holders"))
+        tuning = tuning or Tuning.of(rows.sparkSession)
         return cls(postings, tuple(group), most["size"] or 0, most["holders"] or 0, tuning)
 
     @property

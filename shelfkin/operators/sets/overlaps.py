@@ -78,7 +78,11 @@ class Overlaps:
         return pairs.withColumns(distance_columns())
 
     def histogram(self) -> DataFrame:
-        """The number of ``pairs``, each counted once, per group, ``shared_count`` and ``union_count``."""
+        """The number of ``pairs``, each counted once, per group, ``shared_count`` and ``union_count``.
+
+        The profiles count every pair as if it shared popular items only. Each listed pair is then moved
+        from that count to its true one, and the pairs of an entity with itself are taken out.
+        """
         group = self._sets.group
 
         def tally(pairs: DataFrame, shared: str, count: Column) -> DataFrame:

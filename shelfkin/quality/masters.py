@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfkin.functions.keys import class_key, is_filled, product_of_sku, sorted_list
 from shelfkin.functions.sums import total
 from shelfkin.operators.joins import stack
-from shelfkin.sales.till import counted_units, product_variants, qualifying_lines, with_facility_copies
+from shelfkin.sales.till import counted_units, qualifying_lines, with_facility_copies, with_product_copies
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.tables import Tables, read_table
 
@@ -67,10 +67,9 @@ def sales_fanout_audit(spark: SparkSession, tables: Tables, scope: Scope = DEFAU
     sales = lines.groupBy("prodirlnbr", "facility_copies").agg(
         F.count("*").alias("lines"), total(counted_units()).alias("units")
     )
-    products = product_variants(spark, tables, scope, []).groupBy("prodirlnbr").agg(F.sum("copies").alias("copies"))
-    factor = F.col("facility_copies") * F.coalesce("copies", F.lit(1))
+    factor = F.col("facility_copies") * F.col("copies")
     return (
-        sales.join(products, "prodirlnbr", "left")
+        with_product_copies(sales, tables, scope)
         .groupBy("prodirlnbr")
         .agg(
             F.sum("lines").alias("line_count"),

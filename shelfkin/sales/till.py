@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkin.functions.sums import sums
 from shelfkin.operators.joins import lookup
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.tables import Tables, read_table
@@ -64,14 +65,22 @@ def product_variants(spark: SparkSession, tables: Tables, scope: Scope, item_col
     )
 
 
-def sales_by_item(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """``sold_qty`` per week, store, SKU, product and item, before the product masters are consulted."""
+def with_product_copies(sales: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
+    """Add ``copies``: how many combinations of item and season rows the product has in all, and at least 1."""
+    variants = product_variants(sales.sparkSession, tables, scope, [])
+    return lookup(sales, variants.groupBy("prodirlnbr").agg(*sums("copies")), ["prodirlnbr"]).fillna(1, "copies")
+
+
+def units_sold(spark: SparkSession, tables: Tables, scope: Scope, by: Sequence[str]) -> DataFrame:
+    """``sold_qty`` of the qualifying lines by the given columns, before the product masters multiply it."""
     lines = with_facility_copies(qualifying_lines(spark, tables, scope), tables, scope)
-    return (
-        lines.withColumnsRenamed({"locnnbr": "store", "itmnbr": "item"})
-        .groupBy("wknbr", "store", "trantypeind", "skuid", "prodirlnbr", "item")
-        .agg(F.sum(counted_units() * F.col("facility_copies")).alias("sold_qty"))
-    )
+    named = lines.withColumnsRenamed({"locnnbr": "store", "itmnbr": "item"})
+    return named.groupBy(*by).agg(F.sum(counted_units() * F.col("facility_copies")).alias("sold_qty"))
+
+
+def sales_by_item(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """``units_sold`` per week, store, SKU, product and item."""
+    return units_sold(spark, tables, scope, ["wknbr", "store", "trantypeind", "skuid", "prodirlnbr", "item"])
 
 
 def sales_by_store_week(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -4,14 +4,14 @@ No stream here uses a watermark: corrections arrive months late and must still c
 stopped at any moment and started again on the same output folder without losing or doubling rows.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfkin.session import configured
 from shelfkin.sources.tables import SCHEMAS
 from shelfkin.sources.versioned import Change
 
@@ -20,7 +20,7 @@ Merge = Callable[[DataFrame, Change], None]
 _WEEKS_PER_PART = 4
 
 # State that is never evicted belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,11 +37,14 @@ class Feed:
         files_per_batch: The most files that one micro-batch takes.
         interval: How often to look for files, such as ``"5 minutes"``. Without one, the query works off
             what has arrived and then stops.
+        partitions: The number of state and shuffle partitions, if not the session's. Each costs a state
+            store commit per batch, and the number is fixed by the first start.
     """
 
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of arriving rows, with the table's declared schema."""
@@ -68,23 +71,15 @@ class Feed:
             finally:
                 batch.unpersist()
 
-        with _state_on_disk(updates.sparkSession):
+        spark = updates.sparkSession
+        settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A query copies the session's settings as it starts.
+        with configured(spark, settings):
             return self.start(updates.writeStream.outputMode("update").foreachBatch(merge_batch), out_dir)
 
 
 def period_of(week: str) -> Column:
     """The part of a stored table that a week belongs to, so that a batch rewrites only its own weeks."""
     return F.floor(F.col(week) / _WEEKS_PER_PART)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just while a starting query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -29,22 +29,14 @@ def with_item_facts(skus: DataFrame, tables: Tables) -> DataFrame:
     item. Attributes hang on the item, so a product without a live item has no types.
     """
     spark = skus.sparkSession
-    attributes = read_table(spark, tables, "product_attributes").select(
-        F.col("prd_irl_no").try_cast("bigint").alias("prd_irl_no"), "product_type", "ima_product_type"
-    )
-    items = (
-        read_table(spark, tables, "item_master")
-        .where(F.col("itm_purg_dt").isNull())
-        .select("prd_irl_no", F.col("div_no").alias("div_nbr"), "itm_no", "nat_sll_prc")
-        .join(attributes, "prd_irl_no", "left")
-        .withColumn("prd_irl_no", F.col("prd_irl_no").cast("string"))
-    )
-    keys = {
-        "class_product_type": class_key("div_nbr", "ln_nbr", "cls_nbr"),
-        "line_product_type": line_key("div_nbr", "ln_nbr"),
-    }
-    products = skus.withColumn("prd_irl_no", product_of_sku("sku_id"))
-    return products.join(items, ["prd_irl_no", "div_nbr"], "left").withColumns(keys)
+    return _join_items(skus, _live_items(spark, tables), _readable_attributes(spark, tables))
+
+
+def with_product_types(skus: DataFrame, tables: Tables) -> DataFrame:
+    """Like ``with_item_facts`` without item and price, so that a row repeats only for different types."""
+    spark = skus.sparkSession
+    live_products = _live_items(spark, tables).select("prd_irl_no", "div_nbr").distinct()
+    return _join_items(skus, live_products, _readable_attributes(spark, tables).distinct())
 
 
 def with_seasons(products: DataFrame, tables: Tables) -> DataFrame:
@@ -68,3 +60,24 @@ def exact_attributes(spark: SparkSession, tables: Tables) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _live_items(spark: SparkSession, tables: Tables) -> DataFrame:
+    items = read_table(spark, tables, "item_master").where(F.col("itm_purg_dt").isNull())
+    return items.select("prd_irl_no", F.col("div_no").alias("div_nbr"), "itm_no", "nat_sll_prc")
+
+
+def _readable_attributes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Types by product number, which may be padded with zeros or blanks and is null if unreadable."""
+    number = F.col("prd_irl_no").try_cast("bigint").alias("prd_irl_no")
+    return read_table(spark, tables, "product_attributes").select(number, "product_type", "ima_product_type")
+
+
+def _join_items(skus: DataFrame, items: DataFrame, attributes: DataFrame) -> DataFrame:
+    typed = items.join(attributes, "prd_irl_no", "left").withColumn("prd_irl_no", F.col("prd_irl_no").cast("string"))
+    keys = {
+        "class_product_type": class_key("div_nbr", "ln_nbr", "cls_nbr"),
+        "line_product_type": line_key("div_nbr", "ln_nbr"),
+    }
+    products = skus.withColumn("prd_irl_no", product_of_sku("sku_id"))
+    return products.join(typed, ["prd_irl_no", "div_nbr"], "left").withColumns(keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.functions.sums import total
 from shelfkin.operators.joins import stack
-from shelfkin.sales.till import is_sale, sales_by_store_week
+from shelfkin.sales.till import is_sale, units_sold, with_product_copies
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.tables import Tables, read_table
 from shelfkin.supply.calendar import fiscal_days, fiscal_weeks
@@ -16,8 +16,9 @@ from shelfkin.supply.receipts import SKU_STORE_WEEK, receipts_weekly
 def product_sell_through(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each product's units received and sold per week and to date, and the share of receipts sold so far."""
     received = receipts_weekly(spark, tables, scope).select("sku_id", "wk_nbr", "ttl_receipt_units")
-    sold = sales_by_store_week(spark, tables, scope).select(
-        F.col("skuid").alias("sku_id"), F.col("wknbr").alias("wk_nbr"), "sold_qty"
+    sales = units_sold(spark, tables, scope, ["skuid", "wknbr", "prodirlnbr"])
+    sold = with_product_copies(sales, tables, scope).selectExpr(
+        "skuid AS sku_id", "wknbr AS wk_nbr", "sold_qty * copies AS sold_qty"
     )
     so_far = Window.partitionBy("prd_irl_no").orderBy("wk_nbr").rowsBetween(Window.unboundedPreceding, 0)
     supply = F.col("received_to_date")

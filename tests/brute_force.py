@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import SparkSession
 
-from shelfkin.operators.sets.item_sets import DEFAULT_TUNING, ItemSets, Tuning
+from shelfkin.operators.sets.item_sets import ItemSets, Tuning
 from shelfkin.sources.literal import literal_rows
 
 # Sets by (group, entity), and the neighbours of each node.
@@ -17,7 +17,7 @@ Links = dict[object, set]
 
 # With these limits a few dozen sets take every path that is meant for hot items and huge sets.
 STRAINED = Tuning(tile_rows=6, popular_holders=5, large_set=5)
-TUNINGS = {"default": DEFAULT_TUNING, "strained": STRAINED}
+TUNINGS = {"default": Tuning(), "strained": STRAINED}
 
 
 def skewed_sets() -> Sets:
@@ -40,7 +40,7 @@ def skewed_sets() -> Sets:
     return sets
 
 
-def item_sets(spark: SparkSession, sets: Sets, tuning: Tuning = DEFAULT_TUNING) -> ItemSets:
+def item_sets(spark: SparkSession, sets: Sets, tuning: Tuning) -> ItemSets:
     rows = [(*owner, item) for owner, items in sets.items() for item in sorted(items)]
     frame = literal_rows(spark, rows + rows[::3], "grp string, member string, item string")
     return ItemSets.of(frame, ["grp"], "member", "item", tuning=tuning)

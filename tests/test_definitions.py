@@ -1,12 +1,25 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from dataclasses import asdict
+
 import pytest
 
 from shelfkin.catalog import QUERIES
 from shelfkin.definitions import defined_names
+from shelfkin.operators.sets.item_sets import Tuning
+from shelfkin.session import configured
+from tests.brute_force import STRAINED
 from tests.support import assert_same, defined
 
 DEFINED_QUERIES = [name for name in QUERIES if name in defined_names()]
+SKEW_PRONE_QUERIES = [
+    "weighted_jaccard_pairs",
+    "product_jaccard_pairs",
+    "level_distance_comparison",
+    "recurring_pairs",
+    "lookalike_audience",
+    "neighbour_recommendations",
+]
 
 
 @pytest.mark.parametrize("name", DEFINED_QUERIES)
@@ -16,6 +29,13 @@ def test_query_matches_its_definition_on_odd_rows(spark, odd_tables, name):
     assert_same(QUERIES[name](spark, odd_tables), expected)
 
 
+@pytest.mark.parametrize("name", SKEW_PRONE_QUERIES)
+def test_query_matches_its_definition_on_the_paths_for_skewed_data(spark, odd_tables, name):
+    with configured(spark, {f"spark.shelfkin.{limit}": str(value) for limit, value in asdict(STRAINED).items()}):
+        assert Tuning.of(spark) == STRAINED
+        assert_same(QUERIES[name](spark, odd_tables), defined(odd_tables, name))
+
+
 @pytest.mark.parametrize(
     "name", ["member_sales_enriched", "feature_tables_sweep", "rating_index_etl", "jaccard_exact_pairs"]
 )

@@ -4,7 +4,8 @@ import math
 
 from shelfkin.features.ratings import sample_ratings
 from shelfkin.sales.reports import approx_member_reach
-from tests.support import bag, configured, defined, tuples, write_tables
+from shelfkin.session import configured
+from tests.support import bag, defined, tuples, write_tables
 
 
 def test_the_sample_is_a_repeatable_share_of_the_ratings(spark, sample_tables):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup, matching, tiled_join
 from shelfkin.operators.ranking import dense_numbers, top_k
+from shelfkin.session import configured
 from shelfkin.sources.literal import literal_rows
-from tests.support import AS_IF_HUGE, bag, configured, final_plan, tuples
+from tests.support import AS_IF_HUGE, bag, final_plan, tuples
 
 
 @pytest.fixture(autouse=True)

@@ -4,10 +4,11 @@ import pytest
 
 from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.plans.distances import minhash_signatures
+from shelfkin.session import configured
 from shelfkin.similarity.pairs import jaccard_lsh_pairs
 from shelfkin.similarity.sizing import lsh_recall_report
 from tests import brute_force
-from tests.support import AS_IF_HUGE, assert_same, bag, configured, defined, final_plan, member_sets, tuples
+from tests.support import AS_IF_HUGE, assert_same, bag, defined, final_plan, member_sets, tuples
 
 
 @pytest.fixture(scope="module")
