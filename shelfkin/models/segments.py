@@ -1,11 +1,14 @@
 """Member segments, learned from how members divide their purchases among divisions."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkin.concurrency import side_by_side
 from shelfkin.sales.members import member_id
 from shelfkin.sales.till import is_sale
 from shelfkin.sources.literal import literal_rows
@@ -14,6 +17,7 @@ from shelfkin.sources.tables import Tables, read_table
 
 # Every division is a dimension of the profiles.
 MAX_DIVISIONS = 10_000
+_STARTS = 4
 
 
 def division_profiles(sales: DataFrame, divisions: list[int]) -> DataFrame:
@@ -31,6 +35,16 @@ def division_profiles(sales: DataFrame, divisions: list[int]) -> DataFrame:
     return members.select("member_id", "top_division", shares.alias("profile"))
 
 
+def best_k_means(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several seeded fits to the ``features``, since a single one can settle on a poor split."""
+    learners = [
+        KMeans(predictionCol="segment", k=segments, seed=seed + start, maxIter=50, tol=0.002)
+        for start in range(_STARTS)
+    ]
+    models = side_by_side(profiles.sparkSession, *(partial(learner.fit, profiles) for learner in learners))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def member_segments(
     spark: SparkSession, tables: Tables, out_dir: str | None = None, segments: int = 8, seed: int = 7
 ) -> DataFrame:
@@ -49,8 +63,7 @@ def member_segments(
     # The seeded start draws rows by position, so they are stored in a repeatable order.
     profiles = materialize(division_profiles(sales, divisions).sortWithinPartitions("member_id"), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(predictionCol="segment", k=segments, seed=seed, initSteps=4, maxIter=50, tol=0.002)
-    assigned = learner.fit(profiles).transform(profiles)
+    assigned = best_k_means(profiles, segments, seed).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     means = assigned.groupBy("segment").agg(F.count("*").alias("members"), mean)
