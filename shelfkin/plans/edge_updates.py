@@ -53,8 +53,9 @@ def merge_edge_changes(changes: DataFrame, path: str, update: str) -> bool:
 
 
 def update_edges(purchases: DataFrame, path: str, update: str, at_most: float = 0.8) -> DataFrame:
-    """Bring the table in line with all ``purchases`` so far, and return the changes that took."""
-    stored = read_edges(purchases.sparkSession, path)
-    changes = materialize(edge_changes(stored, division_edges(purchases, at_most)), "edge-changes")
+    """Bring the table in line with all ``purchases`` so far, and return the changes; a replay has none."""
+    table = VersionedTable(purchases.sparkSession, path, _SCHEMA)
+    current = table.read() if table.has_applied(Change(update)) else division_edges(purchases, at_most)
+    changes = materialize(edge_changes(table.read(), current), "edge-changes")
     merge_edge_changes(changes, path, update)
     return changes

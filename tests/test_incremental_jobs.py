@@ -57,6 +57,7 @@ def test_purchases_and_returns_insert_update_and_delete_edges(spark, tmp_path):
     assert bag(changes) == bag(
         [(5, "a", "b", "update", 0.0, 0.5), (5, "c", "d", "delete", 0.0, None), (5, "c", "e", "insert", None, 0.0)]
     )
+    assert update_edges(purchases(earlier), path, "summer").isEmpty()
     for name in ("winter", "winter, sent again"):
         merge_edge_changes(changes, path, name)
         assert bag(read_edges(spark, path)) == bag([(5, "a", "b", 0.5), (5, "c", "e", 0.0), (5, "x", "y", 0.0)])

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfkin.assortments.weekly import number_from_ids
 from shelfkin.plans import end_to_end
 from shelfkin.plans.distances import jaccard_lsh_edges, jaccard_sweep, write_batch_edges
 from shelfkin.plans.features import feature_tables_sweep
@@ -81,6 +82,13 @@ def test_the_preparation_can_take_its_ids_from_elsewhere(spark, odd_tables):
     assert bag(enriched) == bag((member, f"{label}0") for member, label in tuples(expected))
 
 
+def test_an_unregistered_assortment_is_refused(spark, odd_tables):
+    assortments = spark.createDataFrame(defined(odd_tables, "store_assortments"))
+    ids = spark.createDataFrame(defined(odd_tables, "assortment_ids"))
+    with pytest.raises(Exception, match="no id is registered"):
+        number_from_ids(assortments, ids.where("unique_id > 1")).collect()
+
+
 def test_stages_are_kept_only_from_an_open_run_with_the_same_settings(spark, tmp_path):
     def run(rows, settings, resume):
         return Stages(spark, str(tmp_path), settings, resume).table("numbers", lambda: spark.range(rows)).count()
