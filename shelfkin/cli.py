@@ -21,7 +21,7 @@ from shelfkin.plans.feature_totals import merge_delivery
 from shelfkin.plans.features import refresh_feature_tables
 from shelfkin.plans.load import LOADED_SLICES, load_edges
 from shelfkin.plans.preparation import member_sales_enriched
-from shelfkin.plans.ratings import INPUT_FILES, write_rating_files
+from shelfkin.plans.ratings import INPUT_FILES, read_feature_files, write_rating_files
 from shelfkin.plans.resumable_sweep import ResumableSweep
 from shelfkin.scope import DEFAULT_SCOPE, DateRange, Scope
 from shelfkin.session import build_session
@@ -82,7 +82,7 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 def ratings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn feature CSV files into plain, indexed and selected rating files."""
     layout = INPUT_FILES if options.with_divisions or options.divisions else FEATURE_FILES
-    rows = layout.read(spark, options.source)
+    rows = read_feature_files(spark, options.source, layout, options.entity)
     write_rating_files(rows, options.out, options.entity, options.metric, options.divisions)
 
 
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add(export, _source_option, _out_option)
 
     rating_job = add(ratings, _source_option, _out_option)
-    rating_job.add_argument("--entity", default="member_id", help="the column that is rating")
+    rating_job.add_argument("--entity", default="member_id", help="the files' first column, such as store")
     rating_job.add_argument("--metric", default="unitqty", help="the column that is the rating")
     rating_job.add_argument("--with-divisions", action="store_true", help="the files are per batch and have div_no")
     rating_job.add_argument("--divisions", default="", help="keep only these, such as 5,12; needs div_no")

@@ -60,6 +60,7 @@ def top_dot_products(
     first = materialize(visit(entities.withColumns({"block": F.lit(1), "to_beat": anything})), "first-block")
 
     bars = first.where(F.col("rank_no") == k).select("entity_id", F.col("score").alias("to_beat"))
+    # One step further than needed, so that rounding can't hide a product that ties.
     needed_step = _step(F.try_divide("to_beat", _length()), extent["longest"]) + 1
     further = (
         entities.join(bars, "entity_id", "left")

@@ -42,6 +42,7 @@ def fit_utilities(
 
 
 def _fit_in_tasks(menus: DataFrame, market: Sequence[str], tolerance: float) -> DataFrame:
+    """Fit each market with NumPy. ``landed`` is where the last step ended before momentum carried it on."""
     # Steps cost so little here that the fit can go on to a far finer tolerance.
     tolerance /= 100
 
@@ -66,6 +67,7 @@ def _fit_in_tasks(menus: DataFrame, market: Sequence[str], tolerance: float) ->
 
 
 def _fit_by_joins(menus: DataFrame, tolerance: float) -> DataFrame:
+    """The same steps as within a task, with the utilities in a table and only two numbers brought back per step."""
     utility, target, gradient = F.col("utility"), F.col("target"), F.col("gradient")
     start = {"utility": F.lit(0.0), "landed": F.lit(0.0)}
     state = menus.groupBy("option").agg(F.sum("wins").alias("wins")).withColumns(start)

@@ -1,6 +1,7 @@
 import pytest
 
 from shelfkin.cli import main
+from shelfkin.plans.ratings import read_indexed
 from shelfkin.sources.layouts import BATCH_EDGE_FILES, EDGE_TABLE
 from shelfkin.streaming import store_range
 from tests import brute_force
@@ -30,6 +31,15 @@ def test_the_jobs_chain_through_their_files(spark, odd_tables, tmp_path):
     assert bag(loaded) == bag(edge for edge in edges if edge[0] == "class")
 
 
+def test_stores_can_be_rated_by_their_number_of_buyers(spark, tmp_path):
+    shard = tmp_path / "files/feature_level=na/soar_no=101/0.csv"
+    shard.parent.mkdir(parents=True)
+    shard.write_text("store,product_assortment_feature,unitqty,membercount,div_no\n9,f,7,3,5\n9,g,1,1,120\n")
+    options = "--entity store --metric membercount --divisions 5,12"
+    shelfkin(f"ratings --source {tmp_path}/files --out {tmp_path}/ratings {options}")
+    assert tuples(read_indexed(spark, f"{tmp_path}/ratings")) == [("na", 101, "9", "f", 3.0, 0, 0)]
+
+
 def test_a_query_takes_parameters(spark, odd_tables, tmp_path):
     shelfkin(f"query member_top_neighbours --tables {odd_tables} --out {tmp_path} --set k=2")
     expected = [row for row in tuples(defined(odd_tables, "member_top_neighbours")) if row[5] <= 2]
