@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfkin.operators.graphs.cohorts import collapsed
 from shelfkin.operators.graphs.components import name_after_least
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import CHAINED_STEPS, cached_routes, send
+from shelfkin.operators.graphs.messages import CHAINED_STEPS, send, stored_routes
 from shelfkin.operators.joins import lookup
 from shelfkin.sources.scratch import LoopState
 
@@ -29,14 +29,14 @@ def label_communities(graph: Graph, max_steps: int = 24, tolerance: float = 0.00
     plain, leaders = collapsed(graph)
     labels = plain.linked_nodes().withColumn("label", F.col("node"))
     loop = LoopState(graph.nodes.sparkSession, "communities")
-    with cached_routes(plain) as routes:
-        for first_step in range(0, max_steps, CHAINED_STEPS):
-            for step in range(first_step, min(first_step + CHAINED_STEPS, max_steps)):
-                labels = _vote(plain, routes, labels, downwards=step % 2 == 0)
-            labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"), nodes=F.count("*"))
-            log.info("%d nodes unsettled after %d steps", measures["unsettled"], step + 1)
-            if measures["unsettled"] <= tolerance * measures["nodes"]:
-                break
+    routes = stored_routes(plain)
+    for first_step in range(0, max_steps, CHAINED_STEPS):
+        for step in range(first_step, min(first_step + CHAINED_STEPS, max_steps)):
+            labels = _vote(plain, routes, labels, downwards=step % 2 == 0)
+        labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"), nodes=F.count("*"))
+        log.info("%d nodes unsettled after %d steps", measures["unsettled"], step + 1)
+        if measures["unsettled"] <= tolerance * measures["nodes"]:
+            break
 
     labels = labels.select(*graph.key, "label").withColumnRenamed("node", "leader")
     labelled = lookup(leaders, labels, [*graph.group, "leader"])

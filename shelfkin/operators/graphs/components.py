@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.cohorts import skeleton, without_repeats
-from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import CHAINED_STEPS, cached_routes, gather, link_counts, send
+from shelfkin.operators.graphs.graph import Graph, as_links
+from shelfkin.operators.graphs.messages import CHAINED_STEPS, gather, link_counts, send, stored_routes
 from shelfkin.operators.joins import lookup
 from shelfkin.sources.scratch import LoopState, materialize
 
@@ -43,6 +43,13 @@ def connected_components(graph: Graph) -> DataFrame:
     return name_after_least(named, graph, "component")
 
 
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` that occurs in the two columns of ``pairs``, with the least node it reaches as ``component``."""
+    links = materialize(as_links(pairs.toDF("entity_a", "entity_b").distinct()), "links")
+    nodes = links.select(F.col("src").alias("node")).distinct()
+    return materialize(connected_components(Graph((), nodes, links)).select("node", "component"), "components")
+
+
 def density_clusters(graph: Graph, min_links: int) -> DataFrame:
     """Each node's ``role``, ``cluster`` and ``link_count``, as in DBSCAN.
 
@@ -72,9 +79,9 @@ def name_after_least(named: DataFrame, graph: Graph, column: str) -> DataFrame:
 def _luckiest_nearby(graph: Graph, seed: int) -> DataFrame:
     """Each linked node with the ``name`` of the node that draws the least lot within ``CHAINED_STEPS`` links."""
     lot = F.struct(F.xxhash64(F.lit(seed), "node").alias("lot"), F.col("node").alias("name"))
-    with cached_routes(graph) as routes:
-        heard = routes.withColumn("best", lot)
-        for _ in range(CHAINED_STEPS):
-            best = heard.groupBy(F.col("dst").alias("node"), *graph.group).agg(F.min("best").alias("best"))
-            heard = send(graph, routes, best)
-        return materialize(best.select(*graph.key, "best.name"), "renaming")
+    routes = stored_routes(graph)
+    heard = routes.withColumn("best", lot)
+    for _ in range(CHAINED_STEPS):
+        best = heard.groupBy(F.col("dst").alias("node"), *graph.group).agg(F.min("best").alias("best"))
+        heard = send(graph, routes, best)
+    return materialize(best.select(*graph.key, "best.name"), "renaming")

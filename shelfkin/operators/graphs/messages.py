@@ -1,13 +1,13 @@
 """Sending values along the links of a graph, single and wholesale alike."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.graph import Graph
 from shelfkin.operators.joins import lookup, stack
+from shelfkin.sources.scratch import materialize
 
 # Steps that read their input once can be chained without the plan growing faster than the chain.
 CHAINED_STEPS = 4
@@ -20,7 +20,7 @@ Combine = Callable[[str], Column]
 def gather(graph: Graph, senders: DataFrame, message: Column, combine: Combine) -> DataFrame:
     """For each neighbour of the ``senders``, the messages it ``received``, combined."""
     messages = senders.select(*graph.key, message.alias("_message"))
-    sent = graph.links.join(messages.withColumnRenamed("node", "src"), ["src", *graph.group])
+    sent = lookup(graph.links, messages.withColumnRenamed("node", "src"), ["src", *graph.group], "inner")
     delivered = sent.select(*graph.group, F.col("dst").alias("node"), "_message")
     mail = stack(delivered, *_through_cohorts(graph, messages, combine))
     return mail.groupBy(*graph.key).agg(combine("_message").alias("received"))
@@ -32,26 +32,18 @@ def link_counts(graph: Graph) -> DataFrame:
     return counts.select(*graph.key, F.coalesce("received", F.lit(0)).alias("link_count"))
 
 
-@contextmanager
-def cached_routes(graph: Graph) -> Iterator[DataFrame]:
+def stored_routes(graph: Graph) -> DataFrame:
     """From ``node`` to ``dst``: the single links, and a weightless loop at each linked node.
 
-    They are partitioned and sorted once, so that a step shuffles only the state. A node's own state
-    travels along its loop, so that the step need not read the state a second time.
+    A node's own state travels along its loop, so that a step need not read the state a second time.
     """
     loops = graph.linked_nodes().withColumn("dst", F.col("node"))
-    routes = stack(graph.links.withColumnRenamed("src", "node"), loops)
-    routes = routes.repartition(*_sort_key(graph)).sortWithinPartitions(*_sort_key(graph)).persist()
-    try:
-        routes.count()
-        yield routes
-    finally:
-        routes.unpersist()
+    return materialize(stack(graph.links.withColumnRenamed("src", "node"), loops), "routes")
 
 
 def send(graph: Graph, routes: DataFrame, state: DataFrame) -> DataFrame:
-    """Each route with the state of the node it starts from."""
-    return routes.join(state, _sort_key(graph))
+    """Each route with the state of the node it starts from. The routes of a hub are split over many tasks."""
+    return lookup(routes, state, _sort_key(graph), "inner")
 
 
 def exchange(graph: Graph, routes: DataFrame, state: DataFrame, message: Column, combine: Combine) -> DataFrame:

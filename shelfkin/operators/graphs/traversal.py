@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.cohorts import without_repeats
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import cached_routes, exchange, exchanges_per_save, link_counts
+from shelfkin.operators.graphs.messages import exchange, exchanges_per_save, link_counts, stored_routes
 from shelfkin.sources.scratch import LoopState, materialize
 
 
@@ -27,16 +27,16 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     weights = _chebyshev_weights(damping)
     loop = LoopState(counts.sparkSession, "page-rank")
 
-    with cached_routes(graph) as routes:
-        while True:
-            for weight in itertools.islice(weights, exchanges_per_save(graph)):
-                state = state.select(*graph.key, "link_count", "score", "earlier")
-                state = exchange(graph, routes, state, score / F.col("link_count"), F.sum).withColumns(
-                    {"score": earlier + weight * (plain_step - earlier), "earlier": score, "checked": plain_step}
-                )
-            state, worst = loop.save(state, residual=F.max(F.abs(F.col("checked") - earlier)))
-            if (worst["residual"] or 0) <= tolerance * (1 - damping):
-                break
+    routes = stored_routes(graph)
+    while True:
+        for weight in itertools.islice(weights, exchanges_per_save(graph)):
+            state = state.select(*graph.key, "link_count", "score", "earlier")
+            state = exchange(graph, routes, state, score / F.col("link_count"), F.sum).withColumns(
+                {"score": earlier + weight * (plain_step - earlier), "earlier": score, "checked": plain_step}
+            )
+        state, worst = loop.save(state, residual=F.max(F.abs(F.col("checked") - earlier)))
+        if (worst["residual"] or 0) <= tolerance * (1 - damping):
+            break
 
     unlinked = counts.where(F.col("link_count") == 0).withColumn("score", F.lit(round(1 - damping, 15)))
     return state.select(*graph.key, "link_count", F.col("checked").alias("score")).unionByName(unlinked)
@@ -49,18 +49,18 @@ def hops_from(graph: Graph, seeds: DataFrame) -> DataFrame:
     state, depth = start, 0
     loop = LoopState(seeds.sparkSession, "hops")
 
-    with cached_routes(graph) as routes:
-        while True:
-            for _ in range(exchanges_per_save(graph)):
-                state = exchange(graph, routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
-                depth += 1
-                reached = F.when(F.col("received").isNotNull(), depth)
-                state = state.select(
-                    *graph.key, F.coalesce("hops", reached).alias("hops"), F.coalesce("seed", "received").alias("seed")
-                )
-            state, farthest = loop.save(state, hops=F.max("hops"))
-            if farthest["hops"] != depth:
-                return state.unionByName(start.join(state, graph.key, "left_anti"))
+    routes = stored_routes(graph)
+    while True:
+        for _ in range(exchanges_per_save(graph)):
+            state = exchange(graph, routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
+            depth += 1
+            reached = F.when(F.col("received").isNotNull(), depth)
+            state = state.select(
+                *graph.key, F.coalesce("hops", reached).alias("hops"), F.coalesce("seed", "received").alias("seed")
+            )
+        state, farthest = loop.save(state, hops=F.max("hops"))
+        if farthest["hops"] != depth:
+            return state.unionByName(start.join(state, graph.key, "left_anti"))
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:

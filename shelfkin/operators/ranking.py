@@ -1,8 +1,8 @@
-"""Ranks within groups of any size."""
+"""Ranks and running totals within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfkin.sources.scratch import materialize
@@ -18,23 +18,46 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str],
 
 
 def dense_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's distinct ``order`` values from 1, like ``dense_rank``. Groups aren't null.
+    """Number each group's distinct ``order`` values from 1, like ``dense_rank``. Groups aren't null."""
+    return _accumulate(rows, group, order, name, lambda window: F.dense_rank().over(window), F.max(name))
 
-    A plain window sorts a whole group in one task. This cuts the sort order into even ranges, ranks
-    within each, and adds the count of the ranges before it.
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of the whole number ``value`` over the group's earlier rows. Groups aren't null."""
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+
+    return _accumulate(rows, group, order, name, before, F.sum(value))
+
+
+def _accumulate(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    within_range: Callable[[WindowSpec], Column],
+    range_total: Column,
+) -> DataFrame:
+    """A cumulative window function that never sorts a whole group in one task.
+
+    It cuts the sort order into even ranges, accumulates within each, and adds the totals of the ranges
+    before it. Finding the ranges reads ``rows`` once more, so they should be cheap to compute.
     """
     ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    within_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    window = Window.partitionBy(*group, "_range").orderBy(*order)
     # The range borders come from a sample, so both uses below must see the same stored ones.
-    ranked = materialize(ranges.withColumn(name, F.dense_rank().over(within_range).cast("bigint")), "ranks")
+    local = materialize(ranges.withColumn(name, within_range(window).cast("bigint")), "ranges")
 
     earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranked.groupBy(*group, "_range")
-        .agg(F.max(name).alias("_numbers"))
-        .select(*group, "_range", F.sum("_numbers").over(earlier_ranges).alias("_offset"))
+        local.groupBy(*group, "_range")
+        .agg(range_total.alias("_total"))
+        .select(*group, "_range", F.sum("_total").over(earlier_ranges).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
     # Only the first group of a range can have begun earlier: at most one offset per shuffle partition.
-    placed = ranked.join(F.broadcast(offsets), [*group, "_range"], "left")
+    placed = local.join(F.broadcast(offsets), [*group, "_range"], "left")
     return placed.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))

@@ -18,6 +18,11 @@ class Folder:
         self._location = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that don't know Spark's default one."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def names(self, below: str = ".") -> list[str]:
         """List the folder, or a folder below it; a missing one is empty."""
         if not self.holds(below):
