@@ -41,12 +41,12 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Write a new small text file, which appears whole or not at all."""
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
@@ -88,7 +88,7 @@ class Journal:
     def record(self, state: dict[str, Any]) -> None:
         """Make ``state`` the current state."""
         text = json.dumps(state, indent=1)
-        self._folder.add_text(self._name(1), text)
+        self._folder.add_bytes(self._name(1), text.encode("utf-8"))
         self._last += 1
         self.state = json.loads(text)
 
