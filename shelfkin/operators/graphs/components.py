@@ -1,53 +1,55 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by hooking and contraction (after Shiloach and Vishkin, 1982).
 
-In each pass every node takes the name of the node with the least hash within a few links, and equal
-names merge. The graph shrinks by a constant factor per pass, so even a long chain needs only a
-logarithmic number of them.
+In each pass every node hooks on to its least neighbour, if that is less than itself, and each tree of hooks
+becomes one node. Two passes at least halve the linked nodes, so even a long chain needs only a logarithmic
+number of them.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.cohorts import skeleton, without_repeats
-from shelfkin.operators.graphs.graph import Graph, as_links
-from shelfkin.operators.graphs.messages import CHAINED_STEPS, gather, link_counts, send, stored_routes
+from shelfkin.operators.graphs.graph import Graph
+from shelfkin.operators.graphs.messages import gather, link_counts
 from shelfkin.operators.joins import lookup
 from shelfkin.sources.scratch import LoopState, materialize
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each node with its ``component``, named after its least node, and the ``component_size``."""
-    remaining = skeleton(graph)
-    contracted = LoopState(graph.nodes.sparkSession, "contracted")
-    renamings: list[DataFrame] = []
-    has_links = True
-    while has_links:
-        renamings.append(_luckiest_nearby(remaining, seed=len(renamings)))
-        links = (
-            graph.with_ends(remaining.links, renamings[-1])
-            .select(*graph.group, F.col("src_name").alias("src"), F.col("dst_name").alias("dst"))
-            .where(F.col("src") != F.col("dst"))
-            .distinct()
-        )
-        links, measures = contracted.save(links, links=F.count("*"))
-        remaining, has_links = replace(remaining, links=links), measures["links"] > 0
+    links = skeleton(graph).links.where(F.col("src") > F.col("dst"))
+    least = least_reachable(links, graph.group)
+    named = graph.nodes.join(least, graph.key, "left").withColumn("component", F.coalesce("least", "node"))
+    component = [*graph.group, "component"]
+    sizes = least.groupBy(*graph.group, F.col("least").alias("component")).agg(F.count("*").alias("others"))
+    size = F.coalesce("others", F.lit(0)) + 1
+    return lookup(named, sizes, component).select(*graph.key, "component", size.alias("component_size"))
 
-    # Later renamings are smaller, so they are folded in from the back.
-    named = renamings.pop()
-    for earlier in [*reversed(renamings), graph.nodes.withColumn("name", F.col("node"))]:
-        later = named.toDF(*graph.group, "name", "final_name")
-        named = lookup(earlier, later, [*graph.group, "name"])
-        named = named.select(*graph.key, F.coalesce("final_name", "name").alias("name"))
-    return name_after_least(named, graph, "component")
 
+def least_reachable(links: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` that can reach a lesser one, with the ``least`` it can reach.
+
+    ``links`` has the ``group`` columns, ``src`` and ``dst``. One direction of a link is enough.
+    """
+    contracted = LoopState(links.sparkSession, "contracted")
+    renamings: list[DataFrame] = []
+    while True:
+        ends = links.select(*group, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("least"))
+        ends, measures = contracted.save(ends.where(F.col("node") != F.col("least")), links=F.count("*"))
+        if not measures["links"]:
+            break
+        renamings.append(_roots(ends.groupBy(*group, "node").agg(F.min("least").alias("least")), group))
+        links = ends.toDF(*group, "src", "dst")
+        for end in ("src", "dst"):
+            links = _renamed(links, end, renamings[-1], group)
 
-def components_of_pairs(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` that occurs in the two columns of ``pairs``, with the least node it reaches as ``component``."""
-    links = materialize(as_links(pairs.toDF("entity_a", "entity_b").distinct()), "links")
-    nodes = links.select(F.col("src").alias("node")).distinct()
-    return materialize(connected_components(Graph((), nodes, links)).select("node", "component"), "components")
+    # Later renamings are smaller, so they are folded in from the back.
+    named = renamings.pop() if renamings else ends
+    for earlier in reversed(renamings):
+        named = materialize(_renamed(earlier, "least", named, group).union(named), "components")
+    return named
 
 
 def density_clusters(graph: Graph, min_links: int) -> DataFrame:
@@ -76,12 +78,19 @@ def name_after_least(named: DataFrame, graph: Graph, column: str) -> DataFrame:
     return lookup(named, groups, namesakes).select(*graph.key, column, f"{column}_size")
 
 
-def _luckiest_nearby(graph: Graph, seed: int) -> DataFrame:
-    """Each linked node with the ``name`` of the node that draws the least lot within ``CHAINED_STEPS`` links."""
-    lot = F.struct(F.xxhash64(F.lit(seed), "node").alias("lot"), F.col("node").alias("name"))
-    routes = stored_routes(graph)
-    heard = routes.withColumn("best", lot)
-    for _ in range(CHAINED_STEPS):
-        best = heard.groupBy(F.col("dst").alias("node"), *graph.group).agg(F.min("best").alias("best"))
-        heard = send(graph, routes, best)
-    return materialize(best.select(*graph.key, "best.name"), "renaming")
+def _roots(hooks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Follow the hooks to the root of each tree, doubling their reach with every step."""
+    loop = LoopState(hooks.sparkSession, "hooks")
+    hooks, _ = loop.save(hooks)
+    while True:
+        jumped = _renamed(hooks.withColumn("earlier", F.col("least")), "least", hooks, group)
+        jumped, measures = loop.save(jumped, moved=F.count_if(F.col("least") != F.col("earlier")))
+        hooks = jumped.drop("earlier")
+        if not measures["moved"]:
+            return hooks
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace the nodes in ``column`` that have a new name."""
+    found = lookup(rows, names.toDF(*group, column, "_name"), [column, *group])
+    return found.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -65,8 +65,11 @@ class LoopState:
     def save(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store the next state and evaluate the named aggregates over it."""
         self._saves += 1
+        path = f"{self._path}/{self._saves % 2}"
+        if not measures:
+            return write_table(frame, path), {}
         measured, observation = observed(frame, **measures)
-        return write_table(measured, f"{self._path}/{self._saves % 2}"), observation.get
+        return write_table(measured, path), observation.get
 
 
 def _shared_folder(spark: SparkSession) -> str:
