@@ -41,7 +41,9 @@ def one_row_per_id(rows: DataFrame, *key: str) -> DataFrame:
     rows = rows.dropna(subset=list(key))
     if rows.groupBy(*key).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] in (None, 1):
         return rows
-    return rows.groupBy(*key).agg(F.max(F.struct("*")).alias("_row")).select("_row.*")
+    # Maps have no order, but their text has.
+    order = [rows[f"`{name}`"].cast("string") if "map<" in kind else rows[f"`{name}`"] for name, kind in rows.dtypes]
+    return rows.groupBy(*key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("_row")).select("_row.*")
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
