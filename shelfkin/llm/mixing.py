@@ -108,13 +108,16 @@ def _tilted(cells: DataFrame, targets: Mapping[str, DataFrame], max_copies: int)
     """
     loop = LoopState(cells.sparkSession, "tilts")
     cells, _ = loop.save(cells.where(F.col("tokens") > 0).withColumn("tilt", F.lit(0.0)))
+    errors: list[float] = []
     for _ in range(_MAX_STEPS):
-        errors = []
+        earlier, errors = errors, []
         for column, wanted in targets.items():
             cells, measures = loop.save(_newton_step(cells, column, wanted, max_copies), error=F.max("error"))
             errors.append(measures["error"] or 0)
         if max(errors) <= _TOLERANCE:
             return cells.drop("error")
+        if earlier and all(map(math.isclose, earlier, errors)):
+            break
     raise ValueError(f"the targets can't all be met: one is still missed by {max(errors):.2%}")
 
 
