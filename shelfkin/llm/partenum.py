@@ -77,7 +77,7 @@ class PartEnum:
 
     def _intact_subsets(self, differences: int) -> int:
         """The fewest subsets of a group that miss all its differences. Spreading them evenly does most harm."""
-        return math.comb(self._parts - differences, self._left_out - differences) if differences <= self._left_out else 0
+        return math.comb(max(self._parts - differences, 0), self._parts - self._left_out)
 
     def _bands(self, size: int) -> list[_Band]:
         if size not in self._by_size:

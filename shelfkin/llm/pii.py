@@ -133,11 +133,12 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``text``, in which the spans are replaced by their kinds, such as ``[email]``."""
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     covered = F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    in_order = F.sort_array(F.collect_list(F.struct("covered", "start", "kind")))
     cuts = (
         spans.select("doc_id", "kind", "start", "end", covered.alias("covered"))
         .where(F.col("end") > F.col("covered"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("covered", "start", "kind"))).alias("cuts"), F.max("end").alias("end"))
+        .agg(in_order.alias("cuts"), F.max("end").alias("end"))
     )
 
     def up_to(cut: Column) -> Column:

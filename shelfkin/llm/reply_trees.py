@@ -48,7 +48,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         paths = lookup(paths, level.select(*_MESSAGE, "ancestor"), _MESSAGE)
         paths = paths.select(*_PATH, F.inline(F.array(F.struct("message_id", "position"), above)))
         paths = paths.where(F.col("position") >= 0)
-    return lookup(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE).select(*_PATH, "position", "role", "text")
+    turns = lookup(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
+    return turns.select(*_PATH, "position", "role", "text")
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def test_groups_match_brute_force_on_crowds_chains_boilerplate_and_odd_rows(spar
     texts = [*chain, long, edited(lots, long, 300), edited(lots, long, 3000)]
     texts += [edited(lots, original, lots.randint(1, 4)) for _ in range(150)]
     texts += [passage + words(lots, lots.randint(5, 60)) for _ in range(80)]
-    texts += [words(lots, count) for count in range(1, 12)] * 2 + [["Ab", "c"], ["aB\t\n", "C"], ["É"], ["é"], ["x"] * 9]
+    texts += [words(lots, count) for count in range(1, 12)] * 2
+    texts += [["Ab", "c"], ["aB\t\n", "C"], ["É"], ["é"], ["x"] * 9]
     lots.shuffle(texts)
     rows = [*ODD_DOCUMENTS, *enumerate(map(" ".join, texts))]
     assert sorted(tuples(similar_groups(documents(spark, rows), likeness))) == brute_force(rows, likeness)

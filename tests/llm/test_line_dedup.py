@@ -78,10 +78,11 @@ def test_lines_match_brute_force_on_odd_rows_and_a_very_common_line(spark):
 
 
 def test_insertions_and_deletions_give_what_a_fresh_index_would(spark, tmp_path):
-    texts = {1: "the first shared line\nthe second shared line", 2: "the first shared line", 3: "the second shared line"}
+    first, second = "the first shared line", "the second shared line"
+    texts = {1: f"{first}\n{second}", 2: first, 3: second}
     LineIndex(spark, str(tmp_path), shards=4).insert(documents(spark, list(texts.items())))
 
-    news = {0: "the second shared line", 3: "now another text\nthe first shared line", 4: "now another text"}
+    news = {0: second, 3: f"now another text\n{first}", 4: "now another text"}
     for _ in ("once", "replayed"):
         LineIndex(spark, str(tmp_path)).insert(documents(spark, list(news.items())))
     texts |= news

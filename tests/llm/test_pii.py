@@ -35,12 +35,14 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_base_spans_match_the_plain_patterns(spark):
     lots = random.Random(5)
-    parts = [*"a_@.+- (😀é\n0", "a@b.c", ".1", ".256", "1.2.3.4", "0000000000001", "4111 1111 1111 1111", "+49 30 123456"]
-    texts = ["".join(lots.choices([*parts, " order version "], k=lots.randint(1, 14))) for _ in range(2000)]
+    parts = [*"a_@.+- (😀é\n0", "a@b.c", ".1", ".256", "1.2.3.4", "0000000000001"]
+    parts += ["4111 1111 1111 1111", "+49 30 123456", " order version "]
+    texts = ["".join(lots.choices(parts, k=lots.randint(1, 14))) for _ in range(2000)]
     rows = [*ODD_DOCUMENTS, *enumerate([*texts, "a@b.c_d@e.f"])]
     expected = [(doc_id, *span) for doc_id, text in texts_by_id(rows).items() for span in base_spans(text)]
     assert {kind for _, kind, *_ in expected} == PLAIN_PATTERNS.keys()
-    assert sorted(tuples(find_personal_data(documents(spark, rows), BASE_RECOGNIZERS).drop("score"))) == sorted(expected)
+    found = find_personal_data(documents(spark, rows), BASE_RECOGNIZERS)
+    assert sorted(tuples(found.drop("score"))) == sorted(expected)
 
 
 def test_very_long_runs_and_very_many_spans(spark):
