@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from shelfkin.assortments.offers import offered_products
 from shelfkin.assortments.tagging import enrich_member_sales, sales_measures
 from shelfkin.assortments.weekly import store_assortment_labels
-from shelfkin.operators.sets.item_sets import ItemSets, Tuning
+from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.nearest import nearest
 from shelfkin.operators.sets.overlaps import Overlaps
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables
 from shelfkin.supply.calendar import fiscal_weeks
 
-# No two stores stock quite the same widely held products, so grouping them by those would save nothing.
-_STORES = Tuning(popular_holders=10_000)
-
 
 def assortment_week_changes(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Products added, dropped and kept in each store and division since the week before."""
@@ -66,11 +64,11 @@ def assortment_spells(spark: SparkSession, tables: Tables, scope: Scope = DEFAUL
 def nearest_store_by_range(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each store's best control store in each week: the other store with the most similar range."""
     offers = offered_products(spark, tables, scope).select("wk_nbr", "locn_nbr", "prd_irl_no").dropna()
-    ranges = ItemSets.of(materialize(offers, "ranges"), ["wk_nbr"], "locn_nbr", "prd_irl_no", tuning=_STORES)
-    nearest = Overlaps(ranges).nearest(1).withColumnRenamed("entity_a", "entity")
+    ranges = ItemSets.of(materialize(offers, "ranges"), ["wk_nbr"], "locn_nbr", "prd_irl_no")
+    controls = nearest(Overlaps(ranges), 1).withColumnRenamed("entity_a", "entity")
     return (
         ranges.entities()
-        .join(nearest, list(ranges.owner), "left")
+        .join(controls, list(ranges.owner), "left")
         .select("wk_nbr", "entity", "size", "entity_b", "jaccard_distance")
         .withColumnsRenamed({"entity": "locn_nbr", "size": "product_count", "entity_b": "nearest_store"})
     )

@@ -15,20 +15,25 @@ from shelfkin.operators.sets.pairs import count_meetings, in_order, swap_sides
 from shelfkin.sources.scratch import materialize
 
 
-def close_pairs(sets: ItemSets, limit: DistanceLimit, through_rare_items: bool = False) -> DataFrame:
+def close_pairs(
+    sets: ItemSets, limit: DistanceLimit, through_rare_items: bool = False, focus: Column | None = None
+) -> DataFrame:
     """Each overlapping pair within ``limit``, lesser entity first, with its counts and distance.
 
-    ``through_rare_items`` allows pairs that share nothing but popular items to be left out.
+    ``through_rare_items`` allows pairs that share nothing but popular items to be left out. ``focus`` is true
+    for all postings of some entities, and no two others are then paired.
     """
     shareable = sets.where(F.col("holders") > 1)
     is_large = F.col("size") > sets.tuning.large_set
-    pairs = _pairs_of_small_sets(shareable.where(~is_large), limit, through_rare_items)
+    pairs = _pairs_of_small_sets(shareable.where(~is_large), limit, through_rare_items, focus)
     if sets.largest_set > sets.tuning.large_set:
-        pairs = pairs.unionByName(_pairs_with_a_large_set(shareable.where(is_large), shareable, limit))
+        pairs = pairs.unionByName(_pairs_with_a_large_set(shareable.where(is_large), shareable, limit, focus))
     return swap_sides(pairs, ~in_order()).withColumns(distance_columns())
 
 
-def _pairs_of_small_sets(sets: ItemSets, limit: DistanceLimit, through_rare_items: bool) -> DataFrame:
+def _pairs_of_small_sets(
+    sets: ItemSets, limit: DistanceLimit, through_rare_items: bool, focus: Column | None
+) -> DataFrame:
     """Each posting carries the rest of its set, so a pair is measured where it meets, with no second join."""
     popular_first = [F.desc(name) for name in ("holders", *TOKEN)]
     so_far = Window.partitionBy(*sets.owner).orderBy(*popular_first).rowsBetween(Window.unboundedPreceding, 0)
@@ -41,7 +46,7 @@ def _pairs_of_small_sets(sets: ItemSets, limit: DistanceLimit, through_rare_item
     short_prefixes = prefixes.where(limit.admits(left_over, 2 * size - left_over))
 
     return (
-        short_prefixes.co_holders(prefixes, carry=["rest"])
+        _meetings(short_prefixes, prefixes, focus)
         .where(_smaller_first() & _within(limit, F.least(F.size("rest_a"), F.size("rest_b"))))
         .withColumn("shared_count", F.size(F.array_intersect("rest_a", "rest_b")).cast("bigint"))
         .where(_within(limit, F.col("shared_count")))
@@ -51,13 +56,19 @@ def _pairs_of_small_sets(sets: ItemSets, limit: DistanceLimit, through_rare_item
     )
 
 
-def _pairs_with_a_large_set(large: ItemSets, sets: ItemSets, limit: DistanceLimit) -> DataFrame:
+def _pairs_with_a_large_set(large: ItemSets, sets: ItemSets, limit: DistanceLimit, focus: Column | None) -> DataFrame:
     """Count shared items posting by posting, against only those sets that are large enough to be close."""
     large_enough = sets.where(limit.admits(F.col("size"), F.lit(sets.tuning.large_set).cast("bigint")))
-    meetings = large_enough.co_holders(large).where(_smaller_first() & _within(limit, F.col("size_a")))
+    meetings = _meetings(large_enough, large, focus).where(_smaller_first() & _within(limit, F.col("size_a")))
     return count_meetings(meetings).where(_within(limit, F.col("shared_count")))
 
 
+def _meetings(left: ItemSets, right: ItemSets, focus: Column | None) -> DataFrame:
+    if focus is None:
+        return left.co_holders(right, ["rest"])
+    return _meetings(left.where(focus), right, None).union(_meetings(left.where(~focus), right.where(focus), None))
+
+
 def _smaller_first() -> Column:
     return (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & in_order())
 

@@ -36,11 +36,13 @@ class Tuning:
         popular_holders: An item with more holders is popular. Where the result isn't itself a list of
             all pairs, its holders are compared as groups.
         large_set: A set with more items is never gathered into one array or one task.
+        wide_profile: The combinations of a set's popular items are enumerated if it has no more than this.
     """
 
     tile_rows: int = TILE_ROWS
     popular_holders: int = 300
     large_set: int = 500
+    wide_profile: int = 8
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Tuning":
@@ -132,12 +134,15 @@ class ItemSets:
     def co_holders(self, others: "ItemSets | None" = None, carry: Sequence[str] = ()) -> DataFrame:
         """One row per item and ordered pair of its holders, the second taken from ``others`` if given.
 
-        Beside the group there are ``entity``, ``size`` and the ``carry`` columns, once with the
-        suffix ``_a`` and once with ``_b``.
+        Beside the group there are ``entity``, ``size`` and those ``carry`` columns that a side has, once
+        with the suffix ``_a`` and once with ``_b``.
         """
+
+        def side(postings: DataFrame, suffix: str, *common: str) -> DataFrame:
+            own = [name for name in ("entity", "size", *carry) if name in postings.columns]
+            return postings.select(*TOKEN, *common, *(F.col(name).alias(f"{name}_{suffix}") for name in own))
+
         others = others or self
-        columns = ("entity", "size", *carry)
-        left = self.postings.select(*TOKEN, *self.group, *(F.col(name).alias(f"{name}_a") for name in columns))
-        right = others.postings.select(*TOKEN, *(F.col(name).alias(f"{name}_b") for name in columns))
+        left, right = side(self.postings, "a", *self.group), side(others.postings, "b")
         most_holders = max(self.most_holders, others.most_holders)
         return tiled_join(left, right, TOKEN, most_holders, self.tuning.tile_rows).drop(*TOKEN)

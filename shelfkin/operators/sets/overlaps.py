@@ -1,81 +1,59 @@
-"""Exact answers about all overlapping pairs, without listing those that only a best seller joins.
+"""Exact counts over all overlapping pairs, without listing those that only best sellers join.
 
-An item with n holders makes n squared pairs. So only pairs that share a rare item are listed. All
-other pairs share exactly what their *profiles*, the popular parts of their sets, have in common, and
-are dealt with a pair of profiles at a time. A best seller, or a crowd with identical sets, adds a few
-profiles rather than billions of pairs.
+An item with n holders makes n squared pairs. So only pairs that share a rare item are listed. All other
+pairs share exactly what their *profiles*, the popular parts of their sets, have in common. Between narrow
+profiles they are counted by inclusion and exclusion over the combinations of items, in linear work (after
+Deng, Tao and Li, 2018). Only a wide profile, which has too many combinations, is paired with the others.
 """
 
-from dataclasses import dataclass
+import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.functions.jaccard import DistanceLimit, distance_columns, similarity
-from shelfkin.operators.joins import lookup, tiled_join
-from shelfkin.operators.ranking import top_k
-from shelfkin.operators.sets.item_sets import ItemSets
-from shelfkin.operators.sets.pairs import count_meetings, in_both_orders, in_order
+from shelfkin.operators.joins import lookup, stack
+from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
+from shelfkin.operators.sets.pairs import count_meetings, in_both_orders, in_order, shared_items, swap_sides
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class _PopularPart:
-    """The profiles of both sides, and ``shared_count`` for each ``profile_a`` and ``profile_b`` that overlap."""
-
-    left: Profiles
-    right: Profiles
-    pairs: DataFrame
-
-
 class Overlaps:
-    """The overlaps among ``sets``, or between ``sets`` (side a) and other entities' sets (side b)."""
+    """The overlaps among ``sets``, or between ``sets`` (side a) and other entities' sets (side b).
+
+    Attributes:
+        rare_pairs: Each pair that shares a rare item, once, with their number as ``shared_count``.
+        profiles: Those of both sides, if any item is popular.
+    """
 
     def __init__(self, sets: ItemSets, others: ItemSets | None = None):
-        self._sets = sets
-        self._is_self_join = others is None
-        self._popular = _popular_part(sets, others) if sets.has_popular_items else None
-        self._listed = self._pairs_sharing_a_rare_item(sets, others or sets)
-
-    def nearest(self, k: int, limit: DistanceLimit | None = None) -> DataFrame:
-        """Each ``entity_a``'s ``k`` nearest overlapping entities by ``rank_no``, ties to the least."""
-        best = self._rank(self._listed_from_each_side(), k, limit)
-        if not self._popular:
-            return best
-        key = [*self._sets.pair, "size_a", "size_b"]
-        # A listed pair can turn up again through its profiles, there with too low a count.
-        both = best.select(*key, "shared_count").unionByName(self._nearest_by_profile(k).select(*key, "shared_count"))
-        return self._rank(both.groupBy(*key).agg(F.max("shared_count").alias("shared_count")), k, limit)
+        self.left, self.right, self._is_self_join = sets, others or sets, others is None
+        self.both_sides = sets.with_postings(sets.postings.unionByName(others.postings)) if others else sets
+        left, right = (side.rare().where(F.col("holders") > 1) for side in (self.left, self.right))
+        self.rare_pairs = count_meetings(left.co_holders(right).where(F.lit(True) if others else in_order()))
+        self.profiles: tuple[Profiles, Profiles] | None = None
+        if sets.has_popular_items:
+            own = Profiles.of(sets.where(sets.is_popular()))
+            self.profiles = own, Profiles.of(others.where(others.is_popular())) if others else own
+
+    def from_each_side(self, pairs: DataFrame) -> DataFrame:
+        """Pairs that are listed once, as seen from every entity of side a."""
+        return in_both_orders(pairs) if self._is_self_join else pairs
 
     def partner_counts(self) -> DataFrame:
         """The number of ``partners`` with which each ``entity_a`` overlaps, where there are any."""
-        key = [*self._sets.group, "entity_a"]
-        counts = self._listed_from_each_side().where(F.col("shared_popular") == 0).withColumn("partners", F.lit(1))
-        counts = counts.select(*key, "partners")
-        if popular := self._popular:
-            crowds = popular.right.side("b").groupBy("profile_b").agg(F.count("*").alias("partners"))
-            reached = (
-                lookup(popular.pairs, crowds, ["profile_b"])
-                .groupBy("profile_a")
-                .agg((F.sum("partners") - int(self._is_self_join)).alias("partners"))
-            )
-            by_profile = lookup(popular.left.side("a"), reached, ["profile_a"], "inner")
-            counts = counts.union(by_profile.where(F.col("partners") > 0).select(*key, "partners"))
-        return counts.groupBy(*key).agg(F.sum("partners").alias("partners"))
-
-    def pairs_sharing(self, at_least: int) -> DataFrame:
-        """Each pair, once, that shares at least that many items, with its counts and distance."""
-        enough = F.col("shared_count") >= at_least
-        columns = [*self._sets.pair, "size_a", "size_b", "shared_count"]
-        pairs = self._listed.where(enough).select(*columns)
-        if popular := self._popular:
-            reaching = self._join(popular.left.side("a"), popular.pairs.where(enough), "profile_a")
-            right = popular.right.side("b").drop(*self._sets.group)
-            by_profile = self._join(materialize(reaching, "reach"), right, "profile_b").where(self._once())
-            pairs = pairs.union(by_profile.select(*columns))
-            pairs = pairs.groupBy(*columns[:-1]).agg(F.max("shared_count").alias("shared_count"))
-        return pairs.withColumns(distance_columns())
+        counts = self.from_each_side(self._listed).where(F.col("shared_popular") == 0).withColumn("partners", F.lit(1))
+        if self.profiles:
+            left, right = self.profiles
+            crowds = right.side("b").groupBy("profile_b").agg(F.count("*").alias("partners"))
+            holders = right.narrow().subsets("b").join(crowds, "profile_b").groupBy(*TOKEN).agg(_sum("partners"))
+            signed = F.when(F.col("shared_count") % 2 == 1, F.col("partners")).otherwise(-F.col("partners"))
+            narrow = lookup(left.narrow().subsets("a"), holders, TOKEN, "inner").withColumn("partners", signed)
+            reached = stack(narrow, lookup(self._wide_pairs(), crowds, ["profile_b"])).groupBy("profile_a")
+            reached = reached.agg((F.sum("partners") - int(self._is_self_join)).alias("partners"))
+            counts = stack(counts, lookup(left.side("a"), reached.where("partners > 0"), ["profile_a"], "inner"))
+        return counts.groupBy(*self.left.group, "entity_a").agg(_sum("partners"))
 
     def histogram(self) -> DataFrame:
         """The number of ``pairs``, each counted once, per group, ``shared_count`` and ``union_count``.
@@ -83,7 +61,7 @@ class Overlaps:
         The profiles count every pair as if it shared popular items only. Each listed pair is then moved
         from that count to its true one, and the pairs of an entity with itself are taken out.
         """
-        group = self._sets.group
+        group = self.left.group
 
         def tally(pairs: DataFrame, shared: str, count: Column) -> DataFrame:
             union = F.col("size_a") + F.col("size_b") - F.col(shared)
@@ -92,83 +70,58 @@ class Overlaps:
         # Profiles count a pair of one side from both ends, so everything is counted that way and halved.
         ends = 2 if self._is_self_join else 1
         counts = tally(self._listed, "shared_count", F.lit(ends).alias("pairs"))
-        if popular := self._popular:
-            counted_twice = self._listed.where(F.col("shared_popular") > 0)
+        if self.profiles:
             counts = counts.union(tally(self._pair_counts_by_profile(), "shared_count", F.col("pairs")))
-            counts = counts.union(tally(counted_twice, "shared_popular", F.lit(-ends)))
+            counts = counts.union(tally(self._listed.where("shared_popular > 0"), "shared_popular", F.lit(-ends)))
             if self._is_self_join:
-                own_profile = popular.pairs.where(F.col("profile_a") == F.col("profile_b"))
-                selves = popular.left.side("a").join(own_profile, "profile_a").withColumn("size_b", F.col("size_a"))
-                counts = counts.union(tally(selves, "shared_count", F.lit(-1)))
+                selves = self.profiles[0].side("a").withColumn("size_b", F.col("size_a"))
+                counts = counts.union(tally(selves, "width_a", F.lit(-1)))
         return (
             counts.groupBy(*group, "shared_count", "union_count")
             .agg(F.expr(f"sum(pairs) div {ends}").alias("pairs"))
             .where(F.col("pairs") > 0)
         )
 
-    def _pairs_sharing_a_rare_item(self, left: ItemSets, right: ItemSets) -> DataFrame:
-        """Those pairs, once, with their full ``shared_count`` and its popular part, ``shared_popular``."""
-        left, right = (side.rare().where(F.col("holders") > 1) for side in (left, right))
-        if not (popular := self._popular):
-            return count_meetings(left.co_holders(right).where(self._once())).withColumn("shared_popular", F.lit(0))
-
-        left, right = (
-            side.with_postings(side.postings.join(profiles.members.drop("size"), list(side.owner), "left"))
-            for side, profiles in ((left, popular.left), (right, popular.right))
-        )
-        return (
-            count_meetings(left.co_holders(right, carry=["profile"]).where(self._once()))
-            .join(popular.pairs.withColumnRenamed("shared_count", "shared_popular"), ["profile_a", "profile_b"], "left")
-            .fillna(0, "shared_popular")
-            .withColumn("shared_count", F.col("shared_count") + F.col("shared_popular"))
-            .drop("profile_a", "profile_b")
-        )
-
-    def _nearest_by_profile(self, k: int) -> DataFrame:
-        """All that can be among the nearest ``k`` through popular items alone.
-
-        Of the entities that share equally much with someone, those with the smallest sets are nearest.
-        One more than ``k`` is kept since that someone may be among them.
-        """
-        popular, smallest_first = self._popular, ["size_b", "entity_b"]
-        smallest = top_k(popular.right.side("b"), ["profile_b"], smallest_first, k + 1)
-        reached = lookup(popular.pairs, smallest.select("profile_b", *smallest_first), ["profile_b"], "inner")
-        offers = top_k(reached, ["profile_a", "shared_count"], smallest_first, k + 1)
-        return popular.left.side("a").join(offers, "profile_a").where(F.col("entity_a") != F.col("entity_b"))
+    @cached_property
+    def _listed(self) -> DataFrame:
+        """The ``rare_pairs`` with their full ``shared_count`` and its popular part, ``shared_popular``."""
+        if not self.profiles:
+            return self.rare_pairs.withColumn("shared_popular", F.lit(0))
+        pairs, popular = materialize(self.rare_pairs, "rare-pairs"), self.both_sides.where(self.left.is_popular())
+        sized = pairs.drop("shared_count")
+        asked = swap_sides(sized.withColumn("swapped", F.col("size_a") > F.col("size_b")), F.col("swapped"))
+        found = swap_sides(shared_items(asked, popular, popular), F.col("swapped"))
+        shared = (F.sum("shared_count") + F.count("swapped")).alias("shared_count")
+        return stack(pairs, found).groupBy(*sized.columns).agg(shared, F.count("swapped").alias("shared_popular"))
+
+    def _wide_pairs(self) -> DataFrame:
+        """The ``shared_count`` of each ``profile_a`` and ``profile_b`` that overlap and aren't both narrow."""
+        left, right = self.profiles
+        meetings = stack(left.wide().sets.co_holders(right.sets), left.narrow().sets.co_holders(right.wide().sets))
+        return count_meetings(meetings.select("entity_a", "entity_b").toDF("profile_a", "profile_b"))
 
     def _pair_counts_by_profile(self) -> DataFrame:
         """Ordered ``pairs`` of entities per popular overlap and pair of set sizes."""
-        popular = self._popular
-        left = popular.left.side("a").groupBy("profile_a", "size_a").agg(F.count("*").alias("pairs"))
-        right = popular.right.side("b").groupBy(*self._sets.group, "profile_b", "size_b").count()
-        return (
-            popular.pairs.join(left, "profile_a")
-            .groupBy("profile_b", "size_a", "shared_count")
-            .agg(F.sum("pairs").alias("pairs"))
-            .join(right, "profile_b")
-            .withColumn("pairs", F.col("pairs") * F.col("count"))
+        (left, right), group = self.profiles, self.left.group
+        crowds_a = left.side("a").groupBy("profile_a", "size_a").agg(F.count("*").cast("decimal(20)").alias("pairs"))
+        crowds_b = right.side("b").groupBy(*group, "profile_b", "size_b").count()
+        product = F.col("pairs") * F.col("count")
+        wide = lookup(self._wide_pairs(), crowds_a, ["profile_a"]).groupBy("profile_b", "size_a", "shared_count")
+        wide = wide.agg(_sum("pairs")).join(crowds_b, "profile_b").withColumn("pairs", product)
+
+        holders_a = left.narrow().subsets("a").join(crowds_a, "profile_a").groupBy(*TOKEN, "shared_count", "size_a")
+        holders_b = right.narrow().subsets("b").join(crowds_b, "profile_b").groupBy(*TOKEN, *group, "size_b")
+        # A pair that shares n items is met in all their combinations; these factors leave it counted at n alone.
+        widths = range(1, self.left.tuning.wide_profile + 1)
+        factors = F.array(*(F.lit([(-1) ** (met - n) * math.comb(met, n) for n in widths[:met]]) for met in widths))
+        narrow = (
+            holders_a.agg(_sum("pairs"))
+            .join(holders_b.agg(_sum("count")), list(TOKEN))
+            .select("*", F.posexplode(F.element_at(factors, F.col("shared_count").cast("int"))).alias("n", "factor"))
+            .withColumns({"shared_count": F.col("n") + 1, "pairs": product * F.col("factor")})
         )
-
-    def _rank(self, pairs: DataFrame, k: int, limit: DistanceLimit | None) -> DataFrame:
-        pairs = pairs.withColumns(distance_columns())
-        if limit:
-            pairs = pairs.where(limit.admits_pair())
-        return top_k(pairs, ["entity_a", *self._sets.group], [similarity().desc(), "entity_b"], k)
-
-    def _listed_from_each_side(self) -> DataFrame:
-        return in_both_orders(self._listed) if self._is_self_join else self._listed
-
-    def _once(self) -> Column:
-        return in_order() if self._is_self_join else F.lit(True)
-
-    def _join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        return tiled_join(left, right, [key], tile_rows=self._sets.tuning.tile_rows)
+        return stack(wide, narrow)
 
 
-def _popular_part(sets: ItemSets, others: ItemSets | None) -> _PopularPart:
-    left = Profiles.of(sets.where(sets.is_popular()))
-    right = Profiles.of(others.where(others.is_popular())) if others else left
-    meetings = left.sets.co_holders(right.sets).select(
-        F.col("entity_a").alias("profile_a"), F.col("entity_b").alias("profile_b")
-    )
-    return _PopularPart(left, right, materialize(count_meetings(meetings), "profile-pairs"))
+def _sum(name: str) -> Column:
+    return F.sum(name).alias(name)

@@ -1,16 +1,20 @@
 """Exact distances between all sets that overlap.
 
 The result has a row for every two holders of an item, so it grows with the square of an item's
-popularity whatever the method. ``close_pairs`` and ``Overlaps`` answer narrower questions without
-that growth.
+popularity whatever the method. ``close_pairs``, ``nearest`` and ``Overlaps`` answer narrower
+questions without that growth.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import distance_columns
-from shelfkin.operators.joins import lookup
+from shelfkin.operators.joins import lookup, stack
+from shelfkin.operators.ranking import top_k
 from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
+from shelfkin.sources.scratch import materialize
 
 
 def in_order() -> Column:
@@ -27,6 +31,42 @@ def overlapping_pairs(sets: ItemSets, with_self: bool = False) -> DataFrame:
     return count_meetings(meetings).withColumns(distance_columns())
 
 
+def pairs_sharing(sets: ItemSets, at_least: int, apart: Sequence[str] = TOKEN) -> DataFrame:
+    """Pairs that share at least that many items, lesser entity first, with their counts and distance.
+
+    A pair may be left out unless that many of those items differ in the ``apart`` columns. The rarest of
+    them then has enough commoner ones beside it in both sets. So a best seller that hasn't stays out of the
+    join, and is only looked up for the pairs that meet elsewhere.
+    """
+    enough = F.col("shared_count") >= at_least
+    if not sets.has_popular_items:
+        return overlapping_pairs(sets).where(enough)
+    part, rank = F.struct(*apart), F.struct("holders", *TOKEN)
+    parts = sets.where(sets.is_popular()).postings.groupBy(*sets.owner, part.alias("part"))
+    commonest = top_k(parts.agg(F.max(rank).alias("top")), sets.owner, [F.desc("top")], at_least).groupBy(*sets.owner)
+    commonest = commonest.agg(F.collect_list(F.struct("part", "top")).alias("commonest"))
+    beside = F.size(F.filter("commonest", lambda other: (other["part"] != part) & (other["top"] > rank)))
+    joins = ~sets.is_popular() | (beside >= at_least - 1)
+    marked = lookup(sets.postings, commonest, sets.owner).withColumn("joins", joins)
+    sets = sets.with_postings(materialize(marked.drop("commonest"), "marked"))
+    joining, skipped = sets.where(F.col("joins")), sets.where(~F.col("joins"))
+
+    sized_pair, always = [*sets.pair, "size_a", "size_b"], F.lit(True)
+    met = materialize(overlapping_pairs(joining).select(*sized_pair, "shared_count"), "met")
+    looked_up = stack(
+        shared_items(met, skipped, sets), swap_sides(shared_items(swap_sides(met, always), skipped, joining), always)
+    )
+    counts = stack(met, looked_up.withColumn("shared_count", F.lit(1))).groupBy(*sized_pair)
+    return counts.agg(F.sum("shared_count").alias("shared_count")).where(enough).withColumns(distance_columns())
+
+
+def shared_items(pairs: DataFrame, left: ItemSets, right: ItemSets) -> DataFrame:
+    """Each pair once for every item that ``entity_a`` has in ``left`` and ``entity_b`` in ``right``."""
+    side_a = left.postings.select(*left.group, F.col("entity").alias("entity_a"), *TOKEN)
+    side_b = right.postings.select(F.col("entity").alias("entity_b"), *TOKEN)
+    return pairs.join(side_a, ["entity_a", *left.group]).join(side_b, [*TOKEN, "entity_b"]).select(*pairs.columns)
+
+
 def count_meetings(meetings: DataFrame) -> DataFrame:
     """Turn one row per pair and shared item into one row per pair, with ``shared_count``."""
     return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared_count"))
@@ -75,6 +115,12 @@ def in_both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.select(*pairs.drop(*sided).columns, F.inline(orders)).select(*pairs.columns)
 
 
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """Put each pair's smaller set on side a, or its lesser entity if the sets are equally large."""
+    is_tied = F.col("size_a") == F.col("size_b")
+    return swap_sides(pairs, (F.col("size_a") > F.col("size_b")) | (is_tied & ~in_order()))
+
+
 def swap_sides(pairs: DataFrame, condition: Column) -> DataFrame:
     """Swap the ``_a`` and ``_b`` columns of the pairs that meet ``condition``."""
     sided, plain, mirrored = _sides(pairs)

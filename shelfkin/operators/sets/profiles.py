@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup
+from shelfkin.operators.ranking import top_k
 from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
 from shelfkin.sources.scratch import materialize
 
@@ -21,8 +22,9 @@ class Profiles:
     """Entities grouped by what their postings have in common.
 
     Attributes:
-        members: One row per entity that has postings, with its ``size`` and ``profile``.
-        sets: The postings of one member of each profile, with the profile as their ``entity``.
+        members: One row per entity that has postings, with its ``size``, its ``profile`` and the
+            number of items in that, ``width``.
+        sets: The postings of one member of each profile, with its ``width``, and the profile as their ``entity``.
     """
 
     members: DataFrame
@@ -33,12 +35,43 @@ class Profiles:
         """Group entities with the same items, and the same values in the ``also_alike`` columns."""
         described = sets.postings.groupBy(*dict.fromkeys([*sets.owner, "size", *also_alike]))
         profile = F.concat_ws(":", fingerprint(), *also_alike)
-        members = materialize(described.agg(profile.alias("profile")), "profiles")
-        examples = members.groupBy(*sets.group, "profile").agg(F.min("entity").alias("entity"))
+        members = materialize(described.agg(profile.alias("profile"), F.count("*").alias("width")), "profiles")
+        examples = members.groupBy(*sets.group, "profile", "width").agg(F.min("entity").alias("entity"))
         postings = lookup(sets.postings, examples, sets.owner, "inner")
         postings = postings.withColumn("entity", F.col("profile")).drop("profile")
         return cls(members, sets.with_postings(materialize(postings, "profile-postings")))
 
     def side(self, suffix: str) -> DataFrame:
-        """The members as one side of a pair, with the suffix on ``entity``, ``size`` and ``profile``."""
-        return self.members.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("entity", "size", "profile")})
+        """The members as one side of a pair, with the suffix on all but the group columns."""
+        own = ("entity", "size", "profile", "width")
+        return self.members.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
+
+    def narrow(self) -> "Profiles":
+        """The profiles that have few enough items for all their ``subsets`` to be listed."""
+        return self._where(F.col("width") <= self.sets.tuning.wide_profile)
+
+    def wide(self) -> "Profiles":
+        """The other profiles."""
+        return self._where(F.col("width") > self.sets.tuning.wide_profile)
+
+    def subsets(self, suffix: str) -> DataFrame:
+        """Each combination of a profile's items, named by ``TOKEN`` columns, with their number as ``shared_count``.
+
+        Of a wide profile, only as many of the rarest items as a narrow one may have are combined.
+        """
+
+        def extended(known: Column, item: Column) -> Column:
+            def with_item(subset: Column) -> Column:
+                name = (subset[half].bitwiseXOR(item[half]).alias(half) for half in TOKEN)
+                return F.struct(*name, (subset["shared_count"] + 1).alias("shared_count"))
+
+            return F.concat(known, F.transform(known, with_item))
+
+        rarest = top_k(self.sets.postings, ["entity"], ["holders", *TOKEN], self.sets.tuning.wide_profile)
+        profile = F.col("entity").alias(f"profile_{suffix}")
+        items = rarest.groupBy("entity").agg(F.collect_list(F.struct(*TOKEN)).alias("items"))
+        nothing = F.array(F.struct(*(F.lit(0).cast("bigint").alias(name) for name in (*TOKEN, "shared_count"))))
+        return items.select(profile, F.inline_outer(F.aggregate("items", nothing, extended))).where("shared_count > 0")
+
+    def _where(self, condition: Column) -> "Profiles":
+        return Profiles(self.members.where(condition), self.sets.where(condition))

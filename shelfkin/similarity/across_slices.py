@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup
-from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import in_order, measure_pairs, swap_sides
+from shelfkin.operators.sets.pairs import in_order, measure_pairs, pairs_sharing, smaller_first, swap_sides
 from shelfkin.similarity.sets import PAIR, feature_sets, sets_by_slice
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables, read_table
@@ -42,15 +41,15 @@ def level_distance_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
 def recurring_pairs(spark: SparkSession, tables: Tables, min_slices: int = 2) -> DataFrame:
     """Pairs of members who share a feature in at least ``min_slices`` slices of a level.
 
-    Such a pair shares as many features over the whole level. Few do, so that is checked first, and a
-    best seller in one slice pairs up nobody.
+    Such a pair shares as many features over the whole level. Few do, so that is checked first, and the
+    best sellers of one slice pair up nobody.
     """
     sets = feature_sets(spark, tables)
     member = ("feature_level", "entity")
-    postings = sets.postings.where(F.col("holders") > 1).drop("soar_no", "season1", "size")
+    postings = sets.postings.where(F.col("holders") > 1).drop("size")
     pooled = lookup(postings, postings.groupBy(*member).agg(F.count("*").alias("size")), member)
     by_level = replace(sets, postings=materialize(pooled, "pooled"), group=("feature_level",))
-    candidates = swap_sides(Overlaps(by_level).pairs_sharing(min_slices), F.col("size_a") > F.col("size_b"))
+    candidates = smaller_first(pairs_sharing(by_level, min_slices, apart=["soar_no", "season1"]))
     return (
         swap_sides(measure_pairs(candidates, sets), ~in_order())
         .groupBy("feature_level", *PAIR)

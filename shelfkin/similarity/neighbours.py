@@ -10,6 +10,7 @@ from shelfkin.functions.jaccard import DistanceLimit
 from shelfkin.operators.joins import lookup
 from shelfkin.operators.ranking import dense_numbers, top_k
 from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.operators.sets.nearest import nearest
 from shelfkin.operators.sets.overlaps import Overlaps
 from shelfkin.similarity.sets import bought_products, feature_sets, product_sets
 from shelfkin.sources.scratch import materialize, materialize_measured
@@ -18,8 +19,8 @@ from shelfkin.sources.tables import Tables
 
 def neighbours(sets: ItemSets, k: int, limit: DistanceLimit | None = None) -> DataFrame:
     """Each member's ``k`` nearest members among those who share an item; ties go to the least id."""
-    nearest = Overlaps(sets).nearest(k, limit).withColumnsRenamed({"entity_a": "member_id", "entity_b": "neighbour_id"})
-    return nearest.select(*sets.group, "member_id", "neighbour_id", "rank_no", "jaccard_distance")
+    best = nearest(Overlaps(sets), k, limit).withColumnsRenamed({"entity_a": "member_id", "entity_b": "neighbour_id"})
+    return best.select(*sets.group, "member_id", "neighbour_id", "rank_no", "jaccard_distance")
 
 
 def member_top_neighbours(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
@@ -30,7 +31,7 @@ def member_top_neighbours(spark: SparkSession, tables: Tables, k: int = 10) -> D
 def approx_top_neighbours(spark: SparkSession, tables: Tables, k: int = 5, at_most: float = 0.8) -> DataFrame:
     """Each member's ``k`` most similar members over the whole year, within a distance limit.
 
-    Users of this list would accept a few misses, but the search is cheap enough to have none.
+    Users of this list would accept a few misses, but the limit prunes the search enough to have none.
     """
     return neighbours(product_sets(spark, tables), k, DistanceLimit.at_most(at_most))
 
@@ -67,7 +68,7 @@ def lookalike_audience(spark: SparkSession, tables: Tables, seed_share: float =
     sets = sets.with_postings(materialize(placed, "audience"))
     overlaps = Overlaps(sets.where(F.col("place").isNull()), sets.where(F.col("place").isNotNull()))
     return (
-        overlaps.nearest(1)
+        nearest(overlaps, 1)
         .join(overlaps.partner_counts(), "entity_a")
         .select("entity_a", "entity_b", "jaccard_distance", "partners")
         .toDF("member_id", "seed_id", "jaccard_distance", "seed_count")

@@ -9,8 +9,7 @@ from shelfkin.operators.joins import lookup
 from shelfkin.operators.sets.close_pairs import close_pairs
 from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
-from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import in_both_orders, overlapping_pairs, weighted_pairs
+from shelfkin.operators.sets.pairs import in_both_orders, overlapping_pairs, pairs_sharing, weighted_pairs
 from shelfkin.operators.sets.profiles import fingerprint
 from shelfkin.similarity.sets import (
     COUNTED_EDGE,
@@ -27,10 +26,23 @@ from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables, read_table
 
 
-def edges(sets: ItemSets, minhash: MinHash | None) -> DataFrame:
-    """Overlapping pairs in both orders and with themselves: those that ``minhash`` finds, or all."""
-    pairs = minhash.pairs(sets) if minhash else overlapping_pairs(sets, with_self=True)
-    return in_both_orders(pairs.select(*sets.group, *COUNTED_EDGE))
+def edges(sets: ItemSets, minhash: MinHash | None, max_distance: float | None = None) -> DataFrame:
+    """The ``unordered_edges`` in both orders."""
+    return in_both_orders(unordered_edges(sets, minhash, max_distance))
+
+
+def unordered_edges(sets: ItemSets, minhash: MinHash | None, max_distance: float | None = None) -> DataFrame:
+    """Overlapping pairs and self-pairs, lesser entity first: those that ``minhash`` finds, or all.
+
+    With ``max_distance``, they are all the pairs strictly below it. The limit then prunes the sets before they
+    are paired and misses nothing, so there is no need to hash.
+    """
+    if max_distance is None:
+        pairs = minhash.pairs(sets) if minhash else overlapping_pairs(sets, with_self=True)
+        return pairs.select(*sets.group, *COUNTED_EDGE)
+    limit = DistanceLimit.below(max_distance)
+    selves = sets.entities().select(*sets.group, "entity", "entity", "size", "size", F.lit(0.0))
+    return close_pairs(sets, limit).select(*sets.group, *COUNTED_EDGE).union(selves).where(limit.admits_pair())
 
 
 def jaccard_exact_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -75,8 +87,7 @@ def product_jaccard_pairs(spark: SparkSession, tables: Tables, min_shared: int =
     """Pairs of products with at least ``min_shared`` buyers in common, compared by their buyers."""
     buyers = ItemSets.of(bought_products(spark, tables), [], "prodirlnbr", "member_id")
     return (
-        Overlaps(buyers)
-        .pairs_sharing(min_shared)
+        pairs_sharing(buyers, min_shared)
         .select(*PAIR, "shared_count", "size_a", "size_b", "jaccard_distance")
         .toDF("product_a", "product_b", "shared_members", "members_a", "members_b", "jaccard_distance")
     )

@@ -9,11 +9,14 @@ from shelfkin.features.tables import FEATURE
 from shelfkin.functions.jaccard import distance_columns, similarity
 from shelfkin.operators.joins import lookup
 from shelfkin.operators.ranking import top_k
+from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
 from shelfkin.operators.sets.overlaps import Overlaps
+from shelfkin.operators.sets.pairs import measure_pairs, overlapping_pairs, smaller_first
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.similarity.sets import feature_sets, held_features
 from shelfkin.slices import SLICE
+from shelfkin.sources.scratch import materialize, materialize_measured
 from shelfkin.sources.tables import Tables, read_table
 
 
@@ -37,19 +40,40 @@ def distance_histogram(spark: SparkSession, tables: Tables) -> DataFrame:
     return counts.groupBy(*SLICE, (1 - similarity()).alias("jaccard_distance")).agg(F.sum("pairs").alias("pairs"))
 
 
+def sampled_histogram(sets: ItemSets, pairs_wanted: int) -> DataFrame:
+    """An unbiased estimate of each group's ``pairs`` at each distance, from a sample of ``pairs_wanted`` or more.
+
+    The holders of each item are dealt into lots by a hash and meet only within their lot, so the work doesn't
+    grow with the square of their number. A group with few pairs has one lot, and its counts are exact.
+    """
+    group = list(sets.group)
+    # A pair is met once per shared item, and so at most as often as either set has items.
+    fewest_pairs = F.sum(((F.col("holders") - 1) / F.col("size") / 2).cast("decimal(28, 6)"))
+    lots = F.greatest(F.floor(fewest_pairs / pairs_wanted).cast("bigint"), F.lit(1)).alias("lots")
+    lots, most = materialize_measured(sets.postings.groupBy(*group).agg(lots), "lots", lots=F.max("lots"))
+    dealt = lookup(sets.postings, lots, group).withColumn("lot", F.pmod(F.xxhash64("entity", "token"), F.col("lots")))
+    sample = overlapping_pairs(sets.with_postings(dealt.withColumn("token", F.xxhash64("token", "lot"))))
+    pairs = sample.withColumn("met", F.col("shared_count"))
+    if (most["lots"] or 1) > 1:
+        sample = materialize(smaller_first(pairs).select(*sets.pair, "met"), "sample")
+        pairs = measure_pairs(sample, sets).join(sample, list(sets.pair))
+    share = (F.col("met") / F.col("shared_count")).cast("decimal(18, 12)")
+    counts = pairs.groupBy(*group, "jaccard_distance").agg(F.sum(share).alias("sampled"))
+    return lookup(counts, lots, group).select(*group, "jaccard_distance", F.expr("sampled * lots").alias("pairs"))
+
+
 def approx_distance_quantiles(
-    spark: SparkSession, tables: Tables, percents: Sequence[int] = (1, 5, 25, 50, 75, 95)
+    spark: SparkSession, tables: Tables, percents: Sequence[int] = (1, 5, 25, 50, 75, 95), pairs_wanted: int = 400_000
 ) -> DataFrame:
     """The distance within which each given percentage of a slice's overlapping pairs lies.
 
-    Distances are small fractions and so take few values. Their histogram gives exact quantiles for
-    less than a sketch over the pairs would cost.
+    It is read from a ``sampled_histogram``. With the default sample, half a percentage point is six standard errors.
     """
     whole_slice = Window.partitionBy(*SLICE)
     no_farther = whole_slice.orderBy("jaccard_distance").rowsBetween(Window.unboundedPreceding, 0)
     wanted, reached = F.col("pct") * F.col("all_pairs"), F.col("reached")
     return (
-        distance_histogram(spark, tables)
+        sampled_histogram(feature_sets(spark, tables), pairs_wanted)
         .withColumns({"reached": F.sum("pairs").over(no_farther), "all_pairs": F.sum("pairs").over(whole_slice)})
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where((100 * (reached - F.col("pairs")) < wanted) & (wanted <= 100 * reached))

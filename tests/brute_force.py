@@ -1,7 +1,7 @@
 """Slow and obvious versions of the set and graph computations, and sets to try them on."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import product
 
@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 from shelfkin.operators.sets.item_sets import ItemSets, Tuning
 from shelfkin.sources.literal import literal_rows
+from tests.support import bag
 
 # Sets by (group, entity), and the neighbours of each node.
 Sets = dict[tuple[str, str], set[str]]
 Links = dict[object, set]
 
 # With these limits a few dozen sets take every path that is meant for hot items and huge sets.
-STRAINED = Tuning(tile_rows=6, popular_holders=5, large_set=5)
+STRAINED = Tuning(tile_rows=6, popular_holders=5, large_set=5, wide_profile=2)
 TUNINGS = {"default": Tuning(), "strained": STRAINED}
 
 
@@ -59,6 +60,16 @@ def overlaps(sets: dict[tuple, set]) -> dict[tuple, tuple[int, int]]:
     }
 
 
+def assert_min_hashed(found: Counter, sets: dict[tuple, set], tables: int = 100) -> None:
+    """Check a bag of (*group, a, b, distance): all are true, and no more are missed than the tables allow."""
+    truth = bag((*pair, 1 - shared / union) for pair, (shared, union) in overlaps(sets).items())
+    assert found <= truth
+    assert all((*group, b, a, distance) in found for *group, a, b, distance in found)
+    assert all(edge in found for edge in truth if edge[-1] == 0)
+    assert sum(edge[-1] <= 0.9 for edge in found) >= 0.99 * sum(edge[-1] <= 0.9 for edge in truth)
+    assert found.total() >= 0.95 * sum(1 - edge[-1] ** tables for edge in truth)
+
+
 def nearest(pairs: dict[tuple, tuple[int, int]], k: int) -> set[tuple]:
     """(group, a, b, rank) of each a's nearest k."""
     candidates = defaultdict(list)

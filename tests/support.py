@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.definitions import sql_definition
 from shelfkin.sources.tables import SCHEMAS
@@ -92,6 +92,13 @@ def files_below(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution ended up with."""
     frame.collect()

@@ -19,6 +19,7 @@ SKEW_PRONE_QUERIES = [
     "recurring_pairs",
     "lookalike_audience",
     "neighbour_recommendations",
+    "nearest_store_by_range",
 ]
 
 
@@ -39,5 +40,6 @@ def test_query_matches_its_definition_on_the_paths_for_skewed_data(spark, odd_ta
 @pytest.mark.parametrize(
     "name", ["member_sales_enriched", "feature_tables_sweep", "rating_index_etl", "jaccard_exact_pairs"]
 )
-def test_main_job_matches_its_definition_on_the_sample_tables(spark, sample_tables, name):
-    assert_same(QUERIES[name](spark, sample_tables), defined(sample_tables, name))
+def test_main_job_matches_its_definition_on_the_sample_tables_with_compiled_stages(spark, sample_tables, name):
+    with configured(spark, {"spark.sql.codegen.wholeStage": "true"}):
+        assert_same(QUERIES[name](spark, sample_tables), defined(sample_tables, name))

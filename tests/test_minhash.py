@@ -2,13 +2,15 @@ import random
 
 import pytest
 
+from shelfkin.features.tables import FEATURE
 from shelfkin.operators.sets.minhash import MinHash
-from shelfkin.plans.distances import minhash_signatures
+from shelfkin.plans.distances import jaccard_lsh_edges, jaccard_sweep, minhash_signatures
 from shelfkin.session import configured
 from shelfkin.similarity.pairs import jaccard_lsh_pairs
+from shelfkin.similarity.sets import EDGE
 from shelfkin.similarity.sizing import lsh_recall_report
 from tests import brute_force
-from tests.support import AS_IF_HUGE, assert_same, bag, defined, final_plan, member_sets, tuples
+from tests.support import AS_IF_HUGE, bag, defined, final_plan, member_sets, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +74,25 @@ def test_a_hundred_tables_find_what_theory_predicts(spark, sample_tables):
         assert abs(found - expected) <= 5 + exact * (0.1 if band == 9 else 0.01)
 
 
-def test_small_sets_lose_no_pairs(spark, odd_tables):
-    exact = defined(odd_tables, "jaccard_exact_pairs").drop(["shared_count", "union_count"])
-    assert_same(jaccard_lsh_pairs(spark, odd_tables), exact)
+@pytest.mark.parametrize("job", [jaccard_lsh_pairs, jaccard_lsh_edges, jaccard_sweep])
+def test_jobs_miss_what_theory_predicts_for_sets_of_every_size(spark, tmp_path, job):
+    plain = {}
+    for size in (5, 60, 100, 101, 160):
+        plain[f"all of {size}"] = {f"{size}/{item}" for item in range(size)}
+        plain[f"half of {size}"] = {f"{size}/{item}" for item in range(size // 2)}
+        plain |= {f"only {item}": {item} for item in plain[f"all of {size}"]}
+    common = {"feature_level": "na", "soar_no": 101, "season1": "fw", "unitqty": 1}
+    rows = [common | {"member_id": name, FEATURE: item} for name, items in plain.items() for item in items]
+    found = bag(job(spark, write_tables(tmp_path, feature_extracts=rows)).select(*EDGE))
+
+    brute_force.assert_min_hashed(found, {(name,): items for name, items in plain.items()})
+    for size in (60, 100, 101, 160):
+        partners = sum(a == f"all of {size}" and b.startswith("only") for a, b, _ in found)
+        assert partners / size == pytest.approx(1 - (1 - 1 / size) ** 100, abs=0.12)
 
 
 @pytest.mark.parametrize("tuning", brute_force.TUNINGS)
-def test_large_sets_keep_every_colliding_pair_and_its_true_distance(spark, tuning):
+def test_pairs_are_exactly_those_whose_signatures_agree_with_their_true_distance(spark, tuning):
     chance = random.Random(2)
     sizes = chance.choices([2, 9, 30, 60], k=60)
     plain = {("g", f"m{member}"): set(map(str, chance.sample(range(200), size))) for member, size in enumerate(sizes)}
@@ -91,4 +105,4 @@ def test_large_sets_keep_every_colliding_pair_and_its_true_distance(spark, tunin
     truth = {pair: counts for pair, counts in brute_force.overlaps(plain).items() if pair[1] <= pair[2]}
     assert len(found) == len(rows)
     assert found.items() < truth.items()
-    assert found.keys() >= {pair for pair in truth if agreement(signed[pair[1]], signed[pair[2]])}
+    assert found.keys() == {pair for pair in truth if agreement(signed[pair[1]], signed[pair[2]])}

@@ -1,5 +1,6 @@
 """The set comparisons equal brute force, on the usual path and on the paths for skewed data."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
 from shelfkin.operators.sets.close_pairs import close_pairs
+from shelfkin.operators.sets.item_sets import Tuning
+from shelfkin.operators.sets.nearest import nearest
 from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import in_both_orders, measure_pairs, overlapping_pairs
+from shelfkin.operators.sets.pairs import in_both_orders, measure_pairs, overlapping_pairs, pairs_sharing
 from shelfkin.sources.literal import literal_rows
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, shuffled_bytes
 
 SETS = brute_force.skewed_sets()
 PAIRS = brute_force.overlaps(SETS)
@@ -58,18 +61,19 @@ def test_given_pairs_are_measured_in_every_group(spark, sets):
 
 @pytest.mark.parametrize("k", [1, 4])
 def test_nearest(overlaps, k):
-    assert bag(overlaps.nearest(k).select(*RANKED)) == bag(brute_force.nearest(PAIRS, k))
+    assert bag(nearest(overlaps, k).select(*RANKED)) == bag(brute_force.nearest(PAIRS, k))
 
 
 def test_nearest_within_a_limit(overlaps):
     near = {pair: (shared, union) for pair, (shared, union) in PAIRS.items() if 5 * shared >= union}
-    found = overlaps.nearest(3, DistanceLimit.at_most(0.8))
+    found = nearest(overlaps, 3, DistanceLimit.at_most(0.8))
     assert bag(found.select(*RANKED)) == bag(brute_force.nearest(near, 3))
 
 
-def test_pairs_sharing_two_items(overlaps):
-    expected = {pair: counts for pair, counts in UNORDERED.items() if counts[0] >= 2}
-    assert bag(overlaps.pairs_sharing(2).select(*COUNTED)) == flat(expected)
+@pytest.mark.parametrize("at_least", [2, 3])
+def test_pairs_sharing_several_items(sets, at_least):
+    expected = {pair: counts for pair, counts in UNORDERED.items() if counts[0] >= at_least}
+    assert bag(pairs_sharing(sets, at_least).select(*COUNTED)) == flat(expected)
 
 
 def test_histogram(overlaps):
@@ -87,11 +91,29 @@ def test_overlaps_between_two_sides(sets):
     overlaps = Overlaps(sets.where(~is_seed), sets.where(is_seed))
     partners = Counter((group, a) for group, a, _ in TO_SEEDS)
     histogram = Counter((group, *counts) for (group, _, _), counts in TO_SEEDS.items())
-    assert bag(overlaps.nearest(1).select(*RANKED)) == bag(brute_force.nearest(TO_SEEDS, 1))
+    assert bag(nearest(overlaps, 1).select(*RANKED)) == bag(brute_force.nearest(TO_SEEDS, 1))
     assert bag(overlaps.partner_counts()) == bag((*key, count) for key, count in partners.items())
     assert bag(overlaps.histogram()) == bag((*key, count) for key, count in histogram.items())
 
 
+def test_work_on_many_best_sellers_grows_far_less_than_the_pairs(spark):
+    chance, work = random.Random(5), []
+    for members in (400, 800):
+        plain = {("g", f"m{member}"): set(map(str, chance.sample(range(30), 4))) for member in range(members)}
+        plain |= {("g", f"wide{member}"): set(map(str, chance.sample(range(30), 12))) for member in range(5)}
+        sets, before = brute_force.item_sets(spark, plain, Tuning(popular_holders=20)), shuffled_bytes(spark)
+        found = bag(nearest(Overlaps(sets), 3).select(*RANKED))
+        work.append(shuffled_bytes(spark) - before)
+        assert found == bag(brute_force.nearest(brute_force.overlaps(plain), 3))
+    assert work[1] < 2.5 * work[0]
+
+
+def test_a_focus_keeps_just_the_close_pairs_with_one_of_its_entities(sets):
+    close = {pair: (shared, union) for pair, (shared, union) in UNORDERED.items() if 2 * shared >= union}
+    found = close_pairs(sets, DistanceLimit.at_most(0.5), focus=F.col("entity").isin(SEEDS))
+    assert bag(found.select(*COUNTED)) == flat({pair: close[pair] for pair in close if set(pair[1:]) & set(SEEDS)})
+
+
 def test_a_negative_limit_is_refused():
     with pytest.raises(ValueError, match="negative"):
         DistanceLimit.at_most(-0.1)
