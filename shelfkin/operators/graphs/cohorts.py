@@ -1,6 +1,8 @@
 """Forms of a graph with cohorts that keep just what an algorithm needs. Other graphs pass unchanged."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.graph import Cohorts, Graph, as_links
@@ -25,12 +27,28 @@ def skeleton(graph: Graph) -> Graph:
 
 
 def without_repeats(graph: Graph) -> Graph:
-    """The same graph with every link stated once, as counts and sums over neighbours need it.
-
-    Nodes that belong to exactly the same cohorts become one cohort, so each node is in at most one.
-    """
-    if not (old := graph.cohorts):
+    """The same graph with every link stated once, as counts over neighbours need it."""
+    if not graph.cohorts:
         return graph
+    cohorts, links = _disjoint_cohorts(graph)
+    single = links.where(F.col("covered").isNull()).drop("covered")
+    return Graph(graph.group, graph.nodes, materialize(single, "links"), cohorts)
+
+
+def with_additive_weights(graph: Graph, weight: Column) -> Graph:
+    """The graph under a new ``weight`` that rises with the old, such that a pair's links add up to its own weight."""
+    single = graph.links.withColumn("weight", weight)
+    if not graph.cohorts:
+        return replace(graph, links=single)
+    wholesale = Cohorts(graph.cohorts.members, graph.cohorts.links.withColumn("weight", weight))
+    cohorts, links = _disjoint_cohorts(replace(graph, links=single, cohorts=wholesale))
+    surplus = links.withColumn("weight", F.col("weight") - F.coalesce("covered", F.lit(0))).where("weight > 0")
+    return Graph(graph.group, graph.nodes, materialize(surplus.drop("covered"), "links"), cohorts)
+
+
+def _disjoint_cohorts(graph: Graph) -> tuple[Cohorts, DataFrame]:
+    """Cohorts of the nodes that were in the same ones, and the single links with the weight ``covered`` there."""
+    old = graph.cohorts
     memberships = old.members.select(*graph.key, *tokens("cohort")).groupBy(*graph.key)
     members = materialize(memberships.agg(fingerprint().alias("cohort")), "cohorts")
     parts = old.members.withColumnRenamed("cohort", "part").join(members, graph.key).select("cohort", "part")
@@ -42,32 +60,11 @@ def without_repeats(graph: Graph) -> Graph:
         strongest = widened.groupBy(*graph.group, "src", "dst").agg(F.max("weight").alias("weight"))
         links = materialize(strongest, "cohort-links")
 
-    covered = links.select(F.col("src").alias("src_cohort"), F.col("dst").alias("dst_cohort"))
-    single = graph.with_ends(graph.links, members).join(covered, covered.columns, "left_anti")
-    return Graph(graph.group, graph.nodes, materialize(single.drop(*covered.columns), "links"), Cohorts(members, links))
-
-
-def collapsed(graph: Graph) -> tuple[Graph, DataFrame]:
-    """A graph in which each cohort is one node with all its members' weight, and each node's ``leader`` in it."""
-    if not graph.cohorts:
-        return graph, graph.nodes.withColumn("leader", F.col("node"))
-    graph = without_repeats(graph)
-    cohorts = _leaders(graph)
-    led = graph.nodes.join(lookup(graph.cohorts.members, cohorts, [*graph.group, "cohort"]), graph.key, "left")
-    leaders = materialize(led.select(*graph.key, F.coalesce("leader", "node").alias("leader")), "leaders")
-
-    receivers = F.col("dst_members") - (F.col("src") == F.col("dst")).cast("int")
-    wholesale = graph.with_ends(graph.cohorts.links, cohorts, by="cohort")
-    wholesale = wholesale.withColumn("weight", F.col("weight") * F.col("src_members") * receivers)
-    links = (
-        stack(graph.with_ends(graph.links, leaders), wholesale)
-        .groupBy(*graph.group, F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return Graph(graph.group, graph.nodes, materialize(links, "links")), leaders
+    ends = ["src_cohort", "dst_cohort"]
+    covered = links.select("src", "dst", "weight").toDF(*ends, "covered")
+    return Cohorts(members, links), lookup(graph.with_ends(graph.links, members), covered, ends).drop(*ends)
 
 
 def _leaders(graph: Graph) -> DataFrame:
-    """Each cohort's least member as its ``leader``, and its number of ``members``."""
-    cohorts = graph.cohorts.members.groupBy(*graph.group, "cohort")
-    return cohorts.agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    """Each cohort's least member as its ``leader``."""
+    return graph.cohorts.members.groupBy(*graph.group, "cohort").agg(F.min("node").alias("leader"))

@@ -1,68 +1,88 @@
 """Communities by weighted label propagation (Raghavan, Albert and Kumara, 2007)."""
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.operators.graphs.cohorts import collapsed
+from shelfkin.operators.graphs.cohorts import with_additive_weights
 from shelfkin.operators.graphs.components import name_after_least
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import CHAINED_STEPS, send, stored_routes
-from shelfkin.operators.joins import lookup
-from shelfkin.sources.scratch import LoopState
+from shelfkin.operators.graphs.messages import exchanges_per_save, send, stored_routes
+from shelfkin.operators.joins import lookup, stack
+from shelfkin.operators.ranking import top_k
+from shelfkin.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
 # Weights are summed as whole numbers, so that ties don't depend on the order of the rows.
 _VOTES_PER_WEIGHT = 1000
+# A node sits out one step in this many, by lot.
+_REST = 8
 
 
-def label_communities(graph: Graph, max_steps: int = 24, tolerance: float = 0.005) -> DataFrame:
+def label_communities(graph: Graph) -> DataFrame:
     """Each node with its ``community``, named after its least node, and the ``community_size``.
 
-    Every node keeps moving to the label with the most weight among its links. A few can waver between two
-    labels for ever, so the search ends when no more than the share ``tolerance`` still wants to move, or
-    after ``max_steps``. Labels spread only along links, so a community lies within a component. The
-    members of a cohort move as one.
+    Every node keeps moving to the label with the most weight among its links, until none has a better one
+    than its own. Labels spread only along links, so a community lies within a component. Cohorts carry the
+    same votes as the links they stand for, and so don't change the result.
     """
-    plain, leaders = collapsed(graph)
-    labels = plain.linked_nodes().withColumn("label", F.col("node"))
-    loop = LoopState(graph.nodes.sparkSession, "communities")
-    routes = stored_routes(plain)
-    for first_step in range(0, max_steps, CHAINED_STEPS):
-        for step in range(first_step, min(first_step + CHAINED_STEPS, max_steps)):
-            labels = _vote(plain, routes, labels, downwards=step % 2 == 0)
-        labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"), nodes=F.count("*"))
-        log.info("%d nodes unsettled after %d steps", measures["unsettled"], step + 1)
-        if measures["unsettled"] <= tolerance * measures["nodes"]:
+    voting = with_additive_weights(graph, F.ceil(F.col("weight") * _VOTES_PER_WEIGHT))
+    routes, labels = stored_routes(voting), voting.linked_nodes().withColumn("label", F.col("node"))
+    loop, steps = LoopState(graph.nodes.sparkSession, "communities"), itertools.count()
+    while True:
+        for step in itertools.islice(steps, exchanges_per_save(voting)):
+            labels = _move(voting, _tally(voting, routes, labels.select(*graph.key, "label")), step)
+        labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"))
+        log.info("%d nodes unsettled after %d steps", measures["unsettled"], step)
+        if not measures["unsettled"]:
             break
 
-    labels = labels.select(*graph.key, "label").withColumnRenamed("node", "leader")
-    labelled = lookup(leaders, labels, [*graph.group, "leader"])
-    return name_after_least(labelled.withColumn("name", F.coalesce("label", "leader")), graph, "community")
+    labelled = graph.nodes.join(labels, graph.key, "left")
+    return name_after_least(labelled.withColumn("name", F.coalesce("label", "node")), graph, "community")
 
 
-def _vote(graph: Graph, routes: DataFrame, labels: DataFrame, downwards: bool) -> DataFrame:
-    """One step. Nodes may move only to a lesser label, or only to a greater, so two can't swap for ever."""
-    tally = (
-        send(graph, routes, labels)
-        .groupBy(*graph.group, "dst", "label")
-        .agg(
-            F.sum(F.ceil(F.coalesce("weight", F.lit(0)) * _VOTES_PER_WEIGHT).cast("double")).alias("votes"),
-            F.bool_or(F.col("node") == F.col("dst")).alias("is_current"),
-        )
-    )
+def _tally(graph: Graph, routes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``votes`` at each node for its current ``label`` and for all others that could win there."""
+
+    def counted(ballots: DataFrame) -> DataFrame:
+        sums = F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("node")).alias("is_current")
+        return ballots.groupBy(*graph.key, "label").agg(*sums).fillna({"votes": 0, "is_current": False})
+
+    ballots = send(graph, routes, labels).withColumnRenamed("node", "src").withColumnRenamed("dst", "node")
+    if not graph.cohorts:
+        return counted(ballots)
+
+    members, own_link = graph.cohorts.members, F.when(F.col("src") == F.col("dst"), F.col("weight"))
+    held = members.join(labels, graph.key).groupBy(F.col("cohort").alias("src"), "label").count()
+    heard = lookup(held, graph.cohorts.links, ["src"], "inner").groupBy(F.col("dst").alias("cohort"), "label")
+    heard = heard.agg(F.sum(F.col("weight") * F.col("count")).alias("wholesale"), F.max(own_link).alias("own_vote"))
+    heard = materialize(heard, "cohort-votes")
+    # A label without single votes can win only if it leads in the cohort, or follows the node's own.
+    leading = top_k(heard, ["cohort"], [F.desc("wholesale"), F.xxhash64("label").desc(), F.desc("label")], 2)
+    tally = counted(stack(ballots, lookup(members, leading.select("cohort", "label"), ["cohort"], "inner")))
+    tally = lookup(lookup(tally, members, graph.key), heard, ["cohort", "label"]).fillna(0, ["wholesale", "own_vote"])
+    return tally.withColumn("votes", F.expr("votes + wholesale - if(is_current, own_vote, 0)"))
+
+
+def _move(graph: Graph, tally: DataFrame, step: int) -> DataFrame:
+    """One step. Nodes may move only to a lesser label, or only to a greater, so two can't swap for ever.
+
+    Sitting out by lot ends longer cycles too, as a node that moves alone always adds weight inside communities.
+    """
     best, current = F.col("best"), F.col("current")
+    rests = F.pmod(F.xxhash64(F.lit(step), "node"), F.lit(_REST)) == 0
     return (
-        tally.groupBy(F.col("dst").alias("node"), *graph.group)
+        tally.groupBy("node", *graph.group)
         .agg(
             F.max_by("label", F.struct("votes", "is_current", F.xxhash64("label"), "label")).alias("best"),
             F.max_by("label", "is_current").alias("current"),
         )
         .select(
             *graph.key,
-            (F.least if downwards else F.greatest)(best, current).alias("label"),
+            F.when(rests, current).otherwise((F.greatest if step % 2 else F.least)(best, current)).alias("label"),
             (best != current).alias("is_unsettled"),
         )
     )

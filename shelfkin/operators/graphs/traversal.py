@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfkin.operators.graphs.cohorts import without_repeats
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import exchange, exchanges_per_save, link_counts, stored_routes
-from shelfkin.sources.scratch import LoopState, materialize
+from shelfkin.operators.graphs.messages import exchange, exchanges_per_save, gather, link_counts, stored_routes
+from shelfkin.sources.scratch import LoopState, materialize, observed, scratch_path, write_table
 
 
 def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -43,24 +43,22 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
 
 
 def hops_from(graph: Graph, seeds: DataFrame) -> DataFrame:
-    """Each node's fewest ``hops`` to one of ``seeds``, and the least ``seed`` that near; null if none is reachable."""
-    start = seeds.select(*graph.key).distinct().withColumns({"hops": F.lit(0), "seed": F.col("node")})
-    start = materialize(graph.nodes.join(start, graph.key, "left"), "seeds")
-    state, depth = start, 0
-    loop = LoopState(seeds.sparkSession, "hops")
+    """Each node's fewest ``hops`` to one of ``seeds``, and the least ``seed`` that near; null if none is reachable.
 
-    routes = stored_routes(graph)
-    while True:
-        for _ in range(exchanges_per_save(graph)):
-            state = exchange(graph, routes, state, F.when(F.col("hops") == depth, F.col("seed")), F.min)
-            depth += 1
-            reached = F.when(F.col("received").isNotNull(), depth)
-            state = state.select(
-                *graph.key, F.coalesce("hops", reached).alias("hops"), F.coalesce("seed", "received").alias("seed")
-            )
-        state, farthest = loop.save(state, hops=F.max("hops"))
-        if farthest["hops"] != depth:
-            return state.unionByName(start.join(state, graph.key, "left_anti"))
+    Only the nodes reached last send messages. Their neighbours are new unless they are in the last two levels.
+    """
+    spark, key = seeds.sparkSession, graph.key
+    path = scratch_path(spark, "hops")
+    level = graph.nodes.join(seeds.select(*key).distinct(), key, "left_semi").withColumn("seed", F.col("node"))
+    earlier = level.limit(0)
+    for hops in itertools.count():
+        counted, observation = observed(level.withColumn("hops", F.lit(hops)), nodes=F.count("*"))
+        frontier = write_table(counted, f"{path}/level={hops}")
+        if not observation.get["nodes"]:
+            reached = spark.read.schema(frontier.schema).parquet(path)
+            return graph.nodes.join(reached, key, "left").select(*key, "hops", "seed")
+        heard = gather(graph, frontier, F.col("seed"), F.min).withColumnRenamed("received", "seed")
+        level, earlier = heard.join(frontier.select(*key).union(earlier.select(*key)), key, "left_anti"), frontier
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:

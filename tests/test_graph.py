@@ -1,5 +1,6 @@
 """The graph algorithms equal brute force, with single links and with cohorts."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -14,6 +15,7 @@ from shelfkin.sources.literal import literal_rows
 from tests import brute_force
 from tests.support import bag, tuples
 
+LIMIT = DistanceLimit.at_most(0.5)
 SETS = brute_force.skewed_sets()
 CLOSE = {(a, b) for (_, a, b), (shared, union) in brute_force.overlaps(SETS).items() if a != b and 2 * shared >= union}
 LINKS = {node: {b for a, b in CLOSE if a == node} for _, node in SETS}
@@ -22,7 +24,7 @@ LINKS = {node: {b for a, b in CLOSE if a == node} for _, node in SETS}
 @pytest.fixture(scope="module", params=brute_force.TUNINGS)
 def graph(spark, request):
     sets = brute_force.item_sets(spark, SETS, brute_force.TUNINGS[request.param])
-    graph = Graph.of_close_sets(sets, [], DistanceLimit.at_most(0.5))
+    graph = Graph.of_close_sets(sets, [], LIMIT)
     assert bool(graph.cohorts) == (request.param == "strained")
     return graph
 
@@ -58,9 +60,19 @@ def test_hops(spark, graph):
     assert bag(found) == bag((node, *way) for node, way in brute_force.hops(LINKS, seeds).items())
 
 
-def test_communities_lie_within_components(graph):
-    found, component = tuples(label_communities(graph)), brute_force.components(LINKS)
-    members = defaultdict(list)
+def test_communities_are_a_fixed_point_within_components_whatever_the_tuning(spark):
+    by_tuning = (brute_force.item_sets(spark, SETS, tuning) for tuning in brute_force.TUNINGS.values())
+    found, strained = (sorted(tuples(label_communities(Graph.of_close_sets(sets, [], LIMIT)))) for sets in by_tuning)
+    assert found == strained
+
+    label, weights = {node: community for node, community, _ in found}, Counter()
+    for (_, a, b), (shared, union) in brute_force.overlaps(SETS).items():
+        weights[a, b] = max(weights[a, b], math.ceil(shared / union * 1000))
+    for node, neighbours in LINKS.items():
+        votes = sum((Counter({label[other]: weights[node, other]}) for other in neighbours), Counter())
+        assert votes[label[node]] == max(votes.values(), default=0)
+
+    members, component = defaultdict(list), brute_force.components(LINKS)
     for node, community, _ in found:
         members[community].append(node)
     assert sorted(node for node, _, _ in found) == sorted(LINKS)

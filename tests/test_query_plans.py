@@ -7,12 +7,12 @@ import pytest
 from shelfkin.assortments.offers import offered_products
 from shelfkin.features.tables import filter_features, member_features
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import cached_routes, send
+from shelfkin.operators.graphs.messages import send, stored_routes
 from shelfkin.plans.features import feature_csv_export
 from shelfkin.sales.reports import sales_trips
 from shelfkin.session import configured
 from shelfkin.similarity.pairs import jaccard_lsh_pairs
-from tests.support import final_plan
+from tests.support import AS_IF_HUGE, final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -52,9 +52,8 @@ def test_one_slice_can_be_read_alone(spark, odd_tables):
     assert re.search(r"PartitionFilters: \[[^]]*= na", scan)
 
 
-def test_a_graph_step_shuffles_the_state_but_not_the_links(spark):
-    links = spark.range(100).selectExpr("id AS src", "99 - id AS dst", "1.0 AS weight")
-    graph = Graph((), spark.range(100).toDF("node"), links)
-    with cached_routes(graph) as routes:
-        before_the_links = final_plan(send(graph, routes, graph.nodes)).split("InMemoryTableScan")[0]
-    assert "SortMergeJoin" in before_the_links and "Exchange" not in before_the_links
+def test_the_routes_of_a_hub_are_split_among_tasks(spark):
+    links = spark.range(20_000, numPartitions=4).selectExpr("if(id % 9 > 0, 0, id) AS src", "xxhash64(id) AS dst")
+    graph = Graph((), spark.range(20_000).toDF("node"), links)
+    with configured(spark, AS_IF_HUGE):
+        assert "skew=true" in final_plan(send(graph, stored_routes(graph), graph.nodes))
