@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from shelfkin.sources.scratch import materialize, scratch_path, write_table
 from shelfkin.sources.tables import Tables
 
 # One model is fitted per business unit, a few at a time.
-MAX_UNITS = 1000
+_UNITS_AT_ONCE = 8
 _RATINGS_PER_BLOCK = 250_000
 _MAX_BLOCKS = 2000
 _VECTORS = "kind string, index bigint, factors array<double>"
@@ -73,16 +74,17 @@ def rating_factors(
     )
     index = frequency_index(ratings, ["soar_no"])
     indexed = materialize(with_indexes(ratings, index, ["soar_no"]).drop("entity_id", "product_id"), "indexed")
-    units = dict(indexed.groupBy("soar_no").count().take(MAX_UNITS + 1))
-    if len(units) > MAX_UNITS:
-        raise ValueError(f"the ratings have more than {MAX_UNITS} business units")
+    path = scratch_path(spark, "vectors")
 
-    def fit_unit(unit: int) -> DataFrame:
-        vectors = settings.fit(indexed.where(F.col("soar_no") == unit), units[unit])
-        return vectors.withColumn("soar_no", F.lit(unit).cast("bigint"))
+    def fit_unit(unit: int, rating_count: int) -> None:
+        vectors = settings.fit(indexed.where(F.col("soar_no") == unit), rating_count)
+        write_table(vectors.withColumn("soar_no", F.lit(unit).cast("bigint")), f"{path}/{unit}")
 
-    no_vectors = literal_rows(spark, [], f"soar_no bigint, {_VECTORS}")
-    vectors = stack(no_vectors, *side_by_side(spark, *(partial(fit_unit, unit) for unit in units)))
+    schema, units = f"soar_no bigint, {_VECTORS}", indexed.groupBy("soar_no").count().toLocalIterator()
+    write_table(literal_rows(spark, [], schema), f"{path}/none")
+    while some := list(islice(units, _UNITS_AT_ONCE)):
+        side_by_side(spark, *(partial(fit_unit, *unit) for unit in some))
+    vectors = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
     kind = F.when(F.col("kind") == "entity", "member").otherwise("feature").alias("kind")
     named = index.join(vectors, ["soar_no", "kind", "index"]).select("soar_no", kind, "id", "rating_count", "factors")
     return write_table(named, out_dir or scratch_path(spark, "factors"))

@@ -9,28 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.concurrency import side_by_side
+from shelfkin.operators.joins import lookup
+from shelfkin.operators.ranking import dense_numbers
 from shelfkin.sales.members import member_id
 from shelfkin.sales.till import is_sale
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import materialize, scratch_path, write_table
 from shelfkin.sources.tables import Tables, read_table
 
-# Every division is a dimension of the profiles.
-MAX_DIVISIONS = 10_000
 _STARTS = 4
 
 
-def division_profiles(sales: DataFrame, divisions: list[int]) -> DataFrame:
-    """Each member's ``top_division``, and a ``profile`` with their share of units in each of ``divisions``."""
+def division_profiles(sales: DataFrame, divisions: DataFrame, dimension: int) -> DataFrame:
+    """Each member's ``top_division``, and a ``profile`` with their share of units at the ``place`` of each division."""
     units = sales.groupBy(member_id(), "dvsnnbr").agg(F.sum("unitqty").alias("units"))
-    members = units.groupBy("member_id").agg(
+    members = lookup(units, divisions, ["dvsnnbr"]).groupBy("member_id").agg(
         F.min_by("dvsnnbr", F.struct(-F.col("units"), "dvsnnbr")).alias("top_division"),
-        F.map_from_entries(F.collect_list(F.struct("dvsnnbr", "units"))).alias("units"),
+        F.map_from_entries(F.collect_list(F.struct("place", "units"))).alias("units"),
         F.sum("units").alias("all_units"),
     )
     shares = F.transform(
-        F.lit(divisions).cast("array<bigint>"),
-        lambda division: F.coalesce(F.try_element_at("units", division), F.lit(0)) / F.col("all_units"),
+        F.sequence(F.lit(1), F.lit(dimension).cast("bigint")),
+        lambda place: F.coalesce(F.try_element_at("units", place), F.lit(0)) / F.col("all_units"),
     )
     return members.select("member_id", "top_division", shares.alias("profile"))
 
@@ -54,20 +54,19 @@ def member_segments(
     """
     sales = read_table(spark, tables, "pos_detail").where(is_sale() & (F.col("unitqty") > 0))
     sales = sales.dropna(subset=["lyltycardnbr", "dvsnnbr"])
-    divisions = sorted(division for (division,) in sales.select("dvsnnbr").distinct().take(MAX_DIVISIONS + 1))
-    if len(divisions) > MAX_DIVISIONS:
-        raise ValueError(f"the sales have more than {MAX_DIVISIONS} divisions")
-    if not divisions:
+    divisions = dense_numbers(sales.select("dvsnnbr").distinct(), [], ["dvsnnbr"], "place")
+    if not (dimension := divisions.count()):
         return literal_rows(spark, [], "member_id string, top_division bigint, segment int, squared_distance double")
 
     # The seeded start draws rows by position, so they are stored in a repeatable order.
-    profiles = materialize(division_profiles(sales, divisions).sortWithinPartitions("member_id"), "profiles")
+    profiles = materialize(division_profiles(sales, divisions, dimension).sortWithinPartitions("member_id"), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
     assigned = best_k_means(profiles, segments, seed).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     means = assigned.groupBy("segment").agg(F.count("*").alias("members"), mean)
-    means = write_table(means.withColumn("divisions", F.lit(divisions)), out_dir or scratch_path(spark, "segments"))
+    in_order = divisions.agg(F.sort_array(F.collect_list("dvsnnbr"))).scalar()
+    means = write_table(means.withColumn("divisions", in_order), out_dir or scratch_path(spark, "segments"))
     gaps = F.zip_with("profile", "mean_profile", lambda own, typical: own - typical)
     squared_distance = F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap)
     # One row per segment.

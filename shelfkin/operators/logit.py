@@ -8,85 +8,57 @@ the largest component of the gradient, which gives a certain point to stop at.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup
-from shelfkin.sources.scratch import LoopState, materialize, materialize_measured
+from shelfkin.sources.scratch import LoopState
 
-# A market with up to this many rows, some tens of megabytes, is fitted within one task.
-TASK_ROWS = 500_000
+# Reaching this means that the fit has failed; it never returns early.
 _MAX_STEPS = 100_000
 
 
-def fit_utilities(
-    menus: DataFrame, market: Sequence[str], tolerance: float = 0.005, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def fit_utilities(menus: DataFrame, market: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """Each ``option``'s ``utility``, within ``tolerance`` of the optimum.
 
+    The utilities stay in a table, every step is a few joins, and only one number comes back from it.
+
     Args:
         menus: A stored table with one row per ``menu`` and ``option`` on it, the ``choices`` made from
             that menu, and the ``wins`` of that option among them.
-        market: Columns that no menu and no option spans, so that markets can be fitted separately.
+        market: Columns that no menu and no option spans. Each market has its own momentum.
         tolerance: The greatest error allowed in a utility.
-        task_rows: Larger markets are fitted by joins across the cluster instead of within a task.
     """
-    sizes, largest = materialize_measured(menus.groupBy(*market).count(), "markets", rows=F.max("count"))
-    if (largest["rows"] or 0) <= task_rows:
-        return _fit_in_tasks(menus, market, tolerance)
-    sized, is_large = lookup(menus, sizes, market), F.col("count") > task_rows
-    large = materialize(sized.where(is_large).select("menu", "option", "choices", "wins"), "menus")
-    return _fit_in_tasks(sized.where(~is_large), market, tolerance).unionByName(_fit_by_joins(large, tolerance))
-
+    state = menus.groupBy("option", F.xxhash64(*market).alias("market")).agg(F.sum("wins").alias("wins"))
+    loop = LoopState(menus.sparkSession, "utilities")
+    state, _ = loop.save(state.withColumns({"utility": F.lit(0.0), "landed": F.lit(0.0), "run": F.lit(0)}))
+    for _ in range(_MAX_STEPS):
+        state, slope = loop.save(_with_gradient(menus, state), steepest=F.max(F.abs("gradient")))
+        if (slope["steepest"] or 0) <= tolerance:
+            return state.select("option", "utility")
+        state = _stepped(state)
+    raise RuntimeError("the utilities did not converge")
 
-def _fit_in_tasks(menus: DataFrame, market: Sequence[str], tolerance: float) -> DataFrame:
-    """Fit each market with NumPy. ``landed`` is where the last step ended before momentum carried it on."""
-    # Steps cost so little here that the fit can go on to a far finer tolerance.
-    tolerance /= 100
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        menu, _ = pd.factorize(rows["menu"])
-        option, names = pd.factorize(rows["option"], sort=True)
-        choices, wins = rows["choices"].to_numpy(), np.bincount(option, rows["wins"])
-        utility, landed, run = np.zeros(len(names)), np.zeros(len(names)), 0
-        for _ in range(_MAX_STEPS):
-            appeal = np.exp(utility)[option]
-            expected = np.bincount(option, choices * appeal / np.bincount(menu, appeal)[menu])
-            gradient = wins - expected - utility
-            if np.abs(gradient).max() <= tolerance:
-                return pd.DataFrame({"option": names, "utility": utility})
-            target = utility + np.clip(gradient / (1 + expected), -1, 1)
-            run = run + 1 if (gradient * (target - landed)).sum() > 0 else 0
-            utility, landed = target + run / (run + 3) * (target - landed), target
-        raise RuntimeError("the utilities did not converge")
+def _with_gradient(menus: DataFrame, state: DataFrame) -> DataFrame:
+    """Add each option's ``expected`` wins and its ``gradient``."""
+    appeals = lookup(menus, state.select("option", "utility"), ["option"])
+    rates = appeals.groupBy("menu").agg((F.max("choices") / F.sum(F.exp("utility"))).alias("rate"))
+    exposures = lookup(menus, rates, ["menu"]).groupBy("option").agg(F.sum("rate").alias("exposure"))
+    expecting = state.join(exposures, "option").withColumn("expected", F.exp("utility") * F.col("exposure"))
+    return expecting.withColumn("gradient", F.col("wins") - F.col("expected") - F.col("utility"))
 
-    columns = menus.select(*market, "menu", "option", "choices", "wins")
-    return columns.groupBy(*market).applyInPandas(fit, "option string, utility double")
 
+def _stepped(state: DataFrame) -> DataFrame:
+    """The next state. ``landed`` is where the step ends, before the momentum of a ``run`` of steps carries it on.
 
-def _fit_by_joins(menus: DataFrame, tolerance: float) -> DataFrame:
-    """The same steps as within a task, with the utilities in a table and only two numbers brought back per step."""
-    utility, target, gradient = F.col("utility"), F.col("target"), F.col("gradient")
-    start = {"utility": F.lit(0.0), "landed": F.lit(0.0)}
-    state = menus.groupBy("option").agg(F.sum("wins").alias("wins")).withColumns(start)
-    loop, run = LoopState(menus.sparkSession, "utilities"), 0
-    for _ in range(_MAX_STEPS):
-        appeals = lookup(menus, state.select("option", "utility"), ["option"])
-        rates = appeals.groupBy("menu").agg((F.max("choices") / F.sum(F.exp(utility))).alias("rate"))
-        exposures = lookup(menus, rates, ["menu"]).groupBy("option").agg(F.sum("rate").alias("exposure"))
-        expected = F.exp(utility) * F.col("exposure")
-        stepped = (
-            state.join(exposures, "option")
-            .withColumn("gradient", F.col("wins") - expected - utility)
-            .withColumn("target", utility + F.greatest(F.least(gradient / (1 + expected), F.lit(1)), F.lit(-1)))
-        )
-        stride = target - F.col("landed")
-        state, slope = loop.save(stepped, steepest=F.max(F.abs(gradient)), along_stride=F.sum(gradient * stride))
-        if slope["steepest"] <= tolerance:
-            return state.select("option", "utility")
-        run = run + 1 if slope["along_stride"] > 0 else 0
-        overshoot = target + run / (run + 3) * stride
-        state = state.select("option", "wins", overshoot.alias("utility"), target.alias("landed"))
-    raise RuntimeError("the utilities did not converge")
+    A market's utilities sum to zero at the optimum, and shifting them all changes no choice, so they are centred.
+    """
+    step = F.greatest(F.least(F.col("gradient") / (1 + F.col("expected")), F.lit(1)), F.lit(-1))
+    state = state.withColumn("stride", F.col("utility") + step - F.col("landed"))
+    gain = F.covar_pop("gradient", "stride")
+    markets = state.groupBy("market").agg(F.avg("stride").alias("drift"), gain.alias("gain"))
+    stride, run = F.col("stride") - F.col("drift"), F.when(F.col("gain") > 0, F.col("run") + 1).otherwise(0)
+    landed = F.col("landed") + stride
+    moved = {"utility": landed + run / (run + 3) * stride, "landed": landed, "run": run}
+    return lookup(state, markets, ["market"]).withColumns(moved).select("option", "market", "wins", *moved)

@@ -48,8 +48,8 @@ def test_choice_model_reaches_the_optimum_of_the_spelt_out_choice_sets(spark, od
     assert "utility" in spark.read.parquet(str(tmp_path)).columns
 
 
-def test_a_market_too_large_for_a_task_gets_the_same_utilities(spark):
-    markets = {"large": [{"a": 4, "b": 1}, {"b": 2, "c": 0, "d": 1}, {"a": 1, "d": 1}], "small": [{"x": 900, "y": 0}]}
+def test_markets_with_few_and_with_many_choices_are_fitted_together(spark):
+    markets = {"few": [{"a": 4, "b": 1}, {"b": 2, "c": 0, "d": 1}, {"a": 1, "d": 1}], "many": [{"x": 900, "y": 0}]}
     rows = [
         (market, f"{market}{number}", option, sum(menu.values()), wins)
         for market, menus in markets.items()
@@ -57,8 +57,8 @@ def test_a_market_too_large_for_a_task_gets_the_same_utilities(spark):
         for option, wins in menu.items()
     ]
     menus = literal_rows(spark, rows, "market string, menu string, option string, choices bigint, wins bigint")
-    expected = newton_utilities(markets["large"] + markets["small"])
-    assert dict(tuples(fit_utilities(menus, ["market"], task_rows=3))) == pytest.approx(expected, abs=0.005)
+    expected = newton_utilities(markets["few"] + markets["many"])
+    assert dict(tuples(fit_utilities(menus, ["market"]))) == pytest.approx(expected, abs=0.005)
 
 
 def test_factors_fit_the_ratings_better_than_zeros(spark, odd_tables):
