@@ -1,11 +1,18 @@
 """Sampling and sketches stay within their error and give the same answer every time."""
 
 import math
+import random
+
+import pytest
 
 from shelfkin.features.ratings import sample_ratings
+from shelfkin.operators.sets.item_sets import Tuning
 from shelfkin.sales.reports import approx_member_reach
 from shelfkin.session import configured
-from tests.support import bag, defined, tuples, write_tables
+from shelfkin.similarity.sizing import sampled_histogram
+from tests import brute_force
+from tests.odd_retailer import odd_rows
+from tests.support import bag, defined, tuples, write_rows, write_tables
 
 
 def test_the_sample_is_a_repeatable_share_of_the_ratings(spark, sample_tables):
@@ -18,6 +25,27 @@ def test_the_sample_is_a_repeatable_share_of_the_ratings(spark, sample_tables):
         assert bag(sample_ratings(spark, sample_tables)) == sample
 
 
+def test_the_sample_ignores_the_order_of_the_rows_and_their_files(spark, odd_tables, tmp_path):
+    rows = odd_rows(seed=1)["feature_extracts"][::-1]
+    for shard in range(3):
+        write_rows(tmp_path / f"renamed-{shard}.parquet", "feature_extracts", rows[shard::3])
+    sample = bag(sample_ratings(spark, odd_tables, fraction=0.3))
+    assert sample and bag(sample_ratings(spark, {"feature_extracts": str(tmp_path)}, fraction=0.3)) == sample
+
+
+def test_a_sample_of_the_pairs_gives_the_shares_of_all_distances(spark):
+    chance = random.Random(6)
+    plain = {("g", str(member)): set(map(str, chance.sample(range(20), chance.randint(1, 6)))) for member in range(700)}
+    exact = bag((1 - shared / union,) for (_, a, b), (shared, union) in brute_force.overlaps(plain).items() if a < b)
+    estimated = tuples(sampled_histogram(brute_force.item_sets(spark, plain, Tuning()), pairs_wanted=8000))
+    total = sum(pairs for *_, pairs in estimated)
+    assert total != exact.total() and float(total) == pytest.approx(exact.total(), rel=0.02)
+    for (limit,) in exact:
+        share = sum(pairs for _, distance, pairs in estimated if distance <= limit + 1e-6) / total
+        within = sum(pairs for (distance,), pairs in exact.items() if distance <= limit)
+        assert float(share) == pytest.approx(within / exact.total(), abs=0.01)
+
+
 def test_identical_rows_are_drawn_independently(spark, tmp_path):
     row = {"member_id": "1", "product_assortment_feature": "a", "unitqty": 1}
     rows = [row | {"feature_level": "na", "soar_no": 101, "season1": "fw"}] * 10_000
