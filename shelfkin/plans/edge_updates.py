@@ -1,25 +1,49 @@
-"""A stored table of close member pairs per division, kept up to date as purchases and returns arrive."""
+"""A stored table of close member pairs per division, kept up to date as purchases and returns arrive.
+
+Members are compared on the products they bought and kept. Their net units are stored beside the pairs, so a
+delivery has to pair only the members whose set it changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.jaccard import DistanceLimit
-from shelfkin.operators.merges import replace_keys
+from shelfkin.functions.sums import sums
+from shelfkin.operators.joins import lookup
 from shelfkin.operators.sets.close_pairs import close_pairs
 from shelfkin.operators.sets.item_sets import ItemSets
+from shelfkin.sources.layered import LayeredTable
 from shelfkin.sources.scratch import materialize
-from shelfkin.sources.versioned import Change, VersionedTable
+from shelfkin.sources.versioned import Change
 
 _KEY = ("div_no", "entity_a", "entity_b")
-_SCHEMA = "div_no bigint, entity_a string, entity_b string, jaccard_distance double"
+_MEMBER = ["div_no", "member_id"]
+_PRODUCT = ["div_no", "prodirlnbr"]
+_HOLDING = [*_MEMBER, "prodirlnbr"]
+
+
+def update_edges(purchases: DataFrame, path: str, delivery: str, at_most: float = 0.8) -> DataFrame:
+    """Add a named delivery of ``purchases`` to the table and return the ``edge_changes``; a replay has none.
 
+    A delivery that was stopped halfway must be sent again before any other. All need the same ``at_most``.
+    """
+    spark, change = purchases.sparkSession, Change(delivery)
+    holdings, edges = _holdings(spark, path), _edges(spark, path)
+    if edges.layers.has_applied(change):
+        return edge_changes(edges.read().limit(0), edges.read().limit(0))
+    if stopped := holdings.layers.sources - edges.layers.sources - {delivery}:
+        raise ValueError(f"delivery {min(stopped)!r} was stopped halfway and must be sent again first")
 
-def division_edges(purchases: DataFrame, at_most: float) -> DataFrame:
-    """The close pairs of each division, members being compared on the products they bought and kept."""
-    holding = ["div_no", "member_id", "prodirlnbr"]
-    net = purchases.dropna(subset=holding).groupBy(*holding).agg(F.sum("unitqty").alias("units"))
-    sets = ItemSets.of(net.where(F.col("units") > 0), ["div_no"], "member_id", "prodirlnbr")
-    return close_pairs(sets, DistanceLimit.at_most(at_most)).select(*_KEY, "jaccard_distance")
+    arrived = purchases.select(*_HOLDING, "unitqty").dropna().groupBy(*_HOLDING).agg(*sums("unitqty"))
+    holdings.add(arrived, change)
+    now = holdings.read(arrived.select(*_HOLDING)).join(arrived.withColumnRenamed("unitqty", "arrived"), _HOLDING)
+    changed = materialize(now.where("(unitqty > 0) != (unitqty - arrived > 0)").select(*_MEMBER).distinct(), "changed")
+
+    old_a, old_b = (edges.read(changed.toDF("div_no", end)) for end in _KEY[1:])
+    new = _edges_of(changed, holdings, DistanceLimit.at_most(at_most))
+    changes = materialize(edge_changes(old_a.union(old_b).distinct(), new), "edge-changes")
+    merge_edge_changes(changes, path, delivery)
+    return changes
 
 
 def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -34,28 +58,31 @@ def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def merge_edge_changes(changes: DataFrame, path: str, update: str) -> bool:
+    """Apply ``edge_changes`` under the name ``update``. Applying them again, by any name, changes nothing."""
+    rows = changes.select(*_KEY, F.col("new_distance").alias("jaccard_distance"))
+    return _edges(changes.sparkSession, path).add(rows, Change(update))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """The stored edges."""
-    return VersionedTable(spark, path, _SCHEMA).read()
+    return _edges(spark, path).read()
 
 
-def store_edges(purchases: DataFrame, path: str, update: str, at_most: float = 0.8) -> bool:
-    """Fill the table from ``purchases`` under the name ``update``, without comparing with what it held."""
-    table = VersionedTable(purchases.sparkSession, path, _SCHEMA)
-    return table.commit(division_edges(purchases, at_most), Change(update))
+def _edges_of(changed: DataFrame, holdings: LayeredTable, limit: DistanceLimit) -> DataFrame:
+    """The close pairs with a changed member. Only the members who ever bought one of their products are looked at."""
+    products = holdings.read(changed).where("unitqty > 0").select(*_PRODUCT).distinct()
+    nearby = lookup(holdings.layers.read(), products, _PRODUCT, "left_semi").select(*_MEMBER).distinct()
+    kept = lookup(holdings.read(nearby).where("unitqty > 0"), changed.withColumn("changed", F.lit(True)), _MEMBER)
+    sets = ItemSets.of(materialize(kept, "kept"), ["div_no"], "member_id", "prodirlnbr", changed=F.count("changed") > 0)
+    return close_pairs(sets, limit, focus=F.col("changed")).select(*_KEY, "jaccard_distance")
 
 
-def merge_edge_changes(changes: DataFrame, path: str, update: str) -> bool:
-    """Apply ``edge_changes`` under the name ``update``. Applying them again, by any name, changes nothing."""
-    remaining = changes.where(F.col("change_type") != "delete").select(*_KEY, "new_distance")
-    table = VersionedTable(changes.sparkSession, path, _SCHEMA)
-    return replace_keys(table, changes.select(*_KEY), remaining.toDF(*_KEY, "jaccard_distance"), Change(update))
+def _holdings(spark: SparkSession, path: str) -> LayeredTable:
+    schema = "div_no bigint, member_id string, prodirlnbr bigint, unitqty bigint"
+    return LayeredTable(spark, f"{path}/holdings", schema, _HOLDING, sums("unitqty"))
 
 
-def update_edges(purchases: DataFrame, path: str, update: str, at_most: float = 0.8) -> DataFrame:
-    """Bring the table in line with all ``purchases`` so far, and return the changes; a replay has none."""
-    table = VersionedTable(purchases.sparkSession, path, _SCHEMA)
-    current = table.read() if table.has_applied(Change(update)) else division_edges(purchases, at_most)
-    changes = materialize(edge_changes(table.read(), current), "edge-changes")
-    merge_edge_changes(changes, path, update)
-    return changes
+def _edges(spark: SparkSession, path: str) -> LayeredTable:
+    schema = "div_no bigint, entity_a string, entity_b string, jaccard_distance double"
+    return LayeredTable(spark, f"{path}/edges", schema, _KEY)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE, feature_at
 from shelfkin.functions.sums import sums
-from shelfkin.operators.merges import accumulate
-from shelfkin.sources.versioned import Change, VersionedTable
+from shelfkin.sources.layered import LayeredTable
+from shelfkin.sources.versioned import Change
 
 _KEY = ("member_id", FEATURE)
 _SCHEMA = f"member_id string, {FEATURE} string, row_count bigint, unitqty bigint, first_week int, last_week int"
@@ -14,7 +14,7 @@ _SCHEMA = f"member_id string, {FEATURE} string, row_count bigint, unitqty bigint
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """Rows, units and first and last week per member and feature, over the deliveries merged so far."""
-    return VersionedTable(spark, path, _SCHEMA).read()
+    return _totals(spark, path).read()
 
 
 def merge_delivery(purchases: DataFrame, path: str, delivery: str) -> bool:
@@ -27,6 +27,9 @@ def merge_delivery(purchases: DataFrame, path: str, delivery: str) -> bool:
         F.col("wknbr").alias("first_week"),
         F.col("wknbr").alias("last_week"),
     ).dropna(subset=_KEY)
+    return _totals(purchases.sparkSession, path).add(rows, Change(delivery))
+
+
+def _totals(spark: SparkSession, path: str) -> LayeredTable:
     weeks = [F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")]
-    totals = VersionedTable(purchases.sparkSession, path, _SCHEMA)
-    return accumulate(totals, rows, _KEY, [*sums("row_count", "unitqty"), *weeks], Change(delivery))
+    return LayeredTable(spark, path, _SCHEMA, _KEY, [*sums("row_count", "unitqty"), *weeks])

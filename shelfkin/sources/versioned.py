@@ -48,6 +48,16 @@ class VersionedTable:
             return literal_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    @property
+    def parts(self) -> set[int]:
+        """The parts that hold rows."""
+        return set(self._folders)
+
+    @property
+    def sources(self) -> set[str]:
+        """The sources of all changes made so far."""
+        return set(self._applied)
+
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that ``rows`` fall in."""
         if not self._is_divided:

@@ -1,24 +1,23 @@
 """The filtered feature tables, kept current as member sales arrive.
 
 Whether a row passes the filters depends on all of its member's totals. So the unfiltered totals are
-kept in a table, and every member that a batch touches is filtered anew.
+kept in a table, and every member that a batch touches is filtered anew. A batch writes only what it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfkin.features.tables import FEATURE, MEMBER, filter_features, slice_purchases
 from shelfkin.functions.sums import sums
-from shelfkin.operators.joins import matching
-from shelfkin.operators.merges import accumulate, replace_keys
 from shelfkin.slices import SLICE_SCHEMA, Slices
+from shelfkin.sources.layered import LayeredTable
 from shelfkin.sources.tables import Tables, read_table
-from shelfkin.sources.versioned import Change, VersionedTable
+from shelfkin.sources.versioned import Change
 from shelfkin.streaming.feeds import Feed
 
 CLASS_SLICES = Slices(levels=("class",))
 
+_KEY = (*MEMBER, FEATURE)
 _TOTALS_SCHEMA = f"{SLICE_SCHEMA}, member_id string, {FEATURE} string, unitqty bigint"
 _FEATURES_SCHEMA = f"{_TOTALS_SCHEMA}, membercount bigint"
 
@@ -31,11 +30,10 @@ def start(
     purchases = slice_purchases(feed.read(spark, "member_purchases"), units, slices)
 
     def merge(arrived: DataFrame, change: Change) -> None:
-        totals = VersionedTable(arrived.sparkSession, f"{out_dir}/totals", _TOTALS_SCHEMA, F.col("soar_no"))
-        accumulate(totals, arrived, [*MEMBER, FEATURE], sums("unitqty"), change)
+        totals = LayeredTable(arrived.sparkSession, f"{out_dir}/totals", _TOTALS_SCHEMA, _KEY, sums("unitqty"))
+        totals.add(arrived, change)
         members = arrived.select(*MEMBER).distinct()
-        current = matching(totals.read(totals.parts_of(arrived)), members, "left_semi")
-        replace_keys(_features(arrived.sparkSession, out_dir), members, filter_features(current), change)
+        _features(arrived.sparkSession, out_dir).replace(members, filter_features(totals.read(members)), change)
 
     return feed.start_merging(purchases, merge, out_dir)
 
@@ -45,5 +43,5 @@ def read(spark: SparkSession, out_dir: str) -> DataFrame:
     return _features(spark, out_dir).read()
 
 
-def _features(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/features", _FEATURES_SCHEMA, F.col("soar_no"))
+def _features(spark: SparkSession, out_dir: str) -> LayeredTable:
+    return LayeredTable(spark, f"{out_dir}/features", _FEATURES_SCHEMA, _KEY)

@@ -1,11 +1,17 @@
 """Jobs that merge deliveries into stored tables end where one delivery would, whatever is replayed."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from shelfkin.plans import edge_updates
 from shelfkin.plans.assortment_register import read_register, register_assortments
-from shelfkin.plans.edge_updates import merge_edge_changes, read_edges, store_edges, update_edges
+from shelfkin.plans.edge_updates import merge_edge_changes, read_edges, update_edges
 from shelfkin.plans.feature_totals import merge_delivery, read_totals
+from shelfkin.sources.layered import LayeredTable
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.tables import read_table
-from tests.support import bag, defined
+from shelfkin.sources.versioned import Change
+from tests.support import bag, defined, files_below, tuples
 
 
 def test_totals_are_the_same_in_any_number_of_deliveries(spark, odd_tables, tmp_path):
@@ -44,20 +50,61 @@ def test_the_register_never_renumbers(spark, tmp_path):
     assert bag(register) == bag([*tees, ("prd_5_Jeans_fall_aged", "z", 1, 2)])
 
 
-def test_purchases_and_returns_insert_update_and_delete_edges(spark, tmp_path):
-    def purchases(rows):
-        columns = "div_no bigint, member_id string, prodirlnbr bigint, unitqty bigint"
-        return literal_rows(spark, [(5, *row) for row in rows], columns)
+def purchases(spark, rows):
+    columns = "div_no bigint, member_id string, prodirlnbr bigint, unitqty bigint"
+    return literal_rows(spark, [(5, *row) for row in rows], columns)
+
+
+def rows_written_since(earlier, folder):
+    """The rows of the new data files; the earlier files must all be untouched."""
+    files = files_below(folder)
+    assert earlier.items() <= files.items()
+    return sum(pq.read_metadata(folder / name).num_rows for name in files.keys() - earlier if name.endswith("parquet"))
+
+
+def test_a_small_change_writes_its_own_rows_and_layers_stay_few(spark, tmp_path):
+    def table():
+        return LayeredTable(spark, str(tmp_path), "member bigint, item bigint, units bigint", ["member", "item"])
+
+    def rows(*values):
+        return literal_rows(spark, values, "member bigint, item bigint, units bigint")
+
+    table().add(rows((None, 0, 1), *((number // 2, number % 2, 1) for number in range(1000))), Change("feed", 0))
+    before, members = files_below(tmp_path), rows((7, 0, 0), (None, 0, 0)).select("member")
+    table().replace(members, rows((7, 0, 1), (7, 5, 2)), Change("feed", 1))
+    assert rows_written_since(before, tmp_path) == 3
+    for step in range(2, 6):
+        table().add(rows((7, 5, step)), Change("feed", step))
+    assert not table().add(rows((7, 5, 99)), Change("feed", 3))
+    assert sorted(tuples(table().read(members))) == [(7, 0, 1), (7, 5, 5)]
+    assert table().read().count() == 1000 and len(table().layers.parts) <= 4
+    assert rows_written_since(before, tmp_path) < 20
+
+
+def test_purchases_and_returns_insert_update_and_delete_only_their_members_edges(spark, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
 
     earlier = [("a", 1, 1), ("b", 1, 1), ("c", 2, 1), ("d", 2, 1), ("x", 9, 1), ("y", 9, 2), (None, 1, 1)]
+    earlier += [(f"idle{number}", 100 + number // 2, 1) for number in range(200)]
     later = [("b", 3, 1), ("d", 2, -1), ("e", 2, 1), ("y", 9, -1), ("e", 4, None)]
     path = str(tmp_path)
-    store_edges(purchases(earlier), path, "summer")
-    changes = update_edges(purchases(earlier + later), path, "winter")
+    assert update_edges(purchases(spark, earlier), path, "summer").count() == 103
+
+    before = files_below(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(edge_updates, "close_pairs", stop)
+        update_edges(purchases(spark, later), path, "winter")
+    with pytest.raises(ValueError, match="winter"):
+        update_edges(purchases(spark, later), path, "spring")
+    changes = update_edges(purchases(spark, later), path, "winter")
     assert bag(changes) == bag(
         [(5, "a", "b", "update", 0.0, 0.5), (5, "c", "d", "delete", 0.0, None), (5, "c", "e", "insert", None, 0.0)]
     )
-    assert update_edges(purchases(earlier), path, "summer").isEmpty()
+    assert rows_written_since(before, tmp_path) == 4 + 3
+
+    assert update_edges(purchases(spark, earlier), path, "summer").isEmpty()
     for name in ("winter", "winter, sent again"):
         merge_edge_changes(changes, path, name)
-        assert bag(read_edges(spark, path)) == bag([(5, "a", "b", 0.5), (5, "c", "e", 0.0), (5, "x", "y", 0.0)])
+        active = read_edges(spark, path).where("entity_a NOT LIKE 'idle%'")
+        assert bag(active) == bag([(5, "a", "b", 0.5), (5, "c", "e", 0.0), (5, "x", "y", 0.0)])
