@@ -1,8 +1,9 @@
 """The preparation job: from the warehouse sources to member sales tagged with assortments."""
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfkin.assortments.offers import WIDE_COLUMNS, offered_products, offers_in, with_movements
 from shelfkin.assortments.tagging import enrich_member_sales
@@ -13,11 +14,13 @@ from shelfkin.sales.till import sales_by_store_week
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.scratch import scratch_path, write_table
 from shelfkin.sources.tables import Tables
+from shelfkin.supply.hierarchy import sku_hierarchy
 from shelfkin.supply.inventory import inventory_buckets
 from shelfkin.supply.products import with_item_facts
 from shelfkin.supply.receipts import receipts_weekly
 
 _BY_LEVEL = ("assortment_level",)
+_POSITION = ("sku_id", "div_nbr", "ln_nbr", "cls_nbr")
 
 
 def prepare(stages: Stages, tables: Tables, scope: Scope, ids: DataFrame | None = None) -> DataFrame:
@@ -31,17 +34,20 @@ def prepare(stages: Stages, tables: Tables, scope: Scope, ids: DataFrame | None
 
     def widen() -> DataFrame:
         moved = with_movements(inventory, receipts, sales_by_store_week(spark, tables, scope))
-        return with_item_facts(moved, tables).select(*WIDE_COLUMNS)
+        # The masters are joined to each other first, and the large side meets them once, on numbers.
+        skus = with_item_facts(sku_hierarchy(spark, tables, scope).select(*_POSITION).distinct(), tables)
+        skus = skus.withColumnsRenamed({name: f"master_{name}" for name in _POSITION})
+        same_position = [F.col(name).eqNullSafe(F.col(f"master_{name}")) for name in _POSITION]
+        return moved.join(skus, same_position).select(*WIDE_COLUMNS)
 
     wide = stages.table("inventory_week_product", widen)
     assortments = stages.table("assortments", lambda: list_assortments(offers_in(wide, tables, scope)), _BY_LEVEL)
 
-    @cache
-    def numbered() -> DataFrame:
-        return number_assortments(assortments) if ids is None else number_from_ids(assortments, ids)
+    def number() -> DataFrame:
+        return number_assortments(assortments) if ids is None else ids_of(number_from_ids(assortments, ids))
 
-    stages.table("assortment_ids", lambda: ids_of(numbered()), _BY_LEVEL)
-    return stages.table("member_sales_enriched", lambda: enrich_member_sales(labels_of(numbered()), tables, scope))
+    labels = labels_of(number_from_ids(assortments, stages.table("assortment_ids", number, _BY_LEVEL)))
+    return stages.table("member_sales_enriched", lambda: enrich_member_sales(labels, tables, scope))
 
 
 def member_sales_enriched(
@@ -74,6 +80,5 @@ def assortment_ids(
     spark: SparkSession, tables: Tables, out_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Write the prefix and repeatable number of every distinct assortment, one folder per level."""
-    assortments = list_assortments(offered_products(spark, tables, scope)).drop("wk_nbr", "locn_nbr")
-    ids = number_assortments(assortments.distinct())
+    ids = number_assortments(list_assortments(offered_products(spark, tables, scope)))
     return write_table(ids, out_dir or scratch_path(spark, "assortment-ids"), _BY_LEVEL)
