@@ -10,7 +10,7 @@ from shelfkin.features import ratings
 from shelfkin.features import tables as feature_tables
 from shelfkin.models import choice, factors, product_types, recommendations, segments
 from shelfkin.network import members as network
-from shelfkin.plans import distances, end_to_end, preparation
+from shelfkin.plans import distances, end_to_end, preparation, registered_sales
 from shelfkin.plans import features as feature_job
 from shelfkin.plans import ratings as rating_job
 from shelfkin.quality import facts, masters
@@ -29,6 +29,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         preparation.member_sales_enriched,
         preparation.store_assortments,
         preparation.assortment_ids,
+        registered_sales.registered_sales_labels,
         feature_job.feature_tables_sweep,
         feature_job.feature_csv_export,
         rating_job.rating_index_etl,
