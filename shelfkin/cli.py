@@ -19,21 +19,24 @@ from shelfkin.plans.edge_updates import update_edges
 from shelfkin.plans.end_to_end import sources_to_edges
 from shelfkin.plans.feature_totals import merge_delivery
 from shelfkin.plans.features import refresh_feature_tables
-from shelfkin.plans.load import LOADED_SLICES, load_edges
+from shelfkin.plans.load import LOADED_SLICES, load_edge_paths, load_edges
+from shelfkin.plans.plain_paths import paths_to_edges
 from shelfkin.plans.preparation import member_sales_enriched
-from shelfkin.plans.ratings import INPUT_FILES, read_feature_files, write_rating_files
+from shelfkin.plans.ratings import INPUT_FILES, keyed_by, write_rating_files
 from shelfkin.plans.resumable_sweep import ResumableSweep
 from shelfkin.scope import DEFAULT_SCOPE, DateRange, Scope
 from shelfkin.session import build_session
-from shelfkin.slices import ALL_SLICES, Slices, canonical_level
-from shelfkin.sources.layouts import FEATURE_FILES, FEATURE_TABLE
+from shelfkin.slices import ALL_SLICES, SliceKey, Slices, canonical_level, slice_key
+from shelfkin.sources.layouts import EDGE_FILES, FEATURE_FILES, FEATURE_TABLE
 from shelfkin.sources.scratch import write_table
+from shelfkin.sources.sliced import Layout
 from shelfkin.sources.tables import Tables, read_table, table_locations
 from shelfkin.streaming import assortment_sales, member_features, receipts, store_range, store_sales
 from shelfkin.streaming.feeds import Feed
 
 log = logging.getLogger(__name__)
 
+_SLICE_ARGUMENTS = ("LEVEL", "UNIT", "SEASON")
 _STREAMS = {
     "store-sales": store_sales.start,
     "receipts": receipts.start,
@@ -53,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run every job from the source tables to the loaded edges, going on after a stop."""
-    settings = (_scope(options), _slices(options), _minhash(options))
+    settings = (_scope(options), _slices(options), _minhash(options), options.max_distance)
     sources_to_edges(spark, _tables(options), options.out, *settings, resume=not options.afresh)
 
 
@@ -82,27 +85,44 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 def ratings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn feature CSV files into plain, indexed and selected rating files."""
     layout = INPUT_FILES if options.with_divisions or options.divisions else FEATURE_FILES
-    rows = read_feature_files(spark, options.source, layout, options.entity)
+    layout = _layout(keyed_by(layout, options.entity), options)
+    if options.file:
+        batches = {path: (canonical_level(level), int(unit)) for path, level, unit in options.file}
+        rows = replace(layout, folders=INPUT_FILES.folders).read_paths(spark, batches)
+    else:
+        rows = layout.read(spark, options.source)
     write_rating_files(rows, options.out, options.entity, options.metric, options.divisions)
 
 
 def distances(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn rating files into one edge CSV folder per level and unit."""
-    log.info("wrote %d edges", write_batch_edges(spark, options.source, options.out, _minhash(options)))
+    edge_count = write_batch_edges(spark, options.source, options.out, _minhash(options), options.max_distance)
+    log.info("wrote %d edges", edge_count)
 
 
 def sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn feature CSV files into one edge CSV folder per slice."""
-    rows, slices = FEATURE_FILES.read(spark, options.source), _slices(options)
+    rows, slices = _layout(FEATURE_FILES, options).read(spark, options.source), _slices(options)
+    method = {"minhash": _minhash(options), "max_distance": options.max_distance}
     if options.resumable:
-        ResumableSweep(spark, options.out).run(rows.where(slices.condition()), minhash=_minhash(options))
+        ResumableSweep(spark, options.out).run(rows.where(slices.condition()), **method)
     else:
-        log.info("wrote %d edges", write_slice_edges(rows, options.out, slices, _minhash(options)))
+        log.info("wrote %d edges", write_slice_edges(rows, options.out, slices, **method))
+
+
+def pair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn feature CSV files with any names into edge files, and load those into OUT/edges."""
+    method = (_minhash(options), options.max_distance)
+    paths_to_edges(spark, _files(options), options.out, *method, layout=_layout(FEATURE_FILES, options))
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load edge CSV folders into a typed table."""
-    log.info("loaded %d edges", load_edges(spark, options.source, options.out, _slices(options)))
+    layout = _layout(EDGE_FILES, options)
+    if options.file:
+        log.info("loaded %d edges", load_edge_paths(spark, _files(options), options.out, layout))
+    else:
+        log.info("loaded %d edges", load_edges(spark, options.source, options.out, _slices(options), layout))
 
 
 def register(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,7 +136,7 @@ def totals(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def changes(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the stored close pairs of each division in line with all member purchases so far."""
+    """Merge a delivery of member purchases into the stored close pairs of each division."""
     update_edges(_purchases(spark, options), options.out, options.name).groupBy("change_type").count().show()
 
 
@@ -151,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    whole = add(run, _table_options, _out_option, _scope_options, _slice_options, _minhash_options)
+    whole = add(run, _table_options, _out_option, _scope_options, _slice_options, _pairing_options)
     whole.add_argument("--afresh", action="store_true", help="recompute the stages that an earlier run finished")
     whole.set_defaults(levels=LOADED_SLICES.levels)
     preparation = add(prepare, _table_options, _out_option, _scope_options)
@@ -160,16 +180,19 @@ def _parser() -> argparse.ArgumentParser:
     feature_job.add_argument("--sales", help="enriched sales written by prepare; default: member_purchases")
     add(export, _source_option, _out_option)
 
-    rating_job = add(ratings, _source_option, _out_option)
+    rating_job = add(ratings, _source_or_files("LEVEL", "UNIT"), _csv_option, _out_option)
     rating_job.add_argument("--entity", default="member_id", help="the files' first column, such as store")
     rating_job.add_argument("--metric", default="unitqty", help="the column that is the rating")
     rating_job.add_argument("--with-divisions", action="store_true", help="the files are per batch and have div_no")
     rating_job.add_argument("--divisions", default="", help="keep only these, such as 5,12; needs div_no")
 
-    add(distances, _source_option, _out_option, _minhash_options)
-    sweep_job = add(sweep, _source_option, _out_option, _slice_options, _minhash_options)
+    add(distances, _source_option, _out_option, _pairing_options)
+    sweep_job = add(sweep, _source_option, _csv_option, _out_option, _slice_options, _pairing_options)
     sweep_job.add_argument("--resumable", action="store_true", help="write to OUT/edges and skip finished slices")
-    add(load, _source_option, _out_option, _slice_options).set_defaults(levels=LOADED_SLICES.levels)
+    pairing = add(pair, _csv_option, _out_option, _pairing_options)
+    pairing.add_argument("--file", required=True, **_file_option(*_SLICE_ARGUMENTS))
+    loading = add(load, _source_or_files(*_SLICE_ARGUMENTS), _csv_option, _out_option, _slice_options)
+    loading.set_defaults(levels=LOADED_SLICES.levels)
 
     add(register, _source_option, _out_option).add_argument("--load", type=int, required=True, help="the load's number")
     for merge in (totals, changes):
@@ -192,6 +215,24 @@ def _source_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="input folder")
 
 
+def _file_option(*slice_arguments: str) -> dict[str, object]:
+    hint = "a CSV file or folder with any name, and the slice it holds; may be repeated"
+    return {"action": "append", "nargs": 1 + len(slice_arguments), "metavar": ("PATH", *slice_arguments), "help": hint}
+
+
+def _source_or_files(*slice_arguments: str) -> Callable[[argparse.ArgumentParser], None]:
+    def add_options(parser: argparse.ArgumentParser) -> None:
+        either = parser.add_mutually_exclusive_group(required=True)
+        either.add_argument("--source", help="input folder, with one folder per slice below it")
+        either.add_argument("--file", **_file_option(*slice_arguments))
+
+    return add_options
+
+
+def _csv_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--no-line-breaks", action="store_true", help="no value has one, so large files can be split")
+
+
 def _out_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--out", required=True, help="output folder")
 
@@ -216,10 +257,11 @@ def _slice_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--seasons", nargs="+", default=ALL_SLICES.seasons)
 
 
-def _minhash_options(parser: argparse.ArgumentParser) -> None:
+def _pairing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--hash-tables", type=int, default=DEFAULT_MINHASH.tables)
     parser.add_argument("--seed", type=int, default=DEFAULT_MINHASH.seed)
     parser.add_argument("--exact", action="store_true", help="find every pair instead of min-hashing")
+    parser.add_argument("--max-distance", type=float, help="keep exactly the pairs strictly below this distance")
 
 
 def _tables(options: argparse.Namespace) -> Tables:
@@ -245,6 +287,14 @@ def _minhash(options: argparse.Namespace) -> MinHash | None:
     return None if options.exact else MinHash(options.hash_tables, options.seed)
 
 
+def _files(options: argparse.Namespace) -> dict[str, SliceKey]:
+    return {path: slice_key(*key) for path, *key in options.file}
+
+
+def _layout(layout: Layout, options: argparse.Namespace) -> Layout:
+    return replace(layout, has_line_breaks=not options.no_line_breaks)
+
+
 def _purchases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_table(spark, {"member_purchases": options.source}, "member_purchases")
 

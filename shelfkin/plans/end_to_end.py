@@ -25,6 +25,7 @@ def sources_to_edges(
     scope: Scope = DEFAULT_SCOPE,
     slices: Slices = LOADED_SLICES,
     minhash: MinHash | None = DEFAULT_MINHASH,
+    max_distance: float | None = None,
     resume: bool = True,
 ) -> DataFrame:
     """Prepare, build and export features, pair the members of ``slices``, load, and return the edges.
@@ -33,14 +34,15 @@ def sources_to_edges(
     ``out_dir/progress``. A run that was stopped goes on after its last finished stage, unless
     ``resume`` is turned off because the sources have changed since.
     """
-    stages = Stages(spark, out_dir or scratch_path(spark, "run"), (tables, scope, slices, minhash), resume)
+    pairing = (slices, minhash, max_distance)
+    stages = Stages(spark, out_dir or scratch_path(spark, "run"), (tables, scope, *pairing), resume)
     sales = with_season_group(prepare(stages, tables, scope))
     units, every_level = read_table(spark, tables, "business_units"), replace(slices, levels=LEVELS)
 
     features_dir = stages.files("features", lambda path: refresh_feature_tables(sales, units, path, every_level))
     features = FEATURE_TABLE.read(spark, features_dir).where(every_level.condition())
     stages.files("feature_files", lambda path: FEATURE_FILES.write(features, path))
-    edges_dir = stages.files("edge_files", lambda path: write_slice_edges(features, path, slices, minhash))
+    edges_dir = stages.files("edge_files", lambda path: write_slice_edges(features, path, *pairing))
     table_dir = stages.files("edges", lambda path: load_edges(spark, edges_dir, path, slices))
     stages.close()
     return EDGE_TABLE.read(spark, table_dir).where(slices.condition())

@@ -1,23 +1,40 @@
 """The load job: from edge CSV files to typed warehouse tables."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.slices import Slices
+from shelfkin.slices import SliceKey, Slices, slice_key
 from shelfkin.sources.layouts import EDGE_FILES, EDGE_TABLE, FROM_HEADERS
+from shelfkin.sources.sliced import Layout
 
 # Analysts query the two finest levels only.
 LOADED_SLICES = Slices(levels=("class", "line"))
 
 
-def load_edges(spark: SparkSession, edges_dir: str, out_dir: str, slices: Slices = LOADED_SLICES) -> int:
+def load_edges(
+    spark: SparkSession, edges_dir: str, out_dir: str, slices: Slices = LOADED_SLICES, layout: Layout = EDGE_FILES
+) -> int:
     """Replace the given slices of the edge table by their files, and return the number of edges.
 
-    A malformed line fails the load and leaves the table as it was.
+    A malformed line, or a file outside the slices' folders, fails the load and leaves the table as it was.
     """
-    edges = EDGE_FILES.read(spark, edges_dir).where(slices.condition()).withColumnsRenamed(FROM_HEADERS)
+    return _load(layout.read(spark, edges_dir).where(slices.condition()), out_dir, slices.keys())
+
+
+def load_edge_paths(
+    spark: SparkSession, paths: Mapping[str, SliceKey], out_dir: str, layout: Layout = EDGE_FILES
+) -> int:
+    """Like ``load_edges``, from files or folders with any names, each given with its slice."""
+    paths = {path: slice_key(*key) for path, key in paths.items()}
+    return _load(layout.read_paths(spark, paths), out_dir, paths.values())
+
+
+def _load(files: DataFrame, out_dir: str, slices: Iterable[SliceKey]) -> int:
+    edges = files.withColumnsRenamed(FROM_HEADERS)
     distance = F.col("jaccard_distance")
     is_sound = F.col("entity_a").isNotNull() & F.col("entity_b").isNotNull() & distance.between(0, 1)
     complaint = F.raise_error(F.concat(F.lit("malformed edge: "), F.to_json(F.struct(*edges.columns))))
     checked = edges.withColumn("jaccard_distance", F.when(is_sound, distance).otherwise(complaint))
-    return EDGE_TABLE.replace(checked, out_dir, slices.keys())
+    return EDGE_TABLE.replace(checked, out_dir, slices)

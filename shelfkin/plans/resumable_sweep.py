@@ -1,70 +1,86 @@
 """A sweep over many slices that can be stopped at any moment and started again."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.operators.sets.minhash import MinHash
-from shelfkin.similarity.pairs import edges
+from shelfkin.plans.distances import edge_lines
 from shelfkin.similarity.sets import held_features, sets_by_slice
-from shelfkin.slices import SLICE, SLICE_SCHEMA
-from shelfkin.sources.layouts import EDGE_FILES, FROM_HEADERS, TO_HEADERS
+from shelfkin.slices import SLICE, SLICE_SCHEMA, SliceKey
+from shelfkin.sources.layouts import EDGE_FILES, FROM_HEADERS
 from shelfkin.sources.literal import literal_rows
+from shelfkin.sources.scratch import materialize, write_table
 from shelfkin.sources.storage import Journal
 
 log = logging.getLogger(__name__)
 
-# Slices are listed in the journal, so there must not be very many.
-MAX_SLICES = 10_000
-
-SliceKey = tuple[str, int, str]
+_FINISHED = f"{SLICE_SCHEMA}, finished_in_run int"
 
 
 class ResumableSweep:
-    """Edge files per slice below ``out_dir/edges``, and a journal of the slices that are complete.
+    """Edge files per slice below ``out_dir/edges``, and a table of the slices that are complete.
 
-    Only the journal says what is finished. Whatever else lies in the folder is ignored by readers and
-    replaced by the next run.
+    The journal says how much of that table is committed, and which slices were begun but not finished. Their
+    files are ignored by readers and replaced by the next run. Each instance counts as one run.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self._spark = spark
         self._journal = Journal(spark, f"{out_dir}/journal")
+        self._finished_dir = f"{out_dir}/finished"
+        self._run = self._state["runs"] + 1
         self.edges_dir = f"{out_dir}/edges"
 
-    @property
-    def finished(self) -> dict[SliceKey, int]:
-        """The number of the run that finished each slice."""
-        return {tuple(key): run for *key, run in self._journal.state.get("finished", [])}
-
-    def pending(self, features: DataFrame) -> list[SliceKey]:
-        """The unfinished slices in which some member has a feature."""
-        slices = held_features(features).select(*SLICE).distinct().take(MAX_SLICES + 1)
-        if len(slices) > MAX_SLICES:
-            raise ValueError(f"the features have more than {MAX_SLICES} slices")
-        return sorted(set(map(tuple, slices)) - self.finished.keys())
-
-    def run(self, features: DataFrame, slices_per_commit: int = 30, minhash: MinHash | None = None) -> list[SliceKey]:
-        """Finish the pending slices and return them. A stop loses at most one commit's work."""
-        run = max(self.finished.values(), default=0) + 1
-        pending = self.pending(features)
-        for start in range(0, len(pending), slices_per_commit):
-            wave = pending[start : start + slices_per_commit]
-            pairs = edges(sets_by_slice(features.where(_is_one_of(wave))), minhash)
-            edge_count = EDGE_FILES.replace(pairs.withColumnsRenamed(TO_HEADERS), self.edges_dir)
-            finished = self.finished | dict.fromkeys(wave, run)
-            self._journal.record({"finished": [[*key, number] for key, number in finished.items()]})
+    def finished(self) -> DataFrame:
+        """The finished slices, with the number of the run that finished each."""
+        if not (commits := self._state["commits"]):
+            return literal_rows(self._spark, [], _FINISHED)
+        stored = self._spark.read.schema(f"{_FINISHED}, commit int").parquet(self._finished_dir)
+        return stored.where(F.col("commit") <= commits).drop("commit")
+
+    def run(
+        self,
+        features: DataFrame,
+        slices_per_commit: int = 30,
+        minhash: MinHash | None = None,
+        max_distance: float | None = None,
+        before_commit: Callable[[list[SliceKey]], None] | None = None,
+    ) -> int:
+        """Finish the slices in which some member has a feature, and return how many were still to do.
+
+        A stop loses at most one commit's work. ``before_commit`` is called with slices whose files have just
+        been written; if it raises, they stay unfinished. Settings that differ from those of the finished
+        slices are refused, since the folder would hold a mix of methods.
+        """
+        settings, run, done = repr((minhash, max_distance)), self._run, 0
+        if (earlier := self._state.get("settings", settings)) != settings:
+            raise ValueError(f"the finished slices were made with the settings {earlier}; use those or another folder")
+        slices = materialize(held_features(features).select(*SLICE).dropna().distinct(), "slices")
+        while wave := self._next_wave(slices, slices_per_commit):
+            others_begun = [key for key in self._begun if key not in wave]
+            self._journal.record(self._state | {"runs": run, "begun": others_begun + wave})
+            lines = edge_lines(sets_by_slice(features.where(_is_one_of(wave))), EDGE_FILES, minhash, max_distance)
+            edge_count = EDGE_FILES.replace(lines, self.edges_dir, is_balanced=True)
+            if before_commit:
+                before_commit(wave)
+
+            commit = self._state["commits"] + 1
+            finished = literal_rows(self._spark, [(*key, run) for key in wave], _FINISHED)
+            write_table(finished, f"{self._finished_dir}/commit={commit}")
+            self._journal.record({"settings": settings, "runs": run, "commits": commit, "begun": others_begun})
             log.info("run %d finished %d slices with %d edges", run, len(wave), edge_count)
-        return pending
+            done += len(wave)
+        return done
 
     def edges(self) -> DataFrame:
         """The stored edges of the finished slices, with ``finished_in_run``."""
-        rows = [(*key, run) for key, run in self.finished.items()]
-        finished = literal_rows(self._spark, rows, f"{SLICE_SCHEMA}, finished_in_run int")
-        stored = EDGE_FILES.read(self._spark, self.edges_dir) if rows else EDGE_FILES.empty(self._spark)
-        complete = stored.where(_is_one_of(list(self.finished)))
-        return complete.withColumnsRenamed(FROM_HEADERS).join(finished, list(SLICE))
+        spark = self._spark
+        stored = EDGE_FILES.read(spark, self.edges_dir) if self._state["commits"] else EDGE_FILES.empty(spark)
+        complete = stored.where(~_is_one_of(self._begun))
+        return complete.withColumnsRenamed(FROM_HEADERS).join(self.finished(), list(SLICE))
 
     def summary(self) -> DataFrame:
         """Members, edges and summed distance of each finished slice, as stored."""
@@ -81,6 +97,17 @@ class ResumableSweep:
             )
         )
 
+    def _next_wave(self, slices: DataFrame, size: int) -> list[SliceKey]:
+        return list(map(tuple, slices.join(self.finished(), list(SLICE), "left_anti").orderBy(*SLICE).take(size)))
+
+    @property
+    def _state(self) -> dict:
+        return {"runs": 0, "commits": 0, "begun": []} | self._journal.state
+
+    @property
+    def _begun(self) -> list[SliceKey]:
+        return list(map(tuple, self._state["begun"]))
+
 
 def _is_one_of(slices: list[SliceKey]) -> Column:
     """A filter that keeps the folders of all other slices from being opened."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SLICE = ("feature_level", "soar_no", "season1")
 SLICE_SCHEMA = "feature_level string, soar_no bigint, season1 string"
+SliceKey = tuple[str, int, str]
 # A batch pools the seasons of one level and business unit.
 BATCH = ("feature_level", "soar_no")
 
@@ -24,6 +25,13 @@ def canonical_level(name: str) -> str:
     return level
 
 
+def slice_key(level: str, unit: int | str, season: str) -> SliceKey:
+    """The values of the ``SLICE`` columns for a slice given as arguments."""
+    if not season:
+        raise ValueError("a slice needs a season")
+    return canonical_level(level), int(unit), season
+
+
 @dataclass(frozen=True)
 class Slices:
     """Every combination of the given levels, units and seasons; all 60 by default."""
@@ -37,7 +45,7 @@ class Slices:
         object.__setattr__(self, "units", tuple(dict.fromkeys(map(int, self.units))))
         object.__setattr__(self, "seasons", tuple(dict.fromkeys(self.seasons)))
 
-    def keys(self) -> list[tuple[str, int, str]]:
+    def keys(self) -> list[SliceKey]:
         """The slices as values of the ``SLICE`` columns."""
         return list(product(self.levels, self.units, self.seasons))
 

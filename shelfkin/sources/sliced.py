@@ -1,24 +1,25 @@
 """Outputs stored as one folder per slice, such as ``feature_level=class/soar_no=105/season1=fw``."""
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkin.concurrency import side_by_side
 from shelfkin.sources.literal import literal_rows
-from shelfkin.sources.scratch import observed
+from shelfkin.sources.scratch import observed, scratch_path
 from shelfkin.sources.storage import Folder, check_replaceable
 
-# Quotes are doubled and lines end in a line feed. With Spark's defaults, blanks, carriage returns and NUL
+# Quotes are doubled. With Spark's defaults, blanks, carriage returns and NUL
 # would not survive. Files with quoted line breaks can't be split between tasks, so shards are kept small.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
@@ -35,29 +36,72 @@ class Layout:
         file_format: The format of the shards.
         columns: The name and type of each column in the files.
         folders: The name and type of each column that the path holds instead. They are never null.
+        has_line_breaks: Whether CSV values may hold line breaks. If not, many tasks can share a large file.
     """
 
     file_format: Literal["csv", "parquet"]
     columns: dict[str, str]
     folders: dict[str, str]
+    has_line_breaks: bool = True
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read all slices. A filter on the folder columns opens only the folders it selects."""
-        rows = spark.read.format(self.file_format).options(**self._options).schema(self._schema).load(path)
+        """Read all slices. A filter on the folder columns opens only the folders it selects.
+
+        Files outside the slices' folders are refused, as their rows would belong to none and vanish.
+        """
+        root, folders = Folder(spark, path), ["."]
+        for column in self.folders:
+            found = [(folder, name) for folder in folders for name in root.names(folder) if name[0] not in "._"]
+            if stray := next((name for _, name in found if not name.startswith(f"{column}=")), None):
+                raise ValueError(f"{path} holds {stray} in place of a folder {column}=...; give its slice with it")
+            folders = [f"{folder}/{name}" for folder, name in found]
+        rows = self._reader(spark, f"{path}/{folders[0]}" if folders else None).schema(self._schema).load(path)
         # Spark files the empty text under the same folder name as null.
         text_folders = [name for name, kind in self.folders.items() if kind == "string"]
         return rows.fillna("", text_folders).select(*self.folders, *self.columns)
 
+    def read_paths(self, spark: SparkSession, paths: Mapping[str, Sequence[object]]) -> DataFrame:
+        """Read files, or folders of shards, with any names. Each comes with its values of the folder columns."""
+
+        def read(path: str, key: Sequence[object]) -> DataFrame:
+            if len(key) != len(self.folders) or None in key:
+                raise ValueError(f"{path} needs a value for each of {', '.join(self.folders)}")
+            values = [F.lit(value).cast(kind) for value, kind in zip(key, self.folders.values(), strict=True)]
+            return self._reader(spark, path).schema(_ddl(self.columns)).load(path).select(*values, *self.columns)
+
+        parts = side_by_side(spark, *(partial(read, path, key) for path, key in paths.items()))
+        return reduce(DataFrame.union, parts, self.empty(spark))
+
+    def write_paths(self, rows: DataFrame, paths: Mapping[str, Sequence[object]]) -> None:
+        """Replace each of the folders, whatever its name, by shards with the rows of the slice it comes with."""
+        spark, staging = rows.sparkSession, Layout("parquet", self.columns, self.folders)
+        for path in paths:
+            check_replaceable(spark, path, [])
+        staging.write(rows, staged_at := scratch_path(spark, "slices"))
+        staged = staging.read(spark, staged_at)
+
+        def write(path: str) -> None:
+            is_own = [F.col(name) == value for name, value in zip(self.folders, paths[path], strict=True)]
+            self._writer(staged.where(reduce(operator.and_, is_own)).select(*self.columns)).save(path)
+
+        side_by_side(spark, *(partial(write, path) for path in paths))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """What ``read`` gives when there are no slices."""
         return literal_rows(spark, [], self._schema)
 
-    def write(self, rows: DataFrame, path: str) -> int:
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small slice one task and a large one many. Writing does so too, unless told it ``is_balanced``."""
+        return rows.hint("rebalance", *self.folders)
+
+    def write(self, rows: DataFrame, path: str, is_balanced: bool = False) -> int:
         """Replace all slices at ``path`` by ``rows`` and return their number."""
         check_replaceable(rows.sparkSession, path, list(self.folders))
-        return self._save(rows, path, overwrite="static")
+        return self._save(rows, path, "static", is_balanced)
 
-    def replace(self, rows: DataFrame, path: str, keys: Iterable[Sequence[object]] = ()) -> int:
+    def replace(
+        self, rows: DataFrame, path: str, keys: Iterable[Sequence[object]] = (), is_balanced: bool = False
+    ) -> int:
         """Replace the slices that occur in ``rows`` or in ``keys``, and no others; count ``rows``.
 
         Spark overwrites only the folders it has rows for. A chosen folder that still holds one of its
@@ -70,26 +114,40 @@ class Layout:
             if shard := next((name for name in root.names(folder) if name[0] not in "._"), None):
                 earlier_shards[folder] = shard
 
-        row_count = self._save(rows, path, overwrite="dynamic")
+        row_count = self._save(rows, path, "dynamic", is_balanced)
         for folder, shard in earlier_shards.items():
             if root.holds(f"{folder}/{shard}"):
                 self._writer(rows.select(*self.columns).where(F.lit(False))).save(f"{path}/{folder}")
         return row_count
 
-    def _save(self, rows: DataFrame, path: str, overwrite: str) -> int:
-        # Rebalancing gives a small slice one shard and splits a large one among many tasks.
-        balanced = rows.select(*self.folders, *self.columns).hint("rebalance", *self.folders)
-        counted, observation = observed(balanced, rows=F.count("*"))
+    def _save(self, rows: DataFrame, path: str, overwrite: str, is_balanced: bool) -> int:
+        rows = rows.select(*self.folders, *self.columns)
+        counted, observation = observed(rows if is_balanced else self.balanced(rows), rows=F.count("*"))
         self._writer(counted).option("partitionOverwriteMode", overwrite).partitionBy(*self.folders).save(path)
         return observation.get["rows"]
 
+    def _reader(self, spark: SparkSession, example: str | None) -> DataFrameReader:
+        """A reader for files whose lines end like the header at the path ``example``.
+
+        Spark could tell by itself, but would then change the line breaks within quoted values too.
+        """
+        reader = spark.read.format(self.file_format).options(**self._options)
+        if self.file_format != "csv" or not self.has_line_breaks:
+            return reader
+        header = example and spark.read.text(example, lineSep="\n").first()
+        return reader.options(multiLine=True, lineSep="\r\n" if header and header.value.endswith("\r") else "\n")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self._options).mode("overwrite")
+        return rows.write.format(self.file_format).options(**self._options, lineSep="\n").mode("overwrite")
 
     @property
     def _schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in (self.folders | self.columns).items())
+        return _ddl(self.folders | self.columns)
 
     @property
     def _options(self) -> dict[str, str]:
-        return _CSV_OPTIONS if self.file_format == "csv" else {}
+        return CSV_OPTIONS if self.file_format == "csv" else {}
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

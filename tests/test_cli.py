@@ -19,7 +19,7 @@ def test_the_jobs_chain_through_their_files(spark, odd_tables, tmp_path):
     shelfkin(f"sweep --source {tmp_path}/files --out {tmp_path}/edges --exact")
     shelfkin(f"load --source {tmp_path}/edges --out {tmp_path}/table")
     shelfkin(f"ratings --source {tmp_path}/files --out {tmp_path}/ratings")
-    shelfkin(f"distances --source {tmp_path}/ratings --out {tmp_path}/pooled")
+    shelfkin(f"distances --source {tmp_path}/ratings --out {tmp_path}/pooled --exact")
 
     sets = {}
     for level, unit, season, member, feature, _, _ in tuples(defined(odd_tables, "feature_tables_sweep")):

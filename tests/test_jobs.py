@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.assortments.weekly import number_from_ids
+from shelfkin.cli import main
+from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.plans import end_to_end
 from shelfkin.plans.distances import jaccard_lsh_edges, jaccard_sweep, write_batch_edges
 from shelfkin.plans.features import feature_tables_sweep
-from shelfkin.plans.load import load_edges
+from shelfkin.plans.load import load_edge_paths, load_edges
+from shelfkin.plans.plain_paths import paths_to_edges
 from shelfkin.plans.preparation import member_sales_enriched
 from shelfkin.plans.ratings import read_indexed, write_rating_files
 from shelfkin.plans.resumable_sweep import ResumableSweep
@@ -63,12 +66,12 @@ def test_the_whole_run_goes_on_after_a_stop(spark, odd_tables, tmp_path, monkeyp
         if owner[0] in ("class", "line") and feature is not None:
             sets.setdefault(tuple(owner), set()).add(feature)
     assert sets
-    assert bag(edges) == edges_of(sets)
+    brute_force.assert_min_hashed(bag(edges), sets)
 
     counts = {name: facts["rows"] for name, facts in Journal(spark, f"{out}/progress").state["finished"].items()}
     assert counts["member_sales_enriched"] == len(sales)
     assert counts["features"] == counts["feature_files"] == len(features)
-    assert counts["edge_files"] == counts["edges"] == edges_of(sets).total()
+    assert counts["edge_files"] == counts["edges"] == edges.count()
     stages = {"receipts": "receipts_weekly", "inventory": "inventory_buckets", "assortments": "store_assortments"}
     for stage in (*stages, "inventory_week_product", "assortment_ids"):
         expected = defined(odd_tables, stages.get(stage, stage))
@@ -125,7 +128,7 @@ def test_the_distance_job_pools_seasons(spark, odd_tables):
     pooled = {}
     for (level, unit, _, member), features in member_sets(odd_tables).items():
         pooled.setdefault((level, unit, member), set()).update(features)
-    assert bag(jaccard_lsh_edges(spark, odd_tables)) == edges_of(pooled)
+    brute_force.assert_min_hashed(bag(jaccard_lsh_edges(spark, odd_tables)), pooled)
 
 
 def test_the_distance_job_accepts_decimal_indexes(spark, tmp_path):
@@ -140,11 +143,11 @@ def test_the_distance_job_accepts_decimal_indexes(spark, tmp_path):
 
 def test_the_sweep_writes_a_folder_per_slice_and_can_redo_one(spark, odd_tables, tmp_path):
     sets = {owner: features for owner, features in member_sets(odd_tables).items() if owner[:3] in ALL_SLICES.keys()}
-    assert bag(jaccard_sweep(spark, odd_tables, str(tmp_path))) == edges_of(sets)
+    brute_force.assert_min_hashed(bag(jaccard_sweep(spark, odd_tables, str(tmp_path))), sets)
     assert headers(tmp_path) == {("entityA", "entityB", "JaccardDistance")}
 
     before = files_below(tmp_path)
-    redone = jaccard_sweep(spark, odd_tables, str(tmp_path), Slices(("cls",), (101, 104), ("fw",)))
+    redone = jaccard_sweep(spark, odd_tables, str(tmp_path), Slices(("cls",), (101, 104), ("fw",)), minhash=None)
     assert bag(redone) == edges_of({owner: sets[owner] for owner in sets if owner[:3] == ("class", 101, "fw")})
     assert {name.rpartition("/")[0] for name, _ in before.items() ^ files_below(tmp_path).items()} == {ONE_SLICE}
 
@@ -155,20 +158,74 @@ def test_a_stopped_sweep_keeps_finished_slices_and_redoes_half_written_ones(spar
     def sweep():
         return ResumableSweep(spark, str(tmp_path))
 
-    sweep().run(features.where("feature_level = 'class'"), slices_per_commit=3)
-    finished = files_below(tmp_path)
-    # A shard torn in mid-line, made up for the test.
-    put(tmp_path / "edges/feature_level=na/soar_no=101/season1=fw/part-0.csv", f"{EDGE_HEADER}1,1,0.0\n1")
+    def stop(_):
+        raise InterruptedError
+
+    first = sweep()
+    first.run(features.where("feature_level = 'class'"), slices_per_commit=3)
+    with pytest.raises(InterruptedError):
+        first.run(features, before_commit=stop)
+    written = files_below(tmp_path / "edges")
+    finished = {name: time for name, time in written.items() if name.startswith("feature_level=class")}
+    # One of the shards that were written but not recorded is torn in mid-line on purpose.
+    torn = tmp_path / "edges" / min(written.keys() - finished.keys())
+    torn.write_bytes(torn.read_bytes()[:-6])
     assert bag(sweep().edges().drop("finished_in_run")) == bag(edge for edge in expected if edge[0] == "class")
 
+    for other_settings in ({"minhash": MinHash()}, {"max_distance": 0.5}):
+        with pytest.raises(ValueError, match="settings"):
+            sweep().run(features, **other_settings)
     sweep().run(features)
     complete = files_below(tmp_path)
-    assert finished.items() < complete.items()
+    assert finished.items() < files_below(tmp_path / "edges").items()
     assert bag(sweep().edges()) == bag((*edge, 1 if edge[0] == "class" else 2) for edge in expected)
-    assert sweep().run(features) == []
+    assert sweep().run(features) == 0
     assert files_below(tmp_path) == complete
 
 
+def test_a_distance_limit_gives_the_filtered_full_result(spark, odd_tables):
+    sets = {owner: features for owner, features in member_sets(odd_tables).items() if owner[:3] in ALL_SLICES.keys()}
+    assert any(edge[-1] == 0.5 for edge in edges_of(sets))
+    assert bag(jaccard_sweep(spark, odd_tables, max_distance=0.5)) == bag(e for e in edges_of(sets) if e[-1] < 0.5)
+
+
+def test_files_with_plain_names_and_any_line_ends_replace_their_slices_only(spark, tmp_path):
+    header, odd_member = "member_id,product_assortment_feature,UnitQty,MemberCount", ' a,"b"\r\n\\c\n'
+    quoted = odd_member.replace('"', '""')
+    put(tmp_path / "cls_105.csv", f'{header}\r\n007,f,1,1\r\n"{quoted}",f,2,1\r\n007,g,1,\r\n')
+    put(tmp_path / "other/0.csv", f"{header}\nx,f,1,1\n")
+    first, other, out = {f"{tmp_path}/cls_105.csv": ("cls", 105, "fw")}, f"{tmp_path}/other", f"{tmp_path}/out"
+    sets = {("class", 105, "fw", "007"): {"f", "g"}, ("class", 105, "fw", odd_member): {"f"}}
+    expected = edges_of(sets | {("na", 101, "ss", "x"): {"f"}})
+    assert bag(paths_to_edges(spark, first | {other: ("na", 101, "ss")}, out, minhash=None)) == expected
+
+    stored = files_below(tmp_path / "out")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        paths_to_edges(spark, first | {f"{tmp_path}/missing.csv": ("na", 101, "ss")}, out)
+    with pytest.raises(ValueError, match="season"):
+        load_edge_paths(spark, {other: ("na", 101, None)}, f"{out}/edges")
+    assert files_below(tmp_path / "out") == stored
+    assert bag(paths_to_edges(spark, first, out, max_distance=0.5)) == bag(edge for edge in expected if edge[-1] == 0)
+
+
+@pytest.mark.parametrize("command", ["load", "sweep", "export", "ratings"])
+@pytest.mark.parametrize("stray", ["class_101_fw_jaccard.csv/0.csv", "0.csv", "feature_level=class/0.csv"])
+def test_files_outside_slice_folders_are_refused_before_anything_is_written(spark, tmp_path, command, stray):
+    put(tmp_path / "files" / stray, f"{EDGE_HEADER}a,a,0.0\n")
+    put(tmp_path / "out" / ONE_SLICE / "part-0", "earlier output")
+    stored = files_below(tmp_path / "out")
+    with pytest.raises(ValueError, match="give its slice"):
+        main([command, "--source", f"{tmp_path}/files", "--out", f"{tmp_path}/out"])
+    assert files_below(tmp_path / "out") == stored
+
+
+@pytest.mark.parametrize("options", [[], ["--no-line-breaks"]])
+def test_one_edge_file_with_crlf_loads_under_the_slice_given(spark, tmp_path, options):
+    put(tmp_path / "edges.csv", "entityA,entityB,JaccardDistance\r\n007,008,0.5\r\n")
+    main(["load", "--file", f"{tmp_path}/edges.csv", "cls", "101", "fw", "--out", f"{tmp_path}/table", *options])
+    assert tuples(EDGE_TABLE.read(spark, f"{tmp_path}/table")) == [("class", 101, "fw", "007", "008", 0.5)]
+
+
 def test_loading_twice_adds_nothing(spark, tmp_path):
     put(tmp_path / "files" / ONE_SLICE / "0.csv", f"{EDGE_HEADER}007,008,0.5\n")
     put(tmp_path / "files" / ONE_SLICE / "1.csv", f"{EDGE_HEADER}008,007,0.5\n")
