@@ -71,11 +71,9 @@ def similar_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> Dat
     """
     with configured(documents.sparkSession, _FREE_SHUFFLES):
         texts = identified_texts(documents).select("doc_id", text_bytes())
-        profiles = materialize(_profiles(texts, likeness), "profiles")
-        alike = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "spare")
-        leaders, measures = materialize_measured(
-            alike.agg(F.min("doc_id").alias("doc_id")), "leaders", shingles=F.sum("n_shingles")
-        )
+        profiles, measures = materialize_measured(_profiles(texts, likeness), "profiles", shingles=F.sum("n_shingles"))
+        alike = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "spare")
+        leaders = materialize(alike.agg(F.min("doc_id").alias("doc_id")), "leaders")
         buckets = _buckets(texts, leaders, measures["shingles"] or 0, likeness)
         sets = _sets(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), likeness)
         least = least_reachable(_links_to_pivots(buckets, sets, likeness))
@@ -120,19 +118,18 @@ def _buckets(texts: DataFrame, leaders: DataFrame, shingles: int, likeness: Like
     """
     scheme = PartEnum(likeness.similarity)
     shared = shared_values(
-        texts.join(leaders, "doc_id", "left_semi"),
-        lambda text: scheme.signatures(likeness.shingles(text)),
-        expected=shingles * scheme.signatures_per_feature(),
+        texts, lambda text: scheme.signatures(likeness.shingles(text)), shingles * scheme.signatures_per_feature()
     )
-    shared = materialize(shared.toDF("signature", "doc_id"), "signatures")
-
+    # Copies are dropped from the shared signatures rather than from the texts, which then need no shuffle.
     band = F.col("signature").bitwiseAND(1).cast("int")
+    shared = shared.toDF("signature", "doc_id").join(leaders, "doc_id")
+    shared = materialize(shared.select("signature", "doc_id", F.get("spare", band).alias("spare")), "signatures")
+
     commonest = Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "signature")
     needed = (
-        lookup(shared, shared.groupBy("signature").count(), ["signature"])
-        .join(leaders.select("doc_id", "spare"), "doc_id")
+        lookup(shared, shared.groupBy("signature").count().where("count > 1"), ["signature"], "inner")
         .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") > F.get("spare", band))
+        .where(F.col("place") > F.col("spare"))
     )
     needed = materialize(needed.select("signature", "doc_id"), "signatures")
     pivots = needed.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
