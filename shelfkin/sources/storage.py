@@ -43,14 +43,18 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} already exists")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file a name that isn't taken."""
+        if self.holds(new) or not self._files.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.path}/{new} already exists")
 
     def add_temporary_folder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that lasts as long as the application."""
