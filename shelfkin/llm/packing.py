@@ -1,8 +1,10 @@
 """Packing documents into as few fixed-length sequences as possible, cutting only those that can't fit."""
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ def pack_documents(
     """One row per piece of a document, with the ``sequence_id`` it goes to and its ``offset`` there.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``, the
-    checksum ``ids_crc32`` and, if asked for, its ``ids`` as little-endian 32-bit integers. A document of more
-    than ``capacity`` ids is cut into full pieces after a first one that takes the remainder.
+    checksum ``ids_crc32`` of its ids as little-endian 32-bit integers and, if asked for, the ``ids`` as bytes of
+    the vocabulary's ``id_type``. A document of more than ``capacity`` ids is cut into full pieces after a first
+    one that takes the remainder.
 
     Every row is packed, also one with a null or repeated ``doc_id``, so that copies made by mixing count. A
     null or empty text is just the end id. Other columns are ignored, and no documents give no rows. Equally
@@ -39,7 +42,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     payload = ["ids"] if with_ids else []
-    cut = _cut_documents(documents, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    cut = _cut_documents(documents, vocabulary, capacity)
     pieces = materialize(cut.select(*_PIECE, *payload, F.monotonically_increasing_id().alias("row")), "pieces")
     placed = _place(pieces.drop("ids"), capacity)
     if with_ids:
@@ -71,16 +74,16 @@ def packed_pieces(spark: SparkSession, tables: Tables, tokenizer_dir: str | None
 
 def _cut_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     def cut(texts: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
-        encode, width = vocabulary.encoder(), TOKEN_ID.itemsize
+        encode, id_type = vocabulary.encoder(), vocabulary.id_type()
         for doc_id, text in texts:
-            ids = encode(text)
-            total, start = len(ids) // width, 0
-            for piece, end in enumerate(range(total % capacity or capacity, total + 1, capacity)):
-                yield doc_id, piece, start, end - start, ids[start * width : end * width]
+            ids, start = np.frombuffer(encode(text), TOKEN_ID), 0
+            for piece, end in enumerate(range(len(ids) % capacity or capacity, len(ids) + 1, capacity)):
+                own = ids[start:end]
+                yield doc_id, piece, start, len(own), zlib.crc32(own), own.astype(id_type).tobytes()
                 start = end
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
-    return map_rows(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_rows(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:

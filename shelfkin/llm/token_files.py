@@ -117,7 +117,7 @@ def _write_file(
     if (first := next(texts, None)) is None:
         return
     encode = vocabulary.encoder()
-    schema = _file_schema(pa.uint16() if vocabulary.largest_id() < 1 << 16 else pa.uint32(), sequence_length)
+    schema = _file_schema(pa.from_numpy_dtype(vocabulary.id_type()), sequence_length)
     files, root = fs.FileSystem.from_uri(folder)
     name = f"tokens-{TaskContext.get().partitionId():08d}.arrows"
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"

@@ -41,9 +41,10 @@ class Vocabulary:
         encode = words.encode_by_word if self.by_word else words.encode
         return lambda text: encode(text.decode("utf-8", "replace")) + end
 
-    def largest_id(self) -> int:
-        """The greatest id that the encoder can return."""
-        return max(self.end_id, *_word_cache(self.path).tokenizer.get_vocab().values())
+    def id_type(self) -> np.dtype:
+        """How ids are best stored: as unsigned little-endian integers of 16 bits if all fit, or else of 32."""
+        largest = max(self.end_id, *_word_cache(self.path).tokenizer.get_vocab().values())
+        return np.dtype("<u2") if largest < 1 << 16 else TOKEN_ID
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -67,10 +67,11 @@ def test_sequences_hold_every_row_whole_and_without_gaps(spark):
     packed = pack_documents(documents(spark, rows), training_vocabulary(), capacity)
     found, sequences = Counter(), defaultdict(bytes)
     for piece in sorted(packed.collect(), key=lambda piece: piece.offset):
-        assert piece.ids_crc32 == zlib.crc32(piece.ids) and piece.length * 4 == len(piece.ids)
-        assert piece.offset * 4 == len(sequences[piece.sequence_id]) and piece.offset + piece.length <= capacity
+        ids = np.frombuffer(piece.ids, "<u2").astype(TOKEN_ID)
+        assert piece.ids_crc32 == zlib.crc32(ids) and piece.length == len(ids)
+        assert piece.offset * 2 == len(sequences[piece.sequence_id]) and piece.offset + piece.length <= capacity
         sequences[piece.sequence_id] += piece.ids
-        found[piece.doc_id, piece.piece, piece.start, tuple(np.frombuffer(piece.ids, TOKEN_ID).tolist())] += 1
+        found[piece.doc_id, piece.piece, piece.start, tuple(ids.tolist())] += 1
     assert found == expected
     assert len(sequences) <= best_fit_decreasing([len(ids) for *_, ids in expected.elements()], capacity)
     assert dict(tuples(assemble_sequences(packed).select("sequence_id", "ids"))) == sequences
