@@ -11,7 +11,7 @@ from xxhash import xxh32_intdigest
 _WORD_NGRAMS = range(1, 3)
 _CHARACTER_NGRAMS = range(2, 5)
 
-_DITTO = xxh32_intdigest(b"")
+_DITTO = ord("〃")
 _STEP = np.uint32(0x01000193)
 _SCATTER = np.uint32(0x9E3779B1)
 
@@ -76,11 +76,15 @@ class SubwordModel:
     def _buckets(self, text: bytes) -> np.ndarray:
         """The row of ``vectors`` for each n-gram. Spaces mark both ends, so even an empty text has one.
 
-        A word that repeats the one before it counts as a ditto mark, so that stutter is learnt for all words.
+        A word that repeats the one before it is replaced by ditto marks, so that stutter is learnt for all words.
         """
         words = np.fromiter(map(xxh32_intdigest, text.split()), np.uint32)
-        words[1:][words[1:] == words[:-1]] = _DITTO
-        characters = np.frombuffer(f" {text.decode('utf-8', 'replace')} ".encode("utf-32-le"), "<u4")
+        characters = np.frombuffer(bytearray(f" {text.decode('utf-8', 'replace')} ", "utf-32-le"), "<u4")
+        if len(repeats := np.flatnonzero(words[1:] == words[:-1]) + 1):
+            words[repeats] = _DITTO
+            is_blank = (characters == 0x20) | ((characters >= 0x09) & (characters <= 0x0D))
+            for start, end in np.flatnonzero(is_blank[1:] != is_blank[:-1]).reshape(-1, 2)[repeats] + 1:
+                characters[start:end] = _DITTO
         hashes = np.concatenate([*_ngrams(words, _WORD_NGRAMS), *_ngrams(characters, _CHARACTER_NGRAMS)])
         hashes *= _SCATTER
         hashes >>= 33 - len(self.vectors).bit_length()
