@@ -14,6 +14,7 @@ from shelfkin.operators.sets.close_pairs import close_pairs
 from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.sources.layered import LayeredTable
 from shelfkin.sources.scratch import materialize
+from shelfkin.sources.storage import Journal
 from shelfkin.sources.versioned import Change
 
 _KEY = ("div_no", "entity_a", "entity_b")
@@ -25,10 +26,14 @@ _HOLDING = [*_MEMBER, "prodirlnbr"]
 def update_edges(purchases: DataFrame, path: str, delivery: str, at_most: float = 0.8) -> DataFrame:
     """Add a named delivery of ``purchases`` to the table and return the ``edge_changes``; a replay has none.
 
-    A delivery that was stopped halfway must be sent again before any other. All need the same ``at_most``.
+    A delivery that was stopped halfway must be sent again before any other. The first one fixes ``at_most``.
     """
     spark, change = purchases.sparkSession, Change(delivery)
-    holdings, edges = _holdings(spark, path), _edges(spark, path)
+    holdings, edges, settings = _holdings(spark, path), _edges(spark, path), Journal(spark, f"{path}/settings")
+    if not settings.state:
+        settings.record({"at_most": at_most})
+    if settings.state["at_most"] != at_most:
+        raise ValueError(f"the pairs at {path} were made with at_most={settings.state['at_most']}")
     if edges.layers.has_applied(change):
         return edge_changes(edges.read().limit(0), edges.read().limit(0))
     if stopped := holdings.layers.sources - edges.layers.sources - {delivery}:

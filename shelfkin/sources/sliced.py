@@ -14,9 +14,9 @@ from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import observed, scratch_path
 from shelfkin.sources.storage import Folder, check_replaceable
 
-# Quotes are doubled. With Spark's defaults, blanks, carriage returns and NUL
-# would not survive. Files with quoted line breaks can't be split between tasks, so shards are kept small.
-CSV_OPTIONS = {
+# Quotes are doubled. With Spark's defaults, blanks, carriage returns and NUL would not survive.
+# Files with quoted line breaks can't be split between tasks, so shards are kept small.
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -146,7 +146,7 @@ class Layout:
 
     @property
     def _options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
+        return _CSV_OPTIONS if self.file_format == "csv" else {}
 
 
 def _ddl(columns: Mapping[str, str]) -> str:

@@ -104,6 +104,8 @@ def test_purchases_and_returns_insert_update_and_delete_only_their_members_edges
     assert rows_written_since(before, tmp_path) == 4 + 3
 
     assert update_edges(purchases(spark, earlier), path, "summer").isEmpty()
+    with pytest.raises(ValueError, match="at_most"):
+        update_edges(purchases(spark, later), path, "spring", at_most=0.5)
     for name in ("winter", "winter, sent again"):
         merge_edge_changes(changes, path, name)
         active = read_edges(spark, path).where("entity_a NOT LIKE 'idle%'")
