@@ -7,8 +7,8 @@ from shelfkin.sources.tables import Tables, location
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "embeddings": "vec_id bigint, embedding array<float>, label bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

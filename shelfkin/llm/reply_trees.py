@@ -58,7 +58,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     Every row is a turn, also a repeated one. Null turns come last; ties go by role and the MD5 of the text.
     """
     role = F.coalesce("role", F.lit(""))
-    turns = conversations.select("conv_id", "turn", "role", "text", F.md5(whole_text()).alias("digest"))
+    known = conversations.where(F.col("conv_id").isNotNull())
+    turns = known.select("conv_id", "turn", "role", "text", F.md5(whole_text()).alias("digest"))
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, "digest"))
     numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
