@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup, matching, tiled_join
-from shelfkin.operators.ranking import dense_numbers, top_k
+from shelfkin.operators.ranking import dense_numbers, running_total, top_k
 from shelfkin.session import configured
 from shelfkin.sources.literal import literal_rows
 from tests.support import AS_IF_HUGE, bag, final_plan, tuples
@@ -54,6 +54,12 @@ def test_dense_numbers_without_groups(spark):
     assert bag(dense_numbers(spark.range(500), [], [F.desc("id")], "number")) == bag((n, 500 - n) for n in range(500))
 
 
+def test_running_totals_equal_a_window_when_groups_span_ranges(spark):
+    rows, value = with_hot_key(spark, 3000), F.col("id") % 7
+    expected = F.sum(value).over(Window.partitionBy("key").orderBy("id")) - value
+    assert bag(running_total(rows, ["key"], ["id"], value, "before")) == bag(rows.withColumn("before", expected))
+
+
 def test_top_k_cuts_groups_down_before_the_shuffle(spark):
     best = top_k(with_hot_key(spark, 1000), ["key"], [F.desc("id")], 2)
     assert "2, Partial" in final_plan(best)
