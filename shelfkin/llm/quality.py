@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from shelfkin.llm.corpus import identified_texts, one_row_per_id, read_corpus, text_bytes
 from shelfkin.llm.subwords import SubwordModel
 from shelfkin.llm.workers import map_rows, ship_package
-from shelfkin.sources.scratch import materialize_measured
+from shelfkin.operators.joins import stack
+from shelfkin.sources.literal import literal_rows
+from shelfkin.sources.scratch import materialize, materialize_measured
 from shelfkin.sources.tables import Tables
 
 MIN_SCORE = 0.3
@@ -56,29 +58,33 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     chosen = labels.join(texts, "doc_id", "left_semi").orderBy(lot, "doc_id").limit(training.max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", text_bytes(), F.col("quality").cast("int"))
     examples, measures = materialize_measured(examples, "examples", rows=F.count("*"))
-
-    model = SubwordModel.untrained(training.bucket_bits, training.dimension, classes=2, seed=training.seed)
     if not measures["rows"]:
-        return model
+        return _untrained(training)
     showings = math.ceil(training.min_steps / measures["rows"])
     steps = examples.withColumn("showing", F.explode(F.sequence(F.lit(1), F.lit(showings))))
+
+    # Between epochs the model stays in a table, from which it reaches each shard as its first row.
+    model = literal_rows(documents.sparkSession, [], "model binary")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(training.shards - 1)))
     for epoch in range(training.epochs):
         turn = F.xxhash64(lot, F.lit(epoch), "showing")
-        shards = steps.repartitionById(training.shards, F.pmod(turn, F.lit(training.shards)).cast("int"))
-        shuffled = shards.sortWithinPartitions(turn).select("text", "quality")
-        descend = partial(_descend, model.to_bytes(), training, epoch, showings * measures["rows"] / training.shards)
-        fitted = map_rows(shuffled, descend, "model binary, examples int").collect()
-        model = SubwordModel.average([SubwordModel.from_bytes(row[0]) for row in fitted], [row[1] for row in fitted])
-    return model
+        dealt = steps.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(training.shards)).cast("int")})
+        shards = stack(model.withColumn("shard", every_shard), dealt).repartitionById(training.shards, "shard")
+        shuffled = shards.sortWithinPartitions(F.asc_nulls_first("turn")).select("model", "text", "quality")
+        descend = partial(_descend, training, epoch, showings * measures["rows"] / training.shards)
+        fitted = map_rows(shuffled, descend, "model binary, examples int")
+        model = materialize(map_rows(fitted.repartition(1), _average, "model binary"), "model")
+    return SubwordModel.from_bytes(model.first().model)
 
 
 def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
     """The probability that the whole ``text`` of a row is of quality 1. Null counts as empty."""
     ship_package(spark)
+    folded = model.folded()
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.probabilities(text.as_py())[1] for text in texts], pa.float64())
+        return pa.array([folded.probabilities(text.as_py())[1] for text in texts], pa.float64())
 
     return score(text_bytes())
 
@@ -107,13 +113,24 @@ def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
-def _descend(
-    start: bytes, training: Training, epoch: int, expected: float, examples: Iterator[tuple[bytes, int]]
-) -> Iterator[tuple[bytes, int]]:
+def _untrained(training: Training) -> SubwordModel:
+    return SubwordModel.untrained(training.bucket_bits, training.dimension, classes=2, seed=training.seed)
+
+
+def _descend(training: Training, epoch: int, expected: float, rows: Iterator[tuple]) -> Iterator[tuple[bytes, int]]:
     """One shard's part of an epoch, over about ``expected`` examples."""
-    model, seen = SubwordModel.from_bytes(start), 0
-    for text, label in examples:
+    model, seen = _untrained(training), 0
+    for start, text, label in rows:
+        if start:
+            model = SubwordModel.from_bytes(start)
+            continue
         progress = (epoch + min(seen / expected, 1)) / training.epochs
         model.learn(text, label, training.rate * (1 - progress))
         seen += 1
     yield model.to_bytes(), seen
+
+
+def _average(fitted: Iterator[tuple[bytes, int]]) -> Iterator[tuple[bytes]]:
+    """The mean of the shards' models, summed in a fixed order."""
+    models, shares = zip(*sorted(fitted), strict=True)
+    yield (SubwordModel.average(list(map(SubwordModel.from_bytes, models)), list(shares)).to_bytes(),)

@@ -2,7 +2,6 @@
 
 import io
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -48,10 +47,15 @@ class SubwordModel:
         np.savez(stored, *self._parts())
         return stored.getvalue()
 
+    def folded(self) -> "SubwordModel":
+        """The same classifier with one number per n-gram and class: the mean commutes with the linear layer."""
+        return SubwordModel(self.vectors @ self.weights, np.eye(len(self.biases), dtype=np.float32), self.biases)
+
     def probabilities(self, text: bytes) -> np.ndarray:
         """The probability of each class, from all n-grams of the UTF-8 text."""
-        logits = self._bucket_logits.take(self._buckets(text), axis=1).mean(axis=1, dtype=np.float64)
-        return _softmax(logits + self.biases)
+        found = self.vectors.take(self._buckets(text), axis=0)
+        mean = np.array([column.sum() for column in found.T], np.float64) / len(found)
+        return _softmax(mean @ self.weights + self.biases)
 
     def learn(self, text: bytes, label: int, rate: float) -> None:
         """One step of stochastic gradient descent on the cross entropy.
@@ -66,12 +70,6 @@ class SubwordModel:
         self.vectors[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), self.weights @ error)
         self.weights -= rate * np.outer(mean, error)
         self.biases -= rate * error
-        self.__dict__.pop("_bucket_logits", None)
-
-    @cached_property
-    def _bucket_logits(self) -> np.ndarray:
-        """The output layer applied to each vector. It is linear, so the mean may be taken afterwards."""
-        return self.weights.T @ self.vectors.T
 
     def _buckets(self, text: bytes) -> np.ndarray:
         """The row of ``vectors`` for each n-gram. Spaces mark both ends, so even an empty text has one.
