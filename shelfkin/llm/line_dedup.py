@@ -85,7 +85,7 @@ class LineIndex:
 
         Lines that repeat only within one document stay. Other columns pass through, but ``n_lines``, counted
         before dropping, and ``n_dropped`` replace any of those names. A document that loses every line stays,
-        with an empty text.
+        with an empty text, and no documents give no rows.
         """
         others = [documents[f"`{name}`"] for name in documents.columns if name not in ("doc_id", "text")]
         documents = one_row_per_id(documents.select("doc_id", whole_text().alias("text"), *others), "doc_id")

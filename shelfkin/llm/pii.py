@@ -119,7 +119,7 @@ def find_personal_data(
 
     Context reaches ``CONTEXT_CHARS`` to each side, but not past another proposal of the kind. Spans of different
     kinds may overlap. A null or empty text has none. Rows without ``doc_id`` are left out, and of rows that
-    share one the greatest text counts. Other columns are ignored.
+    share one the greatest text counts. Other columns are ignored, and no documents give no rows.
     """
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     spans = _proposals(identified_texts(documents), recognizers).withColumn("end", F.sum("advance").over(so_far))

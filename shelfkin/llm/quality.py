@@ -56,6 +56,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     labels = one_row_per_id(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)), "doc_id")
     lot = F.xxhash64(F.lit(training.seed), "doc_id")
     chosen = labels.join(texts, "doc_id", "left_semi").orderBy(lot, "doc_id").limit(training.max_examples)
+    # At most ``max_examples`` ids and labels.
     examples = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", text_bytes(), F.col("quality").cast("int"))
     examples, measures = materialize_measured(examples, "examples", rows=F.count("*"))
     if not measures["rows"]:
@@ -78,7 +79,10 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
 
 
 def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
-    """The probability that the whole ``text`` of a row is of quality 1. Null counts as empty."""
+    """The probability that the whole ``text`` of a row is of quality 1.
+
+    Every row is scored, whatever its id and other columns hold. A null text scores as the empty one does.
+    """
     ship_package(spark)
     folded = model.folded()
 
@@ -106,7 +110,7 @@ def corpus_quality_model(spark: SparkSession, tables: Tables) -> SubwordModel:
 
 
 def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out."""
+    """Every document's quality score and predicted label, and whether its label was held out."""
     score = quality_score(spark, corpus_quality_model(spark, tables))
     documents = read_corpus(spark, tables, "documents")
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
