@@ -7,6 +7,7 @@ from shelfkin.plans import edge_updates
 from shelfkin.plans.assortment_register import read_register, register_assortments
 from shelfkin.plans.edge_updates import merge_edge_changes, read_edges, update_edges
 from shelfkin.plans.feature_totals import merge_delivery, read_totals
+from shelfkin.plans.registered_sales import Run, label_sales
 from shelfkin.sources.layered import LayeredTable
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.tables import read_table
@@ -50,6 +51,16 @@ def test_the_register_never_renumbers(spark, tmp_path):
     assert bag(register) == bag([*tees, ("prd_5_Jeans_fall_aged", "z", 1, 2)])
 
 
+def test_repeating_a_labelling_run_adds_no_ids_and_no_rows(spark, odd_tables, tmp_path):
+    assortments, register = spark.createDataFrame(defined(odd_tables, "store_assortments")), f"{tmp_path}/register"
+    expected, sizes = [row for row in tuples(defined(odd_tables, "registered_sales_labels")) if row[1] <= 201726], set()
+    for _ in ("once", "again"):
+        sales = label_sales(assortments, odd_tables, register, f"{tmp_path}/sales", Run(1, through=201726))
+        assert expected and bag(sales) == bag(expected)
+        sizes.add(read_register(spark, register).count())
+    assert len(sizes) == 1
+
+
 def purchases(spark, rows):
     columns = "div_no bigint, member_id string, prodirlnbr bigint, unitqty bigint"
     return literal_rows(spark, [(5, *row) for row in rows], columns)
