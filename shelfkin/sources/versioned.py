@@ -29,12 +29,11 @@ class VersionedTable:
     some thousands. Nothing is ever deleted: ``unused_folders`` tells a retention job what may go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._is_divided = part is not None
-        self._part = F.coalesce(part, F.lit(0)).cast("bigint") if self._is_divided else F.lit(0)
+        self._part = F.coalesce(part, F.lit(0)).cast("bigint")
         self._journal = Journal(spark, f"{path}/journal")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
@@ -60,8 +59,6 @@ class VersionedTable:
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that ``rows`` fall in."""
-        if not self._is_divided:
-            return {0}
         return {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def has_applied(self, change: Change) -> bool:
@@ -78,7 +75,7 @@ class VersionedTable:
         folder = uuid.uuid4().hex
         target = f"{self._path}/data/{folder}"
         placed = rows.to(StructType.fromDDL(self._schema)).withColumn(_PART, self._part)
-        (placed.hint("rebalance", _PART) if self._is_divided else placed).write.partitionBy(_PART).parquet(target)
+        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
 
         names = Folder(self._spark, target).names()
         written = {int(name.partition("=")[2]): folder for name in names if name.startswith(f"{_PART}=")}
