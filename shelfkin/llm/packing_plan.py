@@ -21,14 +21,22 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
     From the longest length down, the gap beside a piece is filled exactly by one, two or three others for
     as long as they are in stock. What is left then goes by best fit.
+
+    Short pieces that fill a gap exactly can strand a longer one that had nowhere else to go. So the plan is
+    made twice, once with only the combinations that hold the longest piece that fits, and the better one wins.
     """
     if any(not 1 <= length <= capacity for length in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
+    plans = (_plan(counts, capacity, with_longest) for with_longest in (True, False))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, with_longest: bool) -> list[Pattern]:
     stock = Counter(counts)
     index = _SumIndex(stock)
     patterns = []
     for length in sorted(stock, reverse=True):
-        complements = index.combinations(capacity - length)
+        complements = index.combinations(capacity - length, with_longest)
         while stock[length] and (complement := next(complements, None)) is not None:
             lengths = tuple(sorted((length, *complement), reverse=True))
             needed = Counter(lengths)
@@ -49,16 +57,22 @@ class _SumIndex:
         self._stock = stock
         self._pairs: dict[int, list[int]] = {}
 
-    def combinations(self, total: int) -> Iterator[tuple[int, ...]]:
-        """The fewest pieces first, then the most even ones, which saves short pieces for narrow gaps."""
-        yield (total,) if total else ()
-        for shorter in self._pairs_of(total):
-            yield total - shorter, shorter
-        for shortest in range(total // 3, 0, -1):
-            for middle in self._pairs_of(total - shortest) if self._stock[shortest] else ():
-                if middle < shortest or not self._stock[shortest]:
+    def combinations(self, total: int, with_longest: bool) -> Iterator[tuple[int, ...]]:
+        """Up to three lengths with this sum, those with the longest first. The caller may use them up meanwhile."""
+        if not total:
+            yield ()
+        for longest in range(total, (total - 1) // 3, -1):
+            if not self._stock[longest]:
+                continue
+            rest = total - longest
+            if rest <= longest:
+                yield (longest, rest) if rest else (longest,)
+            for shortest in self._pairs_of(rest):
+                if rest - shortest > longest or not self._stock[longest]:
                     break
-                yield total - shortest - middle, middle, shortest
+                yield longest, rest - shortest, shortest
+            if with_longest and self._stock[longest]:
+                return
 
     def _pairs_of(self, total: int) -> list[int]:
         """The shorter length of each pair, descending."""

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,8 +44,9 @@ def test_plan_fills_gaps_with_singles_pairs_and_triples_where_best_fit_wastes_ro
     assert best_fit_decreasing(list(Counter(counts).elements()), 100) > 14
 
 
-def test_plan_is_within_a_hundredth_of_the_fewest_sequences_possible():
-    lengths = np.random.default_rng(3).lognormal(6.3, 1, 20_000).astype(int) % 1024 + 1
+@pytest.mark.parametrize("pieces", [500, 20_000])
+def test_plan_is_within_a_hundredth_of_the_fewest_sequences_possible(pieces):
+    lengths = np.random.default_rng(3).lognormal(6.3, 1, pieces).astype(int) % 1024 + 1
     sequences = sum(pattern.sequences for pattern in plan_sequences(Counter(lengths.tolist()), 1024))
     assert sequences <= 1.01 * math.ceil(lengths.sum() / 1024)
 
