@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfkin.llm.chat_template import format_conversations
 from shelfkin.llm.corpus import one_row_per_id, whole_text
-from shelfkin.operators.joins import lookup
+from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.ranking import top_k
 from shelfkin.sources.scratch import materialize_measured
 
 _MESSAGE = ["tree_id", "message_id"]
+_ANCESTOR = ["tree_id", "ancestor"]
 _PATH = ["tree_id", "leaf_id", "rank_no", "score"]
 
 
@@ -37,7 +38,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     levels = _climb(messages.select(*_MESSAGE, F.col("parent_id").alias("ancestor"), F.lit(1).alias("turns"), "score"))
 
     parents = levels[0].select("tree_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = levels[-1].where(F.col("ancestor").isNull()).join(parents, _MESSAGE, "left_anti")
+    leaves = _arrived(levels).join(parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "score": F.col("score") / F.col("turns")})
     chosen = top_k(leaves, ["tree_id"], [F.desc("score"), F.desc("turns"), "leaf_id"], paths_per_tree)
 
@@ -66,7 +67,10 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
-    """Level k has each message's ``ancestor`` 2^k steps up, or null, and the ``turns`` and ``score`` on the way."""
+    """Level k has each message's ``ancestor`` 2^k steps up, or null, and the ``turns`` and ``score`` on the way.
+
+    A message that has reached its root is in no later level, so a few long threads cost the others nothing.
+    """
     levels, climbing = [], None
     while True:
         level, measures = materialize_measured(links, "ancestors", climbing=F.count("ancestor"))
@@ -74,11 +78,17 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         # In a tree every step brings some message to its root, so what stays the same lies on a cycle.
         if measures["climbing"] in (0, climbing):
             return levels
-        climbing = measures["climbing"]
-        above = level.toDF("tree_id", "ancestor", "further", "turns_above", "score_above")
-        links = lookup(level, above, ["tree_id", "ancestor"]).select(
+        climbing, climbers = measures["climbing"], level.where(F.col("ancestor").isNotNull())
+        known = climbers.union(_arrived(levels)).toDF(*_ANCESTOR, "further", "turns_above", "score_above")
+        above = known.join(climbers.select(*_ANCESTOR).distinct(), _ANCESTOR, "left_semi")
+        links = lookup(climbers, above, _ANCESTOR).select(
             *_MESSAGE,
             F.col("further").alias("ancestor"),
             (F.col("turns") + F.coalesce("turns_above", F.lit(0))).alias("turns"),
             (F.col("score") + F.coalesce("score_above", F.lit(0.0))).alias("score"),
         )
+
+
+def _arrived(levels: list[DataFrame]) -> DataFrame:
+    """The messages that have reached their root, with the ``turns`` and ``score`` of their whole path."""
+    return stack(*levels).where(F.col("ancestor").isNull())
