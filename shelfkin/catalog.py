@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfkin.assortments import choices, offers, tagging, weekly
+from shelfkin.assortments import choices, offers, planning, tagging, weekly
 from shelfkin.assortments import reports as range_reports
 from shelfkin.features import ratings
 from shelfkin.features import tables as feature_tables
@@ -17,7 +17,7 @@ from shelfkin.quality import facts, masters
 from shelfkin.sales import members as member_sales
 from shelfkin.sales import reports as sales_reports
 from shelfkin.sales import till
-from shelfkin.similarity import across_slices, neighbours, pairs, sizing
+from shelfkin.similarity import across_slices, backtest, neighbours, pairs, sizing
 from shelfkin.supply import hierarchy, inventory, products, receipts
 from shelfkin.supply import reports as supply_reports
 
@@ -67,6 +67,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         range_reports.nearest_store_by_range,
         range_reports.assortment_performance,
         range_reports.aged_range_share,
+        planning.product_substitution,
+        planning.store_core_range,
     ),
     "Features and ratings": (
         feature_tables.member_features,
@@ -100,6 +102,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         sizing.distance_histogram,
         sizing.approx_distance_quantiles,
         sizing.lsh_recall_report,
+        sizing.lsh_recall_estimate,
+        backtest.similarity_backtest,
     ),
     "Member network": (
         network.member_components,

@@ -21,6 +21,11 @@ def distance_columns() -> dict[str, Column]:
     return {"union_count": union, "jaccard_distance": 1 - F.col("shared_count") / union}
 
 
+def distance_band() -> Column:
+    """The ``band`` of a pair with ``shared_count`` and ``union_count``: the whole tenths in its distance."""
+    return F.expr("10 * (union_count - shared_count) div union_count").cast("int").alias("band")
+
+
 @dataclass(frozen=True)
 class DistanceLimit:
     """An upper limit on Jaccard distance, compared in whole numbers."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
-from shelfkin.functions.jaccard import distance_columns, similarity
+from shelfkin.functions.jaccard import distance_band, distance_columns, similarity
 from shelfkin.operators.joins import lookup
 from shelfkin.operators.ranking import top_k
 from shelfkin.operators.sets.item_sets import ItemSets
@@ -102,9 +102,25 @@ def lsh_recall_report(spark: SparkSession, tables: Tables, minhash: MinHash = DE
         .agg(F.count("*").alias("shared_count"), F.bool_or(minhash.collides()).alias("is_found"))
         .withColumns(distance_columns())
     )
-    band = F.expr("10 * (union_count - shared_count) div union_count").cast("int")
-    return pairs.groupBy("feature_level", band.alias("band")).agg(
+    return pairs.groupBy("feature_level", distance_band()).agg(
         F.sum("pairs").alias("exact_pairs"),
         F.sum(F.col("pairs") * (1 - F.pow("jaccard_distance", minhash.tables))).alias("expected_pairs"),
         F.sum(F.col("pairs") * F.col("is_found").cast("int")).alias("found_pairs"),
     )
+
+
+def lsh_recall_estimate(spark: SparkSession, tables: Tables, minhash: MinHash = DEFAULT_MINHASH) -> DataFrame:
+    """Per level and tenth of distance: the pairs there are, and the share that min-hashing can be expected to find.
+
+    Unlike ``lsh_recall_report`` it hashes nothing, and counts the pairs that only best sellers join without listing
+    them. ``found_pairs`` follows from the chance of missing a pair at distance d, which is d ** tables.
+    """
+    chance = 1 - F.pow(1 - similarity(), minhash.tables)
+    found = F.least(F.round(F.sum(F.col("pairs") * chance)).cast("bigint"), F.sum("pairs"))
+    return (
+        Overlaps(feature_sets(spark, tables))
+        .histogram()
+        .groupBy("feature_level", distance_band())
+        .agg(F.sum("pairs").alias("pair_count"), found.alias("found_pairs"))
+        .withColumn("recall", F.col("found_pairs") / F.col("pair_count"))
+    )

@@ -20,6 +20,8 @@ SKEW_PRONE_QUERIES = [
     "lookalike_audience",
     "neighbour_recommendations",
     "nearest_store_by_range",
+    "similarity_backtest",
+    "lsh_recall_estimate",
 ]
 
 
