@@ -30,22 +30,24 @@ def format_conversations(turns: DataFrame, key: Sequence[str], trained_role: str
     """
     head = F.concat(F.lit(_OPEN), _escaped(F.coalesce("role", F.lit("")), _ROLE_ESCAPES), F.lit("\n"))
     tail = f"{_CLOSE}\n"
+    # The key goes by other names here, so that it can't clash with the working columns.
+    aliases = [f"key_{number}" for number in range(len(key))]
     rendered = turns.select(
-        F.struct(*key).alias("key"),
+        *(F.col(name).alias(alias) for name, alias in zip(key, aliases, strict=True)),
         "position",
         (F.col("role") == trained_role).alias("is_trained"),
         F.length(head).alias("head_length"),
         F.concat(head, _escaped(whole_text(), _TEXT_ESCAPES), F.lit(tail)).alias("turn"),
     )
-    so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*aliases).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rendered.withColumn("length", F.length("turn")).withColumn("end", F.sum("length").over(so_far))
     start, end = F.col("end") - F.col("length") + F.col("head_length"), F.col("end") - len(tail)
     span = F.when(F.col("is_trained"), F.struct(start.alias("start"), end.alias("end")))
-    conversations = placed.groupBy("key").agg(
+    conversations = placed.groupBy(*aliases).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
-    return conversations.select("key.*", "formatted", "loss_spans")
+    return conversations.toDF(*key, "formatted", "loss_spans")
 
 
 def parsed_turns(formatted: Column) -> Column:

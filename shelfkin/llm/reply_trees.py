@@ -1,6 +1,7 @@
 """From trees of messages and their replies to the best conversations in them.
 
-Self-joins double each message's reach towards its root, so a thread of n turns takes log n of them.
+Self-joins double each message's reach towards its root, so a thread of n turns takes log n of them. They
+carry ids and scores only. The texts are shuffled once, by tree, and stay where they are until they are formatted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +11,13 @@ from shelfkin.llm.chat_template import format_conversations
 from shelfkin.llm.corpus import one_row_per_id, whole_text
 from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.ranking import top_k
-from shelfkin.sources.scratch import materialize_measured
+from shelfkin.sources.scratch import materialize, materialize_measured
 
 _MESSAGE = ["tree_id", "message_id"]
 _ANCESTOR = ["tree_id", "ancestor"]
 _PATH = ["tree_id", "leaf_id", "rank_no", "score"]
+# A tree with more messages sheds those off its chosen paths before the rest meet in one task.
+LARGE_TREE = 10_000
 
 
 def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -22,7 +25,7 @@ def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFram
     return format_conversations(best_paths(messages, paths_per_tree), _PATH)
 
 
-def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame, paths_per_tree: int = 1, large_tree: int = LARGE_TREE) -> DataFrame:
     """The turns of each tree's best paths from a root to a leaf.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns
@@ -31,7 +34,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
 
     A message whose parent is null or missing is a root. Messages in or below a cycle have no root and are left
     out, as are those without ``tree_id`` or ``message_id``. Of rows that share both, the greatest counts. A
-    null or NaN score is 0, and no messages give no rows.
+    null or NaN score is 0, and no messages give no rows. No result depends on ``large_tree``.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     messages = one_row_per_id(messages.select(*_MESSAGE, "parent_id", "role", "text", score), *_MESSAGE)
@@ -41,16 +44,15 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     leaves = _arrived(levels).join(parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "score": F.col("score") / F.col("turns")})
     chosen = top_k(leaves, ["tree_id"], [F.desc("score"), F.desc("turns"), "leaf_id"], paths_per_tree)
+    steps = materialize(_steps(materialize(chosen.select(*_PATH, "turns"), "leaves"), levels), "steps")
 
-    # Starting from the leaves, each level adds the message halfway between those found so far.
-    paths = chosen.select(*_PATH, "message_id", (F.col("turns") - 1).alias("position"))
-    for height, level in reversed(list(enumerate(levels[:-1]))):
-        above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - 2**height).alias("position"))
-        paths = lookup(paths, level.select(*_MESSAGE, "ancestor"), _MESSAGE)
-        paths = paths.select(*_PATH, F.inline(F.array(F.struct("message_id", "position"), above)))
-        paths = paths.where(F.col("position") >= 0)
-    turns = lookup(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return turns.select(*_PATH, "position", "role", "text")
+    texts = messages.select(*_MESSAGE, "role", "text")
+    large = levels[0].groupBy("tree_id").count().where(F.col("count") > large_tree).select("tree_id")
+    large, measures = materialize_measured(large, "large-trees", trees=F.count("*"))
+    if measures["trees"]:
+        on_paths = lookup(lookup(texts, large, ["tree_id"], "left_semi"), steps, _MESSAGE, "left_semi")
+        texts = lookup(texts, large, ["tree_id"], "left_anti").unionByName(on_paths)
+    return _with_texts(steps, texts)
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
@@ -58,11 +60,11 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
     Every row is a turn, also a repeated one. Null turns come last; ties go by role and the MD5 of the text.
     """
-    role = F.coalesce("role", F.lit(""))
+    role, digest = F.coalesce("role", F.lit("")), F.unhex(F.md5(whole_text())).alias("digest")
     known = conversations.where(F.col("conv_id").isNotNull())
-    turns = known.select("conv_id", "turn", "role", "text", F.md5(whole_text()).alias("digest"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, "digest"))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
+    turns = known.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text", digest)
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), role, "digest"))
+    numbered = turns.select("tree_id", number.alias("message_id"), "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
@@ -92,3 +94,32 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 def _arrived(levels: list[DataFrame]) -> DataFrame:
     """The messages that have reached their root, with the ``turns`` and ``score`` of their whole path."""
     return stack(*levels).where(F.col("ancestor").isNull())
+
+
+def _steps(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The ``message_id`` at each ``position`` of the paths that end in these leaves.
+
+    Each level adds the message halfway between those found so far. A path joins in at the first level that is
+    shorter than itself.
+    """
+    ends = leaves.select(*_PATH, F.col("leaf_id").alias("message_id"), (F.col("turns") - 1).alias("position"))
+    steps = ends.limit(0)
+    for height, level in reversed(list(enumerate(levels[:-1]))):
+        reach = 2**height
+        steps = steps.union(ends.where(F.col("position").between(reach, 2 * reach - 1)))
+        steps = lookup(steps, level.select(*_MESSAGE, "ancestor").where(F.col("ancestor").isNotNull()), _MESSAGE)
+        above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - reach).alias("position"))
+        steps = steps.select(*_PATH, F.inline(F.array(F.struct("message_id", "position"), above)))
+        steps = steps.where(F.col("position") >= 0)
+    return steps.union(ends.where(F.col("position") == 0))
+
+
+def _with_texts(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step the ``role`` and ``text`` of its message, and leave the rows partitioned by tree.
+
+    A join would shuffle the texts again by its whole key, whereas a window accepts a part of it.
+    """
+    places = steps.select(*_MESSAGE, F.struct("leaf_id", "rank_no", "score", "position").alias("place"))
+    both = stack(texts.repartition("tree_id"), places.repartition("tree_id"))
+    placed = both.withColumn("places", F.collect_list("place").over(Window.partitionBy(*_MESSAGE)))
+    return placed.where(F.col("place").isNull()).select("tree_id", F.inline("places"), "role", "text")

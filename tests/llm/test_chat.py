@@ -4,13 +4,15 @@ import hashlib
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.llm.chat_template import conversation_digests, format_conversations, parsed_turns, trained_text
 from shelfkin.llm.corpus import SCHEMAS
-from shelfkin.llm.reply_trees import as_reply_chains, best_paths, format_reply_trees
+from shelfkin.llm.reply_trees import LARGE_TREE, as_reply_chains, best_paths, format_reply_trees
+from shelfkin.session import configured
 from tests.llm.corpora import frame
-from tests.support import tuples
+from tests.support import shuffled_bytes, tuples
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 
@@ -31,7 +33,8 @@ def brute_force_paths(messages: list[tuple], paths_per_tree: int) -> list[tuple]
     return sorted(turns)
 
 
-def test_best_paths_match_brute_force_with_ties_orphans_and_cycles(spark):
+@pytest.mark.parametrize("large_tree", [LARGE_TREE, 20])
+def test_best_paths_match_brute_force_with_ties_orphans_and_cycles(spark, large_tree):
     lots = random.Random(4)
     messages = [
         (tree, n, lots.randrange(max(n - 4, 0), n) if n else None, "user", f"{tree}/{n}", lots.choice([None, 1.0, 2.0]))
@@ -43,7 +46,7 @@ def test_best_paths_match_brute_force_with_ties_orphans_and_cycles(spark):
     messages += [(21, 5, None, None, None, None)]
     messages += [(22, n, 0 if n else None, "user", "one of many replies", float(n % 7)) for n in range(300)]
     odd = [messages[5], (None, 1, None, "user", "no tree", 9.0), (1, None, 0, "user", "no id", 9.0)]
-    found = best_paths(frame(spark, messages + odd, MESSAGES), paths_per_tree=3)
+    found = best_paths(frame(spark, messages + odd, MESSAGES), paths_per_tree=3, large_tree=large_tree)
     assert sorted(tuples(found)) == brute_force_paths(messages, 3)
 
 
@@ -83,3 +86,20 @@ def test_rows_by_turn_become_one_conversation_each(spark):
         (1, 5, digest("user\nHi\nuser\nHi\nassistant\nHéllo\n\n\nassistant\nBye\n"), 8, digest("HélloBye"), 113),
         (2, 1, digest("user\nAnyone?\n"), 0, digest(""), len("<turn>user\nAnyone?</turn>\n")),
     ]
+
+
+def test_texts_are_shuffled_once_and_stay_whole_when_partitions_are_merged(spark):
+    lots = random.Random(5)
+    texts = {conv_id: [lots.randbytes(5000).hex() for _ in range(4)] for conv_id in range(100)}
+    rows = [(conv_id, turn, "user", text) for conv_id in texts for turn, text in enumerate(texts[conv_id])]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with configured(spark, settings):
+        before = shuffled_bytes(spark)
+        formatted = format_reply_trees(as_reply_chains(frame(spark, rows, SCHEMAS["conversations"])))
+        assert dict(formatted.select("tree_id", parsed_turns(F.col("formatted"))["text"]).collect()) == texts
+        assert shuffled_bytes(spark) - before < 1.3 * sum(len(text) for *_, text in rows)
