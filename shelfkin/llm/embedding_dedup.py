@@ -1,7 +1,9 @@
 """Near-duplicate embeddings: lattice hashing proposes pairs, and their cosine in double precision decides.
 
-Identical vectors are searched for once. A crowded cell is cut into blocks, and every two blocks are compared
-by one matrix product, which returns per vector a count of links and one link that keeps the groups connected.
+Identical vectors are searched for once. Most vectors share a cell by chance, so a small sketch visits the cells
+first, and the vector follows only where it may have a link. A crowded cell is cut into blocks, and every two
+blocks are compared by one matrix product, which returns per vector a count of links and one link that keeps the
+groups connected.
 """
 
 from collections.abc import Iterator
@@ -14,15 +16,18 @@ from pyspark.sql import functions as F
 
 from shelfkin.llm.corpus import one_row_per_id, read_corpus
 from shelfkin.llm.lattice import LatticeHash, unit_vectors
+from shelfkin.llm.sign_sketch import SKETCH, differing_bits, most_differing_bits, sign_sketches
 from shelfkin.llm.tiles import local_components, shared_counts
 from shelfkin.llm.workers import map_rows
 from shelfkin.operators.graphs.components import least_reachable
-from shelfkin.operators.joins import lookup
+from shelfkin.operators.joins import lookup, stack
+from shelfkin.operators.sets.item_sets import TOKEN, tokens
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables
 
 _HASHED_AT_ONCE = 256
-_TILE = ["cell", "label", "low", "high"]
+_CELL = ["cell", "label"]
+_TILE = [*_CELL, "low", "high"]
 
 
 def embedding_duplicates(
@@ -32,7 +37,7 @@ def embedding_duplicates(
 
     Two rows link if their ``label`` is equal, their ``embedding`` shares a cell, and their cosine is at least
     ``min_cosine``. No link is false; ``hashing.recall(min_cosine)`` tells the least share that is found, and
-    the default suits cosines from 0.93 up.
+    the default suits cosines from 0.93 up. The sketches lose at most one in a million of those.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths don't link. Rows without ``vec_id`` are left out, and of
@@ -52,15 +57,18 @@ def embedding_duplicates(
     hashed = map_rows(
         distinct.select("node", "copies", F.col("label").cast("string"), "embedding"),
         partial(_hash_vectors, hashing, precision),
-        "node bigint, copies bigint, label string, vector binary, cells array<bigint>",
+        "node bigint, copies bigint, label string, vector binary, cells array<bigint>, "
+        + ", ".join(f"{word} bigint" for word in SKETCH),
     )
-    tiles = _tiles(materialize(hashed, "cells"), block_rows)
+    tiles = _tiles(materialize(hashed, "cells"), min_cosine, block_rows)
     found = map_rows(tiles, partial(_compare, min_cosine, hashing, precision), "src bigint, dst bigint, links bigint")
     found = materialize(found, "found")
 
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = distinct.join(links, "node", "left").join(least_reachable(found), "node", "left")
-    linked = lookup(usable, nodes, ["label", "embedding"]).select(
+    identity = tokens("label", "embedding")
+    nodes = distinct.select("node", "copies", *identity)
+    nodes = nodes.join(links, "node", "left").join(least_reachable(found), "node", "left")
+    linked = lookup(usable.select("vec_id", *identity), nodes, TOKEN).select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("least", "node").alias("component_id"),
@@ -83,26 +91,38 @@ def _hash_vectors(hashing: LatticeHash, precision: type, rows: Iterator[tuple])
     for _, alike in groupby(rows, key=lambda row: len(row[-1])):
         while some := list(islice(alike, _HASHED_AT_ONCE)):
             vectors = np.array([row[-1] for row in some], precision)
-            for row, vector, cells in zip(some, vectors, hashing.cells(unit_vectors(vectors)), strict=True):
-                yield *row[:-1], vector.tobytes(), cells
+            units = unit_vectors(vectors)
+            described = zip(some, vectors, hashing.cells(units), sign_sketches(units).tolist(), strict=True)
+            for row, vector, cells, sketch in described:
+                yield *row[:-1], vector.tobytes(), cells, *sketch
 
 
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """The vectors of each tile in a run of rows. A tile is two blocks of a cell, ``low`` and ``high``, or one."""
-    visits = hashed.select("node", "label", F.explode("cells").alias("cell"))
-    cells = visits.groupBy("cell", "label").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
-    placed = lookup(visits, cells, ["cell", "label"], "inner").select(
+    visits = hashed.select("node", "label", *SKETCH, F.explode("cells").alias("cell"))
+    crowded = materialize(visits.groupBy(*_CELL).count().where(F.col("count") > block_rows), "crowded")
+    hopeful = _beside_a_like_sketch(visits.join(crowded, _CELL, "left_anti"), min_cosine)
+    blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
+    placed = stack(hopeful, visits.join(crowded, _CELL)).select(
         "node",
         "cell",
         F.pmod(F.xxhash64("node"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.join(hashed, "node").select(*_TILE, "block", "node", "copies", "vector")
+    tiles = materialize(tiles.drop("other"), "tiles").join(hashed, "node")
+    tiles = tiles.select(*_TILE, "block", "node", "copies", "vector")
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
 
 
+def _beside_a_like_sketch(visits: DataFrame, min_cosine: float) -> DataFrame:
+    """The visits to cells in which some other vector's sketch leaves a link possible."""
+    others = visits.toDF(*(f"{name}_other" for name in visits.columns))
+    same_cell = [F.col(name) == F.col(f"{name}_other") for name in _CELL]
+    is_like = differing_bits("_other") <= most_differing_bits(min_cosine)
+    return visits.join(others.hint("merge"), [*same_cell, F.col("node") != F.col("node_other"), is_like], "left_semi")
+
+
 def _compare(min_cosine: float, hashing: LatticeHash, precision: type, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each vector that has links in a tile, the least one it reaches there, and how many rows it links to.
 

@@ -5,6 +5,7 @@ import numpy as np
 from shelfkin.llm.corpus import SCHEMAS
 from shelfkin.llm.embedding_dedup import embedding_duplicates
 from shelfkin.llm.lattice import ROOTS, LatticeHash, nearest_points, unit_vectors
+from shelfkin.llm.sign_sketch import most_differing_bits, sign_sketches
 from tests.llm.corpora import frame, least_reached
 from tests.support import tuples
 
@@ -25,6 +26,19 @@ def test_close_vectors_share_a_cell_and_unrelated_ones_hardly_ever():
     assert LatticeHash(probes=0).recall(0.93, trials=1000) < 0.95
 
 
+def test_sketches_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones():
+    first, other = map(unit_vectors, np.random.default_rng(7).normal(size=(2, 20_000, 64)))
+    across = unit_vectors(other - first * (first * other).sum(axis=1, keepdims=True))
+    close = 0.93 * first + np.sqrt(1 - 0.93**2) * across
+
+    def passes(second: np.ndarray) -> np.ndarray:
+        differences = (sign_sketches(first) ^ sign_sketches(second)).view(np.uint8)
+        return np.unpackbits(differences, axis=1).sum(axis=1) <= most_differing_bits(0.93)
+
+    assert passes(close).all()
+    assert passes(other).mean() < 0.001
+
+
 def test_links_match_brute_force_in_crowded_cells_and_at_the_threshold(spark):
     lots = np.random.default_rng(9)
     centres = unit_vectors(lots.normal(size=(41, 64)))
@@ -57,3 +71,8 @@ def test_odd_vectors_link_with_nothing(spark):
     found = embedding_duplicates(frame(spark, rows + alike + odd_ids, "vec_id int, embedding array<double>, label int"))
     expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows] + [(n, 3, 30, n == 30) for n, *_ in alike]
     assert sorted(tuples(found)) == expected
+
+
+def test_the_sign_of_a_zero_makes_no_difference(spark):
+    rows = frame(spark, [(1, [-0.0, 1.0], 1), (2, [0.0, 1.0], 1)], SCHEMAS["embeddings"])
+    assert sorted(tuples(embedding_duplicates(rows))) == [(1, 1, 1, True), (2, 1, 1, False)]
