@@ -20,7 +20,7 @@ from shelfkin.llm.sign_sketch import SKETCH, differing_bits, most_differing_bits
 from shelfkin.llm.tiles import local_components, shared_counts
 from shelfkin.llm.workers import map_rows
 from shelfkin.operators.graphs.components import least_reachable
-from shelfkin.operators.joins import lookup, stack
+from shelfkin.operators.joins import forget_partitioning, lookup, stack
 from shelfkin.operators.sets.item_sets import TOKEN, tokens
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables
@@ -117,10 +117,11 @@ def _tiles(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
 
 def _beside_a_like_sketch(visits: DataFrame, min_cosine: float) -> DataFrame:
     """The visits to cells in which some other vector's sketch leaves a link possible."""
-    others = visits.toDF(*(f"{name}_other" for name in visits.columns))
-    same_cell = [F.col(name) == F.col(f"{name}_other") for name in _CELL]
-    is_like = differing_bits("_other") <= most_differing_bits(min_cosine)
-    return visits.join(others.hint("merge"), [*same_cell, F.col("node") != F.col("node_other"), is_like], "left_semi")
+    # The planner can't move the join below a generator. So crowded cells stay out, and one shuffle serves both sides.
+    left, right = (forget_partitioning(visits).alias(side) for side in "ab")
+    same_cell = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in _CELL]
+    is_like = (F.col("a.node") != F.col("b.node")) & (differing_bits("a", "b") <= most_differing_bits(min_cosine))
+    return left.join(right.hint("merge"), [*same_cell, is_like], "left_semi")
 
 
 def _compare(min_cosine: float, hashing: LatticeHash, precision: type, rows: Iterator[tuple]) -> Iterator[tuple]:

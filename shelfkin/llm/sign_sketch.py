@@ -21,9 +21,9 @@ def sign_sketches(units: np.ndarray) -> np.ndarray:
     return np.packbits(units @ _planes(units.shape[1]) > 0, axis=1).view(np.int64)
 
 
-def differing_bits(other_suffix: str) -> Column:
-    """In how many bits the ``SKETCH`` columns differ from those with the suffix."""
-    return reduce(add, (F.bit_count(F.col(word).bitwiseXOR(F.col(word + other_suffix))) for word in SKETCH))
+def differing_bits(left: str, right: str) -> Column:
+    """In how many bits the ``SKETCH`` columns of the two frames with these aliases differ."""
+    return reduce(add, (F.bit_count(F.col(f"{left}.{word}").bitwiseXOR(F.col(f"{right}.{word}"))) for word in SKETCH))
 
 
 def most_differing_bits(min_cosine: float, miss_chance: float = 1e-6) -> int:
