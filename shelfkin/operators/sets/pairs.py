@@ -24,11 +24,27 @@ def in_order() -> Column:
 
 def overlapping_pairs(sets: ItemSets, with_self: bool = False) -> DataFrame:
     """Each pair that shares an item, lesser entity first, with its counts and ``jaccard_distance``."""
-    if with_self:
-        meetings = sets.co_holders().where(F.col("entity_a") <= F.col("entity_b"))
-    else:
-        meetings = sets.where(F.col("holders") > 1).co_holders().where(in_order())
-    return count_meetings(meetings).withColumns(distance_columns())
+    single, further = split_meetings(sets.with_companions().co_holders().where(in_order()))
+    pairs = stack(single, count_meetings(further))
+    return (stack(pairs, self_pairs(sets)) if with_self else pairs).withColumns(distance_columns())
+
+
+def split_meetings(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the ``co_holders`` of sets ``with_companions`` into finished pairs and meetings still to be counted.
+
+    Sets without a common companion share just the item at which they meet. Among sparse sets that is nearly
+    every pair, and these get their ``shared_count`` without being shuffled or stored.
+    """
+    companions = ("companions_a", "companions_b")
+    may_share_more = F.coalesce(F.arrays_overlap(*companions), F.lit(True))
+    single, further = (meetings.where(kind).drop(*companions) for kind in (~may_share_more, may_share_more))
+    return single.withColumn("shared_count", F.lit(1).cast("bigint")), further
+
+
+def self_pairs(sets: ItemSets) -> DataFrame:
+    """Each set paired with itself, with ``shared_count``."""
+    sides = (F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("entity", "size"))
+    return sets.entities().select(*sets.group, *sides, F.col("size").alias("shared_count"))
 
 
 def pairs_sharing(sets: ItemSets, at_least: int, apart: Sequence[str] = TOKEN) -> DataFrame:

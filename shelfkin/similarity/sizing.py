@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
 from shelfkin.functions.jaccard import distance_band, distance_columns, similarity
-from shelfkin.operators.joins import lookup
+from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.ranking import top_k
 from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.operators.sets.minhash import DEFAULT_MINHASH, MinHash
 from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import measure_pairs, overlapping_pairs, smaller_first
+from shelfkin.operators.sets.pairs import count_meetings, in_order, measure_pairs, smaller_first, split_meetings
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.similarity.sets import feature_sets, held_features
 from shelfkin.slices import SLICE
@@ -51,12 +51,14 @@ def sampled_histogram(sets: ItemSets, pairs_wanted: int) -> DataFrame:
     fewest_pairs = F.sum(((F.col("holders") - 1) / F.col("size") / 2).cast("decimal(28, 6)"))
     lots = F.greatest(F.floor(fewest_pairs / pairs_wanted).cast("bigint"), F.lit(1)).alias("lots")
     lots, most = materialize_measured(sets.postings.groupBy(*group).agg(lots), "lots", lots=F.max("lots"))
-    dealt = lookup(sets.postings, lots, group).withColumn("lot", F.pmod(F.xxhash64("entity", "token"), F.col("lots")))
-    sample = overlapping_pairs(sets.with_postings(dealt.withColumn("token", F.xxhash64("token", "lot"))))
-    pairs = sample.withColumn("met", F.col("shared_count"))
+    lot = F.pmod(F.xxhash64("entity", "token"), F.col("lots"))
+    dealt = lookup(sets.with_companions().postings, lots, group).withColumn("token", F.xxhash64("token", lot))
+    single, further = split_meetings(sets.with_postings(dealt).co_holders().where(in_order()))
+    pairs = count_meetings(further).withColumn("met", F.col("shared_count"))
     if (most["lots"] or 1) > 1:
         sample = materialize(smaller_first(pairs).select(*sets.pair, "met"), "sample")
-        pairs = measure_pairs(sample, sets).join(sample, list(sets.pair))
+        pairs = measure_pairs(sample, sets.where(F.col("holders") > 1)).join(sample, list(sets.pair))
+    pairs = stack(single.withColumn("met", F.col("shared_count")), pairs).withColumns(distance_columns())
     share = (F.col("met") / F.col("shared_count")).cast("decimal(18, 12)")
     counts = pairs.groupBy(*group, "jaccard_distance").agg(F.sum(share).alias("sampled"))
     return lookup(counts, lots, group).select(*group, "jaccard_distance", F.expr("sampled * lots").alias("pairs"))
