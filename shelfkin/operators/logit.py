@@ -6,30 +6,89 @@ dropped whenever it points downhill. Thanks to the prior, no utility is farther
 the largest component of the gradient, which gives a certain point to stop at.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup
-from shelfkin.sources.scratch import LoopState
+from shelfkin.sources.scratch import LoopState, materialize, materialize_measured
 
 # Reaching this means that the fit has failed; it never returns early.
 _MAX_STEPS = 100_000
+# A row is five numbers, so a task is handed 200 MB at most.
+_TASK_ROWS = 5_000_000
 
 
-def fit_utilities(menus: DataFrame, market: Sequence[str], tolerance: float = 0.005) -> DataFrame:
+def fit_utilities(
+    menus: DataFrame, market: Sequence[str], tolerance: float = 0.005, task_rows: int = _TASK_ROWS
+) -> DataFrame:
     """Each ``option``'s ``utility``, within ``tolerance`` of the optimum.
 
-    The utilities stay in a table, every step is a few joins, and only one number comes back from it.
-
     Args:
         menus: A stored table with one row per ``menu`` and ``option`` on it, the ``choices`` made from
             that menu, and the ``wins`` of that option among them.
         market: Columns that no menu and no option spans. Each market has its own momentum.
         tolerance: The greatest error allowed in a utility.
+        task_rows: A market with up to this many rows takes its steps within a task, so that its menus aren't
+            shuffled for every step. A larger one takes the same steps as joins of tables.
     """
-    state = menus.groupBy("option", F.xxhash64(*market).alias("market")).agg(F.sum("wins").alias("wins"))
+    menus = menus.select(F.xxhash64(*market).alias("market"), "menu", "option", "choices", "wins")
+    large = menus.groupBy("market").count().where(F.col("count") > task_rows)
+    large, found = materialize_measured(large, "large-markets", markets=F.count("*"))
+    if not found["markets"]:
+        return _fit_in_tasks(menus, tolerance)
+    fitting, beyond = (materialize(lookup(menus, large, ["market"], how), "menus") for how in ("anti", "semi"))
+    return _fit_in_tasks(fitting, tolerance).union(_fit_in_tables(beyond, tolerance))
+
+
+def _fit_in_tasks(menus: DataFrame, tolerance: float) -> DataFrame:
+    """Like ``_fit_in_tables``, this stops at the first step at which all markets are within the tolerance."""
+    code = F.xxhash64("option").alias("code")
+    markets = menus.select("market", F.xxhash64("menu").alias("menu"), code, "choices", "wins").groupBy("market")
+    loop, least_steps = LoopState(menus.sparkSession, "utilities"), 0
+    while True:
+        fitted = markets.applyInArrow(
+            _climb(tolerance, least_steps), "market bigint, code bigint, utility double, steps bigint"
+        )
+        fitted, steps = loop.save(fitted, fewest=F.min("steps"), most=F.max("steps"))
+        if steps["fewest"] == steps["most"]:
+            options = menus.select("market", code, "option").distinct()
+            return options.join(fitted, ["code", "market"]).select("option", "utility")
+        least_steps = steps["most"]
+
+
+def _climb(tolerance: float, least_steps: int) -> Callable[[pa.Table], pa.Table]:
+    """``_with_gradient`` and ``_stepped`` on the arrays of one market. Executors need no copy of the library for it."""
+
+    def climb(rows: pa.Table) -> pa.Table:
+        coded = [rows[name].combine_chunks().dictionary_encode() for name in ("menu", "code")]
+        menu, option = (each.indices.to_numpy().astype(np.intp) for each in coded)
+        wins, choices = np.bincount(option, rows["wins"].to_numpy()), np.zeros(menu.max() + 1)
+        choices[menu] = rows["choices"].to_numpy()
+        utility, landed, run = np.zeros(len(wins)), np.zeros(len(wins)), 0
+        for steps in range(_MAX_STEPS):
+            appeal = np.exp(utility)
+            expected = appeal * np.bincount(option, (choices / np.bincount(menu, appeal[option]))[menu])
+            gradient = wins - expected - utility
+            if steps >= least_steps and np.abs(gradient).max() <= tolerance:
+                market, taken = (np.full(len(wins), value) for value in (rows["market"][0].as_py(), steps))
+                return pa.table({"market": market, "code": coded[1].dictionary, "utility": utility, "steps": taken})
+            stride = utility + np.clip(gradient / (1 + expected), -1, 1) - landed
+            stride -= stride.mean()
+            run = run + 1 if (gradient * stride).sum() > 0 else 0
+            landed += stride
+            utility = landed + run / (run + 3) * stride
+        raise RuntimeError("the utilities did not converge")
+
+    return climb
+
+
+def _fit_in_tables(menus: DataFrame, tolerance: float) -> DataFrame:
+    """The utilities stay in a table, every step is a few joins, and only one number comes back from it."""
+    state = menus.groupBy("option", "market").agg(F.sum("wins").alias("wins"))
     loop = LoopState(menus.sparkSession, "utilities")
     state, _ = loop.save(state.withColumns({"utility": F.lit(0.0), "landed": F.lit(0.0), "run": F.lit(0)}))
     for _ in range(_MAX_STEPS):

@@ -1,12 +1,16 @@
 """What is shuffled grows with the input, not with the pairs, steps or levels that are made from it."""
 
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
+from shelfkin.operators.logit import fit_utilities
 from shelfkin.operators.sets.pairs import overlapping_pairs
 from shelfkin.similarity.sizing import approx_distance_quantiles, distance_histogram, lsh_recall_report
+from shelfkin.sources.literal import literal_rows
+from shelfkin.sources.scratch import materialize
 from tests import brute_force
 from tests.support import bag, defined, final_plan, shuffled_bytes, tuples, write_tables
 
@@ -35,6 +39,28 @@ def test_quantiles_leave_pairs_with_one_common_item_where_they_meet(spark, crowd
     assert moved < WITHOUT_PAIRS
 
 
+def menus(spark, **counts):
+    chance, rows = random.Random(1), []
+    for market, count in counts.items():
+        for menu in range(count):
+            wins = {f"{market}{option}": chance.randrange(option + 2) for option in chance.sample(range(8), 3)}
+            rows += [(market, f"{market}{menu}", option, sum(wins.values()), won) for option, won in wins.items()]
+    return literal_rows(spark, rows, "market string, menu string, option string, choices bigint, wins bigint")
+
+
+def test_a_closer_fit_shuffles_no_more(spark):
+    offered = materialize(menus(spark, a=30), "menus")
+    _, rough = rows_and_bytes(spark, lambda: fit_utilities(offered, ["market"], tolerance=1))
+    _, close = rows_and_bytes(spark, lambda: fit_utilities(offered, ["market"], tolerance=1e-4))
+    assert close < 1.2 * rough
+
+
+def test_a_market_too_large_for_a_task_gets_the_same_utilities(spark):
+    offered = menus(spark, a=12, b=3)
+    alone = [row for name in "ab" for row in tuples(fit_utilities(offered.where(offered.market == name), ["market"]))]
+    assert dict(tuples(fit_utilities(offered, ["market"], task_rows=10))) == pytest.approx(dict(alone), abs=1e-9)
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
