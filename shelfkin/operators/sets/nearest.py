@@ -1,8 +1,8 @@
 """Each set's nearest neighbours, exactly, without pairing up all the holders of best sellers.
 
-Pairs that share a rare item are few and can be listed. Of the sets that hold some combination of popular
-items, only the smallest can be anybody's neighbour on its account. Together they give each set a first list,
-whose last place is a floor: any other candidate is visited only if it could reach that similarity.
+Pairs that share a rare item and something else are few and can be listed. Of the sets that hold one rare item, or
+some combination of popular items, only the smallest can be anybody's neighbour on its account. A first list
+gives each set a floor, its last place: any other candidate is visited only if it could reach that similarity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.ranking import running_total, top_k
 from shelfkin.operators.sets.item_sets import TOKEN
 from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import in_both_orders, measure_pairs, smaller_first
+from shelfkin.operators.sets.pairs import in_both_orders, measure_pairs, smaller_first, split_meetings
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.sources.scratch import materialize
 
@@ -29,30 +29,46 @@ def nearest(overlaps: Overlaps, k: int, limit: DistanceLimit | None = None) -> D
         pairs = pairs.withColumns(distance_columns())
         return top_k(pairs.where(limit.admits_pair()) if limit else pairs, asker, [similarity().desc(), "entity_b"], k)
 
-    def measured(pairs: DataFrame) -> DataFrame:
+    def highest(*lists: DataFrame) -> DataFrame:
+        """No list overstates what a pair shares, and for each true neighbour one of them has the whole count."""
+        return stack(*lists).groupBy(*sized_pair).agg(F.max("shared_count").alias("shared_count"))
+
+    def by_popular_items(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.select(*sized_pair), "candidates")
-        counted = in_both_orders(measure_pairs(smaller_first(pairs).distinct(), overlaps.both_sides))
-        return counted.join(pairs, list(sets.pair), "left_semi")
+        counted = measure_pairs(smaller_first(pairs).distinct(), overlaps.both_sides.where(sets.is_popular()))
+        return in_both_orders(counted).join(pairs, list(sets.pair), "left_semi")
 
+    listed = overlaps.from_each_side(overlaps.counted_pairs.drop("shared_popular"))
+    # One more than k, since the asker may be among them.
+    single = _single_offers(overlaps, k + 1)
     if not overlaps.profiles:
-        return best(overlaps.from_each_side(overlaps.rare_pairs), limit)
+        return best(stack(listed, single), limit)
 
     left, right = overlaps.profiles
-    listed = overlaps.from_each_side(materialize(overlaps.rare_pairs, "rare-pairs"))
-    # One more than k, since the asker may be among them.
     smallest = materialize(top_k(right.side("b"), ["profile_b"], _SMALLEST_FIRST, k + 1).drop("rank_no"), "smallest")
-    at_least = stack(listed, _offers(left, right, smallest, k + 1)).groupBy(*sized_pair)
-    likely = best(at_least.agg(F.max("shared_count").alias("shared_count")), limit=None)
-    first = materialize(best(measured(likely), limit), "first")
+    offers = materialize(_offers(left, right, smallest, k + 1).drop("profile_a", "rank_no"), "offers")
+    likely = best(highest(offers.where(F.col("width_a") > sets.tuning.wide_profile)), limit=None)
+    first = materialize(best(highest(listed, offers, by_popular_items(likely)), limit), "first")
 
     last_places = first.where(F.col("rank_no") == k).select(*asker, similarity().alias("floor"))
     least_floor = float(1 - limit.distance) if limit else 0.0
     askers = left.side("a").join(last_places, asker, "left").fillna(max(least_floor, 0.0), "floor")
     askers = materialize(askers.select(*asker, "width_a", "floor"), "floors")
-    widths = right.side("b").select("entity_b", *sets.group, "width_b")
-    listed = lookup(lookup(listed, askers, asker, "inner"), widths, ["entity_b", *sets.group], "inner")
-    hopeful = listed.where(_reaches(F.col("shared_count") + F.least("width_a", "width_b"), F.col("floor")))
-    return best(measured(stack(first, hopeful, _wide_candidates(overlaps, askers, smallest))), limit)
+    wide = by_popular_items(_wide_candidates(overlaps, askers, smallest))
+    return best(stack(highest(first, wide), single), limit)
+
+
+def _single_offers(overlaps: Overlaps, count: int) -> DataFrame:
+    """Those of the smallest holders of each rare item that share nothing else with ``entity_a``."""
+    item, own = [*TOKEN, *overlaps.left.group], ("entity", "size", "companions")
+    askers, holders = (
+        sets.postings.select(*item, *(F.col(name).alias(f"{name}_{side}") for name in own)).repartition(*item)
+        for sets, side in zip(overlaps.rare, "ab", strict=True)
+    )
+    meetings = askers.join(top_k(holders, item, _SMALLEST_FIRST, count).hint("merge"), item)
+    # A plain comparison would push a null check into one side only, and the two could no longer share a shuffle.
+    single, _ = split_meetings(meetings.where(~F.col("entity_a").eqNullSafe(F.col("entity_b"))))
+    return single.drop(*TOKEN, "rank_no")
 
 
 def _offers(left: Profiles, right: Profiles, smallest: DataFrame, count: int) -> DataFrame:

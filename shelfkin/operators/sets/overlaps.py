@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
-from shelfkin.operators.sets.pairs import count_meetings, in_both_orders, in_order, shared_items, swap_sides
+from shelfkin.operators.sets.pairs import (
+    count_meetings,
+    in_both_orders,
+    in_order,
+    shared_items,
+    split_meetings,
+    swap_sides,
+)
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.sources.scratch import materialize
 
@@ -23,15 +30,16 @@ class Overlaps:
     """The overlaps among ``sets``, or between ``sets`` (side a) and other entities' sets (side b).
 
     Attributes:
-        rare_pairs: Each pair that shares a rare item, once, with their number as ``shared_count``.
+        rare: The postings of both sides' rare items, ``with_companions``.
         profiles: Those of both sides, if any item is popular.
     """
 
     def __init__(self, sets: ItemSets, others: ItemSets | None = None):
         self.left, self.right, self._is_self_join = sets, others or sets, others is None
         self.both_sides = sets.with_postings(sets.postings.unionByName(others.postings)) if others else sets
-        left, right = (side.rare().where(F.col("holders") > 1) for side in (self.left, self.right))
-        self.rare_pairs = count_meetings(left.co_holders(right).where(F.lit(True) if others else in_order()))
+        self.rare = left, right = tuple(side.with_companions().rare() for side in (self.left, self.right))
+        meetings = left.co_holders(right) if others else left.co_holders().where(in_order())
+        self._single_pairs, self._further_meetings = split_meetings(meetings)
         self.profiles: tuple[Profiles, Profiles] | None = None
         if sets.has_popular_items:
             own = Profiles.of(sets.where(sets.is_popular()))
@@ -83,17 +91,23 @@ class Overlaps:
         )
 
     @cached_property
-    def _listed(self) -> DataFrame:
-        """The ``rare_pairs`` with their full ``shared_count`` and its popular part, ``shared_popular``."""
+    def counted_pairs(self) -> DataFrame:
+        """Each pair that shares a rare item and may share more, with ``shared_count`` and its ``shared_popular``."""
+        pairs = count_meetings(self._further_meetings)
         if not self.profiles:
-            return self.rare_pairs.withColumn("shared_popular", F.lit(0))
-        pairs, popular = materialize(self.rare_pairs, "rare-pairs"), self.both_sides.where(self.left.is_popular())
+            return pairs.withColumn("shared_popular", F.lit(0))
+        pairs, popular = materialize(pairs, "rare-pairs"), self.both_sides.where(self.left.is_popular())
         sized = pairs.drop("shared_count")
         asked = swap_sides(sized.withColumn("swapped", F.col("size_a") > F.col("size_b")), F.col("swapped"))
         found = swap_sides(shared_items(asked, popular, popular), F.col("swapped"))
         shared = (F.sum("shared_count") + F.count("swapped")).alias("shared_count")
         return stack(pairs, found).groupBy(*sized.columns).agg(shared, F.count("swapped").alias("shared_popular"))
 
+    @property
+    def _listed(self) -> DataFrame:
+        """Each pair that shares a rare item, with the columns of ``counted_pairs``."""
+        return stack(self._single_pairs.withColumn("shared_popular", F.lit(0)), self.counted_pairs)
+
     def _wide_pairs(self) -> DataFrame:
         """The ``shared_count`` of each ``profile_a`` and ``profile_b`` that overlap and aren't both narrow."""
         left, right = self.profiles

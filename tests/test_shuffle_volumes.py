@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfkin.features.tables import FEATURE
 from shelfkin.operators.logit import fit_utilities
 from shelfkin.operators.sets.pairs import overlapping_pairs
+from shelfkin.session import configured
+from shelfkin.similarity.neighbours import member_top_neighbours
 from shelfkin.similarity.sizing import approx_distance_quantiles, distance_histogram, lsh_recall_report
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import materialize
@@ -61,6 +63,13 @@ def test_a_market_too_large_for_a_task_gets_the_same_utilities(spark):
     assert dict(tuples(fit_utilities(offered, ["market"], task_rows=10))) == pytest.approx(dict(alone), abs=1e-9)
 
 
+def test_neighbours_are_sought_among_the_smallest_holders(spark, crowd):
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}):
+        rows, moved = rows_and_bytes(spark, lambda: member_top_neighbours(spark, crowd, k=1).select("neighbour_id"))
+    assert bag(rows) == {("m0",): MEMBERS - 1, ("m1",): 1}
+    assert moved < WITHOUT_PAIRS
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
