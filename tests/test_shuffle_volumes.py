@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfkin.features.tables import FEATURE
 from shelfkin.operators.logit import fit_utilities
+from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.operators.sets.pairs import overlapping_pairs
 from shelfkin.session import configured
 from shelfkin.similarity.neighbours import member_top_neighbours
+from shelfkin.similarity.sets import feature_sets
 from shelfkin.similarity.sizing import approx_distance_quantiles, distance_histogram, lsh_recall_report
 from shelfkin.sources.literal import literal_rows
 from shelfkin.sources.scratch import materialize
@@ -70,6 +72,13 @@ def test_neighbours_are_sought_among_the_smallest_holders(spark, crowd):
     assert moved < WITHOUT_PAIRS
 
 
+def test_signatures_of_small_sets_are_not_shuffled(spark, crowd):
+    sets = feature_sets(spark, crowd)
+    rows, moved = rows_and_bytes(spark, lambda: MinHash().with_wins(sets).postings.select("all_win"))
+    assert rows == [(True,)] * 2 * MEMBERS
+    assert moved < 300 * MEMBERS
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
