@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfkin.assortments.weekly import labels_of, list_assortments, number_from_ids
 from shelfkin.features.tables import FEATURE
 from shelfkin.operators.logit import fit_utilities
 from shelfkin.operators.sets.minhash import MinHash
@@ -86,6 +87,13 @@ def test_min_hashed_pairs_with_one_common_item_are_not_shuffled(spark, crowd):
     assert moved < WITHOUT_PAIRS
 
 
+def test_offers_are_shuffled_before_they_are_repeated_for_each_level(spark, odd_tables):
+    lists = list_assortments(spark.createDataFrame(defined(odd_tables, "offered_products")))
+    _, before_the_shuffle = final_plan(lists).split("Exchange")
+    assert "Generate" not in before_the_shuffle
+    assert bag(lists) == bag(defined(odd_tables, "store_assortments"))
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
