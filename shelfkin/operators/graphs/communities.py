@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfkin.operators.graphs.cohorts import with_additive_weights
 from shelfkin.operators.graphs.components import name_after_least
 from shelfkin.operators.graphs.graph import Graph
-from shelfkin.operators.graphs.messages import exchanges_per_save, send, stored_routes
+from shelfkin.operators.graphs.messages import exchanges_per_save, gather, send, stored_routes
 from shelfkin.operators.joins import lookup, stack
 from shelfkin.operators.ranking import top_k
 from shelfkin.sources.scratch import LoopState, materialize
@@ -22,30 +22,49 @@ _VOTES_PER_WEIGHT = 1000
 _REST = 8
 
 
-def label_communities(graph: Graph) -> DataFrame:
+def label_communities(graph: Graph, calm_share: float = 0.05) -> DataFrame:
     """Each node with its ``community``, named after its least node, and the ``community_size``.
 
     Every node keeps moving to the label with the most weight among its links, until none has a better one
     than its own. Labels spread only along links, so a community lies within a component. Cohorts carry the
-    same votes as the links they stand for, and so don't change the result.
+    same votes as the links they stand for, and so don't change the result. Nor does ``calm_share``: once no greater
+    share of the nodes is unsettled, votes are counted again only where they can have changed.
     """
     voting = with_additive_weights(graph, F.ceil(F.col("weight") * _VOTES_PER_WEIGHT))
     routes, labels = stored_routes(voting), voting.linked_nodes().withColumn("label", F.col("node"))
     loop, steps = LoopState(graph.nodes.sparkSession, "communities"), itertools.count()
+    is_calm = False
     while True:
-        for step in itertools.islice(steps, exchanges_per_save(voting)):
-            labels = _move(voting, _tally(voting, routes, labels.select(*graph.key, "label")), step)
-        labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"))
+        for step in itertools.islice(steps, 1 if is_calm else exchanges_per_save(voting)):
+            if is_calm:
+                labels = _move_near_unsettled(voting, routes, labels, step)
+            else:
+                labels = _move(voting, _tally(voting, routes, labels.select(*graph.key, "label")), step)
+        labels, measures = loop.save(labels, unsettled=F.count_if("is_unsettled"), nodes=F.count("*"))
         log.info("%d nodes unsettled after %d steps", measures["unsettled"], step)
         if not measures["unsettled"]:
             break
+        is_calm = measures["unsettled"] <= calm_share * measures["nodes"]
 
     labelled = graph.nodes.join(labels, graph.key, "left")
     return name_after_least(labelled.withColumn("name", F.coalesce("label", "node")), graph, "community")
 
 
-def _tally(graph: Graph, routes: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``votes`` at each node for its current ``label`` and for all others that could win there."""
+def _move_near_unsettled(graph: Graph, routes: DataFrame, labels: DataFrame, step: int) -> DataFrame:
+    """One step of the unsettled nodes and their neighbours. All others would count the same votes again and stay."""
+    unsettled = materialize(labels.where("is_unsettled").select(*graph.key), "unsettled")
+    neighbours = gather(graph, unsettled, F.lit(1), F.min).select(*graph.key)
+    stirred = materialize(unsettled.union(neighbours).distinct(), "stirred")
+    incoming = lookup(routes, stirred.withColumnRenamed("node", "dst"), ["dst", *graph.group], "left_semi")
+    tally = _tally(graph, materialize(incoming, "incoming"), labels.select(*graph.key, "label"), stirred)
+    return stack(_move(graph, tally, step), labels.join(stirred, graph.key, "left_anti"))
+
+
+def _tally(graph: Graph, routes: DataFrame, labels: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The ``votes`` at each node for its current ``label`` and for all others that could win there.
+
+    If the ``routes`` lead to some of the nodes ``only``, those are to be given.
+    """
 
     def counted(ballots: DataFrame) -> DataFrame:
         sums = F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("node")).alias("is_current")
@@ -62,6 +81,8 @@ def _tally(graph: Graph, routes: DataFrame, labels: DataFrame) -> DataFrame:
     heard = materialize(heard, "cohort-votes")
     # A label without single votes can win only if it leads in the cohort, or follows the node's own.
     leading = top_k(heard, ["cohort"], [F.desc("wholesale"), F.xxhash64("label").desc(), F.desc("label")], 2)
+    if only is not None:
+        members = members.join(only, graph.key, "left_semi")
     tally = counted(stack(ballots, lookup(members, leading.select("cohort", "label"), ["cohort"], "inner")))
     tally = lookup(lookup(tally, members, graph.key), heard, ["cohort", "label"]).fillna(0, ["wholesale", "own_vote"])
     return tally.withColumn("votes", F.expr("votes + wholesale - if(is_current, own_vote, 0)"))

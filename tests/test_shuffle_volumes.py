@@ -1,12 +1,15 @@
 """What is shuffled grows with the input, not with the pairs, steps or levels that are made from it."""
 
 import random
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.assortments.weekly import labels_of, list_assortments, number_from_ids
 from shelfkin.features.tables import FEATURE
+from shelfkin.operators.graphs.communities import label_communities
+from shelfkin.operators.graphs.graph import Cohorts, Graph, as_links
 from shelfkin.operators.logit import fit_utilities
 from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.operators.sets.pairs import overlapping_pairs
@@ -94,6 +97,29 @@ def test_offers_are_shuffled_before_they_are_repeated_for_each_level(spark, odd_
     assert bag(lists) == bag(defined(odd_tables, "store_assortments"))
 
 
+def test_settled_communities_do_not_vote_again(spark):
+    cliques = [pair for n in range(400) for pair in combinations([f"c{n}/{each}" for each in range(6)], 2)]
+    pairs = [(*pair, 1.0) for pair in (*cliques, *pairwise(f"p{n}" for n in range(100)))]
+    links = as_links(literal_rows(spark, pairs, "entity_a string, entity_b string, weight double"))
+    graph = Graph((), links.select(F.col("src").alias("node")).distinct(), links)
+    expected, in_full = rows_and_bytes(spark, lambda: label_communities(graph, calm_share=0))
+    found, moved = rows_and_bytes(spark, lambda: label_communities(graph, calm_share=1))
+    assert bag(found) == bag(expected)
+    assert moved < 0.9 * in_full
+
+
+def test_cohorts_near_unsettled_nodes_vote_as_in_a_full_count(spark):
+    members = [(f"n{n}", f"k{n // 4}") for n in range(12)]
+    pairs = [(f"k{n}", f"k{n}", 1.0) for n in range(3)] + [("k0", "k1", 0.9)]
+    members = literal_rows(spark, members, "node string, cohort string")
+    single, wholesale = (
+        as_links(literal_rows(spark, rows, "entity_a string, entity_b string, weight double"))
+        for rows in ([("n7", "n8", 0.5)], pairs)
+    )
+    graph = Graph((), members.select("node"), single, Cohorts(members, wholesale))
+    assert bag(label_communities(graph, calm_share=1)) == bag(label_communities(graph, calm_share=0))
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
