@@ -55,20 +55,27 @@ def pairs_sharing(sets: ItemSets, at_least: int, apart: Sequence[str] = TOKEN) -
     join, and is only looked up for the pairs that meet elsewhere.
     """
     enough = F.col("shared_count") >= at_least
+    if at_least < 2:
+        return overlapping_pairs(sets)
+
+    def hopeful(joining: ItemSets) -> DataFrame:
+        _, further = split_meetings(joining.co_holders().where(in_order()))
+        return count_meetings(further)
+
     if not sets.has_popular_items:
-        return overlapping_pairs(sets).where(enough)
+        return hopeful(sets.with_companions(apart)).where(enough).withColumns(distance_columns())
     part, rank = F.struct(*apart), F.struct("holders", *TOKEN)
     parts = sets.where(sets.is_popular()).postings.groupBy(*sets.owner, part.alias("part"))
     commonest = top_k(parts.agg(F.max(rank).alias("top")), sets.owner, [F.desc("top")], at_least).groupBy(*sets.owner)
     commonest = commonest.agg(F.collect_list(F.struct("part", "top")).alias("commonest"))
     beside = F.size(F.filter("commonest", lambda other: (other["part"] != part) & (other["top"] > rank)))
     joins = ~sets.is_popular() | (beside >= at_least - 1)
-    marked = lookup(sets.postings, commonest, sets.owner).withColumn("joins", joins)
+    marked = lookup(sets.with_companions(apart).postings, commonest, sets.owner).withColumn("joins", joins)
     sets = sets.with_postings(materialize(marked.drop("commonest"), "marked"))
     joining, skipped = sets.where(F.col("joins")), sets.where(~F.col("joins"))
 
     sized_pair, always = [*sets.pair, "size_a", "size_b"], F.lit(True)
-    met = materialize(overlapping_pairs(joining).select(*sized_pair, "shared_count"), "met")
+    met = materialize(hopeful(joining).select(*sized_pair, "shared_count"), "met")
     looked_up = stack(
         shared_items(met, skipped, sets), swap_sides(shared_items(swap_sides(met, always), skipped, joining), always)
     )

@@ -14,6 +14,7 @@ from shelfkin.operators.logit import fit_utilities
 from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.operators.sets.pairs import overlapping_pairs
 from shelfkin.session import configured
+from shelfkin.similarity.across_slices import recurring_pairs
 from shelfkin.similarity.neighbours import member_top_neighbours
 from shelfkin.similarity.sets import feature_sets
 from shelfkin.similarity.sizing import approx_distance_quantiles, distance_histogram, lsh_recall_report
@@ -120,6 +121,12 @@ def test_cohorts_near_unsettled_nodes_vote_as_in_a_full_count(spark):
     assert bag(label_communities(graph, calm_share=1)) == bag(label_communities(graph, calm_share=0))
 
 
+def test_pairs_of_one_slice_are_dropped_where_they_meet(spark, crowd):
+    rows, moved = rows_and_bytes(spark, lambda: recurring_pairs(spark, crowd))
+    assert rows == []
+    assert moved < WITHOUT_PAIRS
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
