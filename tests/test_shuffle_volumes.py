@@ -127,6 +127,13 @@ def test_pairs_of_one_slice_are_dropped_where_they_meet(spark, crowd):
     assert moved < WITHOUT_PAIRS
 
 
+def test_exact_pairs_with_one_common_item_are_not_shuffled(spark, crowd):
+    sets = feature_sets(spark, crowd)
+    rows, moved = rows_and_bytes(spark, lambda: overlapping_pairs(sets, with_self=True).select("shared_count"))
+    assert bag(rows) == {(1,): PAIRS, (2,): MEMBERS}
+    assert moved < WITHOUT_PAIRS
+
+
 def test_items_with_the_same_tag_are_still_told_apart(spark):
     plain = brute_force.skewed_sets()
     sets = brute_force.item_sets(spark, plain, brute_force.TUNINGS["default"])
