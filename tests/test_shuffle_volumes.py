@@ -140,3 +140,9 @@ def test_items_with_the_same_tag_are_still_told_apart(spark):
     alike = sets.with_postings(sets.postings.withColumn("token", F.shiftrightunsigned("token", 16)))
     found = overlapping_pairs(alike).select(*sets.pair, "shared_count", "union_count")
     assert bag(found) == bag((*pair, *n) for pair, n in brute_force.overlaps(plain).items() if pair[1] < pair[2])
+
+
+def test_the_histogram_counts_pairs_with_one_common_item_where_they_meet(spark, crowd):
+    rows, moved = rows_and_bytes(spark, lambda: distance_histogram(spark, crowd).select("pairs"))
+    assert rows == [(PAIRS,)]
+    assert moved < WITHOUT_PAIRS
