@@ -95,15 +95,16 @@ def lsh_recall_report(spark: SparkSession, tables: Tables, minhash: MinHash = DE
     member_pairs = F.when(is_one_crowd, F.expr("members_a * (members_a - 1) div 2")).otherwise(
         F.col("members_a") * F.col("members_b")
     )
-    pairs = (
+    single, further = split_meetings(
         minhash.with_wins(distinct_sets)
-        .where(F.col("holders") > 1)
+        .with_companions()
         .co_holders(carry=["members", *minhash.win_columns])
         .where((F.col("entity_a") <= F.col("entity_b")) & (member_pairs > 0))
-        .groupBy("feature_level", "entity_a", "entity_b", "size_a", "size_b", member_pairs.alias("pairs"))
-        .agg(F.count("*").alias("shared_count"), F.bool_or(minhash.collides()).alias("is_found"))
-        .withColumns(distance_columns())
+        .withColumns({"pairs": member_pairs, "is_found": minhash.collides()})
     )
+    further = further.groupBy("feature_level", "entity_a", "entity_b", "size_a", "size_b", "pairs")
+    counted = further.agg(F.count("*").alias("shared_count"), F.bool_or("is_found").alias("is_found"))
+    pairs = stack(single, counted).withColumns(distance_columns())
     return pairs.groupBy("feature_level", distance_band()).agg(
         F.sum("pairs").alias("exact_pairs"),
         F.sum(F.col("pairs") * (1 - F.pow("jaccard_distance", minhash.tables))).alias("expected_pairs"),

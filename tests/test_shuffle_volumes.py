@@ -146,3 +146,9 @@ def test_the_histogram_counts_pairs_with_one_common_item_where_they_meet(spark,
     rows, moved = rows_and_bytes(spark, lambda: distance_histogram(spark, crowd).select("pairs"))
     assert rows == [(PAIRS,)]
     assert moved < WITHOUT_PAIRS
+
+
+def test_the_recall_report_counts_pairs_with_one_common_item_where_they_meet(spark, crowd):
+    rows, moved = rows_and_bytes(spark, lambda: lsh_recall_report(spark, crowd).select("exact_pairs", "found_pairs"))
+    assert rows == [(PAIRS, PAIRS)]
+    assert moved < 2 * WITHOUT_PAIRS
