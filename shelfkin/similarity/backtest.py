@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfkin.features.tables import FEATURE, filter_features, sum_features
 from shelfkin.functions.jaccard import distance_band, similarity
 from shelfkin.operators.joins import lookup, stack, tiled_join
-from shelfkin.operators.sets.item_sets import TOKEN, ItemSets, tokens
+from shelfkin.operators.sets.item_sets import TOKEN, ItemSets, short_tag, tokens
 from shelfkin.operators.sets.overlaps import Overlaps
-from shelfkin.operators.sets.pairs import in_order, measure_pairs, swap_sides
+from shelfkin.operators.sets.pairs import in_order, measure_pairs, split_meetings, swap_sides
 from shelfkin.similarity.sets import PAIR, bought_products
 from shelfkin.slices import ALL_SLICES, SLICE, Slices
 from shelfkin.sources.scratch import materialize
@@ -58,9 +58,14 @@ def similarity_backtest(
 def _candidates(active: ItemSets, later: ItemSets) -> DataFrame:
     """Distinct pairs that include all that overlap in both periods, with the smaller later set first.
 
-    The holders of a popular feature meet only where they also share a later product.
+    The holders of a popular feature meet only where they also share a later product. Those of a rare one bring
+    the tags of their later products along, and are kept only if some agree.
     """
-    meeting_places = [active.rare().where(F.col("holders") > 1)]
+    tags = F.sort_array(F.collect_list(F.when(F.col("holders") > 1, short_tag())))
+    bought_later = later.where(later.is_compact()).postings.groupBy("entity").agg(tags.alias("companions"))
+    rare = active.rare().where(F.col("holders") > 1)
+    rare = rare.with_postings(lookup(rare.postings, bought_later, ["entity"]))
+    _, meetings = split_meetings(rare.co_holders(carry=["later_size"]).where(in_order()))
     if active.has_popular_items:
         shareable = later.where(F.col("holders") > 1).postings.select("entity", F.struct(*TOKEN).alias("product"))
         combined = tiled_join(
@@ -71,6 +76,6 @@ def _candidates(active: ItemSets, later: ItemSets) -> DataFrame:
             active.tuning.tile_rows,
         )
         combined = combined.select(*active.owner, "size", "later_size", *tokens(*TOKEN, "product"))
-        meeting_places.append(active.with_postings(materialize(combined, "combined")))
-    meetings = stack(*(sets.co_holders(carry=["later_size"]) for sets in meeting_places)).where(in_order())
+        popular = active.with_postings(materialize(combined, "combined"))
+        meetings = stack(meetings, popular.co_holders(carry=["later_size"]).where(in_order()))
     return swap_sides(meetings, F.col("later_size_a") > F.col("later_size_b")).select(*PAIR).distinct()

@@ -11,10 +11,12 @@ from shelfkin.features.tables import FEATURE
 from shelfkin.operators.graphs.communities import label_communities
 from shelfkin.operators.graphs.graph import Cohorts, Graph, as_links
 from shelfkin.operators.logit import fit_utilities
+from shelfkin.operators.sets.item_sets import ItemSets
 from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.operators.sets.pairs import overlapping_pairs
 from shelfkin.session import configured
 from shelfkin.similarity.across_slices import recurring_pairs
+from shelfkin.similarity.backtest import backtest
 from shelfkin.similarity.neighbours import member_top_neighbours
 from shelfkin.similarity.sets import feature_sets
 from shelfkin.similarity.sizing import approx_distance_quantiles, distance_histogram, lsh_recall_report
@@ -152,3 +154,11 @@ def test_the_recall_report_counts_pairs_with_one_common_item_where_they_meet(spa
     rows, moved = rows_and_bytes(spark, lambda: lsh_recall_report(spark, crowd).select("exact_pairs", "found_pairs"))
     assert rows == [(PAIRS, PAIRS)]
     assert moved < 2 * WITHOUT_PAIRS
+
+
+def test_the_backtest_follows_up_only_pairs_that_may_share_a_later_product(spark, crowd):
+    bought = literal_rows(spark, [(f"m{n}", n // 2) for n in range(MEMBERS)], "member string, product bigint")
+    earlier, later = feature_sets(spark, crowd), ItemSets.of(bought, [], "member", "product")
+    rows, moved = rows_and_bytes(spark, lambda: backtest(earlier, later).select("active_pairs", "alike_pairs"))
+    assert rows == [(PAIRS, MEMBERS // 2)]
+    assert moved < WITHOUT_PAIRS
