@@ -30,7 +30,7 @@ def start(
     ``refresh_lookups`` is set. Tagging is a join against them, so the query holds no state.
     """
     lookups = Stages(spark, f"{out_dir}/lookups", (tables, scope), resume=not refresh_lookups)
-    shelves = lookups.table("shelves", lambda: shelf_labels(store_assortment_labels(spark, tables, scope)))
+    shelves = lookups.table("shelf_numbers", lambda: shelf_labels(store_assortment_labels(spark, tables, scope)))
     products = lookups.table("products", lambda: typed_products(spark, tables, scope))
 
     sales = with_products(member_lines(feed.read(spark, "pos_detail"), tables, scope), products)

@@ -6,6 +6,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from shelfkin.assortments.levels import LABEL_COLUMNS
+from shelfkin.assortments.tagging import shelf_labels
 from shelfkin.assortments.weekly import labels_of, list_assortments, number_from_ids
 from shelfkin.features.tables import FEATURE
 from shelfkin.operators.graphs.communities import label_communities
@@ -162,3 +164,10 @@ def test_the_backtest_follows_up_only_pairs_that_may_share_a_later_product(spark
     rows, moved = rows_and_bytes(spark, lambda: backtest(earlier, later).select("active_pairs", "alike_pairs"))
     assert rows == [(PAIRS, MEMBERS // 2)]
     assert moved < WITHOUT_PAIRS
+
+
+def test_shelves_hold_the_numbers_of_their_labels_only(spark, odd_tables):
+    labels = defined(odd_tables, "store_assortment_labels")
+    shelves = shelf_labels(spark.createDataFrame(labels))
+    numbers = shelves.select(F.explode(F.concat(*map(F.map_values, LABEL_COLUMNS))))
+    assert bag(numbers) == bag((int(label.rpartition("_")[2]),) for label in labels["label"].to_pylist())
