@@ -171,3 +171,11 @@ def test_shelves_hold_the_numbers_of_their_labels_only(spark, odd_tables):
     shelves = shelf_labels(spark.createDataFrame(labels))
     numbers = shelves.select(F.explode(F.concat(*map(F.map_values, LABEL_COLUMNS))))
     assert bag(numbers) == bag((int(label.rpartition("_")[2]),) for label in labels["label"].to_pylist())
+
+
+def test_family_names_are_shuffled_with_the_ids_and_not_with_every_store_and_week(spark, odd_tables):
+    assortments, ids = (spark.createDataFrame(defined(odd_tables, n)) for n in ("store_assortments", "assortment_ids"))
+    labels = labels_of(number_from_ids(materialize(assortments, "lists"), materialize(ids, "ids")))
+    (hashed,) = (line for line in final_plan(labels).splitlines() if "AS token" in line and "wk_nbr" in line)
+    assert "product_type" not in hashed.split("xxhash64")[0]
+    assert bag(labels) == bag(defined(odd_tables, "store_assortment_labels"))
