@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,10 +14,15 @@ from tokenizers import Tokenizer
 # Token ids travel as bytes: unsigned 32-bit integers, little-endian.
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 500_000
+_CACHED_TAILS = 80_000
 _LONGEST_CACHED_WORD = 32
 _SPACE_AFTER_WHITE_SPACE = re.compile(r" (?<=\s )")
 _SPACE_AFTER_WORD = re.compile(r" (?<!\s )")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+# Between a letter and punctuation, and between a lone line feed and a letter.
+_CUT_WITHIN_WORD = re.compile(rf"(?<=[{_LETTERS}])(?=[\n!-&(-/:;=?@])|(?<=[!-~]\n)(?=[{_LETTERS}])")
 
 
 @dataclass(frozen=True)
@@ -27,8 +33,8 @@ class Vocabulary:
         path: The tokenizer's JSON file, which every executor must be able to open.
         end_id: Appended to the ids of every text.
         by_word: Encode each distinct word once per worker, which is several times faster. The ids are the
-            same if the tokenizer always splits before a space that follows a word, as byte-level and
-            word-level BPE do.
+            same if the tokenizer always splits before a space that follows a word, before punctuation that
+            follows a letter and after a lone line feed, as byte-level and word-level BPE do.
     """
 
     path: str
@@ -53,15 +59,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _WordCache(dict[str, bytes]):
-    """The ids of words that follow a space. When it is full, the newer half goes: frequent words come early."""
+    """The ids of words that follow ``lead``. When it is full, the newer half goes: frequent words come early.
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    Most new words are known ones with punctuation, and are put together from their parts. Those of plain letters
+    go straight to the tokenizer's model, as normalising and splitting them costs far more than encoding.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lead: str = " ", capacity: int = _CACHED_WORDS):
+        self.tokenizer, self._lead, self._capacity = tokenizer, lead, capacity
+        self._tails = _WordCache(tokenizer, "", _CACHED_TAILS) if lead else self
+        self._spelling, self._tokenize = _spelling(tokenizer), tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(f" {word}")
-        if len(self) >= _CACHED_WORDS:
-            for _ in range(_CACHED_WORDS // 2):
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            found = [token.id for token in self._tokenize((self._lead + word).translate(self._spelling))]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            first, *tails = _CUT_WITHIN_WORD.split(word)
+            ids = self[first] + b"".join(map(self._tails.__getitem__, tails)) if tails else self._encode_whole(word)
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 2):
                 self.popitem()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
@@ -73,7 +90,25 @@ class _WordCache(dict[str, bytes]):
 
     def encode_by_word(self, text: str) -> bytes:
         first, *others = _SPACE_AFTER_WORD.split(text) if _SPACE_AFTER_WHITE_SPACE.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, others))
+        return self._tails[first] + b"".join(map(self.__getitem__, others))
+
+    def _encode_whole(self, word: str) -> bytes:
+        return self.encode(self._lead + word)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer hands each letter and a leading space to its model, if it keeps such words in one piece."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.strip().isalpha() for token in added):
+        return None
+    spelling = {ord(character): "".join(pieces(character)) for character in f" {_LETTERS}"}
+    is_whole = all(pieces(word) == [word.translate(spelling)] for word in (_LETTERS, f" {_LETTERS}"))
+    return spelling if is_whole else None
 
 
 @lru_cache(maxsize=1)

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfkin.llm.token_files import TokenFile, read_token_files, token_file_digests, write_token_files
-from shelfkin.llm.tokens import TOKEN_ID, Vocabulary, tokenizer_file
+from shelfkin.llm.tokens import TOKEN_ID, Vocabulary, _WordCache, tokenizer_file
 from shelfkin.session import configured
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, texts_by_id
 from tests.support import tuples
@@ -78,3 +79,22 @@ def test_digests_describe_the_stored_ids(spark, tmp_path):
     first, second = (np.array(plain_ids(WORDS, text, 1), TOKEN_ID) for text in ("Two words", None))
     expected = [(4, 0, 3, zlib.crc32(first)), (9, 3, 1, zlib.crc32(second))]
     assert sorted(tuples(token_file_digests(spark, str(tmp_path)))) == expected
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_words_cut_at_punctuation_give_the_ids_of_the_whole_text(name):
+    lots, encode = random.Random(4), Vocabulary(tokenizer_file(name), end_id=1, by_word=True).encoder()
+    parts = [*AWKWARD_PARTS, *string.punctuation, *["Über", "ción", "ß", "ÿ", "×", "Word", "\n", " "] * 4]
+    for _ in range(5000):
+        text = "".join(lots.choices(parts, k=8))
+        assert np.frombuffer(encode(text.encode()), TOKEN_ID).tolist() == plain_ids(name, text, 1)
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_new_words_and_their_punctuation_rarely_need_the_whole_tokenizer(name, monkeypatch):
+    lots, calls, encode_whole = random.Random(3), [], _WordCache.encode
+    monkeypatch.setattr(_WordCache, "encode", lambda words, text: calls.append(text) or encode_whole(words, text))
+    text = "".join("".join(lots.choices("abcdeÉñ", k=9)) + lots.choice([" ", ", ", ".\n"]) for _ in range(500))
+    ids = Vocabulary(tokenizer_file(name), end_id=1, by_word=True).encoder()(text.encode())
+    assert np.frombuffer(ids, TOKEN_ID).tolist() == plain_ids(name, text, 1)
+    assert len(calls) <= 3
