@@ -21,6 +21,7 @@ from shelfkin.operators.sets.pairs import (
     shared_items,
     split_meetings,
     swap_sides,
+    tally_meetings,
 )
 from shelfkin.operators.sets.profiles import Profiles
 from shelfkin.sources.scratch import materialize
@@ -38,8 +39,8 @@ class Overlaps:
         self.left, self.right, self._is_self_join = sets, others or sets, others is None
         self.both_sides = sets.with_postings(sets.postings.unionByName(others.postings)) if others else sets
         self.rare = left, right = tuple(side.with_companions().rare() for side in (self.left, self.right))
-        meetings = left.co_holders(right) if others else left.co_holders().where(in_order())
-        self._single_pairs, self._further_meetings = split_meetings(meetings)
+        self._meetings = left.co_holders(right) if others else left.co_holders().where(in_order())
+        self._single_pairs, self._further_meetings = split_meetings(self._meetings)
         self.profiles: tuple[Profiles, Profiles] | None = None
         if sets.has_popular_items:
             own = Profiles.of(sets.where(sets.is_popular()))
@@ -66,8 +67,9 @@ class Overlaps:
     def histogram(self) -> DataFrame:
         """The number of ``pairs``, each counted once, per group, ``shared_count`` and ``union_count``.
 
-        The profiles count every pair as if it shared popular items only. Each listed pair is then moved
-        from that count to its true one, and the pairs of an entity with itself are taken out.
+        The meetings count every pair as if it shared rare items only, and the profiles as if it shared popular
+        items only. Each pair that shares both is then moved from those two counts to its true one, and the pairs
+        of an entity with itself are taken out.
         """
         group = self.left.group
 
@@ -77,10 +79,13 @@ class Overlaps:
 
         # Profiles count a pair of one side from both ends, so everything is counted that way and halved.
         ends = 2 if self._is_self_join else 1
-        counts = tally(self._listed, "shared_count", F.lit(ends).alias("pairs"))
+        met = tally_meetings(self._meetings)
+        if self.profiles:
+            met = materialize(met, "rare-pairs")
+        counts = tally(met, "shared_count", (ends * F.col("pairs")).alias("pairs"))
         if self.profiles:
             counts = counts.union(tally(self._pair_counts_by_profile(), "shared_count", F.col("pairs")))
-            counts = counts.union(tally(self._listed.where("shared_popular > 0"), "shared_popular", F.lit(-ends)))
+            counts = counts.union(tally(self._moves(met), "shared", ends * F.col("change")))
             if self._is_self_join:
                 selves = self.profiles[0].side("a").withColumn("size_b", F.col("size_a"))
                 counts = counts.union(tally(selves, "width_a", F.lit(-1)))
@@ -96,10 +101,9 @@ class Overlaps:
         pairs = count_meetings(self._further_meetings)
         if not self.profiles:
             return pairs.withColumn("shared_popular", F.lit(0))
-        pairs, popular = materialize(pairs, "rare-pairs"), self.both_sides.where(self.left.is_popular())
+        pairs = materialize(pairs, "rare-pairs")
         sized = pairs.drop("shared_count")
-        asked = swap_sides(sized.withColumn("swapped", F.col("size_a") > F.col("size_b")), F.col("swapped"))
-        found = swap_sides(shared_items(asked, popular, popular), F.col("swapped"))
+        found = self._shared_popular_items(sized)
         shared = (F.sum("shared_count") + F.count("swapped")).alias("shared_count")
         return stack(pairs, found).groupBy(*sized.columns).agg(shared, F.count("swapped").alias("shared_popular"))
 
@@ -108,6 +112,19 @@ class Overlaps:
         """Each pair that shares a rare item, with the columns of ``counted_pairs``."""
         return stack(self._single_pairs.withColumn("shared_popular", F.lit(0)), self.counted_pairs)
 
+    def _shared_popular_items(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once per popular item that it shares. ``swapped`` tells that set b's items were looked up."""
+        popular = self.both_sides.where(self.left.is_popular())
+        asked = swap_sides(pairs.withColumn("swapped", F.col("size_a") > F.col("size_b")), F.col("swapped"))
+        return swap_sides(shared_items(asked, popular, popular), F.col("swapped"))
+
+    def _moves(self, met: DataFrame) -> DataFrame:
+        """For each pair that shares rare and popular items, the ``change`` it makes at three ``shared`` counts."""
+        pairs = met.where(F.col("entity_a").isNotNull()).drop("pairs")
+        mixed = self._shared_popular_items(pairs).groupBy(*pairs.columns).agg(F.count("*").alias("popular"))
+        changes = "stack(3, shared_count, -1, popular, -1, shared_count + popular, 1) AS (shared, change)"
+        return mixed.selectExpr("*", changes)
+
     def _wide_pairs(self) -> DataFrame:
         """The ``shared_count`` of each ``profile_a`` and ``profile_b`` that overlap and aren't both narrow."""
         left, right = self.profiles

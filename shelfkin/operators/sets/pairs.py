@@ -16,6 +16,8 @@ from shelfkin.operators.ranking import top_k
 from shelfkin.operators.sets.item_sets import TOKEN, ItemSets
 from shelfkin.sources.scratch import materialize
 
+_COMPANIONS = ("companions_a", "companions_b")
+
 
 def in_order() -> Column:
     """True for one of the two orders of a pair of different entities."""
@@ -35,12 +37,24 @@ def split_meetings(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
     Sets without a common companion share just the item at which they meet. Among sparse sets that is nearly
     every pair, and these get their ``shared_count`` without being shuffled or stored.
     """
-    companions = ("companions_a", "companions_b")
-    may_share_more = F.coalesce(F.arrays_overlap(*companions), F.lit(True))
-    single, further = (meetings.where(kind).drop(*companions) for kind in (~may_share_more, may_share_more))
+    single, further = (meetings.where(kind).drop(*_COMPANIONS) for kind in (~_may_share_more(), _may_share_more()))
     return single.withColumn("shared_count", F.lit(1).cast("bigint")), further
 
 
+def tally_meetings(meetings: DataFrame) -> DataFrame:
+    """Count both halves of ``split_meetings`` in one pass, as a number of ``pairs`` with their ``shared_count``.
+
+    A pair that may share several items keeps a row of its own. The others are summed up by their sizes, with
+    null for the entities.
+    """
+    unnamed = {name: F.when(F.col("is_named"), F.col(name)) for name in ("entity_a", "entity_b")}
+    marked = meetings.withColumn("is_named", _may_share_more()).withColumns(unnamed)
+    is_named, met = F.col("entity_a").isNotNull(), F.col("shared_count")
+    return count_meetings(marked.drop("is_named", *_COMPANIONS)).withColumns(
+        {"pairs": F.when(is_named, 1).otherwise(met), "shared_count": F.when(is_named, met).otherwise(1)}
+    )
+
+
 def self_pairs(sets: ItemSets) -> DataFrame:
     """Each set paired with itself, with ``shared_count``."""
     sides = (F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("entity", "size"))
@@ -151,6 +165,10 @@ def swap_sides(pairs: DataFrame, condition: Column) -> DataFrame:
     return pairs.withColumns({name: chosen[name] for name in sided})
 
 
+def _may_share_more() -> Column:
+    return F.coalesce(F.arrays_overlap(*_COMPANIONS), F.lit(True))
+
+
 def _sides(pairs: DataFrame) -> tuple[list[str], Column, Column]:
     """The names of the two-sided columns, and those columns as they are and as mirrored."""
     opposite = {"_a": "_b", "_b": "_a"}
