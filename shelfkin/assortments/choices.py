@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfkin.assortments.levels import SALES_SHELF, SHELF
 from shelfkin.assortments.offers import offered_products
 from shelfkin.assortments.tagging import enrich_member_sales
 from shelfkin.assortments.weekly import label_offers
-from shelfkin.operators.joins import lookup, tiled_join
+from shelfkin.operators.joins import tiled_join
 from shelfkin.scope import DEFAULT_SCOPE, Scope
 from shelfkin.sources.scratch import materialize
 from shelfkin.sources.tables import Tables
@@ -31,7 +31,9 @@ def shopping(spark: SparkSession, tables: Tables, scope: Scope = DEFAULT_SCOPE)
     """What was bought from each shelf and what was on it."""
     offers = materialize(offered_products(spark, tables, scope), "offers")
     bought = enrich_member_sales(label_offers(offers), tables, scope).where(F.col("unitqty") > 0)
-    options = offers.select(*SHELF, "prod_id").toDF(*SALES_SHELF, "prod_id").dropna().distinct()
+    options = offers.select(*SHELF, "prod_id").toDF(*SALES_SHELF, "prod_id").dropna()
+    # Repeats are dropped at the shelf, where the options can then be counted without another shuffle.
+    options = options.repartition(*SALES_SHELF).distinct()
     return Shopping(bought.select("member_id", *SALES_SHELF, "assortment_id_prod", "prod_id"), options)
 
 
@@ -40,7 +42,7 @@ def member_choice_sets(spark: SparkSession, tables: Tables, scope: Scope = DEFAU
     purchases, options = shopping(spark, tables, scope)
     # A basket holds one week's picks from one shelf, so it is about as long as an assortment at most.
     baskets = purchases.groupBy("member_id", *SALES_SHELF).agg(F.collect_set("prod_id").alias("basket"))
-    counted = lookup(options, options.groupBy(*SALES_SHELF).agg(F.count("*").alias("option_count")), SALES_SHELF)
+    counted = options.withColumn("option_count", F.count("*").over(Window.partitionBy(*SALES_SHELF)))
     chosen = F.array_contains("basket", F.col("prod_id")).alias("chosen")
     pairs = tiled_join(materialize(baskets, "baskets"), materialize(counted, "options"), SALES_SHELF)
     return pairs.select("member_id", *SALES_SHELF, "prod_id", chosen, "option_count")
