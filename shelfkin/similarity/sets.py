@@ -31,7 +31,7 @@ def stored_sets_by_slice(features: DataFrame) -> ItemSets:
 
 def feature_sets(spark: SparkSession, tables: Tables) -> ItemSets:
     """``sets_by_slice`` of the feature extracts."""
-    return sets_by_slice(read_table(spark, tables, "feature_extracts"))
+    return stored_sets_by_slice(read_table(spark, tables, "feature_extracts"))
 
 
 def feature_postings(spark: SparkSession, tables: Tables) -> DataFrame:
