@@ -105,9 +105,9 @@ def sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     rows, slices = _layout(FEATURE_FILES, options).read(spark, options.source), _slices(options)
     method = {"minhash": _minhash(options), "max_distance": options.max_distance}
     if options.resumable:
-        ResumableSweep(spark, options.out).run(rows.where(slices.condition()), **method)
+        ResumableSweep(spark, options.out, options.gzip).run(rows.where(slices.condition()), **method)
     else:
-        log.info("wrote %d edges", write_slice_edges(rows, options.out, slices, **method))
+        log.info("wrote %d edges", write_slice_edges(rows, options.out, slices, gzip=options.gzip, **method))
 
 
 def pair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     add(distances, _source_option, _out_option, _pairing_options)
     sweep_job = add(sweep, _source_option, _csv_option, _out_option, _slice_options, _pairing_options)
     sweep_job.add_argument("--resumable", action="store_true", help="write to OUT/edges and skip finished slices")
+    sweep_job.add_argument("--gzip", action="store_true", help="compress the edge files")
     pairing = add(pair, _csv_option, _out_option, _pairing_options)
     pairing.add_argument("--file", required=True, **_file_option(*_SLICE_ARGUMENTS))
     loading = add(load, _source_or_files(*_SLICE_ARGUMENTS), _csv_option, _out_option, _slice_options)

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.operators.sets.minhash import MinHash
 from shelfkin.plans.distances import edge_lines
-from shelfkin.similarity.sets import held_features, sets_by_slice
+from shelfkin.similarity.sets import held_features, stored_sets_by_slice
 from shelfkin.slices import SLICE, SLICE_SCHEMA, SliceKey
 from shelfkin.sources.layouts import EDGE_FILES, FROM_HEADERS
 from shelfkin.sources.literal import literal_rows
@@ -25,10 +26,13 @@ class ResumableSweep:
 
     The journal says how much of that table is committed, and which slices were begun but not finished. Their
     files are ignored by readers and replaced by the next run. Each instance counts as one run.
+    With ``gzip`` it compresses the shards that it writes; runs may differ in that.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, gzip: bool = False):
         self._spark = spark
+        # With the line end given, reading never peeks into a shard that may be half written.
+        self._layout = replace(EDGE_FILES, gzip=gzip, line_end="\n")
         self._journal = Journal(spark, f"{out_dir}/journal")
         self._finished_dir = f"{out_dir}/finished"
         self._run = self._state["runs"] + 1
@@ -62,8 +66,9 @@ class ResumableSweep:
         while wave := self._next_wave(slices, slices_per_commit):
             others_begun = [key for key in self._begun if key not in wave]
             self._journal.record(self._state | {"runs": run, "begun": others_begun + wave})
-            lines = edge_lines(sets_by_slice(features.where(_is_one_of(wave))), EDGE_FILES, minhash, max_distance)
-            edge_count = EDGE_FILES.replace(lines, self.edges_dir, is_balanced=True)
+            sets = stored_sets_by_slice(features.where(_is_one_of(wave)))
+            lines = edge_lines(sets, self._layout, minhash, max_distance)
+            edge_count = self._layout.replace(lines, self.edges_dir, is_balanced=True)
             if before_commit:
                 before_commit(wave)
 
@@ -78,7 +83,7 @@ class ResumableSweep:
     def edges(self) -> DataFrame:
         """The stored edges of the finished slices, with ``finished_in_run``."""
         spark = self._spark
-        stored = EDGE_FILES.read(spark, self.edges_dir) if self._state["commits"] else EDGE_FILES.empty(spark)
+        stored = self._layout.read(spark, self.edges_dir) if self._state["commits"] else self._layout.empty(spark)
         complete = stored.where(~_is_one_of(self._begun))
         return complete.withColumnsRenamed(FROM_HEADERS).join(self.finished(), list(SLICE))
 

@@ -39,6 +39,7 @@ class Layout:
         folders: The name and type of each column that the path holds instead. They are never null.
         has_line_breaks: Whether CSV values may hold line breaks. If not, many tasks can share a large file.
         gzip: Whether shards are written with gzip. They are read with or without it.
+        line_end: What the lines of CSV files that are read end with. If it isn't known, some shard's header tells.
     """
 
     file_format: Literal["csv", "parquet"]
@@ -46,6 +47,7 @@ class Layout:
     folders: dict[str, str]
     has_line_breaks: bool = True
     gzip: bool = False
+    line_end: str | None = None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read all slices. A filter on the folder columns opens only the folders it selects.
@@ -137,6 +139,8 @@ class Layout:
         reader = spark.read.format(self.file_format).options(**self._options)
         if self.file_format != "csv" or not self.has_line_breaks:
             return reader
+        if self.line_end:
+            return reader.options(multiLine=True, lineSep=self.line_end)
         header = example and spark.read.text(example, lineSep="\n").first()
         return reader.options(multiLine=True, lineSep="\r\n" if header and header.value.endswith("\r") else "\n")
 
