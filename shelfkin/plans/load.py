@@ -37,4 +37,5 @@ def _load(files: DataFrame, out_dir: str, slices: Iterable[SliceKey]) -> int:
     is_sound = F.col("entity_a").isNotNull() & F.col("entity_b").isNotNull() & distance.between(0, 1)
     complaint = F.raise_error(F.concat(F.lit("malformed edge: "), F.to_json(F.struct(*edges.columns))))
     checked = edges.withColumn("jaccard_distance", F.when(is_sound, distance).otherwise(complaint))
-    return EDGE_TABLE.replace(checked, out_dir, slices)
+    # A file holds one slice, so the task that reads it can write its rows without a shuffle.
+    return EDGE_TABLE.replace(checked, out_dir, slices, is_balanced=True)
